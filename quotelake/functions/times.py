@@ -72,3 +72,8 @@ def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
         "day": F.dayofmonth(date),
         "hour": F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int"),
     }
+
+
+def calendar_hour() -> Column:
+    """The start of the UTC hour that the columns of ``calendar_parts`` name."""
+    return F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))

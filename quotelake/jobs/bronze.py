@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import excerpt, utf8_text
-from quotelake.functions.times import HOUR, instant, period_start, utc_date
+from quotelake.functions.times import HOUR, calendar_hour, instant, period_start, utc_date
 from quotelake.operators import quality, wire
 from quotelake.operators.ticks import with_event_time, with_time_partitions
 from quotelake.schemas import BIGINT, BINARY, DATE, INT, LINEAGE, MESSAGE_ID, MESSAGES, STRING, TICKS, TIMESTAMP, schema
@@ -167,7 +167,7 @@ def scan_hours(
         ticks = table.read(spark)
     else:
         ticks = table.read_partitions(coins.select("coin_id")).join(coins, "coin_id", "left_semi")
-    hour = F.make_timestamp(*BY_HOUR, F.lit(0), F.lit(0), F.lit("UTC"))
+    hour = calendar_hour()
     in_hours = ticks.where((hour >= period_start(instant(start), HOUR)) & (hour < instant(end)))
     event_ts = F.col("event_ts")
     return with_event_time(in_hours).where((event_ts >= instant(start)) & (event_ts < instant(end)))

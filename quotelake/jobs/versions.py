@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import utc_date
+from quotelake.functions.times import calendar_hour, utc_date
 from quotelake.operators import wire
 from quotelake.operators.conform import conform, snake_case
 from quotelake.schemas import BIGINT, DATE, DOUBLE, INT, LINEAGE, MESSAGE_ID, STRING, TICK_PAYLOAD, TICKS, schema
@@ -35,6 +35,10 @@ CAMEL_CASE_BRONZE = schema(
     kafkaTimestamp=BIGINT,
     ingestTimestamp=BIGINT,
     processingTimestamp=BIGINT,
+    year=INT,
+    month=INT,
+    day=INT,
+    hour=INT,
 )
 
 
@@ -54,6 +58,19 @@ def append_version(ticks: DataFrame, path: str, version: int) -> None:
 
 
 def read_camel_case_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """An existing bronze table with camel-case columns as ticks that every job here accepts."""
+    """An existing bronze table with camel-case columns as ticks that every job here accepts.
+
+    A row without lineage gets a stable stand-in: a negative partition for its file, its place in the file as
+    offset, and its processing time or else its partition's hour as sending time.
+    """
     stored = scan_parquet(spark, path, CAMEL_CASE_BRONZE)
-    return conform(stored.toDF(*map(snake_case, stored.columns)), TICKS)
+    file_number = F.xxhash64("_metadata.file_path").bitwiseOR(F.lit(-(2**63)))
+    has_id = F.col("kafkaPartition").isNotNull() & F.col("kafkaOffset").isNotNull()
+    completed = stored.withColumns(
+        {
+            "kafkaPartition": F.when(has_id, F.col("kafkaPartition")).otherwise(file_number),
+            "kafkaOffset": F.when(has_id, F.col("kafkaOffset")).otherwise(F.col("_metadata.row_index")),
+            "kafkaTimestamp": F.coalesce("kafkaTimestamp", "processingTimestamp", F.unix_millis(calendar_hour())),
+        }
+    )
+    return conform(completed.toDF(*map(snake_case, completed.columns)), TICKS)

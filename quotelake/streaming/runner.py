@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import signal
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +20,10 @@ from quotelake.sources.updates import Receipt
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+class StopRequested(KeyboardInterrupt):
+    """Streams were stopped by a signal. They go on from their checkpoints when they are started again."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. Only the first after a start ``may_be_replay`` of one that was partly written."""
@@ -62,12 +69,27 @@ def start_batches(
     return start(stream.writeStream.foreachBatch(on_batch), settings, name)
 
 
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """An event that is set by SIGINT or SIGTERM. Python delivers signals only to the main thread."""
+    requested = threading.Event()
+    caught = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    before = {number: signal.signal(number, lambda *_: requested.set()) for number in caught}
+    try:
+        yield requested
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all have ended. If one fails or the wait is interrupted, stop them all and raise."""
+    """Wait until all have ended. If one fails or the process is told to stop, stop them all and raise."""
+    pending = list(queries)
     try:
-        pending = list(queries)
-        while pending:
-            pending = [query for query in pending if not query.awaitTermination(1)]
+        with _stop_requests() as requested:
+            while pending := [query for query in pending if not query.awaitTermination(1)]:
+                if requested.is_set():
+                    raise StopRequested(", ".join(query.name for query in pending))
     finally:
         for query in queries:
             query.stop()
