@@ -1,7 +1,4 @@
-"""Strict JSON reading on top of Spark's variant type.
-
-A variant remembers whether a value was a number, a string or something else, so one mistyped field
-becomes null without harming its neighbours.
+"""Strict JSON reading, in which one mistyped field becomes null without harming its neighbours.
 
 Spark's parsers stop after the first JSON value and ignore whatever follows it. The functions here
 therefore parse the array ``[seal, text, seal]``, where the seal holds the text's own hash, which no text
@@ -10,13 +7,14 @@ can contain. If both seals are found in their places, the text was exactly one v
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.numbers import finite
+from quotelake.functions.numbers import is_finite
+from quotelake.schemas import BIGINT, DOUBLE, STRING, schema
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -26,6 +24,9 @@ STRICT_JSON = {
 JSON_NULL = r"\A[ \t\r\n]*null[ \t\r\n]*\z"
 JSON_NUMBER = r"\A *-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)? *\z"
 
+# How a boolean, an overflowing number, an object or an array looks once ``from_json`` has made it text.
+NOT_SURELY_TEXT = r'\A(?:true\z|false\z|"-?Infinity"|[{\[])'
+
 
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let the last value win where an object repeats a name; Spark has only a session setting for it."""
@@ -55,29 +56,54 @@ def parse_value(text: Column, as_type: str) -> Column:
     return F.try_variant_get(_only_if(F.try_parse_json(_sealed(text)), is_whole), "$[1]", as_type)
 
 
-def parse_object(text: Column, names: Iterable[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless the text is exactly one JSON object.
+def decode_object(text: Column, fields: T.StructType) -> Column:
+    """A struct with the top-level ``fields``; null unless the text is exactly one JSON object.
 
-    Other fields are checked for syntax but not built, which makes this faster than ``parse_value``.
+    Text fields accept strings and numbers. Numbers must be unquoted, and whole numbers are cut toward zero.
+    A value that is missing, mistyped or out of range is null.
+
+    Nearly all objects are just as declared and take one pass of ``from_json``. Only the others are read again
+    as variants, which know each value's JSON type but cost over ten times as much to convert.
     """
+    layout = schema(fields, _seal=BIGINT)
+    return F.coalesce(_if_as_declared(text, layout), _without_mistyped(text, layout))
+
 
-    def is_whole(root: Column) -> Column:
-        seals = (F.try_variant_get(F.get(root["items"], i)["_seal"], "$", "bigint") for i in (0, 2))
-        return root["_corrupt"].isNull() & _seals_hold(text, *seals)
+def _names(layout: T.StructType, kind: T.DataType) -> list[str]:
+    return [field.name for field in layout if field.dataType == kind]
 
-    # Only an object at the root can report that the parser skipped over a syntax error.
+
+def _if_as_declared(text: Column, layout: T.StructType) -> Column:
+    def is_clean(root: Column) -> Column:
+        before, found, after = (F.get(root["items"], index) for index in range(3))
+        texts, doubles = (F.array(*(found[name] for name in _names(layout, kind))) for kind in (STRING, DOUBLE))
+        doubtful = F.exists(texts, lambda t: t.rlike(NOT_SURELY_TEXT)) | F.exists(doubles, lambda d: ~is_finite(d))
+        is_whole = root["_corrupt"].isNull() & _seals_hold(text, before["_seal"], after["_seal"])
+        return is_whole & ~doubtful.eqNullSafe(True)
+
+    # Only an object at the root can report that the parser skipped over an error.
     document = F.concat(F.lit('{"items":'), _sealed(text), F.lit("}"))
-    layout = f"items array<{_variant_struct([*names, '_seal'])}>, _corrupt string"
-    return F.get(_only_if(F.from_json(document, layout, STRICT_JSON), is_whole)["items"], 1)
+    root = F.from_json(document, schema(items=T.ArrayType(layout), _corrupt=STRING), STRICT_JSON)
+    return F.get(_only_if(root, is_clean)["items"], 1)
+
+
+def _without_mistyped(text: Column, layout: T.StructType) -> Column:
+    def fits(name: Column, value: Column) -> Column:
+        is_text = name.isin(_names(layout, STRING)) & string_value(value).isNotNull()
+        return is_text | (name.isin(layout.names) & _is_number(value))
 
+    kept = F.map_filter(parse_value(text, "map<string, variant>"), fits)
+    return F.to_variant_object(kept).try_cast(layout)
 
-def _variant_struct(names: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
 
+def object_flags(text: Column) -> Column:
+    """For each element, whether it is an object; null unless the text is exactly one JSON array."""
+    return F.transform(parse_value(text, "array<struct<_any: variant>>"), lambda element: element.isNotNull())
 
-def parse_array(text: Column, names: Iterable[str]) -> Column:
-    """One struct of variants per object element and null for any other; null unless the text is one array."""
-    return parse_value(text, f"array<{_variant_struct(names)}>")
+
+def object_texts(text: Column) -> Column:
+    """Each element's JSON text, or null if it is no object; null unless the text is exactly one JSON array."""
+    return F.zip_with(object_flags(text), F.from_json(text, "array<string>"), F.when)
 
 
 def is_null_literal(text: Column) -> Column:
@@ -85,33 +111,29 @@ def is_null_literal(text: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``; null for a missing value."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.isNotNull(), "number")
-    )
+    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``; null for a missing variant."""
+    names = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+    by_kind = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_kind, kind), F.lit("number")))
 
 
-def typed(value: Column, kind: T.DataType) -> Column:
-    """A variant as text, double or whole number; null if it is missing, mistyped or out of range.
+def string_value(value: Column) -> Column:
+    """A variant's text; null unless it is a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    Text accepts strings and numbers. Numbers must be unquoted, and whole numbers are cut toward zero.
-    """
-    converted = F.try_variant_get(value, "$", kind.simpleString())
-    found = F.schema_of_variant(value)
-    if isinstance(kind, T.StringType):
-        return F.when(~F.substring_index(found, "<", 1).isin("BOOLEAN", "OBJECT", "ARRAY"), converted)
-    if isinstance(kind, T.DoubleType):
-        converted = finite(converted)
-    return F.when(~found.isin("STRING", "BOOLEAN"), converted)
+
+def _is_number(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return (kind == "BIGINT") | kind.startswith("DECIMAL") | ((kind == "DOUBLE") & is_finite(value.try_cast(DOUBLE)))
+
+
+def number_value(value: Column, kind: T.DataType) -> Column:
+    """A variant as a double or cut to a whole number; null unless it is a JSON number that fits."""
+    return F.when(_is_number(value), value.try_cast(kind))
 
 
 def quoted_number(value: Column) -> Column:
     """The number inside a string such as ``" 1.5 "``, as a variant; null for any other value."""
-    text = F.try_variant_get(value, "$", "string")
-    return F.when((F.schema_of_variant(value) == "STRING") & text.rlike(JSON_NUMBER), F.try_parse_json(text))
+    text = string_value(value)
+    return F.when(text.rlike(JSON_NUMBER), F.try_parse_json(text))

@@ -28,24 +28,17 @@ QUOTE_COLUMNS = wire.wire_columns(
 )
 
 
-def _with_elements(responses: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``elements``: the body's array, null if it is none. Elements that are no objects are null."""
-    body = F.when(F.col("status_code") == HTTP_OK, F.col("body"))
-    return wire.with_parsed(responses, "elements", json_values.parse_array(body, map(wire.wire_name, columns)))
-
-
 def explode_quotes(responses: DataFrame, columns: T.StructType = QUOTE_COLUMNS) -> DataFrame:
     """One row per object in a successful response, with its ``position`` and typed ``columns``.
 
     Failed, empty and unreadable responses give no rows, and a bad element costs only itself.
     """
-    return (
-        _with_elements(responses.where(F.col("status_code") == HTTP_OK), columns.names)
-        .select("*", F.posexplode("elements").alias("position", "payload"))
-        .where(F.col("payload").isNotNull())
-        .withColumns(wire.payload_columns(columns))
-        .drop("body", "elements", "payload")
+    objects = (
+        responses.where(F.col("status_code") == HTTP_OK)
+        .select("*", F.posexplode(json_values.object_texts(F.col("body"))).alias("position", "quote"))
+        .where(F.col("quote").isNotNull())
     )
+    return wire.with_decoded(objects, columns, "quote").drop("body", "quote", "is_object")
 
 
 def quote_messages(responses: DataFrame) -> DataFrame:
@@ -65,6 +58,12 @@ def quote_messages(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_elements(responses: DataFrame) -> DataFrame:
+    """Add ``elements``, which tells of each element of a good body whether it is an object."""
+    body = F.when(F.col("status_code") == HTTP_OK, F.col("body"))
+    return wire.with_parsed(responses, "elements", json_values.object_flags(body))
+
+
 def _outcome() -> Column:
     status = F.col("status_code")
     return (
@@ -79,13 +78,13 @@ def _outcome() -> Column:
 
 
 def _object_count() -> Column:
-    return F.array_size(F.array_compact("elements"))
+    return F.array_size(F.array_remove("elements", False))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response's outcome, its emitted and skipped elements, and an excerpt if it failed."""
     return (
-        _with_elements(responses, [])
+        _with_elements(responses)
         .withColumns({"outcome": _outcome(), "n_ticks": F.zeroifnull(_object_count()).cast("bigint")})
         .select(
             "response_id",
@@ -103,7 +102,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
     An answer that landed twice counts once, and a poll yields the quotes of its first good attempt.
     """
     attempts = (
-        _with_elements(responses, [])
+        _with_elements(responses)
         .withColumn("n_ticks", _object_count())
         .groupBy("poll_id", "attempt")
         .agg(*(F.min_by(name, "response_id").alias(name) for name in ("fetched_at", "status_code", "n_ticks")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +12,7 @@ from quotelake.functions import json_values
 from quotelake.functions.numbers import finite, whole_number
 from quotelake.functions.text import redact_url, utf8_text
 from quotelake.functions.times import zoned_time
-from quotelake.schemas import (
-    BIGINT,
-    DOUBLE,
-    LINEAGE,
-    MESSAGE_ID,
-    STRING,
-    TICK_PAYLOAD,
-    WIRE_FIELDS,
-    schema,
-)
+from quotelake.schemas import BIGINT, DOUBLE, LINEAGE, MESSAGE_ID, TICK_PAYLOAD, WIRE_FIELDS, schema
 from quotelake.scratch import checkpointed
 
 # Wire fields whose table column has another name.
@@ -55,21 +45,15 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
-def with_payload(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Add ``payload``: the wire fields behind ``columns``, or null unless the value is one JSON object."""
-    parsed = json_values.parse_object(utf8_text("msg_value"), map(wire_name, columns))
-    return with_parsed(messages, "payload", parsed)
-
-
-def payload_columns(columns: T.StructType) -> dict[str, Column]:
-    """The typed value of each column, taken from ``payload``."""
-    payload = F.col("payload")
-    return {field.name: json_values.typed(payload[wire_name(field.name)], field.dataType) for field in columns}
-
-
-def with_decoded(messages: DataFrame, columns: T.StructType) -> DataFrame:
-    """Add ``payload`` and the typed ``columns``; all are null for a malformed message."""
-    return with_payload(messages, columns.names).withColumns(payload_columns(columns))
+def with_decoded(rows: DataFrame, columns: T.StructType, source: str = "msg_value") -> DataFrame:
+    """Add the typed ``columns`` from the JSON in ``source``. All are null unless that ``is_object``."""
+    fields = schema(**{wire_name(field.name): field.dataType for field in columns})
+    decoded = {name: F.col(f"payload.{wire_name(name)}") for name in columns.names}
+    return (
+        with_parsed(rows, "payload", json_values.decode_object(utf8_text(source), fields))
+        .withColumns({**decoded, "is_object": F.col("payload").isNotNull()})
+        .drop("payload")
+    )
 
 
 def decode_ticks(messages: DataFrame, columns: T.StructType = TICK_PAYLOAD) -> DataFrame:
@@ -79,11 +63,11 @@ def decode_ticks(messages: DataFrame, columns: T.StructType = TICK_PAYLOAD) -> D
         .when(utf8_text("msg_value").isNull(), "not_utf8")
         .otherwise("malformed")
     )
-    reason = F.when(F.col("payload").isNull(), malformed)
+    reason = F.when(~F.col("is_object"), malformed)
     for column in ("coin_id", "symbol", "name"):
         reason = reason.when(F.coalesce(column, F.lit("")) == "", f"no_{wire_name(column)}")
     reason = reason.when(F.col("current_price").isNull(), "no_price")
-    return with_decoded(messages, columns).withColumn("reason", reason).drop("payload")
+    return with_decoded(messages, columns).withColumn("reason", reason).drop("is_object")
 
 
 def is_accepted() -> Column:
@@ -99,47 +83,42 @@ def valid_ticks(messages: DataFrame, columns: T.StructType = TICK_PAYLOAD) -> Da
     return decode_ticks(messages, columns).where(is_accepted()).drop("reason", "topic", "msg_key", "msg_value")
 
 
-def _objects(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return with_payload(messages, columns).where(F.col("payload").isNotNull())
-
-
 def decode_all_fields(messages: DataFrame) -> DataFrame:
     """All wire fields of every JSON object, unvalidated, with real timestamps and a redacted URL."""
     return (
-        _objects(messages, ALL_COLUMNS.names)
-        .withColumns(payload_columns(ALL_COLUMNS))
+        with_decoded(messages, ALL_COLUMNS)
+        .where("is_object")
         .withColumns({**{name: zoned_time(name) for name in TIME_COLUMNS}, "source_url": redact_url("source_url")})
         .select(*MESSAGE_ID, *ALL_COLUMNS.names)
     )
 
 
+def _objects_as_sent(messages: DataFrame, as_type: str) -> DataFrame:
+    """The messages that are one JSON object, with that object in ``sent`` as a struct or map of variants."""
+    parsed = json_values.parse_value(utf8_text("msg_value"), as_type)
+    return with_parsed(messages, "sent", parsed).where(F.col("sent").isNotNull())
+
+
 def decode_leniently(messages: DataFrame, columns: T.StructType = OFTEN_QUOTED) -> DataFrame:
-    """Numeric ``columns`` that also accept quoted numbers; ``n_recovered`` counts those."""
-    recovered = {
-        field.name: json_values.typed(
-            json_values.quoted_number(F.col("payload")[wire_name(field.name)]), field.dataType
-        )
-        for field in columns
-    }
-    strict = payload_columns(columns)
+    """The JSON objects with numeric ``columns`` that also accept quoted numbers; ``n_recovered`` counts those."""
+    strict, recovered = {}, {}
+    for field in columns:
+        sent = F.col("sent")[wire_name(field.name)]
+        strict[field.name] = json_values.number_value(sent, field.dataType)
+        recovered[field.name] = json_values.number_value(json_values.quoted_number(sent), field.dataType)
+    variants = schema(**{wire_name(name): T.VariantType() for name in columns.names})
     return (
-        _objects(messages, columns.names)
+        _objects_as_sent(messages, variants.simpleString())
         .withColumns(recovered)
-        .select(
-            *MESSAGE_ID,
-            *(F.coalesce(name, value).alias(name) for name, value in strict.items()),
-            _how_many(F.col(name).isNotNull() for name in columns.names).alias("n_recovered"),
-        )
+        .withColumn("n_recovered", len(columns) - count_nulls(columns.names))
+        .withColumns({name: F.coalesce(name, value) for name, value in strict.items()})
+        .drop("sent")
     )
 
 
-def _how_many(conditions: Iterable[Column]) -> Column:
-    return reduce(lambda count, condition: count + condition.cast("int"), conditions, F.lit(0))
-
-
-def count_null_fields(columns: Iterable[str]) -> Column:
-    """How many of these fields of ``payload`` are an explicit JSON null."""
-    return _how_many(F.is_variant_null(F.col("payload")[wire_name(name)]) for name in columns)
+def count_nulls(columns: Iterable[str]) -> Column:
+    """How many of these columns are null in a row."""
+    return sum((F.col(name).isNull().cast("int") for name in columns), F.lit(0))
 
 
 def keyed_message(fields: dict[str, Column]) -> list[Column]:
@@ -170,12 +149,8 @@ def rekey(messages: DataFrame) -> DataFrame:
         .when(F.col("msg_key") == F.col("new_key").cast("binary"), "same")
         .otherwise("different")
     )
-    return (
-        with_payload(messages, ["coin_id"])
-        .withColumn("new_key", json_values.typed(F.col("payload.id"), STRING))
-        .withColumn("key_state", state)
-        .drop("payload")
-    )
+    keyed = with_decoded(messages, wire_columns("coin_id")).withColumnRenamed("coin_id", "new_key")
+    return keyed.withColumn("key_state", state).drop("is_object")
 
 
 def _sightings() -> list[Column]:
@@ -188,10 +163,9 @@ def _sightings() -> list[Column]:
 
 def source_report(messages: DataFrame) -> DataFrame:
     """How many messages came from each redacted URL, and how many of them carried a credential."""
-    sent = F.col("payload.sourceUrl")
     return (
-        _objects(messages, ["source_url"])
-        .withColumn("url", F.when(json_values.json_type(sent) == "string", json_values.typed(sent, STRING)))
+        _objects_as_sent(messages, "struct<sourceUrl: variant>")
+        .withColumn("url", json_values.string_value(F.col("sent.sourceUrl")))
         .withColumn("source_url", redact_url("url"))
         .groupBy("source_url")
         .agg(*_sightings(), F.count_if(F.col("url") != F.col("source_url")).alias("n_redacted"))
@@ -201,12 +175,10 @@ def source_report(messages: DataFrame) -> DataFrame:
 
 def field_report(messages: DataFrame) -> DataFrame:
     """How often each top-level field arrives with each JSON type, known to the wire format or not."""
-    parsed = json_values.parse_value(utf8_text("msg_value"), "map<string, variant>")
     # Each message yields exactly one row at position 0 or null, so one pass also counts the messages.
     seen = checkpointed(
-        with_parsed(messages, "fields", parsed)
-        .where(F.col("fields").isNotNull())
-        .select("kafka_timestamp", F.posexplode_outer("fields").alias("position", "field_name", "value"))
+        _objects_as_sent(messages, "map<string, variant>")
+        .select("kafka_timestamp", F.posexplode_outer("sent").alias("position", "field_name", "value"))
         .groupBy("field_name", json_values.json_type(F.col("value")).alias("json_type"))
         .agg(*_sightings(), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_leading"))
     )

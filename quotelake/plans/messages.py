@@ -19,7 +19,8 @@ def wire_decode_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wire_decode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, cap and volume of every well-formed message, also where they were sent in quotes."""
-    return wire.decode_leniently(Dataset(spark, data_dir).read("topic_messages"))
+    decoded = wire.decode_leniently(Dataset(spark, data_dir).read("topic_messages"))
+    return decoded.select(*MESSAGE_ID, *wire.OFTEN_QUOTED.names, "n_recovered")
 
 
 def ticks_to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def ticks_to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "name",
         "current_price",
         "market_cap",
-        wire.count_null_fields(TICK_PAYLOAD.names).alias("n_null_fields"),
+        wire.count_nulls(TICK_PAYLOAD.names).alias("n_null_fields"),
     )
 
 

@@ -1,6 +1,8 @@
 """Decoding and encoding of messages. All payloads, the corrupted ones too, are made up for the tests."""
 
+import itertools
 import json
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -46,6 +48,23 @@ def test_a_mistyped_or_oversized_value_costs_only_its_own_field(spark):
     assert (row["coin_id"], row["low_24h"]) == ("7", 2.0)
 
 
+def test_every_kind_of_value_is_read_alike_beside_a_sound_and_a_mistyped_neighbour(spark):
+    sent = ["7", "-2.5", "1e2", "3000000000", "1e999", "true", "null", '"7"', '""', '"true"', '"{x}"', '"NaN"', "{}", "[1]"]
+    fields = ("name", "ath", "market_cap", "market_cap_rank")
+    cases = list(itertools.product(fields, sent, ("1", '"mistyped"')))
+    rows = decoded(spark, *(f'{{"{field}": {value}, "atl": {neighbour}}}' for field, value, neighbour in cases))
+    for (field, text, _), row in zip(cases, rows, strict=True):
+        value = json.loads(text)
+        is_number = type(value) in (int, float) and math.isfinite(value)
+        expected = {
+            "name": str(value) if is_number or isinstance(value, str) else None,
+            "ath": float(value) if is_number else None,
+            "market_cap": int(value) if is_number else None,
+            "market_cap_rank": int(value) if is_number and value < 2**31 else None,
+        }
+        assert row[field] == expected[field], (field, text)
+
+
 def test_the_last_value_of_a_repeated_name_counts(spark):
     text = '{"id": "first", "ath": 1, "atl": {"x": 1, "x": 2}, "id": "last", "ath": "n/a"}'
     (row,) = decoded(spark, text)
@@ -74,9 +93,8 @@ def test_well_formedness_agrees_with_a_strict_parser_on_mutated_text(spark):
             cut = chance.randint(0, len(text))
             text = text[:cut] + chance.choice(pieces) + text[cut + chance.randint(0, 1) :]
         texts.append(text)
-    parsed = wire.with_payload(as_messages(spark, texts), ["coin_id", "ath"]).select(
-        F.col("payload").isNotNull().alias("is_object"),
-        json_values.parse_array(F.col("msg_value").cast("string"), ["id"]).isNotNull().alias("is_array"),
+    parsed = wire.with_decoded(as_messages(spark, texts), wire.wire_columns("coin_id", "ath")).select(
+        "is_object", json_values.object_texts(F.col("msg_value").cast("string")).isNotNull().alias("is_array")
     )
     found = {text: (row["is_object"], row["is_array"]) for text, row in zip(texts, dicts(parsed), strict=True)}
     assert [text for text in texts if found[text] != (kind(text) is dict, kind(text) is list)] == []
