@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import excerpt, utf8_text
-from quotelake.functions.times import HOUR, calendar_hour, instant, period_start, utc_date
+from quotelake.functions.times import HOUR, calendar_parts, instant, period_start, utc_date
 from quotelake.operators import quality, wire
 from quotelake.operators.ticks import with_event_time, with_time_partitions
 from quotelake.schemas import BIGINT, BINARY, DATE, INT, LINEAGE, MESSAGE_ID, MESSAGES, STRING, TICKS, TIMESTAMP, schema
@@ -78,6 +78,7 @@ def write_ticks(
     ticks: DataFrame, table: ParquetTable, settings: QualitySettings = quality.DEFAULT_QUALITY, mode: str = "append"
 ) -> None:
     """Write one batch of ticks, without those that the settings reject."""
+    updates.begin(ticks.sparkSession, table)
     table.write(bronze_rows(quality.validate(ticks, settings)), mode)
 
 
@@ -160,17 +161,18 @@ def scan_hours(
 ) -> DataFrame:
     """Ticks with an event time from ``start`` up to ``end``, optionally only those of ``coins``.
 
-    Both conditions are put on the partition columns, so the files of other hours and coins stay closed.
+    Both conditions are put on the partition columns, so other hours are not listed and other coins not opened.
     """
+    first, last = (period_start(instant(moment), HOUR) for moment in (start, end - timedelta.resolution))
+    hours = F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 HOUR"))
+    in_hours = spark.range(1).select(F.explode(hours).alias("ts")).withColumns(calendar_parts("ts"))
     table = bronze_table(bronze_path)
     if coins is None:
-        ticks = table.read(spark)
+        ticks = table.read_partitions(in_hours)
     else:
-        ticks = table.read_partitions(coins.select("coin_id")).join(coins, "coin_id", "left_semi")
-    hour = calendar_hour()
-    in_hours = ticks.where((hour >= period_start(instant(start), HOUR)) & (hour < instant(end)))
+        ticks = table.read_partitions(in_hours, coins.select("coin_id")).join(coins, "coin_id", "left_semi")
     event_ts = F.col("event_ts")
-    return with_event_time(in_hours).where((event_ts >= instant(start)) & (event_ts < instant(end)))
+    return with_event_time(ticks).where((event_ts >= instant(start)) & (event_ts < instant(end)))
 
 
 def compact(spark: SparkSession, table: ParquetTable, where: Column | str | None = None) -> None:

@@ -29,9 +29,12 @@ def movers_table(gold_path: str) -> ParquetTable:
     return ParquetTable.inside(gold_path, "top_movers_24h", MOVERS, ("mover_rank",))
 
 
+def _feature_rows(bars: DataFrame) -> DataFrame:
+    return features.hourly_features(usable_bars(bars), "market_cap", "volume").withColumn("trade_date", utc_date("ts"))
+
+
 def write_features(bars: DataFrame, gold_path: str) -> None:
-    rows = features.hourly_features(bars, "market_cap", "volume")
-    features_table(gold_path).overwrite(rows.withColumn("trade_date", utc_date("ts")))
+    features_table(gold_path).overwrite(_feature_rows(bars))
 
 
 def build_features(spark: SparkSession, silver_path: str, gold_path: str) -> None:
@@ -61,6 +64,9 @@ def extend_features(bars: DataFrame, gold_path: str) -> None:
     """
     table = features_table(gold_path)
     updates.begin(bars.sparkSession, table)
+    if not table.exists(bars.sparkSession):
+        table.append(_feature_rows(bars))
+        return
     arrived = usable_bars(bars).select(*BARS.names, utc_date("ts").alias("trade_date")).distinct()
     with cached(updates.missing_rows(table, arrived)) as new:
         if new.isEmpty():

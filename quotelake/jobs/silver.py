@@ -89,9 +89,11 @@ def merge_load(ticks: DataFrame, silver_path: str, load: int, receipt: Receipt |
 
     Loads may come in any order, and a finished one is skipped. A new table is partitioned by date.
     """
-    table = prices_table(silver_path, BY_DATE).as_stored(ticks.sparkSession)
-    bars = _of_load(hourly_bars(usable_ticks(ticks)), load)
-    updates.merge(table, bars, _latest_per_hour, receipt or Receipt(f"load-{load}", load))
+    spark, receipt = ticks.sparkSession, receipt or Receipt(f"load-{load}", load)
+    table = prices_table(silver_path, BY_DATE).as_stored(spark)
+    if updates.begin(spark, table, receipt):
+        updates.merge(table, _of_load(hourly_bars(usable_ticks(ticks)), load), _latest_per_hour)
+        updates.record(spark, table, receipt)
 
 
 def rebuild_day(ticks: DataFrame, silver_path: str, coins: DataFrame, day: date) -> None:

@@ -9,6 +9,7 @@ from quotelake.functions.times import calendar_hour, utc_date
 from quotelake.operators import wire
 from quotelake.operators.conform import conform, snake_case
 from quotelake.schemas import BIGINT, DATE, DOUBLE, INT, LINEAGE, MESSAGE_ID, STRING, TICK_PAYLOAD, TICKS, schema
+from quotelake.scratch import cached
 from quotelake.settings import require_choice
 from quotelake.sources import updates
 from quotelake.sources.tables import ParquetTable, scan_parquet
@@ -54,7 +55,8 @@ def append_version(ticks: DataFrame, path: str, version: int) -> None:
     rows = conform(ticks, schema(LINEAGE, PAYLOADS[version])).withColumns(
         {"schema_version": F.lit(version), "arrival_date": utc_date("kafka_timestamp")}
     )
-    updates.append_missing(versioned_table(path), rows)
+    with cached(rows):
+        updates.append_missing(versioned_table(path), rows)
 
 
 def read_camel_case_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import is_positive, positive
-from quotelake.functions.times import DAY, from_epoch_millis, period_number
+from quotelake.functions.times import DAY, from_epoch_millis
+from quotelake.operators.slices import by_time
 from quotelake.operators.ticks import distinct_ticks
 from quotelake.schemas import MESSAGE_ID
 
@@ -45,7 +46,7 @@ def score_ticks(ticks: DataFrame, threshold: float = 6.0, period: timedelta = DA
     """
     group = ["coin_id", "period"]
     measured = distinct_ticks(
-        ticks.withColumns({**_signals(), "period": period_number("event_ts", period)}),
+        ticks.withColumns({**_signals(), "period": by_time("event_ts", period)}),
         *group,
         "event_ts",
         "current_price",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
 from quotelake.functions.numbers import is_finite, is_positive, simple_return
-from quotelake.functions.times import HOUR, micros, period_number, period_start, shifted
-from quotelake.operators.slices import SLICE
+from quotelake.functions.times import HOUR, micros, period_start, shifted
+from quotelake.operators.slices import SLICE, by_time
 from quotelake.operators.ticks import TICK_ORDER, last_tick
 
 SLICE_LENGTH = timedelta(days=60)
@@ -46,7 +46,7 @@ def usable_bars(rows: DataFrame, *, positive: bool = False) -> DataFrame:
 
 
 def slice_of(ts: ColumnOrName = "ts") -> Column:
-    return period_number(ts, SLICE_LENGTH)
+    return by_time(ts, SLICE_LENGTH)
 
 
 def in_slice() -> WindowSpec:

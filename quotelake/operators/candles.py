@@ -12,8 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.numbers import floor_div
 from quotelake.functions.times import DAY, HOUR, micros, period_start
-from quotelake.operators.ticks import distinct_ticks, first_tick, last_tick
+from quotelake.operators.ticks import OFFSETS_PER_BLOCK, first_tick, last_tick
 
 RESOLUTIONS = {"15m": timedelta(minutes=15), "1h": HOUR, "1d": DAY}
 
@@ -38,7 +39,10 @@ def combined() -> list[Column]:
 
 
 def candles(ticks: DataFrame, resolutions: Mapping[str, timedelta] = RESOLUTIONS) -> DataFrame:
-    """Candles at each resolution, rolled up from the shortest, which must divide the others."""
+    """Candles at each resolution, rolled up from the shortest, which must divide the others.
+
+    Only the count is harmed by repeats, so of each tick only its offset is shuffled, in sets of bounded size.
+    """
     shortest = min(resolutions.values())
     if any(length % shortest for length in resolutions.values()):
         raise ValueError(f"every resolution must be a multiple of {shortest}")
@@ -47,9 +51,9 @@ def candles(ticks: DataFrame, resolutions: Mapping[str, timedelta] = RESOLUTIONS
         for name, length in resolutions.items()
     ]
     return (
-        distinct_ticks(ticks, "coin_id", "event_ts", "current_price")
-        .groupBy("coin_id", period_start("event_ts", shortest).alias("start"))
-        .agg(*_from_ticks(), F.count("*").alias("n_ticks"))
+        ticks.withColumn("start", period_start("event_ts", shortest))
+        .groupBy("coin_id", "start", "kafka_partition", floor_div("kafka_offset", OFFSETS_PER_BLOCK).alias("block"))
+        .agg(*_from_ticks(), F.size(F.collect_set("kafka_offset")).alias("n_ticks"))
         .select("*", F.inline(F.array(*periods)))
         .groupBy("resolution", "coin_id", "ts")
         .agg(*combined(), F.sum("n_ticks").alias("n_ticks"))

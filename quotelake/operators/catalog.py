@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import finite, floor_div
-from quotelake.functions.times import HOUR, micros, period_number
+from quotelake.functions.numbers import finite
+from quotelake.functions.times import HOUR, micros
 from quotelake.operators import slices
 from quotelake.operators.slices import SLICE, RunRule
 from quotelake.operators.ticks import last_tick
@@ -43,12 +43,12 @@ def identity_periods(ticks: DataFrame) -> DataFrame:
         ticks.groupBy("coin_id", "event_ts")
         .agg(last_tick("symbol", "name", order=MESSAGE_ID).alias("tick"))
         .select("coin_id", "event_ts", "tick.symbol", "tick.name", F.lit(1).alias("n_ticks"))
-        .withColumn(SLICE, period_number("event_ts", HOUR))
+        .withColumn(SLICE, slices.by_time("event_ts", HOUR))
     )
     rule = RunRule(same=["symbol", "name"], totals={"n_ticks": F.sum})
     periods = checkpointed(
         slices.runs(instants, ["coin_id"], F.unix_micros("event_ts"), rule).withColumns(
-            {"valid_from": F.timestamp_micros("first"), SLICE: floor_div("first", micros(HOUR))}
+            {"valid_from": F.timestamp_micros("first"), SLICE: slices.by_number("first", micros(HOUR))}
         )
     )
     numbered = slices.with_running(periods, ["coin_id"], ["valid_from"], version=slices.total(F.lit(1)))

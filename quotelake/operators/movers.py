@@ -11,7 +11,6 @@ from quotelake.functions.numbers import finite, simple_return
 from quotelake.functions.times import DAY, shifted, utc_date
 from quotelake.operators import ordering
 from quotelake.operators.catalog import categories
-from quotelake.scratch import checkpointed
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -79,18 +78,18 @@ def category_days(bars: DataFrame, catalog: DataFrame) -> DataFrame:
     """Size, trading and returns per date and category; a null category stands for the whole market."""
     whole_market = F.lit("")
     keys = ["trade_date", "category"]
-    per_return = checkpointed(
+    per_return = (
         coin_days(bars)
         .join(categories(catalog), "coin_id", "left")
         .withColumn("category", F.explode(F.array(F.coalesce("category", F.lit(UNKNOWN_CATEGORY)), whole_market)))
         .groupBy(*keys, "day_return")
         .agg(F.count("*").alias("n"), F.sum("market_cap").alias("market_cap"), F.sum("volume").alias("volume"))
     )
-    totals = per_return.groupBy(*keys).agg(
+    totals = [
         F.sum("n").alias("n_coins"),
         F.sum("market_cap").alias("market_cap"),
         F.sum("volume").alias("volume"),
         (F.sum(F.col("day_return") * F.col("n")) / F.sum("n")).alias("mean_return"),
-    )
-    medians = ordering.medians(per_return, keys, "day_return", "n", "median_return")
-    return totals.join(medians, keys).withColumn("category", F.nullif("category", whole_market))
+    ]
+    days = ordering.medians(per_return, keys, "day_return", "n", "median_return", totals)
+    return days.withColumn("category", F.nullif("category", whole_market))

@@ -75,26 +75,30 @@ def with_descending_rank(
     return sliced.join(carried, group, "left").withColumn(name, rank).drop(SLICE, "_row", "_before", "_tie")
 
 
-def medians(counts: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:
+def medians(
+    counts: DataFrame, keys: Sequence[str], value: str, count: str, name: str, beside: Sequence[Column] = ()
+) -> DataFrame:
     """Each key's exact median, from one row per key and distinct ``value`` with its ``count``.
 
-    The slice sizes show where the middle lies, so only one or two slices per key are looked into.
+    The slice sizes show where the middle lies, so only one or two slices per key are looked into. Aggregates
+    ``beside`` the median are taken from the same copy of the rows.
     """
     group = [*keys, SLICE]
-    sliced = _sorted_slices(counts.select(*keys, value, count), [*keys, value])
+    sliced = _sorted_slices(counts, [*keys, value])
     half = F.col("_total") / 2
     middle_slices = (
         _with_rows_before(sliced.groupBy(*group).agg(F.sum(count).alias("_size")), keys)
         .withColumn("_total", F.sum("_size").over(Window.partitionBy(*keys)))
         .where(half.between(F.col("_before"), F.col("_before") + F.col("_size")))
     )
-    return (
+    found = (
         sliced.join(middle_slices, group)
         .withColumn("_upto", F.col("_before") + F.sum(count).over(Window.partitionBy(*group).orderBy("_row")))
         .where(half.between(F.col("_upto") - F.col(count), F.col("_upto")))
         .groupBy(*keys)
         .agg(F.avg(value).alias(name))
     )
+    return sliced.groupBy(*keys).agg(*beside).join(found, list(keys)) if beside else found
 
 
 def with_neighbourhood(

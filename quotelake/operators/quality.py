@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName, all_of, as_column
 from quotelake.functions.numbers import floor_div
-from quotelake.functions.times import HOUR, period_number, period_start, utc_date, zoned_time
+from quotelake.functions.times import HOUR, period_start, utc_date, zoned_time
 from quotelake.operators import ordering, slices, wire
 from quotelake.operators.slices import SLICE
 from quotelake.operators.ticks import IDENTITY_COLUMNS, TICK_ORDER, distinct_ticks
@@ -99,7 +99,7 @@ def stuck_quotes(ticks: DataFrame, min_span: timedelta = HOUR) -> DataFrame:
             F.max("ingest_timestamp").alias("last_poll_ms"),
             F.count_distinct("ingest_timestamp").alias("n_polls"),
         )
-        .withColumn(SLICE, period_number("quote_ts", HOUR))
+        .withColumn(SLICE, slices.by_time("quote_ts", HOUR))
     )
     # A span too long for 64 bits is long enough.
     span = F.try_subtract("last_poll_ms", "first_poll_ms")

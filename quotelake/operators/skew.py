@@ -89,7 +89,7 @@ def coin_totals(ticks: DataFrame) -> DataFrame:
     The price acts as the salt of a two-phase aggregation: it spreads a hot coin over many groups, and the
     same groups give the distinct count and the median.
     """
-    per_price = checkpointed(
+    per_price = (
         distinct_ticks(ticks, "coin_id", "current_price", "total_volume")
         .groupBy("coin_id", "current_price")
         .agg(
@@ -98,13 +98,14 @@ def coin_totals(ticks: DataFrame) -> DataFrame:
             F.count(finite("total_volume")).alias("n_volumes"),
         )
     )
-    totals = per_price.groupBy("coin_id").agg(
+    totals = [
         F.sum("n").alias("n_ticks"),
         F.count("*").alias("n_prices"),
         F.min("current_price").alias("min_price"),
         F.max("current_price").alias("max_price"),
         (F.sum(F.col("current_price") * F.col("n")) / F.sum("n")).alias("mean_price"),
         F.try_divide(F.sum("volume"), F.sum("n_volumes")).alias("mean_volume"),
+    ]
+    return ordering.medians(per_price, ["coin_id"], "current_price", "n", "median_price", totals).select(
+        "coin_id", "n_ticks", "n_prices", "min_price", "max_price", "mean_price", "median_price", "mean_volume"
     )
-    medians = ordering.medians(per_price, ["coin_id"], "current_price", "n", "median_price")
-    return totals.join(medians, "coin_id").select(*totals.drop("mean_volume").columns, "median_price", "mean_volume")

@@ -10,18 +10,34 @@ Keys must not be null.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName, all_of, as_column
+from quotelake.functions.numbers import floor_div
+from quotelake.functions.times import micros
 
 SLICE = "_slice"
 
 Aggregate = Callable[[ColumnOrName], Column]
 
 
+def by_number(value: ColumnOrName, size: int) -> Column:
+    """Slices of ``size`` whole numbers each.
+
+    They are never null. Otherwise a join on them would add a null check to only one of its sides, and the two
+    sides could no longer share their scan and shuffle.
+    """
+    return F.coalesce(floor_div(value, size), F.lit(0))
+
+
+def by_time(ts: ColumnOrName, length: timedelta) -> Column:
+    return by_number(F.unix_micros(ts), micros(length))
+
+
 class Fold(NamedTuple):
     """An associative aggregate of ``value``, and how to combine two of its results."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import finite, percentage_change
-from quotelake.functions.times import DAY, HOUR, period_number, shifted
+from quotelake.functions.times import DAY, HOUR, shifted
 from quotelake.operators import slices
 from quotelake.operators.slices import SLICE
 from quotelake.operators.ticks import distinct_ticks, last_tick
@@ -22,7 +22,7 @@ INSTANT = ["coin_id", "event_ts"]
 
 
 def _hour_of(ts: str) -> Column:
-    return period_number(ts, HOUR)
+    return slices.by_time(ts, HOUR)
 
 
 def _instant_extremes(ticks: DataFrame) -> DataFrame:

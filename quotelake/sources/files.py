@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is one of the operating system's, as opposed to HDFS or an object store."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names directly inside a folder, fetched as they are needed; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,11 @@ from quotelake.schemas import STRING, schema
 from quotelake.session import overridden
 from quotelake.settings import SettingError, require, require_choice, require_positive
 from quotelake.sources import files
+from quotelake.sources.partitions import PartitionChoice, stored_partition_columns
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 MAX_FILES_PER_TRIGGER = 1000
 
-# Up to this many wanted partitions are named in a filter; more are matched by a join.
-MAX_LISTED_PARTITIONS = 1000
-
 # Text that every file system accepts as a folder name once Spark has escaped it, and gives back unchanged.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)(?:[\w.-]{1,192}|[ -~]{1,64})\z"
 
@@ -32,6 +31,9 @@ PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+# In a mounted folder Hadoop puts a checksum file beside every file, although Parquet pages carry their own.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -75,8 +77,7 @@ class ParquetTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, in whichever layout they are stored; none if the table does not exist yet."""
-        table = self.as_stored(spark)
-        return table._from_files(table._scan(spark))
+        return self._read(spark, ())
 
     def read_input(self, spark: SparkSession) -> DataFrame:
         """Like ``read``, but a missing path is an error, so a typing mistake cannot empty a job's output."""
@@ -84,20 +85,12 @@ class ParquetTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.read(spark)
 
-    def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """All rows of the partitions that ``wanted`` falls in, judged by the partition columns it has."""
-        spark = wanted.sparkSession
-        table = self.as_stored(spark)
-        stored = table._scan(spark)
-        columns = [name for name in table.partition_by if name in wanted.columns]
-        if not columns or not table.exists(spark):
-            return table._from_files(stored)
-        label = F.to_json(F.struct(*columns))
-        labels = table._to_files(wanted.select(*columns)).select(*columns).distinct().select(label.alias("_label"))
-        listed = [row["_label"] for row in labels.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-        if len(listed) <= MAX_LISTED_PARTITIONS:
-            return table._from_files(stored.where(label.isin(listed)))
-        return table._from_files(stored.join(labels, label == F.col("_label"), "left_semi"))
+    def read_partitions(self, *wanted: DataFrame) -> DataFrame:
+        """All rows of the partitions that each of ``wanted`` falls in, judged by the partition columns it has.
+
+        Where the wanted folders can be named, the rest of the table is not even listed.
+        """
+        return self._read(wanted[0].sparkSession, wanted)
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
         """The rows as a stream of the files that are there and that arrive later."""
@@ -123,6 +116,7 @@ class ParquetTable:
             .option("partitionOverwriteMode", "dynamic" if mode == "overwrite_partitions" else "static")
             # Under the default id of 0, this write would also publish the files that a killed one left behind.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+            .options(**(NO_CHECKSUM_FILES if files.is_mounted(spark, self.path) else {}))
         )
         with overridden(spark, PARTITIONED_WRITE_SETTINGS if self.partition_by else {}):
             writer.parquet(self.path)
@@ -139,10 +133,20 @@ class ParquetTable:
     def _file_schema(self) -> T.StructType:
         return schema(self.schema, **{f"{name}_exact": STRING for name in self._text_partitions()})
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        if not self.exists(spark):
-            return empty_rows(spark, self._file_schema())
-        return scan_parquet(spark, self.path, self._file_schema())
+    def _read(self, spark: SparkSession, wanted: Sequence[DataFrame]) -> DataFrame:
+        layout = stored_partition_columns(spark, self.path)
+        if layout is None:
+            return empty_rows(spark, self.schema)
+        table = dataclasses.replace(self, partition_by=layout)
+        choices = [PartitionChoice.of(table._to_files(rows), layout) for rows in wanted]
+        folders = choices[0].folders(self.path) if choices else [self.path]
+        folders = [folder for folder in folders if files.exists(spark, folder)]
+        if not folders:
+            return empty_rows(spark, self.schema)
+        stored = scan_parquet(spark, self.path, table._file_schema(), folders)
+        for choice in choices:
+            stored = choice.keep(stored)
+        return table._from_files(stored)
 
     def _to_files(self, rows: DataFrame) -> DataFrame:
         columns: dict[str, Column] = {}
@@ -158,29 +162,20 @@ class ParquetTable:
         return rows.select(*(restored.get(name, name) for name in self.schema.names))
 
 
-def stored_partition_columns(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """The partition columns on the way to the first data file under ``path``; None if there is no file."""
-    for name in files.entry_names(spark, path):
-        if "=" in name:
-            below = stored_partition_columns(spark, f"{path}/{name}")
-            if below is not None:
-                return (name.partition("=")[0], *below)
-        elif not name.startswith(("_", ".")):
-            return ()
-    return None
-
-
 def empty_rows(spark: SparkSession, columns: T.StructType) -> DataFrame:
     """No rows. The optimizer knows it, and removes the joins and unions that they take part in."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in columns)
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def scan_parquet(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
-    """Read a file or folder. Partition folders are listed by one task per core instead of one per folder."""
+def scan_parquet(spark: SparkSession, path: str, columns: T.StructType, folders: Sequence[str] = ()) -> DataFrame:
+    """Read a file or folder, or only some ``folders`` in it. They are listed by one task per core, not per folder."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    reader = spark.read.schema(columns)
     with overridden(spark, listing):
-        return spark.read.schema(columns).parquet(path)
+        if not folders or path in folders:
+            return reader.parquet(path)
+        return reader.option("basePath", path).parquet(*folders)
 
 
 def stream_parquet(

@@ -24,6 +24,9 @@ POSITIONS = schema(kafka_partition=BIGINT, next_offset=BIGINT)
 # Where to start in a partition without a stored position, and the Kafka source's code for it.
 RESET_OFFSETS = {"earliest": -2, "latest": -1}
 
+# A hot partition of the topic is read by as many tasks as this takes.
+MESSAGES_PER_TASK = 500_000
+
 # Producer batching: up to 16 KB or 5 ms per request, compressed.
 PRODUCER_OPTIONS = {"kafka.batch.size": "16384", "kafka.linger.ms": "5", "kafka.compression.type": "snappy"}
 
@@ -70,6 +73,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "failOnDataLoss": "false",
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
 
     def stream_options(self, positions: Mapping[int, int] | None = None) -> dict[str, str]:

@@ -33,14 +33,15 @@ def missing_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
 
 def append_missing(table: ParquetTable, rows: DataFrame) -> None:
     """Append the rows whose key is not stored yet; ``rows`` must not repeat a key."""
-    if not table.exists(rows.sparkSession):
+    begin(rows.sparkSession, table)
+    key, stored = list(table.key), table.read_partitions(rows)
+    if stored.isEmpty():
         table.append(rows)
         return
     # Only keys are shuffled to find what is missing. Once they are counted, Spark knows if they are few.
-    located = rows.select(*dict.fromkeys(table.key + table.partition_by))
-    with cached(missing_rows(table, located).select(*table.key)) as keys:
-        if keys.count():
-            table.append(rows.join(keys, list(table.key), "left_semi"))
+    with cached(rows.select(key).join(stored.select(key), key, "left_anti")) as missing:
+        if missing.count():
+            table.append(rows.join(missing, key, "left_semi"))
 
 
 def merge(
@@ -49,22 +50,22 @@ def merge(
     combine: Callable[[DataFrame], DataFrame],
     receipt: Receipt | None = None,
 ) -> None:
-    """Upsert: ``combine`` reduces the stored and the new rows of the touched partitions to one per key."""
-    spark = changes.sparkSession
-    if not begin(spark, table, receipt):
+    """Upsert: ``combine`` reduces the stored and the new rows of the touched partitions to one per key.
+
+    A merge that must not be repeated, such as one that adds up counts, needs a ``receipt``.
+    """
+    if not begin(changes.sparkSession, table, receipt):
         return
     with cached(changes):
         if not changes.isEmpty():
             rows = table.read_partitions(changes).unionByName(changes, allowMissingColumns=True)
             rewrite(table, combine(rows), receipt)
-        elif receipt is not None:
-            _record(spark, table, receipt)
 
 
 def begin(spark: SparkSession, table: ParquetTable, receipt: Receipt | None = None) -> bool:
     """Finish any broken-off change, and tell whether the change under ``receipt`` is still to be made.
 
-    Call this before reading the rows that a ``rewrite`` is computed from.
+    Call this before appending, and before reading the rows that a ``rewrite`` is computed from.
     """
     for name in list(files.entry_names(spark, _journals(table))):
         journal = f"{_journals(table)}/{name}"
@@ -83,6 +84,9 @@ def rewrite(
     spark = rows.sparkSession
     if not table.partition_by or table.as_stored(spark) != table:
         raise SettingError(f"{table.path} must be partitioned as declared to be changed in place")
+    if receipt is None and not table.exists(spark):
+        table.append(rows.to(table.schema))
+        return
     with files.folder_until_success(spark, _journals(table)) as journal:
         rows.to(table.schema).write.parquet(f"{journal}/rows")
         if replaced is not None:
@@ -95,14 +99,15 @@ def rewrite(
         _apply(spark, table, journal)
 
 
-def _record(spark: SparkSession, table: ParquetTable, receipt: Receipt) -> None:
+def record(spark: SparkSession, table: ParquetTable, receipt: Receipt) -> None:
+    """Note that a change is finished, so that ``begin`` advises against repeating it."""
     files.write_text(spark, _receipt_path(table, receipt), str(receipt.number))
 
 
 def _apply(spark: SparkSession, table: ParquetTable, journal: str) -> None:
     table.write(_staged(spark, table, journal), "overwrite_partitions")
     if receipt := files.read_text(spark, f"{journal}/receipt.json"):
-        _record(spark, table, Receipt(*json.loads(receipt)))
+        record(spark, table, Receipt(*json.loads(receipt)))
     files.write_text(spark, f"{journal}/_APPLIED")
 
 

@@ -59,7 +59,7 @@ def start_quote_board(ticks: DataFrame, catalog: DataFrame, path: str, settings:
         return listed.withColumn("ath_change_percentage", percentage_change("current_price", positive("ath")))
 
     def merge(batch: Batch) -> None:
-        updates.merge(table, newest(usable_ticks(batch.rows)), board, batch.receipt)
+        updates.merge(table, newest(usable_ticks(batch.rows)), board)
 
     return start_batches(ticks, merge, settings, "quote-board")
 
@@ -83,6 +83,6 @@ def start_sliding_movers(ticks: DataFrame, path: str, settings: StreamSettings)
 
     def merge(batch: Batch) -> None:
         windows = candles.sliding_candles(usable_ticks(batch.rows, positive=True))
-        updates.merge(table, windows.withColumn("end_date", utc_date("window_end")), _combine_windows, batch.receipt)
+        updates.merge(table, windows.withColumn("end_date", utc_date("window_end")), _combine_windows)
 
     return start_batches(ticks, merge, settings, "sliding-movers")

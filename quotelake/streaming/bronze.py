@@ -89,7 +89,7 @@ def start_bronze(
 
     def store(batch: Batch) -> None:
         started = time.perf_counter()
-        with cached(bronze.bronze_rows(quality.validate(wire.decode_ticks(batch.rows), rules))) as ticks:
+        with cached(batch.rows) as ticks:
             n_rows = ticks.count()
             if n_rows:
                 batch.append_once(table, ticks)
@@ -97,9 +97,9 @@ def start_bronze(
         on_batch(BatchReport(batch.number, n_rows, round(1000 * (time.perf_counter() - started)), lines))
 
     positions = None if commits is None else group_positions(commits, topic.group)
-    messages = topic.stream(spark, settings.checkpoint, positions)
+    decoded = wire.decode_ticks(topic.stream(spark, settings.checkpoint, positions))
     files.make_folder(spark, table.path)
-    return start_batches(messages, store, settings, "bronze")
+    return start_batches(bronze.bronze_rows(quality.validate(decoded, rules)), store, settings, "bronze")
 
 
 def _preview(ticks: DataFrame) -> str:
@@ -122,7 +122,7 @@ def start_audited_bronze(
     """Deliver each batch to bronze, the quarantine and the ledger. A replay completes what is missing."""
 
     def deliver(batch: Batch) -> None:
-        with cached(bronze.triage(batch.rows)) as triaged:
+        with cached(batch.rows) as triaged:
             entries = (
                 triaged.groupBy("kafka_partition")
                 .agg(F.count("*").alias("n_messages"))
@@ -136,7 +136,7 @@ def start_audited_bronze(
                 if not rows.isEmpty():
                     batch.append_once(target, rows)
 
-    return start_batches(topic.stream(spark, settings.checkpoint), deliver, settings, "audited-bronze")
+    return start_batches(bronze.triage(topic.stream(spark, settings.checkpoint)), deliver, settings, "audited-bronze")
 
 
 def audit(spark: SparkSession, table: ParquetTable, quarantine: ParquetTable, ledger: ParquetTable) -> DataFrame:

@@ -45,10 +45,10 @@ def start_quality_metrics(
         )
 
     def merge(batch: Batch) -> None:
-        counts = quality.interval_counts(wire.decode_ticks(batch.rows), rules)
+        counts = quality.interval_counts(batch.rows, rules)
         updates.merge(table, counts.withColumn("arrival_date", utc_date("window_start")), add_up, batch.receipt)
 
-    return start_batches(messages, merge, settings, "quality-metrics")
+    return start_batches(wire.decode_ticks(messages), merge, settings, "quality-metrics")
 
 
 def sessions_table(path: str) -> ParquetTable:

@@ -40,9 +40,9 @@ def start_hourly_prices(messages: DataFrame, silver_path: str, settings: StreamS
     """Keep silver current straight from a stream of messages; each batch is one load."""
 
     def merge(batch: Batch) -> None:
-        silver.merge_load(wire.valid_ticks(batch.rows), silver_path, batch.number, batch.receipt)
+        silver.merge_load(batch.rows, silver_path, batch.number, batch.receipt)
 
-    return start_batches(messages, merge, settings, "hourly-prices")
+    return start_batches(wire.valid_ticks(messages), merge, settings, "hourly-prices")
 
 
 def start_hourly_features(bars: DataFrame, gold_path: str, settings: StreamSettings) -> StreamingQuery:

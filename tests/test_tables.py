@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.schemas import BIGINT, STRING, schema
 from quotelake.settings import SettingError
-from quotelake.sources import tables, updates
+from quotelake.sources import partitions, updates
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
 from tests.support.odd_tables import COINS
@@ -56,12 +56,21 @@ def test_any_text_survives_as_a_partition_value(spark, table, counts):
 
 @pytest.mark.parametrize("most_listed", [1000, 1])
 def test_only_wanted_partitions_are_read(spark, table, counts, monkeypatch, most_listed):
-    monkeypatch.setattr(tables, "MAX_LISTED_PARTITIONS", most_listed)
+    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", most_listed)
     table.append(counts(("007", 1, 1), ("7", 2, 1), ("x" * 300, 3, 1), (None, 4, 1)))
     wanted = counts(("007", 0, 0), ("x" * 300, 0, 0), (None, 0, 0), ("unknown", 0, 0))
     assert values(table.read_partitions(wanted), "item") == [1, 3, 4]
 
 
+def test_folders_of_other_partitions_are_not_listed(spark, tmp_path, counts, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", 1)
+    table = ParquetTable(str(tmp_path), COUNTS, ("item",), ("n", "group"))
+    table.append(counts(("a", 1, 1), ("b/c", 2, 1), ("d", 3, 1), ("a", 4, 2)))
+    for wanted, items, n_listed in [(["a"], [1], 1), (["b/c"], [2], 3), (["a", "d"], [1, 3], 3), (["unknown"], [], 0)]:
+        found = table.read_partitions(counts(*((group, 0, 1) for group in wanted)))
+        assert (values(found, "item"), len(found.inputFiles())) == (items, n_listed)
+
+
 def test_compression_and_rows_per_file_are_settings(tmp_path, counts):
     table = ParquetTable(str(tmp_path), COUNTS, ("item",), ("group",), compression="zstd", max_rows_per_file=4)
     table.append(counts(*(("a", item, 1) for item in range(10))))
@@ -125,6 +134,19 @@ def test_a_merge_that_dies_after_removing_old_files_is_finished_by_the_next(spar
     assert stored(spark, table) == [("a", 1, 21), ("a", 2, 1)]
 
 
+def test_rows_appended_after_a_broken_off_rewrite_outlive_its_recovery(spark, table, counts, monkeypatch):
+    def die(self, rows, mode):
+        raise OSError("killed")
+
+    table.append(counts(("a", 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(ParquetTable, "write", die)
+        updates.merge(table, counts(("a", 1, 10)), add_up)
+    updates.append_missing(table, counts(("a", 2, 1)))
+    updates.begin(spark, table)
+    assert stored(spark, table) == [("a", 1, 11), ("a", 2, 1)]
+
+
 def test_a_merge_that_dies_while_computing_leaves_the_table_alone(spark, table, counts):
     table.append(counts(("a", 1, 1)))
     with pytest.raises(Exception, match="killed"):
