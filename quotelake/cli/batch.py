@@ -13,7 +13,8 @@ from quotelake.cli.options import option, path, switch
 from quotelake.jobs import bronze, catalog, gold, medallion, silver, skew_lab, versions
 from quotelake.plans.registry import named_queries
 from quotelake.schemas import BARS, CATALOG, WATCHLIST
-from quotelake.sources.tables import WRITE_MODES, scan_parquet
+from quotelake.sources.scans import scan_parquet
+from quotelake.sources.tables import WRITE_MODES
 
 EXPORT_FILES = option("--files", "files per exported table", type=int, default=gold.EXPORT_FILES)
 RESULT = (

@@ -8,7 +8,8 @@ from typing import Any, NamedTuple
 from quotelake.jobs import bronze, silver
 from quotelake.settings import QualitySettings, StreamSettings, require
 from quotelake.sources.landing import LANDING_FORMATS, LandingZone
-from quotelake.sources.tables import MAX_FILES_PER_TRIGGER, ParquetTable
+from quotelake.sources.scans import MAX_FILES_PER_TRIGGER
+from quotelake.sources.tables import ParquetTable
 from quotelake.sources.topics import RESET_OFFSETS, FolderTopic, KafkaTopic, Topic
 
 

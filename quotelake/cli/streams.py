@@ -14,7 +14,7 @@ from quotelake.jobs.bronze import bronze_table, quarantine_table
 from quotelake.jobs.silver import prices_table
 from quotelake.schemas import CATALOG, COMMITS
 from quotelake.settings import QualitySettings
-from quotelake.sources.tables import scan_parquet
+from quotelake.sources.scans import scan_parquet
 from quotelake.streaming import boards, bronze, dedup, ingest, monitoring, prices
 from quotelake.streaming.runner import wait_for
 

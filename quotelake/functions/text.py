@@ -9,11 +9,8 @@ from quotelake.functions.columns import ColumnOrName, as_column
 
 EXCERPT_LENGTH = 200
 
-# A URL's three parts: up to and including the first "?", the query, and everything from the next "#".
-URL_PARTS = r"(?s)\A([^?]*\??)([^#]*)(.*)\z"
-
-# One name=value pair of a query whose name contains "key" or "token".
-CREDENTIAL_PARAMETER = r"(?i)(?<![^&])(?=[^&=]*?(?:key|token))([^&=]*+)=[^&]*"
+# One name=value pair whose name contains "key" or "token", with the "?" or "&" before it.
+CREDENTIAL_PARAMETER = r"(?i)((?:\A\?|&)(?=[^&=]*?(?:key|token))[^&=]*+=)[^&]*"
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -28,7 +25,14 @@ def excerpt(text: ColumnOrName) -> Column:
     return F.when(F.length(text) > EXCERPT_LENGTH, shortened).otherwise(text)
 
 
+def _split_before(text: Column, mark: str) -> tuple[Column, Column]:
+    """The text up to the first ``mark``, and the rest, which is empty or starts with it."""
+    head = F.substring_index(text, mark, 1)
+    return head, F.substr(text, F.length(head) + 1)
+
+
 def redact_url(url: ColumnOrName) -> Column:
     """The URL with ``***`` as the value of every query parameter named like a key or token."""
-    address, query, fragment = (F.regexp_extract(url, URL_PARTS, part) for part in (1, 2, 3))
-    return F.concat(address, F.regexp_replace(query, CREDENTIAL_PARAMETER, "$1=***"), fragment)
+    address, rest = _split_before(as_column(url), "?")
+    query, fragment = _split_before(rest, "#")
+    return F.concat(address, F.regexp_replace(query, CREDENTIAL_PARAMETER, "$1***"), fragment)

@@ -16,6 +16,7 @@ from quotelake.schemas import BIGINT, BINARY, DATE, INT, LINEAGE, MESSAGE_ID, ME
 from quotelake.scratch import cached, checkpointed
 from quotelake.settings import QualitySettings
 from quotelake.sources import updates
+from quotelake.sources.scans import spread_for_parsing
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.topics import Topic
 
@@ -100,7 +101,8 @@ def read_raw_messages(spark: SparkSession, raw_path: str) -> DataFrame:
     restored = {
         f"msg_{part}": F.coalesce(F.col(f"raw_{part}").cast("binary"), f"binary_{part}") for part in ("key", "value")
     }
-    return raw_table(raw_path).read_input(spark).withColumns(restored).select(*MESSAGES.names)
+    messages = raw_table(raw_path).read_input(spark).withColumns(restored).select(*MESSAGES.names)
+    return spread_for_parsing(messages, raw_path, MESSAGE_ID)
 
 
 def triage(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from quotelake.schemas import BIGINT, DATE, DOUBLE, INT, LINEAGE, MESSAGE_ID, ST
 from quotelake.scratch import cached
 from quotelake.settings import require_choice
 from quotelake.sources import updates
-from quotelake.sources.tables import ParquetTable, scan_parquet
+from quotelake.sources.scans import scan_parquet
+from quotelake.sources.tables import ParquetTable
 
 # The payload columns of each version, in their wire types. A version only ever adds columns.
 PAYLOADS = {

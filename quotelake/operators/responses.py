@@ -61,7 +61,7 @@ def quote_messages(responses: DataFrame) -> DataFrame:
 def _with_elements(responses: DataFrame) -> DataFrame:
     """Add ``elements``, which tells of each element of a good body whether it is an object."""
     body = F.when(F.col("status_code") == HTTP_OK, F.col("body"))
-    return wire.with_parsed(responses, "elements", json_values.object_flags(body))
+    return wire.with_parsed(responses, "elements", body, json_values.object_flags)
 
 
 def _outcome() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +35,14 @@ def wire_columns(*names: str) -> T.StructType:
     return T.StructType([ALL_COLUMNS[name] for name in names])
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column of parsed JSON that is computed once per row.
+def with_parsed(rows: DataFrame, name: str, text: Column, parse: Callable[[Column], Column]) -> DataFrame:
+    """Add a column of parsed JSON. Both the ``text`` and the result are computed once per row.
 
     Catalyst copies a plain column's expression into every filter that uses it, which would parse the text
     again each time. It cannot move a filter below a generator.
     """
     json_values.accept_repeated_names(rows.sparkSession)
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    return rows.withColumn("_text", text).withColumn(name, F.explode(F.array(parse(F.col("_text"))))).drop("_text")
 
 
 def with_decoded(rows: DataFrame, columns: T.StructType, source: str = "msg_value") -> DataFrame:
@@ -50,7 +50,7 @@ def with_decoded(rows: DataFrame, columns: T.StructType, source: str = "msg_valu
     fields = schema(**{wire_name(field.name): field.dataType for field in columns})
     decoded = {name: F.col(f"payload.{wire_name(name)}") for name in columns.names}
     return (
-        with_parsed(rows, "payload", json_values.decode_object(utf8_text(source), fields))
+        with_parsed(rows, "payload", utf8_text(source), lambda text: json_values.decode_object(text, fields))
         .withColumns({**decoded, "is_object": F.col("payload").isNotNull()})
         .drop("payload")
     )
@@ -95,8 +95,8 @@ def decode_all_fields(messages: DataFrame) -> DataFrame:
 
 def _objects_as_sent(messages: DataFrame, as_type: str) -> DataFrame:
     """The messages that are one JSON object, with that object in ``sent`` as a struct or map of variants."""
-    parsed = json_values.parse_value(utf8_text("msg_value"), as_type)
-    return with_parsed(messages, "sent", parsed).where(F.col("sent").isNotNull())
+    parsed = with_parsed(messages, "sent", utf8_text("msg_value"), lambda text: json_values.parse_value(text, as_type))
+    return parsed.where(F.col("sent").isNotNull())
 
 
 def decode_leniently(messages: DataFrame, columns: T.StructType = OFTEN_QUOTED) -> DataFrame:

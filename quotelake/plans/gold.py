@@ -12,8 +12,6 @@ from quotelake.jobs import gold, medallion
 from quotelake.schemas import FEATURES
 from quotelake.scratch import work_folder
 from quotelake.sources.dataset import Dataset
-from quotelake.sources.landing import LandingZone
-from quotelake.sources.topics import FolderTopic
 
 NEW_BARS_FROM = datetime(2024, 12, 27, 12)
 
@@ -66,13 +64,13 @@ def gold_features_incremental(spark: SparkSession, data_dir: str, new_from: date
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raw bronze, silver, gold and the export from the topic, and return the hourly features."""
     lake = medallion.Lake(work_folder(spark, "lake"))
-    medallion.run_from_topic(spark, FolderTopic(Dataset(spark, data_dir).path("topic_messages")), lake)
+    medallion.run_from_topic(spark, Dataset(spark, data_dir).topic(), lake)
     return gold.features_table(lake.gold).read(spark).select(*FEATURES.names)
 
 
 def snapshots_to_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both hops from the landed responses, and return the 24-hour movers."""
     lake = medallion.Lake(work_folder(spark, "lake"))
-    medallion.run_from_responses(spark, LandingZone(Dataset(spark, data_dir).path("api_responses")), lake)
+    medallion.run_from_responses(spark, Dataset(spark, data_dir).landing(), lake)
     shown = ("coin_id", "n_bars", "first_price", "last_price", "high", "low", "ret_24h")
     return gold.movers_table(lake.gold).read(spark).select(*shown)

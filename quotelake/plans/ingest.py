@@ -9,7 +9,6 @@ from quotelake.operators import responses, wire
 from quotelake.scratch import work_folder
 from quotelake.settings import StreamSettings
 from quotelake.sources.dataset import Dataset
-from quotelake.sources.landing import LandingZone
 from quotelake.sources.topics import FolderTopic
 from quotelake.streaming.ingest import start_ingest
 from quotelake.streaming.runner import wait_for
@@ -19,7 +18,7 @@ def markets_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into keyed JSON messages, and return these with a few fields decoded again."""
     work = work_folder(spark, "ingest")
     topic = FolderTopic(f"{work}/topic")
-    landing = LandingZone(Dataset(spark, data_dir).path("api_responses"))
+    landing = Dataset(spark, data_dir).landing()
     wait_for(start_ingest(spark, landing, topic, StreamSettings(f"{work}/checkpoint", drain=True)))
     shown = wire.wire_columns("current_price", "market_cap", "ingest_timestamp", "source_url")
     return wire.with_decoded(topic.read(spark), shown).select(
@@ -33,15 +32,15 @@ def markets_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per quote in every successful response."""
-    landed = LandingZone(Dataset(spark, data_dir).path("api_responses")).read(spark)
+    landed = Dataset(spark, data_dir).responses()
     return responses.explode_quotes(landed).select("response_id", "position", *responses.QUOTE_COLUMNS.names)
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each response, with an excerpt of those that failed."""
-    return responses.classify_responses(Dataset(spark, data_dir).read("api_responses"))
+    return responses.classify_responses(Dataset(spark, data_dir).responses())
 
 
 def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls, retries, rate limits and quotes per hour."""
-    return responses.poll_health(Dataset(spark, data_dir).read("api_responses"))
+    return responses.poll_health(Dataset(spark, data_dir).responses())

@@ -22,7 +22,8 @@ def _new_run(spark: SparkSession) -> tuple[str, StreamSettings]:
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, invalid and malformed messages and missing figures for every minute."""
     path, settings = _new_run(spark)
-    wait_for(monitoring.start_quality_metrics(Dataset(spark, data_dir).stream("topic_messages"), path, settings))
+    messages = Dataset(spark, data_dir).topic().stream(spark, settings.checkpoint)
+    wait_for(monitoring.start_quality_metrics(messages, path, settings))
     return monitoring.metrics_table(path).read(spark).drop("arrival_date")
 
 
@@ -43,7 +44,8 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prices_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly price table, kept current straight from the topic."""
     path, settings = _new_run(spark)
-    wait_for(prices.start_hourly_prices(Dataset(spark, data_dir).stream("topic_messages"), path, settings))
+    messages = Dataset(spark, data_dir).topic().stream(spark, settings.checkpoint)
+    wait_for(prices.start_hourly_prices(messages, path, settings))
     return silver.prices_table(path).read(spark).select(*BARS.names, "quote_ts")
 
 

@@ -14,12 +14,12 @@ from quotelake.sources.topics import FolderTopic
 
 def wire_decode_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 26 wire fields of every well-formed message as typed columns."""
-    return wire.decode_all_fields(Dataset(spark, data_dir).read("topic_messages"))
+    return wire.decode_all_fields(Dataset(spark, data_dir).messages())
 
 
 def wire_decode_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, cap and volume of every well-formed message, also where they were sent in quotes."""
-    decoded = wire.decode_leniently(Dataset(spark, data_dir).read("topic_messages"))
+    decoded = wire.decode_leniently(Dataset(spark, data_dir).messages())
     return decoded.select(*MESSAGE_ID, *wire.OFTEN_QUOTED.names, "n_recovered")
 
 
@@ -40,15 +40,15 @@ def ticks_to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message under the coin id in its payload, and whether it already had that key."""
-    rekeyed = wire.rekey(Dataset(spark, data_dir).read("topic_messages"))
+    rekeyed = wire.rekey(Dataset(spark, data_dir).messages())
     return rekeyed.select(*MESSAGE_ID, "new_key", "msg_value", "key_state")
 
 
 def source_url_redact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per source URL, with the credentials taken out of the URL."""
-    return wire.source_report(Dataset(spark, data_dir).read("topic_messages"))
+    return wire.source_report(Dataset(spark, data_dir).messages())
 
 
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that really arrive, including those that decoding would drop."""
-    return wire.field_report(Dataset(spark, data_dir).read("topic_messages"))
+    return wire.field_report(Dataset(spark, data_dir).messages())

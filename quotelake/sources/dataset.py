@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import schemas
 from quotelake.operators.bars import usable_bars
 from quotelake.operators.ticks import usable_ticks
-from quotelake.sources.tables import scan_parquet, stream_parquet
+from quotelake.sources.landing import LandingZone
+from quotelake.sources.scans import scan_parquet, stream_parquet
+from quotelake.sources.topics import FolderTopic
 
 TABLE_SCHEMAS = {
     "api_responses": schemas.RESPONSES,
@@ -38,6 +40,18 @@ class Dataset:
         columns = TABLE_SCHEMAS[table]
         return stream_parquet(self.spark, self.path(table), columns).select(*columns.names)
 
+    def landing(self) -> LandingZone:
+        return LandingZone(self.path("api_responses"))
+
+    def responses(self) -> DataFrame:
+        return self.landing().read(self.spark)
+
+    def topic(self, group: str | None = None) -> FolderTopic:
+        return FolderTopic(self.path("topic_messages"), group=group)
+
+    def messages(self) -> DataFrame:
+        return self.topic().read(self.spark)
+
     def ticks(self, *, positive: bool = False) -> DataFrame:
         return usable_ticks(self.read("market_ticks"), positive=positive)
 

@@ -39,6 +39,27 @@ def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def data_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The sizes in bytes of the files at or below ``path`` that are not hidden, fetched as they are needed."""
+    system, root = _locate(spark, path)
+    pending = [root]
+    while pending:
+        entries = system.listStatusIterator(pending.pop())
+        while entries.hasNext():
+            entry = entries.next()
+            if is_hidden(entry.getPath().getName()):
+                continue
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                yield entry.getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it does not exist."""
     system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.responses import HTTP_OK
 from quotelake.schemas import RESPONSES
 from quotelake.settings import require, require_choice
-from quotelake.sources.tables import MAX_FILES_PER_TRIGGER, file_stream_options, scan_parquet, stream_parquet
+from quotelake.sources import scans
 
 LANDING_FORMATS = ("table", "bodies")
 
@@ -25,7 +25,7 @@ class LandingZone:
 
     path: str
     format: str = "table"
-    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+    max_files_per_trigger: int = scans.MAX_FILES_PER_TRIGGER
 
     def __post_init__(self) -> None:
         require(source=self.path)
@@ -33,15 +33,18 @@ class LandingZone:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format == "table":
-            return scan_parquet(spark, self.path, RESPONSES)
+            return self._spread(scans.scan_parquet(spark, self.path, RESPONSES))
         return _as_responses(spark.read.text(self.path, wholetext=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         if self.format == "table":
-            return stream_parquet(spark, self.path, RESPONSES, self.max_files_per_trigger)
-        reader = spark.readStream.options(**file_stream_options(self.max_files_per_trigger))
+            return self._spread(scans.stream_parquet(spark, self.path, RESPONSES, self.max_files_per_trigger))
+        reader = spark.readStream.options(**scans.file_stream_options(self.max_files_per_trigger))
         return _as_responses(reader.text(self.path, wholetext=True))
 
+    def _spread(self, responses: DataFrame) -> DataFrame:
+        return scans.spread_for_parsing(responses, self.path, ["response_id"])
+
 
 def _as_responses(bodies: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")

@@ -27,7 +27,7 @@ def stored_partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]
             below = stored_partition_columns(spark, f"{path}/{name}")
             if below is not None:
                 return (name.partition("=")[0], *below)
-        elif not name.startswith(("_", ".")):
+        elif not files.is_hidden(name):
             return ()
     return None
 

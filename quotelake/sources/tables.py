@@ -16,9 +16,9 @@ from quotelake.session import overridden
 from quotelake.settings import SettingError, require, require_choice, require_positive
 from quotelake.sources import files
 from quotelake.sources.partitions import PartitionChoice, stored_partition_columns
+from quotelake.sources.scans import MAX_FILES_PER_TRIGGER, empty_rows, scan_parquet, stream_parquet
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
-MAX_FILES_PER_TRIGGER = 1000
 
 # Text that every file system accepts as a folder name once Spark has escaped it, and gives back unchanged.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)(?:[\w.-]{1,192}|[ -~]{1,64})\z"
@@ -27,7 +27,6 @@ FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)(?:[\w.-]{1,192}|[ -~]{1,64})\z"
 # more than filling it, so even a small batch is spread over all cores.
 PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
@@ -160,34 +159,3 @@ class ParquetTable:
         restored = {name: F.coalesce(f"{name}_exact", name).alias(name) for name in self._text_partitions()}
         rows = stored.where(F.col(self.key[-1]).isNotNull())
         return rows.select(*(restored.get(name, name) for name in self.schema.names))
-
-
-def empty_rows(spark: SparkSession, columns: T.StructType) -> DataFrame:
-    """No rows. The optimizer knows it, and removes the joins and unions that they take part in."""
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in columns)
-    return spark.sql(f"SELECT {nulls} WHERE false")
-
-
-def scan_parquet(spark: SparkSession, path: str, columns: T.StructType, folders: Sequence[str] = ()) -> DataFrame:
-    """Read a file or folder, or only some ``folders`` in it. They are listed by one task per core, not per folder."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    reader = spark.read.schema(columns)
-    with overridden(spark, listing):
-        if not folders or path in folders:
-            return reader.parquet(path)
-        return reader.option("basePath", path).parquet(*folders)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, columns: T.StructType, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
-) -> DataFrame:
-    """Stream a folder, or a single file, which the file source accepts only in the form of a pattern."""
-    if files.is_file(spark, path):
-        path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(columns).options(**file_stream_options(max_files_per_trigger)).parquet(path)
-
-
-def file_stream_options(max_files_per_trigger: int) -> dict[str, str]:
-    """Batches of bounded size that go on where retention has removed a file."""
-    require_positive(max_files_per_trigger=max_files_per_trigger)
-    return {"maxFilesPerTrigger": str(max_files_per_trigger), "ignoreMissingFiles": "true"}

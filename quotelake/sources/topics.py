@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.operators.conform import conform
-from quotelake.schemas import BIGINT, MESSAGES, schema
+from quotelake.schemas import BIGINT, MESSAGE_ID, MESSAGES, schema
 from quotelake.settings import require, require_choice
 from quotelake.sources import files
-from quotelake.sources.tables import MAX_FILES_PER_TRIGGER, scan_parquet, stream_parquet
+from quotelake.sources.scans import MAX_FILES_PER_TRIGGER, scan_parquet, spread_for_parsing, stream_parquet
 
 POSITIONS = schema(kafka_partition=BIGINT, next_offset=BIGINT)
 
@@ -127,7 +127,7 @@ class FolderTopic:
         require_choice("reset", self.reset, tuple(RESET_OFFSETS))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return scan_parquet(spark, self.path, MESSAGES).select(*MESSAGES.names)
+        return self._spread(scan_parquet(spark, self.path, MESSAGES))
 
     def stream(self, spark: SparkSession, checkpoint: str, positions: DataFrame | None = None) -> DataFrame:
         """The messages from ``positions`` on. The start is pinned in the ``checkpoint`` for all restarts."""
@@ -136,13 +136,11 @@ class FolderTopic:
         if not files.exists(spark, f"{pinned}/_SUCCESS"):
             start = self._start(spark, positions)
             if start is None:
-                return messages.select(*MESSAGES.names)
+                return self._spread(messages)
             start.select(*POSITIONS.names).write.mode("overwrite").parquet(pinned)
-        return (
-            messages.join(scan_parquet(spark, pinned, POSITIONS), "kafka_partition", "left")
-            .where(F.col("next_offset").isNull() | (F.col("kafka_offset") >= F.col("next_offset")))
-            .select(*MESSAGES.names)
-        )
+        is_unread = F.col("next_offset").isNull() | (F.col("kafka_offset") >= F.col("next_offset"))
+        positioned = messages.join(scan_parquet(spark, pinned, POSITIONS), "kafka_partition", "left")
+        return self._spread(positioned.where(is_unread))
 
     def publish(self, messages: DataFrame) -> None:
         self._stored(messages).write.mode("append").parquet(self.path)
@@ -150,13 +148,17 @@ class FolderTopic:
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         return self._stored(messages).writeStream.format("parquet").option("path", self.path)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return spread_for_parsing(messages.select(*MESSAGES.names), self.path, MESSAGE_ID)
+
     def _stored(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("topic", F.lit(self.name)).select(*MESSAGES.names)
 
     def _start(self, spark: SparkSession, positions: DataFrame | None) -> DataFrame | None:
         if self.reset == "earliest":
             return positions
-        ends = self.read(spark).groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
+        retained = scan_parquet(spark, self.path, MESSAGES)
+        ends = retained.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
         if positions is None:
             return ends
         return positions.select(*POSITIONS.names).unionByName(ends.join(positions, "kafka_partition", "left_anti"))

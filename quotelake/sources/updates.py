@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.scratch import cached
 from quotelake.settings import SettingError
 from quotelake.sources import files
-from quotelake.sources.tables import ParquetTable, scan_parquet
+from quotelake.sources.scans import scan_parquet
+from quotelake.sources.tables import ParquetTable
 
 
 class Receipt(NamedTuple):

@@ -11,7 +11,7 @@ from quotelake.plans import live_sql
 from quotelake.schemas import MESSAGES, TICKS
 from quotelake.settings import QualitySettings
 from quotelake.sources.dataset import TABLE_SCHEMAS, Dataset
-from quotelake.sources.tables import stream_parquet
+from quotelake.sources.scans import stream_parquet
 from quotelake.streaming import boards, dedup, monitoring, prices
 from quotelake.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows, run_sql

@@ -4,6 +4,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake import scratch
 from quotelake.operators import responses
@@ -12,8 +13,8 @@ from quotelake.session import overridden
 from quotelake.settings import QualitySettings, SettingError, StreamSettings
 from quotelake.sources import topics
 from quotelake.sources.landing import LandingZone
-from quotelake.sources.topics import KafkaTopic
-from tests.support.rows import at, dicts, frame, quote, values
+from quotelake.sources.topics import FolderTopic, KafkaTopic
+from tests.support.rows import at, dicts, frame, land, message, quote, values
 
 
 @pytest.mark.parametrize(
@@ -41,6 +42,7 @@ def test_consumer_options():
         "kafka.group.id": "bronze",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "500",
     }
 
@@ -80,6 +82,19 @@ def test_a_body_file_may_span_lines(spark, tmp_path):
     ]
 
 
+def test_only_a_topic_of_few_files_is_shuffled_before_parsing(spark, tmp_path):
+    topic, cores = FolderTopic(str(tmp_path)), spark.sparkContext.defaultParallelism
+
+    def n_tasks() -> int:
+        return topic.read(spark).select(F.spark_partition_id()).distinct().count()
+
+    land(tmp_path, [message(offset, quote()) for offset in range(50 * cores)], MESSAGES)
+    assert n_tasks() == cores
+    for _ in range(cores):
+        land(tmp_path, [], MESSAGES)
+    assert n_tasks() == 1
+
+
 def test_overridden_settings_come_back_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError):
