@@ -11,10 +11,12 @@ from quotelake.cli import options
 from quotelake.cli.command import command
 from quotelake.cli.options import option, path, switch
 from quotelake.jobs import bronze, catalog, gold, medallion, silver, skew_lab, versions
+from quotelake.operators import coverage
 from quotelake.plans.registry import named_queries
 from quotelake.schemas import BARS, CATALOG, WATCHLIST
 from quotelake.sources.scans import scan_parquet
 from quotelake.sources.tables import WRITE_MODES
+from quotelake.streaming import lateness
 
 EXPORT_FILES = option("--files", "files per exported table", type=int, default=gold.EXPORT_FILES)
 RESULT = (
@@ -40,13 +42,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     bronze.backfill_raw(spark, options.topic(args), args.output)
 
 
-@command("load", *options.TOPIC, *options.BRONZE_OUTPUT, path("--quarantine", "table of rejected messages"))
+@command("load", *options.TOPIC, *options.BRONZE_OUTPUT, options.QUARANTINE)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Split the retained messages into bronze and a quarantine."""
     quarantine = bronze.quarantine_table(args.quarantine)
     bronze.load_with_quarantine(options.topic(args).read(spark), options.bronze_output(args), quarantine)
 
 
+@command("recover", options.QUARANTINE, *options.BRONZE_OUTPUT)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Add the quarantined messages whose price was merely sent in quotes to bronze."""
+    bronze.recover_quoted_prices(spark, bronze.quarantine_table(args.quarantine), options.bronze_output(args))
+
+
 @command(
     "strict-load",
     *options.TOPIC,
@@ -117,6 +125,22 @@ def rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     silver.rebuild_day(_ticks(spark, args), args.silver, scan_parquet(spark, args.coins, WATCHLIST), args.day)
 
 
+@command("silver-check", options.BRONZE, options.SILVER, *RESULT)
+def check_silver(spark: SparkSession, args: Namespace) -> None:
+    """List the hourly prices that differ from what bronze gives."""
+    _deliver(coverage.bar_differences(silver.read_bars(spark, args.silver), _ticks(spark, args)), args)
+
+
+@command(
+    "repair-late",
+    path("--routed", "the folder that live-late-routing writes"),
+    option("--since", "the first UTC date to repair", type=date.fromisoformat, default=date.min),
+)
+def repair_late(spark: SparkSession, args: Namespace) -> None:
+    """Work out the closed hourly prices anew with the ticks that came too late."""
+    lateness.repair_late_hours(spark, args.routed, args.since)
+
+
 @command("gold", options.SILVER, options.GOLD, option("--only", "build one table", choices=("features", "movers")))
 def build_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the hourly features and the 24-hour movers from silver."""

@@ -104,6 +104,7 @@ SILVER_LAYOUTS = {"coin": silver.BY_COIN, "date": silver.BY_DATE}
 SILVER_LAYOUT = option("--layout", "what silver is partitioned by", choices=tuple(SILVER_LAYOUTS), default="coin")
 
 BRONZE = path("--bronze", "the bronze table to read")
+QUARANTINE = path("--quarantine", "table of rejected messages")
 SILVER = path("--silver", "the hourly price table")
 GOLD = path("--gold", "the folder of the gold tables")
 CATALOG = path("--catalog", "the provider's coin list")

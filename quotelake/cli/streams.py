@@ -15,7 +15,7 @@ from quotelake.jobs.silver import prices_table
 from quotelake.schemas import CATALOG, COMMITS
 from quotelake.settings import QualitySettings
 from quotelake.sources.scans import scan_parquet
-from quotelake.streaming import boards, bronze, dedup, ingest, monitoring, prices
+from quotelake.streaming import boards, bronze, dedup, ingest, lateness, monitoring, prices
 from quotelake.streaming.runner import wait_for
 
 FROM_TOPIC = (*options.TOPIC, *options.STREAM)
@@ -72,7 +72,7 @@ def run_bronze(spark: SparkSession, args: Namespace) -> None:
     "audited-bronze",
     *FROM_TOPIC,
     *options.BRONZE_OUTPUT,
-    path("--quarantine", "table of rejected messages"),
+    options.QUARANTINE,
     path("--ledger", "table of message counts per batch"),
 )
 def run_audited_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -93,15 +93,17 @@ def live_prices(spark: SparkSession, args: Namespace) -> None:
     *FROM_TOPIC,
     options.OUTPUT,
     option("--interval-seconds", "length of an interval", type=int, default=QualitySettings.metrics_interval_seconds),
-    option("--max-null-percentage", "limit on missing figures", type=float, default=QualitySettings.max_null_percentage),
+    option("--max-null-percentage", "limit on nulls", type=float, default=QualitySettings.max_null_percentage),
 )
 def live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep quality metrics of the topic."""
-    rules = QualitySettings(max_null_percentage=args.max_null_percentage, metrics_interval_seconds=args.interval_seconds)
+    rules = QualitySettings(
+        max_null_percentage=args.max_null_percentage, metrics_interval_seconds=args.interval_seconds
+    )
     wait_for(monitoring.start_quality_metrics(_messages(spark, args), args.output, stream_settings(args), rules))
 
 
-@command("live-features", path("--bars", "folder in which finished hourly prices arrive"), options.GOLD, *options.STREAM)
+@command("live-features", path("--bars", "folder in which hourly prices arrive"), options.GOLD, *options.STREAM)
 def live_features(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly features current as bars arrive."""
     bars = prices_table(args.bars, ()).stream(spark, args.max_files_per_trigger)
@@ -117,12 +119,12 @@ def live_dedup(spark: SparkSession, args: Namespace) -> None:
 @command(
     "live-late-routing",
     *FROM_BRONZE,
-    option("--delay-minutes", "how long an hour stays open", type=_minutes, default=prices.ALLOWED_DELAY),
+    option("--delay-minutes", "how long an hour stays open", type=_minutes, default=lateness.ALLOWED_DELAY),
 )
 def live_late_routing(spark: SparkSession, args: Namespace) -> None:
     """Close hourly prices after a delay and set later ticks aside."""
     ticks = _ticks(spark, args)
-    wait_for(prices.start_late_tick_routing(ticks, args.output, stream_settings(args), args.delay_minutes))
+    wait_for(lateness.start_late_tick_routing(ticks, args.output, stream_settings(args), args.delay_minutes))
 
 
 @command("live-board", *FROM_BRONZE, options.CATALOG)

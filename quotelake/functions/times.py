@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment - datetime.fromtimestamp(0, timezone.utc))))
 
 
+def date_literal(day: date) -> Column:
+    """A date literal that, unlike ``lit``, does not pass through the machine's time zone and calendar."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def zoned_time(text: ColumnOrName) -> Column:
     """The instant of a real ISO-8601 time with a zone; null for any other text."""
     text = as_column(text)

@@ -128,6 +128,18 @@ def load_with_quarantine(messages: DataFrame, table: ParquetTable, quarantine: P
         updates.append_missing(quarantine, rejected_rows(triaged))
 
 
+def recover_quoted_prices(spark: SparkSession, quarantine: ParquetTable, table: ParquetTable) -> None:
+    """Add those quarantined messages to ``table`` whose only fault is a price that was sent in quotes.
+
+    The quarantine stays as it is, as the record of what arrived. A second run adds nothing.
+    """
+    unpriced = quarantine.read_input(spark).where(F.col("reason") == "no_price").select(*MESSAGES.names)
+    figures = schema(**{name: TICKS[name].dataType for name in wire.OFTEN_QUOTED.names})
+    reread = wire.decode_leniently(wire.decode_ticks(unpriced), figures)
+    with cached(bronze_rows(quality.validate(reread))) as recovered:
+        updates.append_missing(table, recovered)
+
+
 def with_load(rows: DataFrame) -> DataFrame:
     """Add ``hour_ts``, which with the partition names the load that a message belongs to."""
     return rows.withColumn("hour_ts", period_start("kafka_timestamp", HOUR))

@@ -11,7 +11,6 @@ from quotelake.operators import features, movers
 from quotelake.operators.bars import last_bars, own_bars, usable_bars, with_earlier_bars
 from quotelake.schemas import BARS, DATE, FEATURES, MOVERS, schema
 from quotelake.scratch import cached
-from quotelake.settings import require_positive
 from quotelake.sources import updates
 from quotelake.sources.tables import ParquetTable
 
@@ -49,11 +48,8 @@ def build_movers(spark: SparkSession, silver_path: str, gold_path: str) -> None:
 
 def export(spark: SparkSession, gold_path: str, export_path: str, n_files: int = EXPORT_FILES) -> None:
     """Copy both gold tables into at most ``n_files`` unpartitioned files each, sorted by their keys."""
-    require_positive(n_files=n_files)
     for table_at in (features_table, movers_table):
-        table = table_at(gold_path)
-        in_order = table.read_input(spark).repartitionByRange(n_files, *table.key).sortWithinPartitions(*table.key)
-        in_order.write.mode("overwrite").parquet(table_at(export_path).path)
+        table_at(gold_path).export(spark, table_at(export_path).path, n_files)
 
 
 def extend_features(bars: DataFrame, gold_path: str) -> None:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import utc_date
+from quotelake.functions.times import date_literal, utc_date
 from quotelake.jobs import bronze
 from quotelake.operators import wire
 from quotelake.operators.bars import hourly_bars, usable_bars
@@ -101,8 +101,9 @@ def rebuild_day(ticks: DataFrame, silver_path: str, coins: DataFrame, day: date)
     spark = ticks.sparkSession
     table = prices_table(silver_path).as_stored(spark)
     updates.begin(spark, table)
-    scope = coins.select("coin_id", F.lit(day.isoformat()).cast("date").alias("trade_date"))
-    in_scope = usable_ticks(ticks).withColumn("trade_date", utc_date("event_ts")).join(scope, scope.columns, "left_semi")
+    scope = coins.select("coin_id", date_literal(day).alias("trade_date"))
+    dated = usable_ticks(ticks).withColumn("trade_date", utc_date("event_ts"))
+    in_scope = dated.join(scope, scope.columns, "left_semi")
     stored = table.read_partitions(scope)
     kept = stored.join(scope, scope.columns, "left_anti")
     updates.rewrite(table, kept.unionByName(_of_load(hourly_bars(in_scope), INITIAL_LOAD)), replaced=stored)

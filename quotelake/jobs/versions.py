@@ -56,8 +56,12 @@ def append_version(ticks: DataFrame, path: str, version: int) -> None:
     rows = conform(ticks, schema(LINEAGE, PAYLOADS[version])).withColumns(
         {"schema_version": F.lit(version), "arrival_date": utc_date("kafka_timestamp")}
     )
+    table = versioned_table(path)
+    if not table.exists(ticks.sparkSession):
+        table.append(rows)
+        return
     with cached(rows):
-        updates.append_missing(versioned_table(path), rows)
+        updates.append_missing(table, rows)
 
 
 def read_camel_case_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ Z Z', which has one entry per hour; each pass over Z multiplies a block of trial
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,35 @@ TOLERANCE = 1e-7
 CELLS_PER_PRODUCT = 4_000_000
 
 
-def _standardised(batches: Iterator[pa.RecordBatch], hours: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The coins in pieces of bounded size, each with its rows of Z'."""
+class Piece(NamedTuple):
+    """Some ``coins`` with their rows of Z', cut down to the ``columns`` in which any of them has a return."""
+
+    coins: pa.RecordBatch
+    columns: np.ndarray
+    z: np.ndarray
+
+
+def _standardised(batches: Iterator[pa.RecordBatch], hours: np.ndarray) -> Iterator[Piece]:
     step = max(1, CELLS_PER_PRODUCT // max(1, len(hours)))
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             coins = batch.slice(start, step)
-            returns = SeriesBlock(coins).matrix(hours, np.nan)
+            block = SeriesBlock(coins)
+            own_hours = np.unique(block.times)
+            returns = block.matrix(own_hours, np.nan)
             centred = returns - np.nanmean(returns, axis=1, keepdims=True)
-            yield coins, np.nan_to_num(centred / np.nanstd(returns, axis=1, ddof=1, keepdims=True))
+            z = np.nan_to_num(centred / np.nanstd(returns, axis=1, ddof=1, keepdims=True))
+            yield Piece(coins, np.searchsorted(hours, own_hours), z)
 
 
 def _gram_product(series: DataFrame, hours: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Z Z' times ``vectors``: each task adds up its coins, and Spark adds up the tasks."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(z.T @ (z @ vectors) for _, z in _standardised(batches, hours))
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+        total = np.zeros(vectors.shape)
+        for _, columns, z in _standardised(batches, hours):
+            total[columns] += z.T @ (z @ vectors[columns])
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     cells = series.mapInArrow(multiply, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     return np.asarray(cells.toArrow().sort_by("cell")["value"]).reshape(vectors.shape)
@@ -92,8 +104,8 @@ def factor_loadings(
     weights = factor / np.sqrt(strength)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for coins, z in _standardised(batches, hours):
-            yield coins.select(["coin_id", "n_returns"]).append_column("loading", pa.array(z @ weights))
+        for coins, columns, z in _standardised(batches, hours):
+            yield coins.select(["coin_id", "n_returns"]).append_column("loading", pa.array(z @ weights[columns]))
 
     loadings = checkpointed(series.mapInArrow(project, "coin_id string, n_returns bigint, loading double"))
     sign = loadings.select(F.when(F.sum("loading") < 0, -1).otherwise(1)).scalar()

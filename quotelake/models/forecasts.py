@@ -12,12 +12,12 @@ from datetime import timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import simple_return
 from quotelake.functions.times import DAY, HOUR, micros
-from quotelake.operators.bars import hours_earlier, in_slice, last_hours, own_bars, with_earlier_hours
+from quotelake.operators.bars import hours_earlier, in_slice, own_bars, with_earlier_hours
 from quotelake.scratch import checkpointed
 
 TRAILING_HOURS = (3, 8, 24, 72)
@@ -37,12 +37,20 @@ def _log_move(move: Column) -> Column:
     return F.log(F.least(move + SMALLEST_MOVE, F.lit(LARGEST_MOVE)))
 
 
+def _mean_move(hours: int) -> Column:
+    """The mean over the trailing ``hours`` as a difference of running totals, which costs the same for any span."""
+    move = F.when(F.col("move").isNotNull(), F.least("move", F.lit(LARGEST_MOVE)))
+    so_far, before = (in_slice().rangeBetween(Window.unboundedPreceding, -micros(n * HOUR)) for n in (0, hours))
+    total, count = (add(move).over(so_far) - F.zeroifnull(add(move).over(before)) for add in (F.sum, F.count))
+    return F.try_divide(total, count)
+
+
 def _examples(bars: DataFrame, outcome: Column, horizon_hours: int, holdout: timedelta) -> tuple[DataFrame, DataFrame]:
     """Bars with ``FEATURES`` and ``outcome``: those fully known at the cutoff, and those after it."""
     moves = with_earlier_hours(bars, max(TRAILING_HOURS), "price", later=horizon_hours).withColumn(
         "move", F.abs(simple_return("price", hours_earlier("price", 1)))
     )
-    means = {name: F.avg("move").over(last_hours(hours)) for name, hours in zip(FEATURES, TRAILING_HOURS, strict=True)}
+    means = {name: _mean_move(hours) for name, hours in zip(FEATURES, TRAILING_HOURS, strict=True)}
     # A span without returns takes the next longer one's mean.
     filled = [_log_move(F.coalesce(*FEATURES[i:], F.lit(USUAL_MOVE))).alias(name) for i, name in enumerate(FEATURES)]
     cutoff = bars.select(F.unix_micros(F.max("ts")) - micros(holdout)).scalar()

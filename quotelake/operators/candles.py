@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import floor_div
-from quotelake.functions.times import DAY, HOUR, micros, period_start
+from quotelake.functions.times import DAY, HOUR, micros, period_start, shifted
+from quotelake.operators.bars import in_slice, last_hours, own_bars, with_earlier_hours
 from quotelake.operators.ticks import OFFSETS_PER_BLOCK, first_tick, last_tick
 
 RESOLUTIONS = {"15m": timedelta(minutes=15), "1h": HOUR, "1d": DAY}
 
+# How each column of several candles becomes that of one.
+COMBINE = {"opening": F.min, "closing": F.max, "high": F.max, "low": F.min}
+
 
 def _from_ticks() -> list[Column]:
     return [
@@ -30,12 +34,7 @@ def _from_ticks() -> list[Column]:
 
 def combined() -> list[Column]:
     """Aggregates that make one candle of several."""
-    return [
-        F.min("opening").alias("opening"),
-        F.max("closing").alias("closing"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-    ]
+    return [aggregate(name).alias(name) for name, aggregate in COMBINE.items()]
 
 
 def candles(ticks: DataFrame, resolutions: Mapping[str, timedelta] = RESOLUTIONS) -> DataFrame:
@@ -73,14 +72,18 @@ def candles(ticks: DataFrame, resolutions: Mapping[str, timedelta] = RESOLUTIONS
 def sliding_candles(ticks: DataFrame, hours: int = 24) -> DataFrame:
     """One candle per coin and ``window_end``: every whole hour that has a tick in the ``hours`` before it.
 
-    The hourly candles are copied into their windows, not the ticks.
+    A frame slides over the hourly candles. Hours without ticks get an empty candle, so that it stops there too.
     """
-    start = F.unix_micros("start")
-    ends = F.sequence(start + micros(HOUR), start + micros(hours * HOUR), F.lit(micros(HOUR)))
-    return (
-        ticks.groupBy("coin_id", period_start("event_ts", HOUR).alias("start"))
-        .agg(*_from_ticks())
-        .withColumn("end", F.explode(ends))
-        .groupBy("coin_id", F.timestamp_micros("end").alias("window_end"))
-        .agg(*combined())
+    hourly = ticks.groupBy("coin_id", period_start("event_ts", HOUR).alias("ts")).agg(*_from_ticks())
+    start = F.unix_micros("ts")
+    reach = F.least(F.lead(start).over(in_slice()), start + micros(hours * HOUR))
+    every_hour = (
+        with_earlier_hours(hourly, hours - 1, *COMBINE)
+        .withColumn("reach", reach)
+        .withColumn("hour", F.explode(F.sequence(start, F.col("reach") - 1, F.lit(micros(HOUR)))))
+        .withColumns({name: F.when(F.col("hour") == start, F.col(name)) for name in COMBINE})
+        .withColumn("ts", F.timestamp_micros("hour"))
     )
+    windows = {name: aggregate(name).over(last_hours(hours)) for name, aggregate in COMBINE.items()}
+    window_end = shifted("ts", HOUR).alias("window_end")
+    return own_bars(every_hour.withColumns(windows)).select("coin_id", window_end, *COMBINE)

@@ -119,8 +119,8 @@ def _tile_links(tile: pa.Table, min_hours: int, threshold: float) -> pa.Table:
     adjacent = adjacent | adjacent.T
     np.fill_diagonal(adjacent, False)
     n_links = adjacent.sum(axis=1)
-    coins = tile["coin_id"]
-    return pa.table({"coin_id": coins, "via": coins.take(_local_roots(adjacent)), "n_links": n_links}).filter(n_links > 0)
+    via = tile["coin_id"].take(_local_roots(adjacent))
+    return pa.table({"coin_id": tile["coin_id"], "via": via, "n_links": n_links}).filter(n_links > 0)
 
 
 def comoving_groups(

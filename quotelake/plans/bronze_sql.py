@@ -1,6 +1,11 @@
 """The results of ``plans.bronze`` in DuckDB SQL."""
 
-from quotelake.plans.shared_sql import EVENT_TIME, IS_VALID, MESSAGES, TICKS, excerpt, json_field
+from quotelake.plans.shared_sql import EVENT_TIME, IS_VALID, MESSAGES, TICKS, excerpt, finite, json_field, number_text
+
+
+def _lenient(field: str) -> str:
+    return finite(f"try_cast({number_text(field)} AS DOUBLE)")
+
 
 BRONZE_STREAM_INGEST = f"""
 WITH {MESSAGES}
@@ -72,6 +77,16 @@ SELECT kafka_partition, kafka_offset,
 FROM messages WHERE NOT {IS_VALID}
 """
 
+QUARANTINE_RECOVERY = f"""
+WITH {MESSAGES},
+reread AS (
+    SELECT kafka_partition, kafka_offset, coin_id, symbol, name, {_lenient("current_price")} AS current_price,
+           {_lenient("market_cap")} AS market_cap, {_lenient("total_volume")} AS total_volume
+    FROM messages WHERE messages.current_price IS NULL
+)
+SELECT * EXCLUDE (symbol, name) FROM reread WHERE {IS_VALID}
+"""
+
 STRICT_LOAD_GATE = f"""
 WITH {MESSAGES}
 SELECT kafka_partition, date_trunc('hour', kafka_timestamp) AS hour_ts, count(*) AS n_messages,

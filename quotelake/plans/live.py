@@ -9,7 +9,7 @@ from quotelake.schemas import BARS, MESSAGE_ID
 from quotelake.scratch import work_folder
 from quotelake.settings import StreamSettings
 from quotelake.sources.dataset import Dataset
-from quotelake.streaming import boards, dedup, monitoring, prices
+from quotelake.streaming import boards, dedup, lateness, monitoring, prices
 from quotelake.streaming.runner import wait_for
 
 
@@ -52,8 +52,16 @@ def stream_prices_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_tick_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly prices that close ten minutes after the hour, with the number of ticks that came too late."""
     path, settings = _new_run(spark)
-    wait_for(prices.start_late_tick_routing(Dataset(spark, data_dir).stream("market_ticks"), path, settings))
-    return prices.closed_prices_table(path).read(spark).drop("closing", "trade_date")
+    wait_for(lateness.start_late_tick_routing(Dataset(spark, data_dir).stream("market_ticks"), path, settings))
+    return lateness.closed_prices_table(path).read(spark).drop("closing", "trade_date")
+
+
+def late_tick_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed hours for which ticks came too late, with the prices that they have once these count."""
+    path, settings = _new_run(spark)
+    wait_for(lateness.start_late_tick_routing(Dataset(spark, data_dir).stream("market_ticks"), path, settings))
+    lateness.repair_late_hours(spark, path)
+    return lateness.repaired_prices_table(path).read(spark).drop("trade_date")
 
 
 def stream_features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ SELECT coin_id, ts, last(current_price ORDER BY {TICK_ORDER}) FILTER (NOT is_lat
 FROM routed GROUP BY 1, 2
 """
 
+LATE_TICK_REPAIR = f"""
+WITH {TICKS}, fresh AS ({last_of_each_hour("ticks")}), closed AS ({STREAM_LATE_TICK_ROUTING})
+SELECT coin_id, ts, closed.price AS closed_price, fresh.price, n_late,
+       fresh.price IS DISTINCT FROM closed.price AS is_revised
+FROM closed JOIN fresh USING (coin_id, ts) WHERE n_late > 0
+"""
+
 STREAM_FEATURES_HOURLY = f"WITH {BARS}, {FEATURES} SELECT * EXCLUDE (market_cap, volume) FROM features"
 
 STREAM_SLIDING_MOVERS = f"""

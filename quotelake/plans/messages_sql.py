@@ -1,14 +1,9 @@
 """The results of ``plans.messages`` in DuckDB SQL."""
 
-from quotelake.plans.shared_sql import MESSAGES, finite, json_field, redacted, whole_number, zoned_time
+from quotelake.plans.shared_sql import MESSAGES, finite, json_field, number_text, redacted, whole_number, zoned_time
 from quotelake.schemas import MARKET_FIELDS, WIRE_FIELDS
 
 
-def _number_text(field: str) -> str:
-    text = f"trim(doc ->> '$.{field}', ' ')"
-    return f"CASE WHEN regexp_full_match({text}, '-?(0|[1-9]\\d*)(\\.\\d+)?([eE][+-]?\\d+)?') THEN {text} END"
-
-
 def _was_quoted(field: str) -> str:
     return f"({field} IS NOT NULL AND json_type(doc, '$.{field}') = 'VARCHAR')::INT"
 
@@ -30,8 +25,8 @@ SELECT * REPLACE (
 WIRE_DECODE_LENIENT = f"""
 WITH {MESSAGES},
 numbers AS (
-    SELECT kafka_partition, kafka_offset, doc, {_number_text("current_price")} AS price,
-           {_number_text("market_cap")} AS cap, {_number_text("total_volume")} AS volume
+    SELECT kafka_partition, kafka_offset, doc, {number_text("current_price")} AS price,
+           {number_text("market_cap")} AS cap, {number_text("total_volume")} AS volume
     FROM documents WHERE doc IS NOT NULL
 )
 SELECT kafka_partition, kafka_offset, {finite("try_cast(price AS DOUBLE)")} AS current_price,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import delivery, quality, ticks
+from quotelake.operators import coverage, delivery, quality, ticks
 from quotelake.schemas import MESSAGE_ID
 from quotelake.settings import QualitySettings
 from quotelake.sources.dataset import Dataset
@@ -59,3 +59,15 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each coin's ticks arrived behind a newer quote."""
     return delivery.order_findings(Dataset(spark, data_dir).ticks())
+
+
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly prices that are missing, out of date or without a tick, which a load or rebuild would change."""
+    data = Dataset(spark, data_dir)
+    return coverage.bar_differences(data.bars(), data.read("market_ticks"))
+
+
+def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each watched coin is still being sent, and with new quotes."""
+    data = Dataset(spark, data_dir)
+    return coverage.feed_status(data.read("market_ticks"), data.read("coin_watchlist"))

@@ -1,6 +1,16 @@
 """The results of ``plans.quality`` in DuckDB SQL."""
 
-from quotelake.plans.shared_sql import EVENT_TIME, IS_VALID, LATEST_FIRST, POLL_TIME, TICK_ORDER, TICKS, zoned_time
+from quotelake.plans.shared_sql import (
+    BARS,
+    EVENT_TIME,
+    IS_VALID,
+    LATEST_FIRST,
+    POLL_TIME,
+    TICK_ORDER,
+    TICKS,
+    last_of_each_hour,
+    zoned_time,
+)
 from quotelake.schemas import TICK_PAYLOAD
 
 _NULL_COUNTS = " UNION ALL ".join(
@@ -119,3 +129,26 @@ SELECT coin_id, kafka_partition, count(*) AS n_ticks, count(*) FILTER (behind >
        count(*) OVER (PARTITION BY coin_id) AS n_partitions
 FROM arrivals GROUP BY 1, 2
 """
+
+SILVER_RECONCILIATION = f"""
+WITH {TICKS}, {BARS}, fresh AS ({last_of_each_hour("ticks")})
+SELECT coin_id, ts, if(bars.price IS NULL, 'missing', 'stale') AS finding, bars.price AS stored_price,
+       fresh.price AS tick_price
+FROM fresh LEFT JOIN bars USING (coin_id, ts)
+WHERE bars.price IS DISTINCT FROM fresh.price OR bars.market_cap IS DISTINCT FROM fresh.market_cap
+   OR bars.volume IS DISTINCT FROM fresh.volume
+UNION ALL
+SELECT coin_id, ts, 'unbacked', price, NULL FROM bars ANTI JOIN fresh USING (coin_id, ts)
+WHERE ts >= (SELECT date_trunc('hour', min(kafka_timestamp)) FROM stored)
+"""
+
+WATCHLIST_FRESHNESS = f"""
+WITH {TICKS}, overdue AS (SELECT max(kafka_timestamp) - INTERVAL 1 HOUR FROM stored)
+SELECT coin_id, max(kafka_timestamp) AS last_sent_at, max(event_ts) AS last_quote_ts,
+       CASE WHEN max(kafka_timestamp) IS NULL THEN 'never_seen'
+            WHEN max(kafka_timestamp) < (FROM overdue) THEN 'silent'
+            WHEN max(event_ts) < (FROM overdue) THEN 'stuck'
+            ELSE 'live' END AS status
+FROM coin_watchlist LEFT JOIN ticks USING (coin_id)
+WHERE coin_id IS NOT NULL GROUP BY coin_id
+"""

@@ -31,6 +31,12 @@ def json_number(field: str) -> str:
     return f"CASE WHEN json_type(doc, '$.{field}') IN ({NUMBER_TYPES}) AND isfinite({number}) THEN {number} END"
 
 
+def number_text(field: str) -> str:
+    """The digits of a top-level field of ``doc`` that holds a number, with or without quotes."""
+    text = f"trim(doc ->> '$.{field}', ' ')"
+    return f"CASE WHEN regexp_full_match({text}, '-?(0|[1-9]\\d*)(\\.\\d+)?([eE][+-]?\\d+)?') THEN {text} END"
+
+
 def whole_number(text: str, kind: str = "BIGINT") -> str:
     """The number in ``text`` cut toward zero; only exponent notation takes the way through a double."""
     return f"""

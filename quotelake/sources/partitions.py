@@ -20,18 +20,23 @@ MAX_LISTED_PARTITIONS = 1000
 PLAIN_VALUE = re.compile(r"[\w.-]+", re.ASCII)
 
 
-def stored_partition_columns(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """The partition columns on the way to the first data file under ``path``; None if there is no file."""
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The way from ``path`` through partition folders to the first data file; None if there is no file."""
     for name in files.entry_names(spark, path):
         if "=" in name:
-            below = stored_partition_columns(spark, f"{path}/{name}")
-            if below is not None:
-                return (name.partition("=")[0], *below)
+            if below := first_data_file(spark, f"{path}/{name}"):
+                return f"{name}/{below}"
         elif not files.is_hidden(name):
-            return ()
+            return name
     return None
 
 
+def stored_partition_columns(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """The partition columns of the files under ``path``; None if there is no file."""
+    found = first_data_file(spark, path)
+    return None if found is None else tuple(folder.partition("=")[0] for folder in found.split("/")[:-1])
+
+
 def _label(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in columns)))
 

@@ -6,6 +6,7 @@ import dataclasses
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quotelake.schemas import STRING, schema
 from quotelake.session import overridden
 from quotelake.settings import SettingError, require, require_choice, require_positive
 from quotelake.sources import files
-from quotelake.sources.partitions import PartitionChoice, stored_partition_columns
+from quotelake.sources.partitions import PartitionChoice, first_data_file, stored_partition_columns
 from quotelake.sources.scans import MAX_FILES_PER_TRIGGER, empty_rows, scan_parquet, stream_parquet
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
@@ -23,6 +24,13 @@ WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 # Text that every file system accepts as a folder name once Spark has escaped it, and gives back unchanged.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)(?:[\w.-]{1,192}|[ -~]{1,64})\z"
 
+# How the names begin that Spark and ``updates`` put in a table's folder beside its partitions.
+TABLE_ENTRIES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-", "_journal", "_receipts")
+INSPECTED_ENTRIES = 100
+
+# Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # The rebalance before a write splits hot partitions and packs small ones into tasks. Opening a file costs
 # more than filling it, so even a small batch is spread over all cores.
 PARTITIONED_WRITE_SETTINGS = {
@@ -99,16 +107,33 @@ class ParquetTable:
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write the table's columns of ``rows``; those that ``rows`` lacks read back as null.
 
-        ``overwrite`` replaces all rows, ``overwrite_partitions`` only the partitions that ``rows`` falls in.
+        ``overwrite_partitions`` replaces the partitions that ``rows`` falls in. ``overwrite`` replaces all rows,
+        but refuses a folder that holds anything else, so that a mistyped path costs no data.
         """
         require_choice("mode", mode, WRITE_MODES)
-        spark = rows.sparkSession
-        if mode in ("append", "overwrite_partitions") and self.as_stored(spark) != self:
+        if mode in ("append", "overwrite_partitions") and self.as_stored(rows.sparkSession) != self:
             raise SettingError(f"{self.path} is not partitioned by {list(self.partition_by)}")
+        own = rows.select(*(name for name in self.schema.names if name in rows.columns))
+        self._save(self._to_files(own).hint("rebalance", *self.partition_by), mode)
+
+    def append(self, rows: DataFrame) -> None:
+        self.write(rows, "append")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self.write(rows, "overwrite")
+
+    def export(self, spark: SparkSession, path: str, n_files: int) -> None:
+        """Make ``path`` a copy of this table in at most ``n_files`` unpartitioned files, sorted by the key."""
+        require_positive(n_files=n_files)
+        in_order = self.read_input(spark).repartitionByRange(n_files, *self.key).sortWithinPartitions(*self.key)
+        dataclasses.replace(self, path=path, partition_by=())._save(in_order, "overwrite")
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        spark = rows.sparkSession
+        if mode == "overwrite" and not self._holds_nothing_else(spark):
+            raise SettingError(f"{self.path} holds other data than this table and is not overwritten")
         writer = (
-            self._to_files(rows.select(*(name for name in self.schema.names if name in rows.columns)))
-            .hint("rebalance", *self.partition_by)
-            .write.mode(mode.removesuffix("_partitions"))
+            rows.write.mode(mode.removesuffix("_partitions"))
             .partitionBy(*self.partition_by)
             .option("compression", self.compression)
             .option("maxRecordsPerFile", self.max_rows_per_file)
@@ -117,14 +142,18 @@ class ParquetTable:
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
             .options(**(NO_CHECKSUM_FILES if files.is_mounted(spark, self.path) else {}))
         )
-        with overridden(spark, PARTITIONED_WRITE_SETTINGS if self.partition_by else {}):
+        with overridden(spark, WRITE_SETTINGS | (PARTITIONED_WRITE_SETTINGS if self.partition_by else {})):
             writer.parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        self.write(rows, "append")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        self.write(rows, "overwrite")
+    def _holds_nothing_else(self, spark: SparkSession) -> bool:
+        """Whether the folder is empty or, judged by its first entries and one file, an earlier write of this table."""
+        own = (*TABLE_ENTRIES, *(f"{name}=" for name in self.schema.names))
+        entries = islice(files.entry_names(spark, self.path), INSPECTED_ENTRIES)
+        if not all(name.startswith(own) or name.endswith(".crc") for name in entries):
+            return False
+        sample = first_data_file(spark, self.path)
+        columns = spark.read.parquet(f"{self.path}/{sample}").columns if sample else []
+        return {name.removesuffix("_exact") for name in columns} <= set(self.schema.names)
 
     def _text_partitions(self) -> list[str]:
         return [name for name in self.partition_by if self.schema[name].dataType == STRING]

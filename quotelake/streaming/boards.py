@@ -10,7 +10,7 @@ from quotelake.functions.numbers import percentage_change, positive, simple_retu
 from quotelake.functions.times import utc_date
 from quotelake.jobs.catalog import coin_bucket
 from quotelake.operators import candles
-from quotelake.operators.ticks import latest_ticks, usable_ticks
+from quotelake.operators.ticks import TICK_ORDER, latest_ticks, usable_ticks
 from quotelake.schemas import DATE, DOUBLE, INT, PRICED_TICK, STRING, TIMESTAMP, schema
 from quotelake.settings import StreamSettings
 from quotelake.sources import updates
@@ -49,19 +49,19 @@ def start_quote_board(ticks: DataFrame, catalog: DataFrame, path: str, settings:
 
     The coin list is joined after the ticks have shrunk to one row per coin, so hot coins do not skew it.
     """
-    table = quote_board_table(path)
+    table, figures = quote_board_table(path), ("symbol", "current_price", "market_cap")
 
     def newest(rows: DataFrame) -> DataFrame:
-        return latest_ticks(rows, "symbol", "current_price", "market_cap").withColumn("bucket", coin_bucket())
+        return latest_ticks(rows, *figures).withColumn("bucket", coin_bucket())
 
     def board(rows: DataFrame) -> DataFrame:
         listed = newest(rows).join(catalog.select("coin_id", "category", "ath"), "coin_id", "left")
         return listed.withColumn("ath_change_percentage", percentage_change("current_price", positive("ath")))
 
     def merge(batch: Batch) -> None:
-        updates.merge(table, newest(usable_ticks(batch.rows)), board)
+        updates.merge(table, newest(batch.rows), board)
 
-    return start_batches(ticks, merge, settings, "quote-board")
+    return start_batches(usable_ticks(ticks).select("coin_id", *TICK_ORDER, *figures), merge, settings, "quote-board")
 
 
 def sliding_movers_table(path: str) -> ParquetTable:
@@ -82,7 +82,8 @@ def start_sliding_movers(ticks: DataFrame, path: str, settings: StreamSettings)
     table = sliding_movers_table(path)
 
     def merge(batch: Batch) -> None:
-        windows = candles.sliding_candles(usable_ticks(batch.rows, positive=True))
+        windows = candles.sliding_candles(batch.rows)
         updates.merge(table, windows.withColumn("end_date", utc_date("window_end")), _combine_windows)
 
-    return start_batches(ticks, merge, settings, "sliding-movers")
+    prices = usable_ticks(ticks, positive=True).select("coin_id", *PRICED_TICK.names)
+    return start_batches(prices, merge, settings, "sliding-movers")

@@ -14,9 +14,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.numbers import floor_div
 from quotelake.functions.times import HOUR, micros, period_number
-from quotelake.operators.ticks import usable_ticks
+from quotelake.operators.ticks import distinct_ticks, usable_ticks
 from quotelake.schemas import BIGINT, MESSAGE_ID, TICKS, TIMESTAMP, schema
 from quotelake.scratch import cached
 from quotelake.settings import StreamSettings
@@ -25,7 +24,7 @@ from quotelake.sources.tables import ParquetTable
 from quotelake.streaming.runner import Batch, start_batches
 
 QUOTE_KEY = ["coin_id", "event_ts"]
-OFFSETS_PER_BLOCK = 1_000_000
+SEEN_MESSAGES = schema(kafka_partition=BIGINT, kafka_offset=BIGINT, sent_hour=BIGINT)
 
 
 def quotes_table(path: str) -> ParquetTable:
@@ -59,22 +58,17 @@ def start_first_sightings(
 
 
 @contextmanager
-def unseen_ticks(batch: Batch, settings: StreamSettings) -> Iterator[DataFrame]:
-    """The batch's usable ticks that no earlier batch brought. They count as seen once the block succeeds.
+def unseen_ticks(ticks: DataFrame, settings: StreamSettings, *columns: str) -> Iterator[DataFrame]:
+    """The ``columns`` of a batch's ticks that no earlier batch brought. They count as seen once the block succeeds.
 
     A replay gets the same ticks if the block failed, and some or none if it succeeded. Changes made inside
     the block must therefore carry the batch's receipt or be harmless to repeat.
+
+    All copies of a message have its sending time, so only the batch's own hours are searched for them.
     """
-    seen = ParquetTable.inside(
-        settings.checkpoint,
-        "seen_messages",
-        schema(kafka_partition=BIGINT, kafka_offset=BIGINT, block=BIGINT),
-        MESSAGE_ID,
-        ("kafka_partition", "block"),
-    )
-    ticks = usable_ticks(batch.rows.select(*TICKS.names).distinct())
-    located = ticks.withColumn("block", floor_div("kafka_offset", OFFSETS_PER_BLOCK))
-    with cached(updates.missing_rows(seen, located)) as unseen:
+    seen = ParquetTable.inside(settings.checkpoint, "seen_messages", SEEN_MESSAGES, MESSAGE_ID, ("sent_hour",))
+    located = ticks.withColumn("sent_hour", period_number("kafka_timestamp", HOUR))
+    with cached(updates.missing_rows(seen, distinct_ticks(located, "sent_hour", *columns))) as unseen:
         yield unseen
         if not unseen.isEmpty():
             seen.append(unseen)

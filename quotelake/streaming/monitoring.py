@@ -12,7 +12,8 @@ from quotelake.functions.times import micros, period_number, shifted, utc_date
 from quotelake.operators import quality, slices, wire
 from quotelake.operators.bars import slice_of
 from quotelake.operators.slices import SLICE, RunRule
-from quotelake.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, schema
+from quotelake.operators.ticks import usable_ticks
+from quotelake.schemas import BIGINT, BOOLEAN, DATE, LINEAGE, STRING, TIMESTAMP, schema
 from quotelake.settings import QualitySettings, StreamSettings
 from quotelake.sources import updates
 from quotelake.sources.tables import ParquetTable
@@ -48,7 +49,8 @@ def start_quality_metrics(
         counts = quality.interval_counts(batch.rows, rules)
         updates.merge(table, counts.withColumn("arrival_date", utc_date("window_start")), add_up, batch.receipt)
 
-    return start_batches(wire.decode_ticks(messages), merge, settings, "quality-metrics")
+    decoded = wire.decode_ticks(messages).select("kafka_timestamp", "reason", "market_cap", "total_volume")
+    return start_batches(decoded, merge, settings, "quality-metrics")
 
 
 def sessions_table(path: str) -> ParquetTable:
@@ -82,13 +84,13 @@ def start_feed_sessions(
 
     def merge(batch: Batch) -> None:
         spark = batch.rows.sparkSession
-        with unseen_ticks(batch, settings) as unseen:
+        with unseen_ticks(batch.rows, settings, "coin_id", "kafka_timestamp") as unseen:
             first_day = unseen.select(F.unix_date(utc_date(shifted(F.min("kafka_timestamp"), -gap)))).first()[0]
             if updates.begin(spark, table, batch.receipt) and first_day is not None:
                 in_reach = table.read(spark).where(F.unix_date("end_date") >= first_day)
                 updates.rewrite(table, _extend_sessions(in_reach, unseen, gap), batch.receipt, replaced=in_reach)
 
-    return start_batches(ticks, merge, settings, "feed-sessions")
+    return start_batches(usable_ticks(ticks).select(*LINEAGE.names, "coin_id"), merge, settings, "feed-sessions")
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -6,35 +6,14 @@ dates they touch, so no row is ever too late and no state store grows.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.times import HOUR, period_start, shifted, utc_date
 from quotelake.jobs import gold, silver
 from quotelake.operators import wire
-from quotelake.operators.ticks import TICK_ORDER
-from quotelake.schemas import BIGINT, DATE, DOUBLE, MESSAGE_ID, PRICED_TICK, STRING, TICKS, TIMESTAMP, schema
 from quotelake.settings import StreamSettings
-from quotelake.sources import updates
-from quotelake.sources.tables import ParquetTable
-from quotelake.streaming.dedup import unseen_ticks
 from quotelake.streaming.runner import Batch, start_batches
 
-ALLOWED_DELAY = timedelta(minutes=10)
-
-CLOSED_PRICES = schema(
-    coin_id=STRING,
-    ts=TIMESTAMP,
-    price=DOUBLE,
-    n_on_time=BIGINT,
-    n_late=BIGINT,
-    closing=PRICED_TICK,
-    trade_date=DATE,
-)
-
 
 def start_hourly_prices(messages: DataFrame, silver_path: str, settings: StreamSettings) -> StreamingQuery:
     """Keep silver current straight from a stream of messages; each batch is one load."""
@@ -48,49 +27,3 @@ def start_hourly_prices(messages: DataFrame, silver_path: str, settings: StreamS
 def start_hourly_features(bars: DataFrame, gold_path: str, settings: StreamSettings) -> StreamingQuery:
     """Keep ``features_hourly`` current from a stream of bars, which may come late or twice."""
     return start_batches(bars, lambda batch: gold.extend_features(batch.rows, gold_path), settings, "hourly-features")
-
-
-def closed_prices_table(folder: str) -> ParquetTable:
-    """Per coin and hour, the last on-time price and the number of on-time and late ticks."""
-    return ParquetTable.inside(folder, "closed_prices", CLOSED_PRICES, silver.BAR_KEY, silver.BY_DATE)
-
-
-def late_ticks_table(folder: str) -> ParquetTable:
-    """Late ticks in full, by the date of the hour they missed."""
-    return ParquetTable.inside(folder, "late_ticks", schema(TICKS, trade_date=DATE), MESSAGE_ID, silver.BY_DATE)
-
-
-def _add_up_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*silver.BAR_KEY, "trade_date").agg(
-        F.max("closing").alias("closing"),
-        F.max("closing")["current_price"].alias("price"),
-        F.sum("n_on_time").alias("n_on_time"),
-        F.sum("n_late").alias("n_late"),
-    )
-
-
-def start_late_tick_routing(
-    ticks: DataFrame, folder: str, settings: StreamSettings, allowed_delay: timedelta = ALLOWED_DELAY
-) -> StreamingQuery:
-    """Close each hour ``allowed_delay`` after its end, and set ticks sent later aside for a repair run.
-
-    Lateness is judged by a tick's own sending time, not by a watermark, so it is the same in every replay.
-    """
-    prices, late_ticks = closed_prices_table(folder), late_ticks_table(folder)
-
-    def route(batch: Batch) -> None:
-        is_late = F.col("kafka_timestamp") > shifted("ts", HOUR + allowed_delay)
-        with unseen_ticks(batch, settings) as unseen:
-            placed = unseen.withColumns({"ts": period_start("event_ts", HOUR), "trade_date": utc_date("event_ts")})
-            if not placed.where(is_late).isEmpty():
-                batch.append_once(late_ticks, placed.where(is_late))
-            counted = placed.withColumns(
-                {
-                    "closing": F.when(~is_late, F.struct(*TICK_ORDER, "current_price")),
-                    "n_on_time": (~is_late).cast("int"),
-                    "n_late": is_late.cast("int"),
-                }
-            )
-            updates.merge(prices, _add_up_hours(counted), _add_up_hours, batch.receipt)
-
-    return start_batches(ticks, route, settings, "late-tick-routing")

@@ -58,7 +58,10 @@ def start(writer: DataStreamWriter, settings: StreamSettings, name: str) -> Stre
 def start_batches(
     stream: DataFrame, handle: Callable[[Batch], None], settings: StreamSettings, name: str
 ) -> StreamingQuery:
-    """Start a stream that passes each of its micro-batches to ``handle``."""
+    """Start a stream that passes each of its micro-batches to ``handle``.
+
+    Spark cannot push what ``handle`` does into the scan, so rows and columns should be chosen on the ``stream``.
+    """
     is_first = True
 
     def on_batch(rows: DataFrame, number: int) -> None:

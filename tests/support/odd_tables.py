@@ -27,7 +27,8 @@ URLS = [
     "https://quotes.example/key=1/m?TOKEN=&monkey&a=b=token=c",
     "https://quotes.example/m",
 ]
-BROKEN_MESSAGES = [None, b"", b"\xff\xfe", b" ", "null", "{}", "[]", "[{}]", '{"id": "hot"', '{"id": "hot"} x', "é" * 300]
+BROKEN_BYTES = [None, b"", b"\xff\xfe", b" "]
+BROKEN_MESSAGES = [*BROKEN_BYTES, "null", "{}", "[]", "[{}]", '{"id": "hot"', '{"id": "hot"} x', "é" * 300]
 BROKEN_BODIES = [None, "", " null ", "[]", "[ ]", "{}", '[{"id": "hot"}', '[{"id": "hot"}] x', "😀" * 300, "[1]"]
 TICKS_FROM_HOUR, LAST_BAR_HOUR = -120, -115
 

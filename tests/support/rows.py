@@ -47,7 +47,8 @@ def tick(offset: int, coin: str | None = "alpha", hours: float = 0, price: float
 
 
 def quote(coin: object = "alpha", hours: float = 0, price: object = 1.0, **other) -> dict:
-    return {"id": coin, "symbol": "sym", "name": "Name", "current_price": price, "last_updated": iso(at(hours)), **other}
+    identity = {"id": coin, "symbol": "sym", "name": "Name"}
+    return {**identity, "current_price": price, "last_updated": iso(at(hours)), **other}
 
 
 def message(offset: int, value: dict | str | bytes | None, hours: float = 0, **other) -> dict:

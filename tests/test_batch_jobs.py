@@ -43,12 +43,23 @@ def test_the_backfill_keeps_every_byte_and_adds_only_what_is_new(spark, tmp_path
 
 def test_fail_fast_names_the_first_offender_and_writes_nothing(spark, tmp_path):
     table = bronze.bronze_table(str(tmp_path))
-    messages = frame(spark, [message(1, quote()), message(7, "{", 2), message(5, "[]", 1), message(6, b"", 1)], MESSAGES)
+    sent = [message(1, quote()), message(7, "{", 2), message(5, "[]", 1), message(6, b"", 1)]
+    messages = frame(spark, sent, MESSAGES)
     with pytest.raises(bronze.MalformedMessageError, match="partition 0 at offset 5"):
         bronze.load_strictly(messages, table, fail_fast=True)
     assert not table.exists(spark)
 
 
+def test_recovery_adds_quoted_prices_once_and_nothing_else(spark, tmp_path):
+    table, quarantine = bronze.bronze_table(str(tmp_path / "b")), bronze.quarantine_table(str(tmp_path / "q"))
+    sent = [quote(), quote(price=" 2.5", market_cap="7.5"), quote(price="n/a"), quote(price="3", name=""), "{"]
+    bronze.load_with_quarantine(frame(spark, map(message, range(5), sent), MESSAGES), table, quarantine)
+    for _ in range(2):
+        bronze.recover_quoted_prices(spark, quarantine, table)
+    assert values(table.read(spark), "kafka_offset", "current_price", "market_cap") == [(0, 1.0, None), (1, 2.5, 7.5)]
+    assert values(quarantine.read(spark), "kafka_offset") == [1, 2, 3, 4]
+
+
 def test_a_scan_opens_no_file_of_other_hours_or_coins(spark, tmp_path):
     rows = [tick(10 * hour + n, coin, hour + 0.5) for hour in range(4) for n, coin in enumerate(["007", "a/b", "7"])]
     bronze.write_ticks(frame(spark, rows, TICKS), bronze.bronze_table(str(tmp_path)))
@@ -182,7 +193,8 @@ def test_merging_the_same_ticks_again_changes_no_coin(spark, tmp_path):
         catalog.merge_ticks(ticks, listed, str(tmp_path))
         states.append(dicts(catalog.coins_table(str(tmp_path)).read(spark).orderBy("coin_id")))
     assert states[0] == states[1]
-    assert [(c["blurb"], c["ath_date"], c["is_new"]) for c in states[0]] == [("kept", at(-9), False), (None, at(2), True)]
+    merged = [(coin["blurb"], coin["ath_date"], coin["is_new"]) for coin in states[0]]
+    assert merged == [("kept", at(-9), False), (None, at(2), True)]
 
 
 def test_the_chain_stops_at_the_first_failure(spark, tmp_path):

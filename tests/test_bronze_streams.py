@@ -66,7 +66,7 @@ def test_bronze_is_laid_out_by_event_hour_and_coin_and_every_batch_is_reported(s
     assert query.name == "bronze"
     assert None not in values(table.read(spark), "processed_at")
     reports = values(progress.read(), "batch_id", "n_rows", "preview")
-    assert [(number, n_rows, len(preview.splitlines())) for number, n_rows, preview in reports] == [(0, 0, 0), (1, 7, 5)]
+    assert [(number, n_rows, len(shown.splitlines())) for number, n_rows, shown in reports] == [(0, 0, 0), (1, 7, 5)]
 
 
 def test_a_half_written_batch_is_completed_and_finished_ones_are_not_read_again(spark, tmp_path, topic, table):

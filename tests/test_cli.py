@@ -15,12 +15,15 @@ COMMANDS = [
     f"live-metrics --topic-folder {{d}}/topic --output {{out}} --interval-seconds 30 {STREAM}",
     f"live-features --bars {{d}}/bars --gold {{out}} {STREAM}",
     f"live-dedup --bronze {{d}}/ticks --output {{out}} {STREAM}",
-    f"live-late-routing --bronze {{d}}/ticks --output {{out}} --delay-minutes 5 {STREAM}",
+    f"live-late-routing --bronze {{d}}/ticks --output {{out}} --delay-minutes 5 {STREAM};"
+    "repair-late --routed {out} --since 2025-01-01",
     f"live-board --bronze {{d}}/ticks --catalog {{d}}/coins --output {{out}} {STREAM}",
     f"live-sessions --bronze {{d}}/ticks --output {{out}} {STREAM}",
     f"append --bronze {{d}}/ticks --output {{d}}/b; live-movers --bronze {{d}}/b --output {{out}} {STREAM}",
     "backfill --topic-folder {d}/topic --output {d}/raw; silver --raw --bronze {d}/raw --silver {out}",
     "load --topic-folder {d}/topic --output {out} --quarantine {d}/q; compact --output {out}",
+    "load --topic-folder {d}/topic --output {d}/b --quarantine {d}/q; recover --quarantine {d}/q --output {out}",
+    "silver-check --bronze {d}/ticks --silver {d}/bars --output {out}",
     "strict-load --topic-folder {d}/topic --output {out} --partition-by year --compression gzip",
     "silver-import --archive {d}/bars --silver {out}; silver-load --bronze {d}/ticks --silver {out} --load 1",
     "silver-rebuild --bronze {d}/ticks --silver {out} --coins {d}/coins --day 2025-01-02",
@@ -37,7 +40,7 @@ COMMANDS = [
 @pytest.fixture
 def run(spark, tmp_path, small_dir):
     land(tmp_path / "responses", [response(1, [quote()])], RESPONSES)
-    land(tmp_path / "topic", [message(0, quote()), message(1, "{", hours=1)], MESSAGES)
+    land(tmp_path / "topic", [message(0, quote()), message(1, "{", hours=1), message(2, quote(price="2"))], MESSAGES)
     land(tmp_path / "ticks", [tick(0)], TICKS)
     land(tmp_path / "bars", [bar("alpha", 0, 1.0)], BARS)
     land(tmp_path / "coins", [{"coin_id": "alpha"}], CATALOG)

@@ -57,7 +57,8 @@ def test_distinct_counts_are_close_per_day_and_overall(spark, data_dir):
     for exact in from_ticks(counts, data_dir):
         row = found.pop(exact["day"])
         assert row["n_rows"] == exact["n"]
-        assert [row["est_coins"], row["est_quotes"]] == pytest.approx([exact["coins"], exact["quotes"]], rel=0.05, abs=2)
+        assert row["est_coins"] == pytest.approx(exact["coins"], rel=0.05, abs=2)
+        assert row["est_quotes"] == pytest.approx(exact["quotes"], rel=0.05, abs=2)
     assert found == {}
 
 
@@ -166,7 +167,8 @@ def test_cluster_profiles_match_their_sql(spark, data_dir):
     profiles = f"""
         WITH {shared_sql.BARS}
         SELECT coin_id, stddev_samp(ret) AS volatility,
-               avg(volume / market_cap) FILTER (isfinite(volume) AND isfinite(market_cap) AND market_cap > 0) AS turnover
+               avg(volume / market_cap)
+                   FILTER (isfinite(volume) AND isfinite(market_cap) AND market_cap > 0) AS turnover
         FROM positive_bars LEFT JOIN returns USING (coin_id, ts)
         GROUP BY coin_id HAVING count(ret) >= 24 AND turnover IS NOT NULL"""
     assert_matches_sql(clusters.coin_profiles(Dataset(spark, data_dir).bars(positive=True)), profiles, data_dir)

@@ -83,10 +83,11 @@ def test_excerpts_count_code_points(check):
 
 def test_credentials_are_redacted_once_and_for_all(check):
     # The credentials are made up for the test.
+    harmless = "https://h/key=kept&token=kept?note=key&key&x=token=kept"
     cases = {
         "https://h/p?a=1&api_KEY=s3cret&b=2": "https://h/p?a=1&api_KEY=***&b=2",
         "https://h/p?token=a=b?c&Keys=#key=kept": "https://h/p?token=***&Keys=***#key=kept",
-        "https://h/key=kept&token=kept?note=key&key&x=token=kept": "https://h/key=kept&token=kept?note=key&key&x=token=kept",
+        harmless: harmless,
         "https://h/p?key=line\nbreak": "https://h/p?key=***",
         "": "",
         None: None,

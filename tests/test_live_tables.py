@@ -12,7 +12,7 @@ from quotelake.schemas import MESSAGES, TICKS
 from quotelake.settings import QualitySettings
 from quotelake.sources.dataset import TABLE_SCHEMAS, Dataset
 from quotelake.sources.scans import stream_parquet
-from quotelake.streaming import boards, dedup, monitoring, prices
+from quotelake.streaming import boards, dedup, lateness, monitoring, prices
 from quotelake.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import odd_rows
@@ -59,7 +59,7 @@ def check(spark, tmp_path, odd_dir, run):
     [
         (prices.start_hourly_prices, "topic_messages", silver.prices_table, "STREAM_PRICES_HOURLY"),
         (prices.start_hourly_features, "price_archive", gold.features_table, "STREAM_FEATURES_HOURLY"),
-        (prices.start_late_tick_routing, "market_ticks", prices.closed_prices_table, "STREAM_LATE_TICK_ROUTING"),
+        (lateness.start_late_tick_routing, "market_ticks", lateness.closed_prices_table, "STREAM_LATE_TICK_ROUTING"),
         (monitoring.start_quality_metrics, "topic_messages", monitoring.metrics_table, "STREAM_QUALITY_METRICS"),
         (boards.start_sliding_movers, "market_ticks", boards.sliding_movers_table, "STREAM_SLIDING_MOVERS"),
     ],
@@ -98,16 +98,30 @@ def test_first_sightings_stay_and_only_a_horizon_drops_late_ticks(spark, run, ho
 def test_late_ticks_are_kept_in_full_and_the_delay_is_a_setting(spark, run):
     late = tick(2, hours=0.9, price=3.0, kafka_timestamp=at(1.5) + timedelta(microseconds=1))
     batch = [tick(1, hours=0.5, price=2.0, kafka_timestamp=at(1.5)), late]
-    path = run(prices.start_late_tick_routing, TICKS, batch, [late], allowed_delay=timedelta(minutes=30))
-    assert values(prices.closed_prices_table(path).read(spark), "price", "n_on_time", "n_late") == [(2.0, 1, 1)]
-    assert values(prices.late_ticks_table(path).read(spark), *late) == [tuple(late.values())]
+    path = run(lateness.start_late_tick_routing, TICKS, batch, [late], allowed_delay=timedelta(minutes=30))
+    assert values(lateness.closed_prices_table(path).read(spark), "price", "n_on_time", "n_late") == [(2.0, 1, 1)]
+    assert values(lateness.late_ticks_table(path).read(spark), *late) == [tuple(late.values())]
+
+
+def test_the_repair_run_revises_an_hour_only_if_a_late_tick_is_its_last(spark, run):
+    on_time = [tick(0, hours=0.5), tick(1, hours=1.5), tick(2, hours=2.5)]
+    late = [tick(n, hours=hours, price=9.0, kafka_timestamp=at(30)) for n, hours in enumerate([0.2, 1.8, 3, -1], 3)]
+    path = run(lateness.start_late_tick_routing, TICKS, on_time + late)
+    for _ in range(2):
+        lateness.repair_late_hours(spark, path, since=at(0).date())
+    assert values(lateness.repaired_prices_table(path).read(spark), "ts", "closed_price", "price", "is_revised") == [
+        (at(0), 1.0, 1.0, False),
+        (at(1), 1.0, 9.0, True),
+        (at(3), None, 9.0, True),
+    ]
 
 
 def test_a_late_tick_joins_two_sessions_across_midnight(spark, run):
     path = run(monitoring.start_feed_sessions, TICKS, [tick(0, hours=-2), tick(1, hours=2)])
     assert values(monitoring.read_sessions(spark, path), "silent_since") == [None, at(-2)]
     run(monitoring.start_feed_sessions, TICKS, [tick(2, hours=0)])
-    assert values(monitoring.read_sessions(spark, path), "session_start", "session_end", "n_ticks") == [(at(-2), at(2), 3)]
+    joined = monitoring.read_sessions(spark, path)
+    assert values(joined, "session_start", "session_end", "n_ticks") == [(at(-2), at(2), 3)]
 
 
 def test_interval_and_null_limit_are_settings(spark, run):

@@ -15,7 +15,10 @@ from tests.support.rows import frame, values
 
 CHANCE = random.Random(11)
 SERIES = {
-    key: [(t, CHANCE.choice([0.0, 0.0, 0.0, 1.0, 2.0, CHANCE.random()])) for t in sorted(CHANCE.sample(range(-200, 200), n))]
+    key: [
+        (t, CHANCE.choice([0.0, 0.0, 0.0, 1.0, 2.0, CHANCE.random()]))
+        for t in sorted(CHANCE.sample(range(-200, 200), n))
+    ]
     for key, n in {"hot": 300, "lone": 1, "pair": 2, "sparse": 12}.items()
 }
 

@@ -105,7 +105,8 @@ def test_overridden_settings_come_back_after_a_failure(spark):
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):

@@ -88,6 +88,25 @@ def test_write_modes(spark, table, counts, mode, items):
     assert values(table.read(spark), "item") == items
 
 
+@pytest.mark.parametrize("other", ["notes.txt", "reports/notes.txt", "day=1/notes.txt", ".git/HEAD"])
+def test_a_folder_with_other_files_is_not_overwritten(table, counts, other):
+    kept = Path(table.path, other)
+    kept.parent.mkdir(parents=True)
+    kept.write_text("kept")
+    with pytest.raises(SettingError, match="holds other data"):
+        table.overwrite(counts(("a", 1, 1)))
+    assert kept.read_text() == "kept"
+
+
+def test_a_table_is_overwritten_in_a_new_layout_but_not_by_another_table(spark, table, counts):
+    table.append(counts(("a", 1, 1)))
+    with pytest.raises(SettingError, match="holds other data"):
+        ParquetTable(table.path, schema(group=STRING, item=BIGINT), table.key).overwrite(counts(("b", 2, 2)))
+    assert stored(spark, table) == [("a", 1, 1)]
+    ParquetTable(table.path, COUNTS, table.key, ("n",)).overwrite(counts(("b", 2, 2)))
+    assert stored(spark, table) == [("b", 2, 2)]
+
+
 def test_appending_under_another_layout_is_refused(table, counts):
     table.append(counts(("a", 1, 1)))
     with pytest.raises(SettingError, match="not partitioned by"):
