@@ -45,13 +45,20 @@ def with_parsed(rows: DataFrame, name: str, text: Column, parse: Callable[[Colum
     return rows.withColumn("_text", text).withColumn(name, F.explode(F.array(parse(F.col("_text"))))).drop("_text")
 
 
+def _wire_fields(columns: T.StructType) -> T.StructType:
+    return schema(**{wire_name(field.name): field.dataType for field in columns})
+
+
+def _payload_columns(columns: T.StructType) -> dict[str, Column]:
+    return {name: F.col(f"payload.{wire_name(name)}") for name in columns.names}
+
+
 def with_decoded(rows: DataFrame, columns: T.StructType, source: str = "msg_value") -> DataFrame:
     """Add the typed ``columns`` from the JSON in ``source``. All are null unless that ``is_object``."""
-    fields = schema(**{wire_name(field.name): field.dataType for field in columns})
-    decoded = {name: F.col(f"payload.{wire_name(name)}") for name in columns.names}
+    fields = _wire_fields(columns)
     return (
         with_parsed(rows, "payload", utf8_text(source), lambda text: json_values.decode_object(text, fields))
-        .withColumns({**decoded, "is_object": F.col("payload").isNotNull()})
+        .withColumns({**_payload_columns(columns), "is_object": F.col("payload").isNotNull()})
         .drop("payload")
     )
 
@@ -141,6 +148,12 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.select(*LINEAGE.names, *keyed_message(fields))
 
 
+def read_back(messages: DataFrame, columns: T.StructType) -> DataFrame:
+    """Add ``columns`` as any consumer would parse them from messages made here, which need none of the checks."""
+    payload = F.from_json(F.col("msg_value").cast("string"), _wire_fields(columns))
+    return messages.withColumn("payload", payload).withColumns(_payload_columns(columns)).drop("payload")
+
+
 def rekey(messages: DataFrame) -> DataFrame:
     """Add ``new_key``, the payload's own id, and ``key_state``, how the message's key compares with it."""
     state = (

@@ -21,7 +21,7 @@ def markets_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Dataset(spark, data_dir).landing()
     wait_for(start_ingest(spark, landing, topic, StreamSettings(f"{work}/checkpoint", drain=True)))
     shown = wire.wire_columns("current_price", "market_cap", "ingest_timestamp", "source_url")
-    return wire.with_decoded(topic.read(spark), shown).select(
+    return wire.read_back(topic.read(spark), shown).select(
         F.col("kafka_partition").alias("response_id"),
         F.col("kafka_offset").cast("int").alias("position"),
         F.col("msg_key").cast("string"),

@@ -27,7 +27,7 @@ def ticks_to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored ticks as messages, and return these with a few fields decoded again."""
     topic = FolderTopic(work_folder(spark, "replay"))
     topic.publish(wire.encode_ticks(Dataset(spark, data_dir).read("market_ticks").distinct()))
-    return wire.with_decoded(topic.read(spark), wire.wire_columns(*TICK_PAYLOAD.names)).select(
+    return wire.read_back(topic.read(spark), wire.wire_columns(*TICK_PAYLOAD.names)).select(
         *MESSAGE_ID,
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.session import overridden
 from quotelake.settings import SettingError
 from quotelake.sources import files
 
@@ -42,7 +43,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
+    # Otherwise the last shuffle before a cache is neither coalesced nor split where it is skewed.
+    with overridden(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

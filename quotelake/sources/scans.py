@@ -54,11 +54,12 @@ def spread_for_parsing(rows: DataFrame, path: str, key: Sequence[str]) -> DataFr
     """The ``rows`` scanned from ``path``, shuffled by their unique ``key`` if the scan would leave most cores idle.
 
     JSON compresses tenfold and costs far more to parse than to shuffle, so even one small file is worth
-    sharing out. An input with enough files or row groups of its own is parsed where it is read.
+    sharing out. An input with enough files or row groups of its own is parsed where it is read. The number
+    of tasks is left to Spark, since a stream's batches and its cluster may both grow.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if not files.exists(spark, path):
         return rows
     readers = sum(max(1, math.ceil(size / ROW_GROUP_BYTES)) for size in islice(files.data_sizes(spark, path), cores))
-    return rows.repartition(cores, *key) if 2 * readers <= cores else rows
+    return rows.repartition(*key) if 2 * readers <= cores else rows

@@ -50,7 +50,8 @@ class ParquetTable:
     it is a placeholder that keeps an emptied partition empty, and is not read.
 
     A text that cannot be a folder name, such as an overlong coin id, is filed under its hash and kept in
-    the file column ``<name>_exact``, from which reading restores it.
+    the file column ``<name>_exact``, from which reading restores it. To skip the files of other texts, use
+    ``read_partitions`` and not a filter.
     """
 
     path: str

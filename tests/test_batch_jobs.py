@@ -1,4 +1,7 @@
-"""What the batch jobs leave on disk, and what running them again does."""
+"""What the batch jobs leave on disk, and what running them again does.
+
+The broken messages are made up for the tests.
+"""
 
 import re
 from datetime import date

@@ -1,4 +1,7 @@
-"""The ingest and bronze streams through restarts, crashes and stored positions."""
+"""The ingest and bronze streams through restarts, crashes and stored positions.
+
+The broken bodies and messages are made up for the tests.
+"""
 
 import json
 import os

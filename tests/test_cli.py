@@ -40,6 +40,7 @@ COMMANDS = [
 @pytest.fixture
 def run(spark, tmp_path, small_dir):
     land(tmp_path / "responses", [response(1, [quote()])], RESPONSES)
+    # The broken message is made up for the test.
     land(tmp_path / "topic", [message(0, quote()), message(1, "{", hours=1), message(2, quote(price="2"))], MESSAGES)
     land(tmp_path / "ticks", [tick(0)], TICKS)
     land(tmp_path / "bars", [bar("alpha", 0, 1.0)], BARS)

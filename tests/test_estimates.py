@@ -11,18 +11,12 @@ from quotelake.models import anomalies, clusters, factor, forecasts
 from quotelake.operators import sketches
 from quotelake.operators.bars import hourly_returns
 from quotelake.operators.ticks import usable_ticks
-from quotelake.plans import estimates, shared_sql
+from quotelake.plans import estimates, estimates_sql
 from quotelake.schemas import BARS, TICKS
 from quotelake.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.rows import at, bar, dicts, frame, tick, values
 
-LAST_DAY = "b.ts > (SELECT max(ts) FROM positive_bars) - INTERVAL 24 HOUR"
-
-
-def from_ticks(select: str, data_dir: str) -> list[dict]:
-    return run_sql(f"WITH {shared_sql.TICKS} {select}", data_dir).to_pylist()
-
 
 def assert_quantiles(row: dict, exact: list, quantiles: dict) -> None:
     n = len(exact)
@@ -33,10 +27,7 @@ def assert_quantiles(row: dict, exact: list, quantiles: dict) -> None:
 
 def test_hot_keys_are_complete_and_close(spark, data_dir):
     found = {(r["arrival_date"], r["coin_id"]): r for r in dicts(estimates.approx_hot_keys(spark, data_dir))}
-    counts = """SELECT kafka_timestamp::DATE AS day, coin_id, count(*) AS n,
-                       (sum(count(*)) OVER (PARTITION BY day))::BIGINT AS total
-                FROM stored WHERE coin_id IS NOT NULL GROUP BY 1, 2"""
-    for exact in from_ticks(counts, data_dir):
+    for exact in run_sql(estimates_sql.DAILY_COIN_ROWS, data_dir).to_pylist():
         row, share = found.get((exact["day"], exact["coin_id"])), exact["n"] / exact["total"]
         assert share >= 0.008 if row else share < 0.01
         if row:
@@ -51,10 +42,7 @@ def test_hot_keys_are_found_among_more_coins_than_the_sketch_has_counters(spark)
 
 def test_distinct_counts_are_close_per_day_and_overall(spark, data_dir):
     found = {row["arrival_date"]: row for row in dicts(estimates.approx_distinct_counts(spark, data_dir))}
-    counts = """SELECT kafka_timestamp::DATE AS day, count(*) AS n, count(DISTINCT coin_id) AS coins,
-                       count(DISTINCT (coin_id, last_updated)) FILTER (coin_id || last_updated IS NOT NULL) AS quotes
-                FROM stored GROUP BY ROLLUP (1)"""
-    for exact in from_ticks(counts, data_dir):
+    for exact in run_sql(estimates_sql.DISTINCT_COUNTS, data_dir).to_pylist():
         row = found.pop(exact["day"])
         assert row["n_rows"] == exact["n"]
         assert row["est_coins"] == pytest.approx(exact["coins"], rel=0.05, abs=2)
@@ -64,24 +52,20 @@ def test_distinct_counts_are_close_per_day_and_overall(spark, data_dir):
 
 def test_latency_quantiles_keep_their_rank_error(spark, data_dir):
     rows = dicts(estimates.approx_ingest_latency(spark, data_dir).orderBy("arrival_date", "kafka_partition"))
-    delays = f"""SELECT list_sort(list(epoch_us(kafka_timestamp) // 1000 - ingest_timestamp)) AS delays
-                 FROM (SELECT DISTINCT * FROM stored WHERE {shared_sql.POLL_TIME} IS NOT NULL)
-                 GROUP BY kafka_timestamp::DATE, kafka_partition ORDER BY kafka_timestamp::DATE, kafka_partition"""
-    for row, exact in zip(rows, from_ticks(delays, data_dir), strict=True):
+    for row, exact in zip(rows, run_sql(estimates_sql.SORTED_DELAYS, data_dir).to_pylist(), strict=True):
         assert (row["n_rows"], row["max_ms"]) == (len(exact["delays"]), exact["delays"][-1])
         assert_quantiles(row, exact["delays"], sketches.LATENCY_QUANTILES)
 
 
 def test_return_quantiles_keep_their_rank_error(spark, data_dir):
     rows = dicts(estimates.approx_return_quantiles(spark, data_dir).orderBy("trade_date"))
-    days = f"WITH {shared_sql.BARS} SELECT list_sort(list(ret)) FROM returns GROUP BY ts::DATE ORDER BY ts::DATE"
-    for row, exact in zip(rows, run_sql(days, data_dir)[0].to_pylist(), strict=True):
+    for row, exact in zip(rows, run_sql(estimates_sql.SORTED_RETURNS, data_dir)[0].to_pylist(), strict=True):
         assert row["n_returns"] == len(exact)
         assert_quantiles(row, exact, sketches.RETURN_QUANTILES)
 
 
 def assert_leading_singular_vector(loadings, data_dir: str) -> None:
-    returns = run_sql(f"WITH {shared_sql.BARS} FROM returns", data_dir).to_pandas()
+    returns = run_sql(estimates_sql.HOURLY_RETURNS, data_dir).to_pandas()
     matrix = returns.pivot(index="ts", columns="coin_id", values="ret")
     matrix = matrix.loc[:, (matrix.count() >= 24) & (matrix.min() < matrix.max())]
     _, singular, vectors = np.linalg.svd(((matrix - matrix.mean()) / matrix.std()).fillna(0), full_matrices=False)
@@ -110,13 +94,7 @@ def test_the_iteration_copes_with_close_and_tied_eigenvalues(runner_up):
 
 def test_volatility_forecast_covers_the_last_day(spark, data_dir):
     result = estimates.volatility_forecast(spark, data_dir)
-    actual = f"""
-        WITH {shared_sql.BARS}
-        SELECT b.coin_id, b.ts, if(count(ret) = 6, avg(abs(ret)), NULL) AS actual
-        FROM positive_bars b LEFT JOIN returns r
-          ON r.coin_id = b.coin_id AND r.ts > b.ts AND r.ts <= b.ts + INTERVAL 6 HOUR
-        WHERE {LAST_DAY} GROUP BY 1, 2"""
-    assert_matches_sql(result.drop("forecast"), actual, data_dir)
+    assert_matches_sql(result.drop("forecast"), estimates_sql.MEAN_MOVES_AHEAD, data_dir)
     assert all(0 <= forecast < math.inf for forecast in values(result, "forecast"))
 
 
@@ -127,12 +105,7 @@ def test_volatility_forecast_beats_the_mean_on_held_out_hours(spark, large_dir):
 
 def test_large_move_probabilities_cover_the_last_day(spark, data_dir):
     result = estimates.large_move_classifier(spark, data_dir)
-    moved = f"""
-        WITH {shared_sql.BARS}
-        SELECT b.coin_id, b.ts, n.price > 1.02 * b.price OR n.price < 0.98 * b.price AS moved
-        FROM positive_bars b LEFT JOIN positive_bars n ON n.coin_id = b.coin_id AND n.ts = b.ts + INTERVAL 1 HOUR
-        WHERE {LAST_DAY}"""
-    assert_matches_sql(result.drop("probability"), moved, data_dir)
+    assert_matches_sql(result.drop("probability"), estimates_sql.LARGE_MOVES_AHEAD, data_dir)
     assert all(0 <= probability <= 1 for probability in values(result, "probability"))
 
 
@@ -164,14 +137,8 @@ def test_forecasts_exist_without_any_history(spark):
 
 
 def test_cluster_profiles_match_their_sql(spark, data_dir):
-    profiles = f"""
-        WITH {shared_sql.BARS}
-        SELECT coin_id, stddev_samp(ret) AS volatility,
-               avg(volume / market_cap)
-                   FILTER (isfinite(volume) AND isfinite(market_cap) AND market_cap > 0) AS turnover
-        FROM positive_bars LEFT JOIN returns USING (coin_id, ts)
-        GROUP BY coin_id HAVING count(ret) >= 24 AND turnover IS NOT NULL"""
-    assert_matches_sql(clusters.coin_profiles(Dataset(spark, data_dir).bars(positive=True)), profiles, data_dir)
+    profiles = clusters.coin_profiles(Dataset(spark, data_dir).bars(positive=True))
+    assert_matches_sql(profiles, estimates_sql.COIN_PROFILES, data_dir)
 
 
 @pytest.mark.parametrize("size", ["small_dir", "large_dir"])
@@ -213,6 +180,6 @@ def test_planted_faults_are_the_only_anomalies(spark):
 
 
 def test_every_tick_gets_a_finite_score(spark, data_dir):
-    scores = values(estimates.learned_tick_anomalies(spark, data_dir), "score")
-    assert len(scores) == len(from_ticks("SELECT 1 FROM ticks", data_dir))
-    assert all(0 <= score <= anomalies.MAX_SCORE for score in scores)
+    scored = estimates.learned_tick_anomalies(spark, data_dir)
+    assert_matches_sql(scored.drop("score", "signal", "is_anomaly"), estimates_sql.SCORED_TICKS, data_dir)
+    assert all(0 <= score <= anomalies.MAX_SCORE for score in values(scored, "score"))

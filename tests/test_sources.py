@@ -86,7 +86,9 @@ def test_only_a_topic_of_few_files_is_shuffled_before_parsing(spark, tmp_path):
     topic, cores = FolderTopic(str(tmp_path)), spark.sparkContext.defaultParallelism
 
     def n_tasks() -> int:
-        return topic.read(spark).select(F.spark_partition_id()).distinct().count()
+        fixed = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with overridden(spark, fixed):
+            return topic.read(spark).select(F.spark_partition_id()).distinct().count()
 
     land(tmp_path, [message(offset, quote()) for offset in range(50 * cores)], MESSAGES)
     assert n_tasks() == cores

@@ -49,7 +49,8 @@ def test_a_mistyped_or_oversized_value_costs_only_its_own_field(spark):
 
 
 def test_every_kind_of_value_is_read_alike_beside_a_sound_and_a_mistyped_neighbour(spark):
-    sent = ["7", "-2.5", "1e2", "3000000000", "1e999", "true", "null", '"7"', '""', '"true"', '"{x}"', '"NaN"', "{}", "[1]"]
+    numbers = ["7", "-2.5", "1e2", "3000000000", "1e999"]
+    sent = [*numbers, "true", "null", '"7"', '""', '"true"', '"{x}"', '"NaN"', "{}", "[1]"]
     fields = ("name", "ath", "market_cap", "market_cap_rank")
     cases = list(itertools.product(fields, sent, ("1", '"mistyped"')))
     rows = decoded(spark, *(f'{{"{field}": {value}, "atl": {neighbour}}}' for field, value, neighbour in cases))
