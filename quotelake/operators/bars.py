@@ -20,6 +20,10 @@ from quotelake.operators.ticks import TICK_ORDER, last_tick
 
 SLICE_LENGTH = timedelta(days=60)
 
+# A bar's time in epoch microseconds, by which both row and range frames can be ordered. It is a column and
+# not an expression, so that stacked windows share one sort.
+MICROS = "_micros"
+
 
 def hourly_bars(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """One bar per coin and event hour, from the hour's last tick, beside that tick's time and message id."""
@@ -50,8 +54,8 @@ def slice_of(ts: ColumnOrName = "ts") -> Column:
 
 
 def in_slice() -> WindowSpec:
-    """A coin's bars of one slice, ordered by epoch microseconds so that row and range frames both apply."""
-    return Window.partitionBy("coin_id", SLICE).orderBy(F.unix_micros("ts"))
+    """A coin's bars of one slice in order of time."""
+    return Window.partitionBy("coin_id", SLICE).orderBy(MICROS)
 
 
 def last_bars(count: int) -> WindowSpec:
@@ -70,7 +74,7 @@ def hours_earlier(column: str, count: int) -> Column:
 
 def own_bars(sliced: DataFrame) -> DataFrame:
     """Leave out the borrowed bars again."""
-    return sliced.where(F.col(SLICE) == slice_of())
+    return sliced.where(F.col(SLICE) == slice_of()).drop(MICROS)
 
 
 def _packed(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,10 +82,14 @@ def _packed(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     return bars.groupBy("coin_id", SLICE).agg(F.collect_set(F.struct("ts", *columns)).alias("bars"))
 
 
+def _unpacked(packed: DataFrame, bars: ColumnOrName = "bars") -> DataFrame:
+    return packed.select("coin_id", SLICE, F.inline(bars)).withColumn(MICROS, F.unix_micros("ts"))
+
+
 def with_earlier_hours(bars: DataFrame, count: int, *columns: str, later: int = 0) -> DataFrame:
     """Distinct bars in slices that also hold the ``count`` hours before them and ``later`` hours after."""
     slices = F.sequence(slice_of(shifted("ts", -later * HOUR)), slice_of(shifted("ts", count * HOUR)))
-    return _packed(bars.withColumn(SLICE, F.explode(slices)), columns).select("coin_id", SLICE, F.inline("bars"))
+    return _unpacked(_packed(bars.withColumn(SLICE, F.explode(slices)), columns))
 
 
 def with_earlier_bars(bars: DataFrame, count: int, *columns: str) -> DataFrame:
@@ -100,9 +108,7 @@ def with_earlier_bars(bars: DataFrame, count: int, *columns: str) -> DataFrame:
         SLICE,
         tail(F.flatten(F.collect_list(tail(F.col("bars"))).over(earlier_slices))).alias("borrowed"),
     )
-    return packed.join(borrowed, ["coin_id", SLICE], "left").select(
-        "coin_id", SLICE, F.inline(F.concat("borrowed", "bars"))
-    )
+    return _unpacked(packed.join(borrowed, ["coin_id", SLICE], "left"), F.concat("borrowed", "bars"))
 
 
 def with_hourly_return(bars: DataFrame, *columns: str) -> DataFrame:

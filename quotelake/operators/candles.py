@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import floor_div
 from quotelake.functions.times import DAY, HOUR, micros, period_start, shifted
-from quotelake.operators.bars import in_slice, last_hours, own_bars, with_earlier_hours
+from quotelake.operators.bars import MICROS, in_slice, last_hours, own_bars, with_earlier_hours
 from quotelake.operators.ticks import OFFSETS_PER_BLOCK, first_tick, last_tick
 
 RESOLUTIONS = {"15m": timedelta(minutes=15), "1h": HOUR, "1d": DAY}
@@ -75,14 +75,14 @@ def sliding_candles(ticks: DataFrame, hours: int = 24) -> DataFrame:
     A frame slides over the hourly candles. Hours without ticks get an empty candle, so that it stops there too.
     """
     hourly = ticks.groupBy("coin_id", period_start("event_ts", HOUR).alias("ts")).agg(*_from_ticks())
-    start = F.unix_micros("ts")
+    start = F.col(MICROS)
     reach = F.least(F.lead(start).over(in_slice()), start + micros(hours * HOUR))
     every_hour = (
         with_earlier_hours(hourly, hours - 1, *COMBINE)
         .withColumn("reach", reach)
         .withColumn("hour", F.explode(F.sequence(start, F.col("reach") - 1, F.lit(micros(HOUR)))))
         .withColumns({name: F.when(F.col("hour") == start, F.col(name)) for name in COMBINE})
-        .withColumn("ts", F.timestamp_micros("hour"))
+        .withColumns({"ts": F.timestamp_micros("hour"), MICROS: F.col("hour")})
     )
     windows = {name: aggregate(name).over(last_hours(hours)) for name, aggregate in COMBINE.items()}
     window_end = shifted("ts", HOUR).alias("window_end")

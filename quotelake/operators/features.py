@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import simple_return
@@ -28,13 +26,12 @@ LOOKBACK = LONG_WINDOW - 1
 VARIANCE_DECAY = 0.94
 
 
-def _with_rolling_figures(sliced: DataFrame, frame: Callable[[int], WindowSpec]) -> DataFrame:
-    short, long = frame(SHORT_WINDOW), frame(LONG_WINDOW)
+def _with_rolling_figures(sliced: DataFrame, short: WindowSpec, long_average: Column) -> DataFrame:
     return (
         sliced.withColumns(
             {
                 "ma_24": F.avg("price").over(short),
-                "ma_72": F.avg("price").over(long),
+                "ma_72": long_average,
                 "vol_24h": F.stddev_samp("ret_1h").over(short),
                 "mean_return": F.avg("ret_1h").over(short),
             }
@@ -45,9 +42,18 @@ def _with_rolling_figures(sliced: DataFrame, frame: Callable[[int], WindowSpec])
 
 
 def with_bar_features(sliced: DataFrame) -> DataFrame:
-    """Add the features to slices that hold ``LOOKBACK`` earlier bars."""
-    returns = sliced.withColumn("ret_1h", simple_return("price", F.lag("price").over(in_slice())))
-    return _with_rolling_figures(returns, last_bars)
+    """Add the features to slices that hold ``LOOKBACK`` earlier bars.
+
+    Spark adds up every sliding frame anew for each row. Each bar therefore also holds the prices of 24 and 48
+    bars earlier, and the one short frame yields the long average too.
+    """
+    ordered, short = in_slice(), last_bars(SHORT_WINDOW)
+    earlier = (F.lag("price", back, 0.0).over(ordered) for back in range(SHORT_WINDOW, LONG_WINDOW, SHORT_WINDOW))
+    returns = sliced.withColumns(
+        {"ret_1h": simple_return("price", F.lag("price").over(ordered)), "folded": sum(earlier, F.col("price"))}
+    )
+    long_average = F.sum("folded").over(short) / F.least(F.row_number().over(ordered), F.lit(LONG_WINDOW))
+    return _with_rolling_figures(returns, short, long_average).drop("folded")
 
 
 def hourly_features(bars: DataFrame, *columns: str) -> DataFrame:
@@ -63,7 +69,8 @@ def clock_features(bars: DataFrame) -> DataFrame:
             "n_bars_24": F.count("*").over(last_hours(SHORT_WINDOW)),
         }
     )
-    return own_bars(_with_rolling_figures(sliced, last_hours)).drop(SLICE)
+    long_average = F.avg("price").over(last_hours(LONG_WINDOW))
+    return own_bars(_with_rolling_figures(sliced, last_hours(SHORT_WINDOW), long_average)).drop(SLICE)
 
 
 def exponential_features(bars: DataFrame) -> DataFrame:
@@ -86,8 +93,6 @@ def exponential_features(bars: DataFrame) -> DataFrame:
     }
     variance_weight = F.when(F.col("n_earlier") == 1, 1.0).otherwise(1 - VARIANCE_DECAY)
     inputs["variance"] = F.zeroifnull(F.col("ret") * F.col("ret")) * variance_weight
-    averaged = with_decayed_sums(
-        earlier.withColumns(inputs), ["coin_id"], F.unix_micros("ts"), {**decays, "variance": VARIANCE_DECAY}
-    )
+    averaged = with_decayed_sums(earlier.withColumns(inputs), ["coin_id"], "ts", {**decays, "variance": VARIANCE_DECAY})
     volatility = F.when(F.col("n_earlier") > 0, F.sqrt("variance"))
     return averaged.select("coin_id", "ts", *decays, volatility.alias("ewma_vol"))
