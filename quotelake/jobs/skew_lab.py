@@ -53,7 +53,10 @@ def category_figures(joined: DataFrame) -> DataFrame:
 
 
 def task_figures(joined: DataFrame) -> DataFrame:
-    """How evenly the join's tasks were loaded, measured inside them. Bytes are uncompressed."""
+    """How evenly the join's tasks were loaded, measured inside them.
+
+    Bytes are those of the joined rows as they leave the shuffle, not of its compressed files.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         started, n_rows, n_bytes = time.perf_counter(), 0, 0

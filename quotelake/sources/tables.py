@@ -115,7 +115,8 @@ class ParquetTable:
         if mode in ("append", "overwrite_partitions") and self.as_stored(rows.sparkSession) != self:
             raise SettingError(f"{self.path} is not partitioned by {list(self.partition_by)}")
         own = rows.select(*(name for name in self.schema.names if name in rows.columns))
-        self._save(self._to_files(own).hint("rebalance", *self.partition_by), mode)
+        with overridden(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if self.partition_by else {}):
+            self._save(self._to_files(own).hint("rebalance", *self.partition_by), mode)
 
     def append(self, rows: DataFrame) -> None:
         self.write(rows, "append")
@@ -143,7 +144,7 @@ class ParquetTable:
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
             .options(**(NO_CHECKSUM_FILES if files.is_mounted(spark, self.path) else {}))
         )
-        with overridden(spark, WRITE_SETTINGS | (PARTITIONED_WRITE_SETTINGS if self.partition_by else {})):
+        with overridden(spark, WRITE_SETTINGS):
             writer.parquet(self.path)
 
     def _holds_nothing_else(self, spark: SparkSession) -> bool:

@@ -112,7 +112,7 @@ def repaired_prices_table(folder: str) -> ParquetTable:
 def repair_late_hours(spark: SparkSession, folder: str, since: date = date.min) -> None:
     """The repair run: work out anew each hour from the date ``since`` on for which ticks were set aside.
 
-    The closed prices stay as they were published, so the run can go on beside the stream and be repeated.
+    The closed prices stay as they were published, and the run can be repeated whenever more ticks have come.
     """
     in_scope = F.col("trade_date") >= date_literal(since)
     late = (

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.schemas import BIGINT, STRING, schema
+from quotelake.session import overridden
 from quotelake.settings import SettingError
 from quotelake.sources import partitions, updates
 from quotelake.sources.tables import ParquetTable
@@ -71,6 +72,13 @@ def test_folders_of_other_partitions_are_not_listed(spark, tmp_path, counts, mon
         assert (values(found, "item"), len(found.inputFiles())) == (items, n_listed)
 
 
+def test_a_partition_gets_one_file_also_in_a_session_without_adaptive_execution(spark, table):
+    rows = spark.range(40, numPartitions=4).selectExpr("string(id % 2) AS group", "id AS item")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.append(rows)
+    assert sorted(path.parts[0] for path in data_files(table.path)) == ["group=0", "group=1"]
+
+
 def test_compression_and_rows_per_file_are_settings(tmp_path, counts):
     table = ParquetTable(str(tmp_path), COUNTS, ("item",), ("group",), compression="zstd", max_rows_per_file=4)
     table.append(counts(*(("a", item, 1) for item in range(10))))
