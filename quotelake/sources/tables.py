@@ -24,8 +24,8 @@ WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 # Text that every file system accepts as a folder name once Spark has escaped it, and gives back unchanged.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)(?:[\w.-]{1,192}|[ -~]{1,64})\z"
 
-# How the names begin that Spark and ``updates`` put in a table's folder beside its partitions.
-TABLE_ENTRIES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-", "_journal", "_receipts")
+# How the names begin that a table's folder holds beside its partitions: data files, markers and staging folders.
+TABLE_ENTRIES = ("part-", "_", ".spark-staging-")
 INSPECTED_ENTRIES = 100
 
 # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
