@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.skew import summary_to_join
 from quotelake.scratch import checkpointed
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return summary_to_join(edges, ["node"], F.min("parent").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

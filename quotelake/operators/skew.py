@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import finite
@@ -43,6 +43,15 @@ def hot_keys(rows: DataFrame, key: str, pieces: int) -> DataFrame:
     return counts.select(key, salts.alias("salts")).where(F.col("salts") > 1)
 
 
+def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row of ``aggregates`` per key, fit to be joined to rows with hot keys.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. Grouping
+    by one more column keeps the join from reusing the aggregate's shuffle, so the summary gets its own.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("_apart")).agg(*aggregates).drop("_apart")
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", pieces: int | None = None
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,16 @@ from quotelake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows may hold megabytes each, so row groups are kept small and their size is checked from the first row on.
+SCRATCH_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -40,6 +51,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _written(df: DataFrame, parent: str) -> DataFrame:
+    spark, folder = df.sparkSession, f"{parent}/{uuid.uuid4().hex}"
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.options(**SCRATCH_PARQUET).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and continue from a Parquet copy, which lasts as long as the application.
+
+    Unlike a checkpoint, the copy is compressed, can be read column by column and has a size that the planner
+    knows. The shuffle files that led to it are released at once.
+    """
+    return _written(df, work_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored`` whose copies are removed after the block."""
+    with files.folder_until_success(spark, work_folder(spark, "tables")) as parent:
+        yield lambda df: _written(df, parent)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Its lineage stays, so lost blocks are recomputed."""
