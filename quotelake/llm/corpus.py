@@ -1,4 +1,4 @@
-"""A corpus folder: the input tables of the corpus queries, each as ``<name>.parquet``, and the models fitted to them."""
+"""A corpus folder: the tables of the corpus queries, each as ``<name>.parquet``, and the models fitted to them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.benchmark_index import split_items
 from quotelake.llm.language import LanguageModel, train_language_model
 from quotelake.llm.tokens import Encoder
 from quotelake.llm.toxic_terms import learn_lexicon
@@ -51,6 +52,9 @@ class Corpus:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
+    def benchmark_items(self) -> DataFrame:
+        return split_items(self.read("benchmark"))
+
     def lexicon(self) -> Lexicon:
         return learn_lexicon(self.read("documents"), self.read("labels").where(~held_out_of_toxicity()))
 

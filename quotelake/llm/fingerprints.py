@@ -43,9 +43,11 @@ class OrderMinHash:
     def fingerprint(self, text: ColumnOrName) -> Column:
         """An array of ``n_hashes`` integers for the whole text. A null text counts as empty."""
         odd_multipliers = mixed(np.arange(1, self.n_hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint32) | 1
-        return per_text(
-            text, lambda texts: [self._signature(one, odd_multipliers) for one in texts.to_pylist()], pa.list_(pa.int32())
-        )
+
+        def sign(texts: pa.Array) -> list[np.ndarray]:
+            return [self._signature(one, odd_multipliers) for one in texts.to_pylist()]
+
+        return per_text(text, sign, pa.list_(pa.int32()))
 
     def _signature(self, text: str, multipliers: np.ndarray) -> np.ndarray:
         points = code_points(text)

@@ -31,14 +31,14 @@ HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 STEP_CHARACTERS = 4096
 
 # Beside each whole text, excerpts of these lengths teach the model how sure it may be of short texts.
-EXCERPT_LENGTHS = (12, 40, 160)
+EXCERPT_LENGTHS = (5, 16, 50, 160)
 CALIBRATION_SHARE = 0.2
 
 BAG = pa.struct({"buckets": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
 VERDICT = pa.struct({"language": pa.string(), "confidence": pa.float64(), "is_familiar": pa.bool_()})
 
 
-def _subword_buckets(points: np.ndarray) -> Iterator[np.ndarray]:
+def subword_buckets(points: np.ndarray) -> Iterator[np.ndarray]:
     """The buckets of all character n-grams inside words, the spaces around them included, a stretch at a time."""
     for start in range(0, len(points), STEP_CHARACTERS):
         stretch = points[start : start + STEP_CHARACTERS + LONGEST_SUBWORD - 1]
@@ -80,7 +80,7 @@ class LanguageModel:
         if not self.languages:
             return UNDETERMINED, 0.0, True
         total, n_subwords, n_seen = np.zeros(len(self.weights)), 0, 0
-        for buckets in _subword_buckets(spaced_words(text, table)):
+        for buckets in subword_buckets(spaced_words(text, table)):
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
             n_subwords += len(buckets)
             n_seen += np.count_nonzero(self.seen.take(buckets))
@@ -119,7 +119,7 @@ def _bags(texts: DataFrame) -> pa.Table:
     table = shared(texts.sparkSession, letter_table())
 
     def count_subwords(batch: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        buckets = (np.concatenate([*_subword_buckets(spaced_words(text, table()))]) for text in batch.to_pylist())
+        buckets = (np.concatenate([*subword_buckets(spaced_words(text, table()))]) for text in batch.to_pylist())
         return [tuple(part.astype(np.int32) for part in np.unique(found, return_counts=True)) for found in buckets]
 
     def excerpt(length: int) -> Column:

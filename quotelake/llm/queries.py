@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import language, packing, token_files, toxicity, warc
+from quotelake.llm import decontamination, jaccard, language, licenses, packing, token_files, toxicity, warc
 from quotelake.llm.corpus import SEQUENCE_LENGTH, Corpus, default_encoder, held_out_of_language, held_out_of_toxicity
+from quotelake.llm.license_templates import COMMON_NAMES, TEMPLATES
 from quotelake.scratch import stored, work_folder
 
 
@@ -31,6 +32,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _label_list(spans: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(f"{spans}.label")), ",")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses. The base figures count only the places that name one of the four common ones."""
+    common_names = [TEMPLATES.index(name) for name in COMMON_NAMES]
+    scanned = licenses.scan_licenses(Corpus(spark, data_dir).read("documents"), TEMPLATES)
+    return scanned.withColumn("base", F.filter("spans", lambda span: span["template"].isin(common_names))).select(
+        "doc_id",
+        "n_words",
+        F.array_size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        _label_list("base").alias("base_labels"),
+        _label_list("spans").alias("labels"),
+        F.zeroifnull(F.array_max("spans.similarity")).alias("score"),
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language under a model fitted to a sample from four fifths of them."""
     corpus = Corpus(spark, data_dir)
@@ -43,6 +64,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of 75 percent Jaccard similarity or more in five-word shingles."""
+    return jaccard.similar_documents(Corpus(spark, data_dir).read("documents"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and follow each revisit to the payload that it stands for."""
     folder = work_folder(spark, "warc")
@@ -73,3 +99,29 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_documents(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether benchmark items leaked into each document, how many, and how much of the most complete one."""
+    corpus = Corpus(spark, data_dir)
+    documents = corpus.read("documents")
+    evidence = F.struct("overlap", "item_id", "question_overlap", "answer_overlap", "bm25_share")
+    leaked = (
+        decontamination.find_leaks(documents, corpus.benchmark_items())
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_items"), F.max(evidence).alias("worst"))
+    )
+    return (
+        documents.select("doc_id")
+        .join(leaked, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("n_items").isNotNull().alias("contaminated"),
+            F.zeroifnull("n_items").alias("n_items"),
+            F.zeroifnull("worst.overlap").alias("overlap"),
+            "worst.item_id",
+            "worst.question_overlap",
+            "worst.answer_overlap",
+            "worst.bm25_share",
+        )
+    )

@@ -54,8 +54,8 @@ DISGUISES = {
     "z": "2Ζ",
 }
 
-# Plain numbers and rows of symbols disguise nothing, so they are not read as letters.
-NO_DISGUISE = r"\b[0-9]+\b|[$@€]{3,}"
+# Numbers that touch no letter, and rows of symbols, disguise nothing, so they are not read as letters.
+NO_DISGUISE = r"(?:^|[^\pL0-9$@€])(?:[0-9$@€]+(?:[^\pL0-9$@€]+|$))+|[$@€]{3,}"
 
 MATCHES = pa.struct({"weight": pa.float64(), "n_words": pa.int64(), "terms": pa.list_(pa.string())})
 
