@@ -22,10 +22,15 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 JSON_NULL = r"\A[ \t\r\n]*null[ \t\r\n]*\z"
-JSON_NUMBER = r"\A *-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)? *\z"
+NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+JSON_NUMBER = rf"\A *{NUMBER} *\z"
+QUOTED = r'"(?:[^"\\]+|\\.)*+"'
 
-# How a boolean, an overflowing number, an object or an array looks once ``from_json`` has made it text.
-NOT_SURELY_TEXT = r'\A(?:true\z|false\z|"-?Infinity"|[{\[])'
+# How a boolean, an object, an array or a number that lost its spelling looks once ``from_json`` has made it text.
+NOT_SURELY_TEXT = r'\A(?:(?:true|false|0|-?\d+\.\d+(?:E-?\d+)?)\z|"-?Infinity"|[{\[])'
+
+# How many brackets deep a pattern follows the elements of an array. A quote needs two.
+PATTERN_DEPTH = 8
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -59,8 +64,8 @@ def parse_value(text: Column, as_type: str) -> Column:
 def decode_object(text: Column, fields: T.StructType) -> Column:
     """A struct with the top-level ``fields``; null unless the text is exactly one JSON object.
 
-    Text fields accept strings and numbers. Numbers must be unquoted, and whole numbers are cut toward zero.
-    A value that is missing, mistyped or out of range is null.
+    Text fields accept strings, and numbers just as they were spelled. Elsewhere numbers must be unquoted, and
+    whole numbers are cut toward zero. A value that is missing, mistyped or out of range is null.
 
     Nearly all objects are just as declared and take one pass of ``from_json``. Only the others are read again
     as variants, which know each value's JSON type but cost over ten times as much to convert.
@@ -87,12 +92,25 @@ def _if_as_declared(text: Column, layout: T.StructType) -> Column:
     return F.get(_only_if(root, is_clean)["items"], 1)
 
 
+def _with_numbers_quoted(text: Column, fields: T.StructType) -> Column:
+    """Put quotes around the numbers in text fields, since every parser would spell them anew.
+
+    A quotation mark between a letter and a colon can only end a name, so nothing inside a string is touched.
+    """
+    names = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in _names(fields, STRING))
+    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)({NUMBER})(?=[\s,}}])', '$1"$2"')
+
+
+def _parse_as_spelled(text: Column, fields: T.StructType, as_type: str) -> Column:
+    return F.get(F.transform(F.array(_with_numbers_quoted(text, fields)), lambda once: parse_value(once, as_type)), 0)
+
+
 def _without_mistyped(text: Column, layout: T.StructType) -> Column:
     def fits(name: Column, value: Column) -> Column:
         is_text = name.isin(_names(layout, STRING)) & string_value(value).isNotNull()
         return is_text | (name.isin(layout.names) & _is_number(value))
 
-    kept = F.map_filter(parse_value(text, "map<string, variant>"), fits)
+    kept = F.map_filter(_parse_as_spelled(text, layout, "map<string, variant>"), fits)
     return F.to_variant_object(kept).try_cast(layout)
 
 
@@ -101,9 +119,28 @@ def object_flags(text: Column) -> Column:
     return F.transform(parse_value(text, "array<struct<_any: variant>>"), lambda element: element.isNotNull())
 
 
-def object_texts(text: Column) -> Column:
-    """Each element's JSON text, or null if it is no object; null unless the text is exactly one JSON array."""
-    return F.zip_with(object_flags(text), F.from_json(text, "array<string>"), F.when)
+def _cut_elements(text: Column) -> Column:
+    """The elements of a well-formed array, cut out by a pattern; null for other texts and deeper nesting."""
+    bracketed = "(?!)"
+    for _ in range(PATTERN_DEPTH):
+        bracketed = rf'[\[{{](?:[^"\[\]{{}}]+|{QUOTED}|{bracketed})*+[\]}}]'
+    element = rf'(?:[^"\[\]{{}},]+|{QUOTED}|{bracketed})*+(?=[,\]])'
+    # Every match starts where the last one ended, so the closing bracket comes out only if nothing was skipped.
+    pattern = rf"(?:\A\s*+\[|\G(?!\A),?)\s*+(\](?=\s*\z)|{element})"
+    pieces = _only_if(F.regexp_extract_all(text, F.lit(pattern), 1), lambda found: F.array_contains(found, "]"))
+    # The parser checks the syntax of a field that it skips, without building any value.
+    skipped = F.from_json(F.concat(F.lit('{"skipped":'), text, F.lit("}")), "_corrupt string, _ int", STRICT_JSON)
+    return F.when(_only_if(skipped, lambda root: root["_corrupt"].isNull()).isNotNull(), F.array_remove(pieces, "]"))
+
+
+def element_texts(text: Column, fields: T.StructType) -> Column:
+    """The JSON text of each element; null unless the text is exactly one JSON array.
+
+    Elements keep their very characters. Those of an array too deeply nested for that are printed from variants,
+    in a way that gives ``decode_object`` the same ``fields``.
+    """
+    printed = F.transform(_parse_as_spelled(text, fields, "array<variant>"), lambda element: F.to_json(element))
+    return F.coalesce(_cut_elements(text), printed)
 
 
 def is_null_literal(text: Column) -> Column:

@@ -33,12 +33,9 @@ def explode_quotes(responses: DataFrame, columns: T.StructType = QUOTE_COLUMNS)
 
     Failed, empty and unreadable responses give no rows, and a bad element costs only itself.
     """
-    objects = (
-        responses.where(F.col("status_code") == HTTP_OK)
-        .select("*", F.posexplode(json_values.object_texts(F.col("body"))).alias("position", "quote"))
-        .where(F.col("quote").isNotNull())
-    )
-    return wire.with_decoded(objects, columns, "quote").drop("body", "quote", "is_object")
+    texts = F.posexplode(json_values.element_texts(F.col("body"), wire.wire_fields(columns)))
+    elements = responses.where(F.col("status_code") == HTTP_OK).select("*", texts.alias("position", "quote"))
+    return wire.with_decoded(elements, columns, "quote").where("is_object").drop("body", "quote", "is_object")
 
 
 def quote_messages(responses: DataFrame) -> DataFrame:

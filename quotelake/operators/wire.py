@@ -45,7 +45,7 @@ def with_parsed(rows: DataFrame, name: str, text: Column, parse: Callable[[Colum
     return rows.withColumn("_text", text).withColumn(name, F.explode(F.array(parse(F.col("_text"))))).drop("_text")
 
 
-def _wire_fields(columns: T.StructType) -> T.StructType:
+def wire_fields(columns: T.StructType) -> T.StructType:
     return schema(**{wire_name(field.name): field.dataType for field in columns})
 
 
@@ -55,7 +55,7 @@ def _payload_columns(columns: T.StructType) -> dict[str, Column]:
 
 def with_decoded(rows: DataFrame, columns: T.StructType, source: str = "msg_value") -> DataFrame:
     """Add the typed ``columns`` from the JSON in ``source``. All are null unless that ``is_object``."""
-    fields = _wire_fields(columns)
+    fields = wire_fields(columns)
     return (
         with_parsed(rows, "payload", utf8_text(source), lambda text: json_values.decode_object(text, fields))
         .withColumns({**_payload_columns(columns), "is_object": F.col("payload").isNotNull()})
@@ -150,7 +150,7 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 def read_back(messages: DataFrame, columns: T.StructType) -> DataFrame:
     """Add ``columns`` as any consumer would parse them from messages made here, which need none of the checks."""
-    payload = F.from_json(F.col("msg_value").cast("string"), _wire_fields(columns))
+    payload = F.from_json(F.col("msg_value").cast("string"), wire_fields(columns))
     return messages.withColumn("payload", payload).withColumns(_payload_columns(columns)).drop("payload")
 
 

@@ -5,6 +5,7 @@ import json
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.functions import json_values
@@ -58,7 +59,7 @@ def test_every_kind_of_value_is_read_alike_beside_a_sound_and_a_mistyped_neighbo
         value = json.loads(text)
         is_number = type(value) in (int, float) and math.isfinite(value)
         expected = {
-            "name": str(value) if is_number or isinstance(value, str) else None,
+            "name": text if text in numbers else value if isinstance(value, str) else None,
             "ath": float(value) if is_number else None,
             "market_cap": int(value) if is_number else None,
             "market_cap_rank": int(value) if is_number and value < 2**31 else None,
@@ -66,6 +67,23 @@ def test_every_kind_of_value_is_read_alike_beside_a_sound_and_a_mistyped_neighbo
         assert row[field] == expected[field], (field, text)
 
 
+@pytest.mark.parametrize("neighbour", ["1", '"mistyped"', "[" * 40 + "]" * 40], ids=["sound", "mistyped", "deep"])
+def test_numbers_are_read_alike_in_messages_and_arrays_beside_any_neighbour(spark, neighbour):
+    spellings = ["7", "7.0", "0.00001", "12345678.5", "1.50", "-0", "1E+2", "1e999", "9" * 50]
+    objects = [f'{{"id" : {spelling}, "ath": {neighbour}, "name": "\\"id\\": 1.0,"}}' for spelling in spellings]
+    objects.append(f'{{"\\u0069d":2.50,"ath":{neighbour},"market_cap":9007199254740993.5,"current_price":1e999}}')
+    expected = [*((spelling, '"id": 1.0,', None, None) for spelling in spellings), ("2.50", None, 2**53 + 1, None)]
+    in_array = responses.explode_quotes(frame(spark, [response(1, f"[{' , '.join(objects)}]")], RESPONSES))
+    for rows in (decoded(spark, *objects), dicts(in_array.orderBy("position"))):
+        assert [(row["coin_id"], row["name"], row["market_cap"], row["current_price"]) for row in rows] == expected
+
+
+def test_huge_strings_and_arrays_are_cut_into_elements(spark):
+    body = [quote("a", name='"],[{\\' * 100_000, junk=list(range(100_000))), *[quote("b")] * 5_000]
+    quotes = responses.explode_quotes(frame(spark, [response(1, body)], RESPONSES))
+    assert values(quotes.groupBy(F.length("name").alias("n")).count(), "n", "count") == [(4, 5_000), (600_000, 1)]
+
+
 def test_the_last_value_of_a_repeated_name_counts(spark):
     text = '{"id": "first", "ath": 1, "atl": {"x": 1, "x": 2}, "id": "last", "ath": "n/a"}'
     (row,) = decoded(spark, text)
@@ -87,15 +105,16 @@ def test_well_formedness_agrees_with_a_strict_parser_on_mutated_text(spark):
 
     chance = random.Random(3)
     pieces = [*"{}[],:\"'\\ \t\n0-.e", "", "NaN", "null", "/**/", "﻿", '{"_seal":1}', '],"items":[']
-    texts = ['{}],"items":[{}', "{},{}", "[],[]", "{}{}", '""']
+    texts = ['{}],"items":[{}', "{},{}", "[],[]", "{}{}", '""', '[],"x":[]', '{"id":01}', '[{"id":1.}]', "[1,]"]
     for _ in range(4000):
         text = chance.choice(['{"id":"a b","x":[1,{"y":-2.5e3}],"ath":10}', '[{"id":"a"},1,"x"]', "{}", "[]"])
         for _ in range(chance.randint(1, 2)):
             cut = chance.randint(0, len(text))
             text = text[:cut] + chance.choice(pieces) + text[cut + chance.randint(0, 1) :]
         texts.append(text)
+    elements = json_values.element_texts(F.col("msg_value").cast("string"), WIRE_FIELDS)
     parsed = wire.with_decoded(as_messages(spark, texts), wire.wire_columns("coin_id", "ath")).select(
-        "is_object", json_values.object_texts(F.col("msg_value").cast("string")).isNotNull().alias("is_array")
+        "is_object", elements.isNotNull().alias("is_array")
     )
     found = {text: (row["is_object"], row["is_array"]) for text, row in zip(texts, dicts(parsed), strict=True)}
     assert [text for text in texts if found[text] != (kind(text) is dict, kind(text) is list)] == []
