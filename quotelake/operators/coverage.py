@@ -48,7 +48,7 @@ def feed_status(bronze: DataFrame, coins: DataFrame, patience: timedelta = HOUR)
     """
     watched = coins.select("coin_id").where(F.col("coin_id").isNotNull()).distinct()
     latest = (
-        usable_ticks(bronze)
+        usable_ticks(bronze.join(coins, "coin_id", "left_semi"))
         .groupBy("coin_id")
         .agg(F.max("kafka_timestamp").alias("last_sent_at"), F.max("event_ts").alias("last_quote_ts"))
     )

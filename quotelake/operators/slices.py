@@ -86,6 +86,25 @@ def with_running(
     return rows.join(carried, group, "left").withColumns(results).drop("_carried")
 
 
+def with_extremes_so_far(rows: DataFrame, keys: Sequence[str], order: str, **extremes: Aggregate) -> DataFrame:
+    """Replace each named column by its ``F.min`` or ``F.max`` over the key's rows that are not later in ``order``.
+
+    What earlier slices carry in enters each slice as one more row, without an ``order`` and therefore first. Unlike
+    a join this sorts the rows only once, which matters on the largest tables.
+    """
+
+    def over(frame: WindowSpec) -> dict[str, Column]:
+        return {name: extreme(name).over(frame) for name, extreme in extremes.items()}
+
+    per_slice = rows.groupBy(*keys, SLICE).agg(*(extreme(name).alias(name) for name, extreme in extremes.items()))
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.unionByName(per_slice.withColumns(over(earlier_slices)), allowMissingColumns=True)
+        .withColumns(over(Window.partitionBy(*keys, SLICE).orderBy(order)))
+        .where(F.col(order).isNotNull())
+    )
+
+
 def _interior_slice(in_slice: WindowSpec) -> Column:
     """The row's slice, but null for its first and last row: grouping by it brings a key's edges together."""
     has_both_neighbours = F.lag(SLICE).over(in_slice).isNotNull() & F.lead(SLICE).over(in_slice).isNotNull()

@@ -1,7 +1,7 @@
 """Figures that relate each tick to its coin's earlier ticks.
 
-They are computed once per coin and instant, in slices of one hour, and then joined back to the ticks. A
-slice is thus bounded by the clock's resolution, however many pollers or repeats a hot coin has.
+The ticks are shuffled twice: to drop replayed copies, and into slices of one coin and hour, so that a hot coin is
+spread over time. What a slice needs of other hours comes from one summary row per coin and hour.
 """
 
 from __future__ import annotations
@@ -15,49 +15,39 @@ from quotelake.functions.numbers import finite, percentage_change
 from quotelake.functions.times import DAY, HOUR, shifted
 from quotelake.operators import slices
 from quotelake.operators.slices import SLICE
-from quotelake.operators.ticks import distinct_ticks, last_tick
+from quotelake.operators.ticks import distinct_ticks
 from quotelake.schemas import MESSAGE_ID
 
 INSTANT = ["coin_id", "event_ts"]
 
 
-def _hour_of(ts: str) -> Column:
-    return slices.by_time(ts, HOUR)
+def _in_hours(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, slices.by_time("event_ts", HOUR))
 
 
-def _instant_extremes(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy(*INSTANT).agg(F.max("current_price").alias("high"), F.min("current_price").alias("low"))
+def _with_echoes(ticks: DataFrame, span: timedelta) -> DataFrame:
+    """Each tick in its hour, and once more ``span`` later with ``is_echo`` set."""
+    event_ts = F.when(F.col("is_echo"), shifted("event_ts", span)).otherwise(F.col("event_ts"))
+    return _in_hours(ticks.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumn("event_ts", event_ts))
 
 
 def changes_since(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     """Each tick's change in price and cap against the coin's last tick that is at least ``span`` older.
 
-    This as-of join is a running maximum: every instant is offered as a base ``span`` after it happened.
+    This as-of join is a running maximum: a tick's base is the last echo up to its own time.
     """
     figures = ("current_price", "market_cap")
-    ticks = ticks.withColumn("market_cap", finite("market_cap"))
-    offer = F.struct(shifted("event_ts", span).alias("event_ts"), F.col("tick").alias("offered"))
-    request = F.struct("event_ts", F.lit(None).alias("offered"))
-    timeline = (
-        ticks.groupBy(*INSTANT)
-        .agg(last_tick(*figures, order=MESSAGE_ID).alias("tick"))
-        .withColumn("tick", F.struct("event_ts", "tick.current_price", "tick.market_cap"))
-        .select("coin_id", F.inline(F.array(offer, request)))
-        .withColumn(SLICE, _hour_of("event_ts"))
-    )
-    is_request = F.col("offered").isNull()
-    bases = (
-        slices.with_running(timeline, ["coin_id"], ["event_ts", is_request], base=slices.greatest("offered"))
-        .where(is_request & F.col("base").isNotNull())
-        .select(*INSTANT, "base")
+    distinct = distinct_ticks(ticks.withColumn("market_cap", finite("market_cap")), *INSTANT, *figures)
+    timeline = _with_echoes(distinct, span).withColumn(
+        "base", F.when(F.col("is_echo"), F.struct("event_ts", *MESSAGE_ID, *figures))
     )
     return (
-        distinct_ticks(ticks, *INSTANT, *figures)
-        .join(bases, INSTANT, "left")
+        slices.with_extremes_so_far(timeline, ["coin_id"], "event_ts", base=F.max)
+        .where(~F.col("is_echo"))
         .select(
             *MESSAGE_ID,
             *INSTANT,
-            F.col("base.event_ts").alias("base_ts"),
+            shifted("base.event_ts", -span).alias("base_ts"),
             (F.col("current_price") - F.col("base.current_price")).alias("price_change"),
             percentage_change("current_price", "base.current_price").alias("price_change_percentage"),
             (F.col("market_cap") - F.col("base.market_cap")).alias("market_cap_change"),
@@ -69,67 +59,50 @@ def changes_since(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
 def trailing_high_low(ticks: DataFrame, hours: int = 24) -> DataFrame:
     """Each tick with its coin's highest and lowest price of the trailing ``hours``.
 
-    A sliding frame would read a whole day for every tick. Instead the window is put together in linear
-    time from three parts: the tick's hour so far, the whole hours before it, and the rest of the hour in
-    which the window starts. For that last part every instant appears again when it expires.
+    A sliding frame would read a whole day for every tick. Instead the window is put together in linear time from
+    three parts. The whole hours before the tick's own enter its slice as a first row, the tick's hour so far follows,
+    and the rest of the hour in which the window starts are the echoes that are still to come in the slice.
     """
-    arrival = F.struct("event_ts", F.lit(True).alias("arrives"))
-    expiry = F.struct(shifted("event_ts", hours * HOUR).alias("event_ts"), F.lit(False).alias("arrives"))
-    timeline = (
-        _instant_extremes(ticks)
-        .select("coin_id", "high", "low", F.inline(F.array(arrival, expiry)))
-        .withColumn(SLICE, _hour_of("event_ts"))
-    )
+    price, is_echo = F.col("current_price"), F.col("is_echo")
+    distinct = distinct_ticks(ticks, *INSTANT, "current_price").withColumns({"high": price, "low": price})
     hours_between = Window.partitionBy("coin_id").orderBy(SLICE).rangeBetween(1 - hours, -1)
     whole_hours = (
-        ticks.groupBy("coin_id", _hour_of("event_ts").alias(SLICE))
-        .agg(F.max("current_price").alias("high"), F.min("current_price").alias("low"))
-        .select(
-            "coin_id",
-            SLICE,
-            F.max("high").over(hours_between).alias("high_between"),
-            F.min("low").over(hours_between).alias("low_between"),
-        )
+        _in_hours(distinct)
+        .groupBy("coin_id", SLICE)
+        .agg(F.max("high").alias("high"), F.min("low").alias("low"), F.lit(False).alias("is_echo"))
+        .withColumns({"high": F.max("high").over(hours_between), "low": F.min("low").over(hours_between)})
     )
-    in_hour = Window.partitionBy("coin_id", SLICE).rowsBetween(Window.unboundedPreceding, 0)
-    forward = in_hour.orderBy("event_ts")
-    backward = in_hour.orderBy(F.desc("event_ts"), F.desc("arrives"))
+    in_hour = Window.partitionBy("coin_id", SLICE)
+    so_far, still_to_come = in_hour.orderBy("event_ts"), in_hour.orderBy(F.desc("event_ts"), is_echo)
 
     def extreme(fold: slices.Fold) -> Column:
-        arrived = fold.aggregate(F.when(F.col("arrives"), F.col(fold.value))).over(forward)
-        not_expired = fold.aggregate(F.when(~F.col("arrives"), F.col(fold.value))).over(backward)
-        return fold.combine(fold.combine(arrived, not_expired), F.col(f"{fold.value}_between"))
+        arrived = fold.aggregate(F.when(~is_echo, F.col(fold.value))).over(so_far)
+        return fold.combine(arrived, fold.aggregate(F.when(is_echo, F.col(fold.value))).over(still_to_come))
 
     extremes = {f"high_{hours}h": extreme(slices.greatest("high")), f"low_{hours}h": extreme(slices.least("low"))}
-    per_instant = timeline.join(whole_hours, ["coin_id", SLICE]).withColumns(extremes).where("arrives")
     return (
-        distinct_ticks(ticks, *INSTANT, "current_price")
-        .join(per_instant, INSTANT, "left")
+        _with_echoes(distinct, hours * HOUR)
+        .unionByName(whole_hours, allowMissingColumns=True)
+        .withColumns(extremes)
+        .where(~is_echo & F.col("event_ts").isNotNull())
         .select(*MESSAGE_ID, *INSTANT, "current_price", *extremes)
     )
 
 
 def all_time_extremes(ticks: DataFrame) -> DataFrame:
     """Each tick with its coin's highest and lowest price so far, when they were first reached, and how far off."""
-    records = slices.with_running(
-        _instant_extremes(ticks).withColumn(SLICE, _hour_of("event_ts")),
-        ["coin_id"],
-        ["event_ts"],
-        top=slices.least(F.struct((-F.col("high")).alias("negated"), "event_ts")),
-        bottom=slices.least(F.struct("low", "event_ts")),
+    price = F.col("current_price")
+    timeline = _in_hours(distinct_ticks(ticks, *INSTANT, "current_price")).withColumns(
+        {"top": F.struct((-price).alias("negated"), "event_ts"), "bottom": F.struct(price, "event_ts")}
     )
-    ath, atl = -F.col("top.negated"), F.col("bottom.low")
-    return (
-        distinct_ticks(ticks, *INSTANT, "current_price")
-        .join(records, INSTANT, "left")
-        .select(
-            *MESSAGE_ID,
-            *INSTANT,
-            ath.alias("ath"),
-            F.col("top.event_ts").alias("ath_date"),
-            percentage_change("current_price", ath).alias("ath_change_percentage"),
-            atl.alias("atl"),
-            F.col("bottom.event_ts").alias("atl_date"),
-            percentage_change("current_price", atl).alias("atl_change_percentage"),
-        )
+    ath, atl = -F.col("top.negated"), F.col("bottom.current_price")
+    return slices.with_extremes_so_far(timeline, ["coin_id"], "event_ts", top=F.min, bottom=F.min).select(
+        *MESSAGE_ID,
+        *INSTANT,
+        ath.alias("ath"),
+        F.col("top.event_ts").alias("ath_date"),
+        percentage_change(price, ath).alias("ath_change_percentage"),
+        atl.alias("atl"),
+        F.col("bottom.event_ts").alias("atl_date"),
+        percentage_change(price, atl).alias("atl_change_percentage"),
     )

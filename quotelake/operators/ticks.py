@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import all_of
-from quotelake.functions.numbers import is_finite, is_positive
+from quotelake.functions.numbers import floor_div, is_finite, is_positive
 from quotelake.functions.times import calendar_parts, from_epoch_millis, zoned_time
 from quotelake.schemas import MESSAGE_ID
 
@@ -72,19 +72,20 @@ def latest_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
 
 
 def collapse_quotes(ticks: DataFrame) -> DataFrame:
-    """One row per coin and event time: its last message, and how many messages and prices there were."""
-    figures = ("current_price", "market_cap", "total_volume")
-    per_price = (
-        distinct_ticks(ticks, "coin_id", "event_ts", *figures)
-        .groupBy("coin_id", "event_ts", "current_price")
-        .agg(F.max(F.struct(*MESSAGE_ID, *figures)).alias("survivor"), F.count("*").alias("n_messages"))
-    )
+    """One row per coin and event time: its last message, and how many messages and prices there were.
+
+    Repeats collapse in sets of offsets of bounded size, so a quote that is polled without end is no hot spot.
+    """
+    survivor = F.struct(*MESSAGE_ID, "current_price", "market_cap", "total_volume")
+    block = floor_div("kafka_offset", OFFSETS_PER_BLOCK)
     return (
-        per_price.groupBy("coin_id", "event_ts")
+        ticks.groupBy("coin_id", "event_ts", "current_price", "kafka_partition", block)
+        .agg(F.max(survivor).alias("survivor"), F.size(F.collect_set("kafka_offset")).alias("n_messages"))
+        .groupBy("coin_id", "event_ts")
         .agg(
             F.max("survivor").alias("survivor"),
             F.sum("n_messages").alias("n_messages"),
-            F.count("*").alias("n_prices"),
+            F.size(F.collect_set("current_price")).cast("bigint").alias("n_prices"),
         )
         .select("coin_id", "event_ts", "survivor.*", "n_messages", "n_prices")
     )

@@ -54,3 +54,23 @@ def test_stacked_windows_share_one_shuffle_and_one_sort(plan_of):
 
 def test_slices_borrow_earlier_bars_without_a_second_scan(plan_of):
     assert plan_of(bar_history.hourly_gap_fill, run=True).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [tick_history.change_24h, tick_history.rolling_high_low_24h, tick_history.running_ath_atl]
+)
+def test_ticks_are_shuffled_twice_and_never_joined_or_gathered_by_coin(plan_of, query):
+    plan = plan_of(query, run=True)
+    keys = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"- Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    by_message = [key for key in keys if "kafka_offset" in key]
+    # The two others hold one row per coin and hour.
+    assert len(by_message) == 1 and sorted(set(keys) - set(by_message)) == ["coin_id", "coin_id, _slice"]
+    assert len(keys) == 4 and "Join" not in plan
+
+
+def test_quotes_collapse_in_two_shuffles(plan_of):
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan_of(quality.tick_dedup), re.MULTILINE)) == 2
+
+
+def test_only_the_watched_coins_ticks_are_aggregated(plan_of):
+    assert re.search(r"HashAggregate.*\n.*Project.*\n.*LeftSemi", plan_of(quality.watchlist_freshness))
