@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import is_positive, positive
 from quotelake.functions.times import DAY, from_epoch_millis
+from quotelake.operators.skew import summary_to_join
 from quotelake.operators.slices import by_time
 from quotelake.operators.ticks import distinct_ticks
 from quotelake.schemas import MESSAGE_ID
@@ -52,9 +53,8 @@ def score_ticks(ticks: DataFrame, threshold: float = 6.0, period: timedelta = DA
         "current_price",
         *MIN_SPREADS,
     )
-    normal = measured.groupBy(*group).agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(f"usual_{name}") for name in MIN_SPREADS)
-    )
+    quartiles = {name: F.percentile_approx(name, [0.25, 0.5, 0.75], SKETCH_ACCURACY) for name in MIN_SPREADS}
+    normal = summary_to_join(measured, group, *(usual.alias(f"usual_{name}") for name, usual in quartiles.items()))
 
     def finding(name: str) -> Column:
         lower, median, upper = (F.col(f"usual_{name}")[i] for i in range(3))

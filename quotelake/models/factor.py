@@ -19,8 +19,6 @@ from quotelake.operators.series import SeriesBlock, packed_returns
 from quotelake.scratch import checkpointed
 from quotelake.session import send_code_with_tasks
 
-# Up to this many hours, one pass with a trial vector for each of them is exact.
-SINGLE_PASS_HOURS = 768
 TRIAL_VECTORS = 16
 MAX_BASIS_VECTORS = 256
 MAX_PASSES = 200
@@ -62,14 +60,9 @@ def _gram_product(series: DataFrame, hours: np.ndarray, vectors: np.ndarray) ->
     return np.asarray(cells.toArrow().sort_by("cell")["value"]).reshape(vectors.shape)
 
 
-def leading_eigenpair(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, single_pass_size: int = SINGLE_PASS_HOURS
-) -> tuple[float, np.ndarray]:
+def leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
     """The greatest eigenvalue and its unit vector of a positive semi-definite matrix known by its products."""
-    if size <= max(single_pass_size, TRIAL_VECTORS):
-        basis = np.eye(size)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, TRIAL_VECTORS))).Q
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, TRIAL_VECTORS))).Q
     images = multiply(basis)
     for _ in range(MAX_PASSES):
         values, rotation = np.linalg.eigh(basis.T @ images)
@@ -85,9 +78,7 @@ def leading_eigenpair(
     raise ArithmeticError(f"the market factor did not settle within {MAX_PASSES} passes")
 
 
-def factor_loadings(
-    returns: DataFrame, min_returns: int = MIN_RETURNS, single_pass_hours: int = SINGLE_PASS_HOURS
-) -> DataFrame:
+def factor_loadings(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """How strongly each coin follows the common factor, and the share of all variance that it explains."""
     send_code_with_tasks()
     series = checkpointed(
@@ -98,9 +89,7 @@ def factor_loadings(
     hours = np.sort(np.asarray(series.select(F.explode("times").alias("time")).distinct().toArrow()["time"]))
     strength, factor = 1.0, np.zeros(0)
     if len(hours):
-        strength, factor = leading_eigenpair(
-            lambda vectors: _gram_product(series, hours, vectors), len(hours), single_pass_hours
-        )
+        strength, factor = leading_eigenpair(lambda vectors: _gram_product(series, hours, vectors), len(hours))
     weights = factor / np.sqrt(strength)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

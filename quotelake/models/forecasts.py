@@ -29,7 +29,6 @@ SMALLEST_MOVE, LARGEST_MOVE = 1e-5, 10.0
 # The hourly move assumed for a coin that has no returns yet.
 USUAL_MOVE = 0.008
 
-MIN_TRAINING_ROWS = 100
 REGULARISATION = 1e-4
 
 
@@ -73,13 +72,13 @@ def _fitted_line(estimator: LinearRegression | LogisticRegression, training: Dat
 def forecast_volatility(bars: DataFrame, horizon_hours: int = 6, holdout: timedelta = DAY) -> DataFrame:
     """For the bars of the last ``holdout``, the ``actual`` mean absolute return ahead and its ``forecast``.
 
-    With too little history to learn from, the forecast is the mean of the last 24 hours.
+    Without any history to learn from, the forecast is the mean of the last 24 hours.
     """
     ahead = in_slice().rangeBetween(1, micros(horizon_hours * HOUR))
     actual = F.when(F.count("move").over(ahead) == horizon_hours, F.avg("move").over(ahead))
     training, scoring = _examples(bars, actual, horizon_hours, holdout)
     log_forecast = F.col("unrest_24h")
-    if training.count() >= MIN_TRAINING_ROWS:
+    if not training.isEmpty():
         estimator = LinearRegression(solver="normal", regParam=REGULARISATION)
         log_forecast = _fitted_line(estimator, training, _log_move(F.col("outcome")))
     forecast = F.exp(F.least(log_forecast, F.lit(math.log(LARGEST_MOVE)))) - SMALLEST_MOVE
@@ -91,14 +90,14 @@ def forecast_volatility(bars: DataFrame, horizon_hours: int = 6, holdout: timede
 def forecast_large_moves(bars: DataFrame, size: float = 0.02, holdout: timedelta = DAY) -> DataFrame:
     """For the bars of the last ``holdout``, whether the next hour ``moved`` by over ``size``, and its chance.
 
-    Unless the history holds enough of both outcomes, the odds grow with the mean move of the last 24 hours.
+    Unless the history holds both outcomes, the odds grow with the mean move of the last 24 hours.
     """
     price, next_price = F.col("price"), hours_earlier("price", -1)
     moved = (next_price > (1 + size) * price) | (next_price < (1 - size) * price)
     training, scoring = _examples(bars, moved, 1, holdout)
     n_rows, n_moved = training.select(F.count("*"), F.count_if("outcome")).first()
     log_odds = 2 * (F.col("unrest_24h") - math.log(size))
-    if n_rows >= MIN_TRAINING_ROWS and 0 < n_moved < n_rows:
+    if 0 < n_moved < n_rows:
         estimator = LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=25, tol=1e-4)
         log_odds = _fitted_line(estimator, training, F.col("outcome").cast("double"))
     return scoring.select(

@@ -9,7 +9,6 @@ import pytest
 
 from quotelake.models import anomalies, clusters, factor, forecasts
 from quotelake.operators import sketches
-from quotelake.operators.bars import hourly_returns
 from quotelake.operators.ticks import usable_ticks
 from quotelake.plans import estimates, estimates_sql
 from quotelake.schemas import BARS, TICKS
@@ -79,9 +78,16 @@ def test_factor_loadings_equal_a_direct_decomposition(spark, data_dir):
     assert_leading_singular_vector(estimates.market_factor_loadings(spark, data_dir), data_dir)
 
 
-def test_iterating_finds_the_same_factor(spark, small_dir):
-    returns = hourly_returns(Dataset(spark, small_dir).bars(positive=True))
-    assert_leading_singular_vector(factor.factor_loadings(returns, single_pass_hours=0), small_dir)
+@pytest.mark.parametrize("size", [1, 5, 17, 100])
+def test_even_a_small_matrix_is_only_multiplied_by_a_few_vectors_at_a_time(size):
+    spectrum = np.linspace(1, 0.1, size)
+
+    def multiply(block):
+        assert block.shape[1] <= factor.TRIAL_VECTORS
+        return spectrum[:, None] * block
+
+    value, vector = factor.leading_eigenpair(multiply, size)
+    assert (value, abs(vector[0])) == pytest.approx((1, 1))
 
 
 @pytest.mark.parametrize("runner_up", [0.5, 0.999, 1.0])
@@ -130,6 +136,22 @@ def test_a_forecast_does_not_depend_on_later_bars(spark, model, output):
     assert first_hour_after_cutoff(shaken) == pytest.approx(first_hour_after_cutoff(prices))
 
 
+def test_a_few_dozen_labelled_rows_are_enough_to_learn_from(spark):
+    """Calm and restless hours alternate, which only a fitted model can know."""
+    prices = np.cumprod([1.05 if hour % 2 else 1.001 for hour in range(75)])
+    bars = frame(spark, [bar("alpha", hour, price) for hour, price in enumerate(prices)], BARS)
+    chances = dicts(forecasts.forecast_large_moves(bars).dropna())
+    assert all((row["probability"] > 0.5) == row["moved"] for row in chances)
+    moves = dicts(forecasts.forecast_volatility(bars, horizon_hours=1).dropna())
+    assert all((row["forecast"] > 0.007) == (row["actual"] > 0.007) for row in moves)
+
+
+@pytest.mark.parametrize("n_bars", [31, 33])
+def test_one_row_or_rows_that_are_all_alike_can_be_fitted(spark, n_bars):
+    bars = frame(spark, [bar("flat", hour, 1.0) for hour in range(n_bars)], BARS)
+    assert values(forecasts.forecast_volatility(bars), "forecast") == pytest.approx([0] * 24, abs=1e-9)
+
+
 def test_forecasts_exist_without_any_history(spark):
     bars = frame(spark, [bar("alpha", 0, 1.0), bar("alpha", 1, 1.1)], BARS)
     assert all(forecast > 0 for forecast in values(forecasts.forecast_volatility(bars), "forecast"))
