@@ -13,24 +13,14 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import is_finite
 from quotelake.operators.bars import hourly_returns, slice_of
-from quotelake.operators.catalog import categories
-from quotelake.operators.components import component_roots
 from quotelake.operators.series import SeriesBlock, packed_returns
 from quotelake.operators.slices import SLICE
-from quotelake.scratch import checkpointed
 from quotelake.session import send_code_with_tasks
 
 MOMENTS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 
-COINS_PER_BLOCK = 1000
-RETURNS_PER_BLOCK = 2_000_000
-HOURS_PER_PRODUCT = 2048
 
-# A spread below this share of the sum of squares is rounding noise of a constant series.
-NOISE_SHARE = 1e-12
-
-
-def _moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def pair_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The ``MOMENTS`` of every row of ``a`` with every row of ``b``, over the columns where neither is NaN."""
     has_a, has_b = (~np.isnan(a)).astype(float), (~np.isnan(b)).astype(float).T
     a, b = np.nan_to_num(a), np.nan_to_num(b).T
@@ -51,7 +41,7 @@ def _slice_moments(packed: pa.Table) -> pa.Table:
     shared = [returns[:, ~np.isnan(row)] for row in returns]
     low = np.column_stack([np.fmin.reduce(values, axis=1) for values in shared])
     high = np.column_stack([np.fmax.reduce(values, axis=1) for values in shared])
-    moments = _moments(returns, returns)
+    moments = pair_moments(returns, returns)
     a, b = np.nonzero(np.triu(moments[0], k=1))
     coins = {"coin_a": packed["coin_id"].take(a), "coin_b": packed["coin_id"].take(b)}
     ranges = {"low_a": low[a, b], "high_a": high[a, b], "low_b": low[b, a], "high_b": high[b, a]}
@@ -85,88 +75,3 @@ def correlation_matrix(bars: DataFrame, n_coins: int = 100, min_hours: int = 24)
         n.cast("bigint").alias("n_hours"),
         F.when(F.col("both_move"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
     )
-
-
-def _linked(block: SeriesBlock, left: np.ndarray, right: np.ndarray, min_hours: int, threshold: float) -> np.ndarray:
-    """Which of the block's rows ``left`` correlate at least ``threshold`` with which of its rows ``right``."""
-    hours = np.unique(block.times)
-    matrices = (block.matrix(hours[i : i + HOURS_PER_PRODUCT], np.nan) for i in range(0, len(hours), HOURS_PER_PRODUCT))
-    n, sum_a, sum_b, squares_a, squares_b, products = sum(_moments(m[left], m[right]) for m in matrices)
-    spread_a, spread_b = n * squares_a - sum_a**2, n * squares_b - sum_b**2
-    both_move = (spread_a > NOISE_SHARE * n * squares_a) & (spread_b > NOISE_SHARE * n * squares_b)
-    bound = threshold * np.sqrt(np.abs(spread_a)) * np.sqrt(np.abs(spread_b))
-    return (n >= min_hours) & both_move & (n * products - sum_a * sum_b >= bound)
-
-
-def _local_roots(adjacent: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric boolean matrix, the first row that it is connected to."""
-    roots = np.full(len(adjacent), -1)
-    for root in range(len(adjacent)):
-        frontier = [root] if roots[root] < 0 else []
-        while len(frontier):
-            roots[frontier] = root
-            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & (roots < 0))
-    return roots
-
-
-def _tile_links(tile: pa.Table, min_hours: int, threshold: float) -> pa.Table:
-    """One row per linked coin of a tile: its number of links there, and one coin that stands for them all."""
-    tile = tile.sort_by("coin_id")
-    own = np.asarray(tile["block"])
-    left, right = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("left", "right"))
-    adjacent = np.zeros((tile.num_rows, tile.num_rows), dtype=bool)
-    adjacent[np.ix_(left, right)] = _linked(SeriesBlock(tile), left, right, min_hours, threshold)
-    adjacent = adjacent | adjacent.T
-    np.fill_diagonal(adjacent, False)
-    n_links = adjacent.sum(axis=1)
-    via = tile["coin_id"].take(_local_roots(adjacent))
-    return pa.table({"coin_id": tile["coin_id"], "via": via, "n_links": n_links}).filter(n_links > 0)
-
-
-def comoving_groups(
-    bars: DataFrame,
-    catalog: DataFrame,
-    threshold: float = 0.9,
-    min_hours: int = 48,
-    coins_per_block: int = COINS_PER_BLOCK,
-) -> DataFrame:
-    """Every coin with the group it belongs to through chains of highly correlated coins of its category.
-
-    Each pair shares its own set of hours, so no signature of single coins can rule a pair out exactly. A
-    category is instead cut into blocks of bounded size, and one task compares two blocks (a tile). It emits
-    at most one row per coin, so even a huge group of copies never turns into all its pairs.
-    """
-    send_code_with_tasks()
-    series = checkpointed(
-        packed_returns(hourly_returns(bars), "coin_id")
-        .where((F.size("returns") >= min_hours) & (F.array_min("returns") < F.array_max("returns")))
-        .join(categories(catalog), "coin_id")
-    )
-    needed = F.greatest(F.count("*") / coins_per_block, F.sum(F.size("returns")) / RETURNS_PER_BLOCK)
-    links = checkpointed(
-        series.join(series.groupBy("category").agg(F.ceil(needed).cast("int").alias("n_blocks")), "category")
-        .withColumn("block", F.pmod(F.hash("coin_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .repartition("category", "left", "right")
-        .groupBy("category", "left", "right")
-        .applyInArrow(
-            lambda tile: _tile_links(tile, min_hours, threshold), "coin_id string, via string, n_links bigint"
-        )
-    )
-    roots = component_roots(links, "coin_id", "via").toDF("coin_id", "root")
-    members = roots.unionByName(roots.select(F.col("root").alias("coin_id"), "root").distinct())
-    groups = members.join(members.groupBy("root").agg(F.count("*").alias("size")), "root")
-    return (
-        bars.select("coin_id", F.lit(0).alias("n_links"))
-        .unionByName(links.drop("via"))
-        .groupBy("coin_id")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(groups, "coin_id", "left")
-        .select(
-            "coin_id",
-            F.coalesce("root", "coin_id").alias("group_id"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
-            "n_links",
-        )
-    )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 
 def packed_returns(returns: DataFrame, *keys: str) -> DataFrame:
-    """One row per key with the parallel arrays ``times`` (epoch microseconds) and ``returns``.
+    """One row per key with the parallel arrays ``times`` (epoch microseconds, ascending) and ``returns``.
 
     That is sixteen bytes per hour, about 140 KB for a year, however many ticks the coin had.
     """
-    points = F.collect_list(F.struct(F.unix_micros("ts").alias("time"), "ret"))
+    points = F.sort_array(F.collect_list(F.struct(F.unix_micros("ts").alias("time"), "ret")))
     return returns.groupBy(*keys).agg(points["time"].alias("times"), points["ret"].alias("returns"))
 
 

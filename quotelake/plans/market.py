@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import correlation, market, movers, rankings
+from quotelake.operators import comovement, correlation, market, movers, rankings
 from quotelake.operators.bars import hourly_returns
 from quotelake.sources.dataset import Dataset
 
@@ -48,4 +48,4 @@ def return_correlation_top_100(spark: SparkSession, data_dir: str) -> DataFrame:
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of coins that move as one, such as wrapped copies of a coin."""
     data = Dataset(spark, data_dir)
-    return correlation.comoving_groups(data.bars(positive=True), data.read("coin_catalog"))
+    return comovement.comoving_groups(data.bars(positive=True), data.read("coin_catalog"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quotelake.operators import correlation
+from quotelake.operators import comovement
 from quotelake.operators.components import component_roots
 from quotelake.plans import market_sql
 from quotelake.schemas import BARS, CATALOG
@@ -24,7 +24,7 @@ def test_long_chains_end_at_their_least_node(spark):
 
 def test_small_blocks_give_the_same_groups(spark, data_dir):
     data = Dataset(spark, data_dir)
-    groups = correlation.comoving_groups(data.bars(positive=True), data.read("coin_catalog"), coins_per_block=2)
+    groups = comovement.comoving_groups(data.bars(positive=True), data.read("coin_catalog"), coins_per_block=2)
     assert_matches_sql(groups, market_sql.COMOVEMENT_GROUPS, data_dir)
 
 
@@ -35,7 +35,31 @@ def test_coins_that_resemble_only_their_neighbours_form_one_group(spark, coins_p
     prices = {f"coin-{n}": np.cumprod([1, *(1 + 0.01 * np.sin(phases + np.radians(20 * n)))]) for n in range(8)}
     bars = frame(spark, [bar(coin, hour, p) for coin, series in prices.items() for hour, p in enumerate(series)], BARS)
     catalog = frame(spark, [{"coin_id": coin, "category": "chain"} for coin in prices], CATALOG)
-    groups = correlation.comoving_groups(bars, catalog, coins_per_block=coins_per_block)
+    groups = comovement.comoving_groups(bars, catalog, coins_per_block=coins_per_block)
     assert values(groups, "coin_id", "group_id", "group_size", "n_links") == [
         (f"coin-{n}", "coin-0", 8, 1 if n in (0, 7) else 2) for n in range(8)
     ]
+
+
+def test_copies_link_to_each_other_but_are_compared_only_once(spark, monkeypatch):
+    moves = np.random.default_rng(0).normal(0, 0.01, (2, 60))
+    series = {**{f"copy-{n}": moves[0] for n in range(5)}, "near": moves[0] + moves[1] / 10, "other": moves[1]}
+    rows = [bar(coin, hour, price) for coin, own in series.items() for hour, price in enumerate(np.cumprod(1 + own))]
+    catalog = frame(spark, [{"coin_id": coin, "category": "wrapped"} for coin in series], CATALOG)
+    compared, in_blocks = [], comovement.in_blocks
+    monkeypatch.setattr(comovement, "in_blocks", lambda rows, size: compared.append(rows) or in_blocks(rows, size))
+    groups = comovement.comoving_groups(frame(spark, rows, BARS), catalog, coins_per_block=1)
+    assert values(groups, "group_id", "group_size", "n_links") == [("copy-0", 6, 5)] * 6 + [("other", 1, 0)]
+    assert values(compared[0], "coin_id") == ["copy-0", "near", "other"]
+
+
+def test_tiles_are_skipped_where_angles_or_times_rule_out_a_link(spark):
+    phases = np.linspace(0, 2 * np.pi, 60, endpoint=False)
+    starts_and_angles = [(0, 0), (0, 20), (0, 40), (0, 90), (30, 170), (100, 0)]
+    rows = [
+        ("one", f"coin-{n}", list(range(start, start + 60)), np.sin(phases + np.radians(angle)).tolist())
+        for n, (start, angle) in enumerate(starts_and_angles)
+    ]
+    series = spark.createDataFrame(rows, "category string, coin_id string, times array<long>, returns array<double>")
+    tiles = comovement.possible_tiles(comovement.in_blocks(series, 1), 0.9).where("left < right")
+    assert values(tiles, "left", "right") == [(0, 1), (0, 4), (1, 2), (1, 4), (2, 4), (3, 4)]
