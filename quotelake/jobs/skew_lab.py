@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from quotelake.operators.skew import salted_join
 from quotelake.scratch import checkpointed
 from quotelake.session import overridden
 from quotelake.settings import require_choice
+from quotelake.sources.task_metrics import measure_tasks
 
 log = logging.getLogger(__name__)
 
@@ -53,28 +52,20 @@ def category_figures(joined: DataFrame) -> DataFrame:
 
 
 def task_figures(joined: DataFrame) -> DataFrame:
-    """How evenly the join's tasks were loaded, measured inside them.
-
-    Bytes are those of the joined rows as they leave the shuffle, not of its compressed files.
-    """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        started, n_rows, n_bytes = time.perf_counter(), 0, 0
-        for batch in batches:
-            n_rows, n_bytes = n_rows + batch.num_rows, n_bytes + batch.nbytes
-        elapsed = 1000 * (time.perf_counter() - started)
-        task = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pylist([{"task": task, "rows": n_rows, "bytes": n_bytes, "ms": elapsed}])
-
-    return joined.mapInArrow(measure, "task bigint, rows bigint, bytes bigint, ms double").agg(
-        F.count("*").alias("n_partitions"),
-        F.sum("rows").alias("n_rows"),
-        F.max("rows").alias("max_task_rows"),
-        F.try_divide(F.max("rows"), F.avg("rows")).alias("max_to_mean_rows"),
-        F.sum("bytes").alias("shuffled_bytes"),
-        F.max("bytes").alias("max_task_bytes"),
-        F.median("ms").alias("median_task_ms"),
-        F.max("ms").alias("max_task_ms"),
+    """Run the join and report Spark's own metrics: all that it shuffled, and how evenly its last stage was loaded."""
+    tasks = checkpointed(measure_tasks(joined.sparkSession, joined.write.format("noop").mode("overwrite").save))
+    is_joining = F.col("stage") == tasks.select(F.max("stage")).scalar()
+    rows, read, ms = (F.when(F.col("joins"), F.col(name)) for name in ("output_rows", "shuffle_read_bytes", "run_ms"))
+    return tasks.withColumn("joins", is_joining).agg(
+        F.count_if("joins").alias("n_partitions"),
+        F.sum(rows).alias("n_rows"),
+        F.max(rows).alias("max_task_rows"),
+        F.try_divide(F.max(rows), F.avg(rows)).alias("max_to_mean_rows"),
+        *(F.sum(name).alias(name) for name in ("shuffle_write_rows", "shuffle_write_bytes", "shuffle_read_bytes")),
+        F.max(read).alias("max_task_read_bytes"),
+        F.median(ms).alias("median_task_ms"),
+        F.max(ms).alias("max_task_ms"),
+        F.sum("run_ms").alias("total_task_ms"),
     )
 
 

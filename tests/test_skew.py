@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.jobs import skew_lab
+from quotelake.models.anomalies import score_ticks
 from quotelake.operators import skew
 from quotelake.plans.skew import skew_lab_task_report
 from quotelake.session import overridden
@@ -50,3 +51,21 @@ def test_both_remedies_shrink_the_largest_task_and_leave_the_settings_alone(spar
     assert naive["n_rows"] == salted["n_rows"] == adaptive["n_rows"]
     assert max(salted["max_task_rows"], adaptive["max_task_rows"]) < naive["max_task_rows"]
     assert all(run["elapsed_seconds"] > 0 and run["max_task_ms"] > 0 for run in (naive, salted, adaptive))
+    assert salted["shuffle_write_bytes"] > naive["shuffle_write_bytes"] == naive["shuffle_read_bytes"] > 0
+    assert salted["shuffle_write_rows"] > naive["shuffle_write_rows"] == adaptive["shuffle_write_rows"]
+    assert adaptive["shuffle_read_bytes"] > adaptive["shuffle_write_bytes"]
+
+
+def test_no_task_scores_the_whole_day_of_a_hot_coin(spark):
+    ticks = spark.range(ROWS, numPartitions=16).selectExpr(
+        "0L AS kafka_partition",
+        "id AS kafka_offset",
+        "IF(id % 3 = 0, 'hot', string(id % 500)) AS coin_id",
+        *(f"timestamp_seconds(id) AS {name}" for name in ("kafka_timestamp", "event_ts")),
+        *(f"1D + id AS {name}" for name in ("current_price", "market_cap", "total_volume")),
+        "1000 * id AS ingest_timestamp",
+    )
+    settings = skew_lab.strategy_settings("adaptive", 16, 100_000)
+    with overridden(spark, {**settings, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        per_task = score_ticks(ticks).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("score") >= 0).alias("n"))
+        assert max(values(per_task, "n")) < ROWS / 6
