@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.cli import options
 from quotelake.cli.command import command
 from quotelake.cli.options import option, path, switch
-from quotelake.jobs import bronze, catalog, gold, medallion, silver, skew_lab, versions
+from quotelake.jobs import bronze, camel_case, catalog, gold, medallion, silver, skew_lab
 from quotelake.operators import coverage
 from quotelake.plans.registry import named_queries
 from quotelake.schemas import BARS, CATALOG, WATCHLIST
@@ -19,6 +19,7 @@ from quotelake.sources.tables import WRITE_MODES
 from quotelake.streaming import lateness
 
 EXPORT_FILES = option("--files", "files per exported table", type=int, default=gold.EXPORT_FILES)
+LOAD = option("--load", "the load's number", type=int, required=True)
 RESULT = (
     option("--output", "write the result to this new folder instead of showing it", metavar="PATH"),
     option("--rows", "how many rows to show", type=int, default=20),
@@ -70,15 +71,19 @@ def strict_load(spark: SparkSession, args: Namespace) -> None:
 @command(
     "append",
     options.BRONZE,
-    switch("--camel-case", "the table to read has camel-case columns"),
     *options.BRONZE_OUTPUT,
     *options.VALIDATION,
     option("--mode", "what to do with stored rows", choices=WRITE_MODES, default="append"),
 )
 def append(spark: SparkSession, args: Namespace) -> None:
     """Write a table of ticks into bronze under the given layout."""
-    ticks = versions.read_camel_case_bronze(spark, args.bronze) if args.camel_case else _ticks(spark, args)
-    bronze.write_ticks(ticks, options.bronze_output(args), options.validation(args), args.mode)
+    bronze.write_ticks(_ticks(spark, args), options.bronze_output(args), options.validation(args), args.mode)
+
+
+@command("import-camel-case", path("--old", "the camel-case table to take over"), *options.BRONZE_OUTPUT)
+def import_camel_case(spark: SparkSession, args: Namespace) -> None:
+    """Add the valid rows of an older installation's bronze table, once."""
+    camel_case.import_table(spark, args.old, options.bronze_output(args))
 
 
 @command("compact", *options.BRONZE_OUTPUT, option("--where", "SQL condition that picks the partitions"))
@@ -107,7 +112,7 @@ def import_silver(spark: SparkSession, args: Namespace) -> None:
     silver.import_archive(archive, args.silver, options.SILVER_LAYOUTS[args.layout])
 
 
-@command("silver-load", options.BRONZE, options.SILVER, option("--load", "the load's number", type=int, required=True))
+@command("silver-load", options.BRONZE, options.SILVER, LOAD)
 def load_silver(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of ticks into the hourly prices."""
     silver.merge_load(_ticks(spark, args), args.silver, args.load)
@@ -122,7 +127,7 @@ def load_silver(spark: SparkSession, args: Namespace) -> None:
 )
 def rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one day of some coins' hourly prices."""
-    silver.rebuild_day(_ticks(spark, args), args.silver, scan_parquet(spark, args.coins, WATCHLIST), args.day)
+    silver.rebuild_day(args.bronze, args.silver, scan_parquet(spark, args.coins, WATCHLIST), args.day)
 
 
 @command("silver-check", options.BRONZE, options.SILVER, *RESULT)
@@ -152,10 +157,22 @@ def build_gold(spark: SparkSession, args: Namespace) -> None:
 
 @command("gold-extend", options.SILVER, options.GOLD)
 def extend_gold(spark: SparkSession, args: Namespace) -> None:
-    """Add the features of those hourly prices that gold lacks."""
+    """Bring those hourly prices into the features that are new or revised."""
     gold.extend_features(silver.read_bars(spark, args.silver), args.gold)
 
 
+@command("gold-movers", options.SILVER, options.GOLD)
+def refresh_movers(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the 24-hour movers from silver's newest dates."""
+    gold.refresh_movers(spark, args.silver, args.gold)
+
+
+@command("refresh", options.BRONZE, options.SILVER, options.GOLD, LOAD)
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Carry one load of ticks through silver into both gold tables."""
+    medallion.refresh(_ticks(spark, args), args.silver, args.gold, args.load)
+
+
 @command("export", options.GOLD, path("--output", "folder for the copies"), EXPORT_FILES)
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy both gold tables into a few plain Parquet files."""
@@ -174,7 +191,7 @@ def run_medallion(spark: SparkSession, args: Namespace) -> None:
     medallion.run_from_topic(spark, options.topic(args), medallion.Lake(args.lake), args.files)
 
 
-@command("responses-to-movers", *options.LANDING, options.FILES_PER_TRIGGER, options.LAKE)
+@command("responses-to-movers", *options.LANDING, options.FILES_PER_TRIGGER, options.SPREAD, options.LAKE)
 def responses_to_movers(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, bronze, silver and the movers from landed responses."""
     medallion.run_from_responses(spark, options.landing(args), medallion.Lake(args.lake))

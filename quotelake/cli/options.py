@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from quotelake.jobs import bronze, silver
@@ -31,6 +32,7 @@ def switch(flag: str, meaning: str) -> Option:
 
 
 FILES_PER_TRIGGER = option("--max-files-per-trigger", "files per batch", type=int, default=MAX_FILES_PER_TRIGGER)
+SPREAD = switch("--spread", "shuffle a folder's rows before parsing them, for inputs of a few large files")
 
 STREAM = (
     path("--checkpoint", "folder in which the stream records its progress"),
@@ -51,8 +53,9 @@ TOPIC = (
     option("--topic", "name of the topic"),
     option("--group", "consumer group"),
     option("--reset", "where to start without a stored position", choices=tuple(RESET_OFFSETS)),
-    option("--partitions", "number of the broker topic's partitions, for resuming from commits", type=int),
+    option("--partitions", "number of the topic's partitions, to resume from commits or order a folder", type=int),
     option("--max-offsets-per-trigger", "messages per batch from a broker", type=int),
+    SPREAD,
 )
 
 
@@ -61,7 +64,8 @@ def topic(args: Namespace, *, as_consumer: bool = False) -> Topic:
     if args.topic_folder is not None:
         files = getattr(args, "max_files_per_trigger", MAX_FILES_PER_TRIGGER)
         name, reset = args.topic or FolderTopic.name, args.reset or FolderTopic.reset
-        return FolderTopic(args.topic_folder, name, args.group, reset, files)
+        partitions = args.partitions or FolderTopic.partitions
+        return FolderTopic(args.topic_folder, name, args.group, reset, files, args.spread, partitions)
     if as_consumer:
         require(servers=args.servers, topic=args.topic, group=args.group)
     reset = args.reset or KafkaTopic.reset
@@ -75,7 +79,7 @@ LANDING = (
 
 
 def landing(args: Namespace) -> LandingZone:
-    return LandingZone(args.source, args.source_format, args.max_files_per_trigger)
+    return LandingZone(args.source, args.source_format, args.max_files_per_trigger, args.spread)
 
 
 BRONZE_OUTPUT = (
@@ -100,7 +104,17 @@ def validation(args: Namespace) -> QualitySettings:
     return QualitySettings(validate=not args.no_validation, reject_invalid=not args.keep_invalid)
 
 
-SILVER_LAYOUTS = {"coin": silver.BY_COIN, "date": silver.BY_DATE}
+METRICS = (
+    option("--interval-seconds", "length of an interval", type=int, default=QualitySettings.metrics_interval_seconds),
+    option("--max-null-percentage", "limit on nulls", type=float, default=QualitySettings.max_null_percentage),
+)
+
+
+def with_metrics(rules: QualitySettings, args: Namespace) -> QualitySettings:
+    return replace(rules, max_null_percentage=args.max_null_percentage, metrics_interval_seconds=args.interval_seconds)
+
+
+SILVER_LAYOUTS = {"coin": silver.BY_COIN, "date": silver.BY_DATE, "hour": silver.BY_HOUR}
 SILVER_LAYOUT = option("--layout", "what silver is partitioned by", choices=tuple(SILVER_LAYOUTS), default="coin")
 
 BRONZE = path("--bronze", "the bronze table to read")

@@ -34,11 +34,17 @@ def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     return bronze_table(args.bronze).stream(spark, args.max_files_per_trigger)
 
 
-@command("ingest", *options.LANDING, *FROM_TOPIC, switch("--debug", "also print one line per quote"))
+@command(
+    "ingest",
+    *options.LANDING,
+    *FROM_TOPIC,
+    switch("--ordered", "publish each coin's messages in poll order"),
+    switch("--debug", "also print one line per quote"),
+)
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the quotes of landed responses as keyed JSON messages."""
     landing, settings = options.landing(args), stream_settings(args)
-    queries = [ingest.start_ingest(spark, landing, options.topic(args), settings)]
+    queries = [ingest.start_ingest(spark, landing, options.topic(args), settings, ordered=args.ordered)]
     if args.debug:
         queries.append(ingest.start_debug_output(spark, landing, settings))
     wait_for(*queries)
@@ -49,6 +55,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
     *FROM_TOPIC,
     *options.BRONZE_OUTPUT,
     *options.VALIDATION,
+    option("--metrics", "also keep quality metrics in this table", metavar="PATH"),
+    *options.METRICS,
     option("--commits", "log of stored offsets to resume the group from", metavar="PATH"),
     option("--progress-log", "folder that keeps every batch's report", metavar="PATH"),
     switch("--preview", "report five rows of every batch"),
@@ -61,7 +69,8 @@ def run_bronze(spark: SparkSession, args: Namespace) -> None:
         options.bronze_output(args),
         stream_settings(args),
         commits=scan_parquet(spark, args.commits, COMMITS) if args.commits else None,
-        rules=options.validation(args),
+        rules=options.with_metrics(options.validation(args), args),
+        metrics=bronze.metrics_table(args.metrics) if args.metrics else None,
         preview=args.preview,
         on_batch=bronze.ProgressLog(spark, args.progress_log).add if args.progress_log else bronze.log_report,
     )
@@ -88,18 +97,10 @@ def live_prices(spark: SparkSession, args: Namespace) -> None:
     wait_for(prices.start_hourly_prices(_messages(spark, args), args.silver, stream_settings(args)))
 
 
-@command(
-    "live-metrics",
-    *FROM_TOPIC,
-    options.OUTPUT,
-    option("--interval-seconds", "length of an interval", type=int, default=QualitySettings.metrics_interval_seconds),
-    option("--max-null-percentage", "limit on nulls", type=float, default=QualitySettings.max_null_percentage),
-)
+@command("live-metrics", *FROM_TOPIC, options.OUTPUT, *options.METRICS)
 def live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep quality metrics of the topic."""
-    rules = QualitySettings(
-        max_null_percentage=args.max_null_percentage, metrics_interval_seconds=args.interval_seconds
-    )
+    rules = options.with_metrics(QualitySettings(), args)
     wait_for(monitoring.start_quality_metrics(_messages(spark, args), args.output, stream_settings(args), rules))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import ColumnOrName, as_column
 from quotelake.functions.numbers import floor_div
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -31,6 +34,12 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment - datetime.fromtimestamp(0, timezone.utc))))
 
 
+def periods_between(ts: ColumnOrName, boundaries: Sequence[datetime]) -> list[Column]:
+    """Conditions that cut all time at ascending ``boundaries``; a boundary belongs to the period that it starts."""
+    is_before = [F.lit(False), *(as_column(ts) < instant(moment) for moment in boundaries), F.lit(True)]
+    return [~before_start & before_end for before_start, before_end in pairwise(is_before)]
+
+
 def date_literal(day: date) -> Column:
     """A date literal that, unlike ``lit``, does not pass through the machine's time zone and calendar."""
     return F.lit(day.isoformat()).cast("date")
@@ -68,6 +77,10 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
 
 
+def utc_hour(ts: ColumnOrName) -> Column:
+    return F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int")
+
+
 def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
     """UTC year, month, day and hour under their own names."""
     date = utc_date(ts)
@@ -75,10 +88,10 @@ def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
         "year": F.year(date),
         "month": F.month(date),
         "day": F.dayofmonth(date),
-        "hour": F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int"),
+        "hour": utc_hour(ts),
     }
 
 
 def calendar_hour() -> Column:
-    """The start of the UTC hour that the columns of ``calendar_parts`` name."""
-    return F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
+    """The start of the UTC hour that the columns of ``calendar_parts`` name; null if there is no such hour."""
+    return F.try_make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))

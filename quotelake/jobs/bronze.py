@@ -16,7 +16,6 @@ from quotelake.schemas import BIGINT, BINARY, DATE, INT, LINEAGE, MESSAGE_ID, ME
 from quotelake.scratch import cached, checkpointed
 from quotelake.settings import QualitySettings
 from quotelake.sources import updates
-from quotelake.sources.scans import spread_for_parsing
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.topics import Topic
 
@@ -27,7 +26,10 @@ BY_ARRIVAL = ("arrival_date",)
 MAX_ROWS_PER_FILE = 100_000
 LOAD = ["kafka_partition", "hour_ts"]
 
-BRONZE = schema(TICKS, processed_at=TIMESTAMP, arrival_date=DATE, year=INT, month=INT, day=INT, hour=INT)
+STAMPED_TICKS = schema(TICKS, processed_at=TIMESTAMP, arrival_date=DATE, year=INT, month=INT, day=INT, hour=INT)
+
+# Only rows that were taken over from another table have ``imported``: the lineage that they had there.
+BRONZE = schema(STAMPED_TICKS, imported=LINEAGE)
 RAW = schema(
     LINEAGE,
     topic=STRING,
@@ -72,15 +74,19 @@ def _stamped(rows: DataFrame, clock: str = "processed_at") -> DataFrame:
 
 def bronze_rows(ticks: DataFrame) -> DataFrame:
     """Ticks with their processing time and every column that bronze can be partitioned by."""
-    return _stamped(with_time_partitions(ticks)).select(*BRONZE.names)
+    return _stamped(with_time_partitions(ticks)).select(*STAMPED_TICKS.names)
 
 
 def write_ticks(
     ticks: DataFrame, table: ParquetTable, settings: QualitySettings = quality.DEFAULT_QUALITY, mode: str = "append"
 ) -> None:
     """Write one batch of ticks, without those that the settings reject."""
-    updates.begin(ticks.sparkSession, table)
-    table.write(bronze_rows(quality.validate(ticks, settings)), mode)
+    rows = bronze_rows(quality.validate(ticks, settings))
+    if mode == "append":
+        updates.append(table, rows)
+    else:
+        updates.begin(ticks.sparkSession, table)
+        table.write(rows, mode)
 
 
 def backfill_raw(spark: SparkSession, topic: Topic, raw_path: str) -> None:
@@ -101,8 +107,7 @@ def read_raw_messages(spark: SparkSession, raw_path: str) -> DataFrame:
     restored = {
         f"msg_{part}": F.coalesce(F.col(f"raw_{part}").cast("binary"), f"binary_{part}") for part in ("key", "value")
     }
-    messages = raw_table(raw_path).read_input(spark).withColumns(restored).select(*MESSAGES.names)
-    return spread_for_parsing(messages, raw_path, MESSAGE_ID)
+    return raw_table(raw_path).read_input(spark).withColumns(restored).select(*MESSAGES.names)
 
 
 def triage(messages: DataFrame) -> DataFrame:
@@ -190,13 +195,13 @@ def scan_hours(
 
 
 def compact(spark: SparkSession, table: ParquetTable, where: Column | str | None = None) -> None:
-    """Rewrite partitions into few files with one row per key: all, or those with a row matching ``where``."""
+    """Merge the small files that appends leave and drop replayed rows, while the stream goes on.
+
+    ``where`` limits this to the partitions with a matching row.
+    """
     table = table.as_stored(spark)
     updates.begin(spark, table)
-    stored = table.read(spark)
-    if where is not None:
-        stored = table.read_partitions(stored.where(where))
-    updates.rewrite(table, stored.dropDuplicates(list(table.key)))
+    updates.compact(spark, table, None if where is None else table.read(spark).where(where))
 
 
 def partition_report(spark: SparkSession, table: ParquetTable) -> DataFrame:

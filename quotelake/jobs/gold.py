@@ -1,23 +1,31 @@
-"""The gold layer: ``features_hourly``, ``top_movers_24h``, and compact copies of both for dashboards."""
+"""The gold layer: ``features_hourly``, ``top_movers_24h``, and compact copies of both for dashboards.
+
+Both tables can be rebuilt from silver or kept current without its history. For that, each has a companion with
+one row per coin: the dates on which the coin has features, and its last bar before the movers' window.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import utc_date
-from quotelake.jobs.silver import BAR_KEY, BY_DATE, read_bars
+from quotelake.functions.times import DAY, EPOCH_MILLIS_RANGE, micros, utc_date
+from quotelake.jobs import coin_dates, silver
+from quotelake.jobs.catalog import coin_bucket
+from quotelake.jobs.silver import BAR_KEY, BY_DATE
 from quotelake.operators import features, movers
 from quotelake.operators.bars import last_bars, own_bars, usable_bars, with_earlier_bars
-from quotelake.schemas import BARS, DATE, FEATURES, MOVERS, schema
+from quotelake.schemas import BARS, DATE, FEATURES, INT, MOVERS, schema
 from quotelake.scratch import cached
 from quotelake.sources import updates
+from quotelake.sources.scans import empty_rows
 from quotelake.sources.tables import ParquetTable
+from quotelake.sources.updates import Receipt
 
 EXPORT_FILES = 4
 
-# Nearly every coin finds the earlier bars that its new features need within this many days.
-RECENT_DAYS = 7
+# The receipt whose number is the epoch microsecond after which the movers' window begins.
+WINDOW_START = "window_start"
 
 
 def features_table(gold_path: str) -> ParquetTable:
@@ -28,83 +36,101 @@ def movers_table(gold_path: str) -> ParquetTable:
     return ParquetTable.inside(gold_path, "top_movers_24h", MOVERS, ("mover_rank",))
 
 
-def _feature_rows(bars: DataFrame) -> DataFrame:
-    return features.hourly_features(usable_bars(bars), "market_cap", "volume").withColumn("trade_date", utc_date("ts"))
+def last_bars_table(gold_path: str) -> ParquetTable:
+    """Each coin's last bar before the movers' window, however long the coin has been silent."""
+    return ParquetTable.inside(gold_path, "last_bars", schema(BARS, bucket=INT), ("coin_id",), ("bucket",))
 
 
 def write_features(bars: DataFrame, gold_path: str) -> None:
-    features_table(gold_path).overwrite(_feature_rows(bars))
+    table = features_table(gold_path)
+    rows = features.hourly_features(usable_bars(bars), "market_cap", "volume")
+    table.overwrite(rows.withColumn("trade_date", utc_date("ts")))
+    coin_dates.ensure_index(bars.sparkSession, table)
 
 
 def build_features(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Replace ``features_hourly`` with the features of all bars in silver."""
-    write_features(read_bars(spark, silver_path), gold_path)
-
-
-def build_movers(spark: SparkSession, silver_path: str, gold_path: str) -> None:
-    """Replace ``top_movers_24h`` with the summary of silver's last 24 hours."""
-    movers_table(gold_path).overwrite(movers.top_movers(read_bars(spark, silver_path)))
-
-
-def export(spark: SparkSession, gold_path: str, export_path: str, n_files: int = EXPORT_FILES) -> None:
-    """Copy both gold tables into at most ``n_files`` unpartitioned files each, sorted by their keys."""
-    for table_at in (features_table, movers_table):
-        table_at(gold_path).export(spark, table_at(export_path).path, n_files)
+    write_features(silver.read_bars(spark, silver_path), gold_path)
 
 
 def extend_features(bars: DataFrame, gold_path: str) -> None:
-    """Add bars to ``features_hourly`` so that it equals a full rebuild, computing only what they affect.
+    """Bring new, late and revised bars into ``features_hourly`` so that it equals a full rebuild.
 
-    Bars that are already stored are ignored. Bars that follow the stored ones are appended. Only a late bar
-    makes the table rewrite the dates whose features it changes.
+    Bars that are stored with the same figures are ignored, and bars that follow the stored ones are appended. A
+    late or revised bar makes the table rewrite the dates whose features it changes. Beyond the bars' own dates, only
+    those are read that hold the neighbours of a changed bar.
     """
-    table = features_table(gold_path)
-    updates.begin(bars.sparkSession, table)
-    if not table.exists(bars.sparkSession):
-        table.append(_feature_rows(bars))
+    spark, table = bars.sparkSession, features_table(gold_path)
+    updates.begin(spark, table)
+    if not table.exists(spark):
+        write_features(bars, gold_path)
         return
-    arrived = usable_bars(bars).select(*BARS.names, utc_date("ts").alias("trade_date")).distinct()
-    with cached(updates.missing_rows(table, arrived)) as new:
-        if new.isEmpty():
+    with cached(_changed_bars(table, bars)) as changed:
+        if changed.isEmpty():
             return
-        with cached(_affected_features(new, _surrounding_bars(table, new))) as rows:
-            if rows.where(~F.col("is_new")).isEmpty():
+        coin_dates.add_bars(table, changed)
+        around = coin_dates.bars_around(table, changed, features.LOOKBACK)
+        with cached(_affected_features(changed, around.join(changed, list(BAR_KEY), "left_anti"))) as rows:
+            if rows.where("is_stored").isEmpty():
                 table.append(rows)
             else:
                 kept = table.read_partitions(rows).join(rows, list(BAR_KEY), "left_anti")
                 updates.rewrite(table, kept.unionByName(rows.select(*kept.columns)))
 
 
-def _affected_features(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Features of the new bars, and of the stored bars that have a new one within their lookback."""
-    both = new.select(*BARS.names, F.lit(True).alias("is_new")).union(stored.select(*BARS.names, F.lit(False)))
-    sliced = with_earlier_bars(both, features.LOOKBACK, "price", "market_cap", "volume", "is_new")
-    affected = F.max("is_new").over(last_bars(features.LOOKBACK + 1))
+def _changed_bars(table: ParquetTable, bars: DataFrame) -> DataFrame:
+    """The distinct bars that the table lacks, or that it holds with other figures; these have ``is_stored``."""
+    figures = F.struct("price", "market_cap", "volume")
+    arrived = usable_bars(bars).select(*BARS.names, utc_date("ts").alias("trade_date")).distinct()
+    return (
+        arrived.join(table.read_partitions(arrived).select(*BAR_KEY, figures.alias("stored")), list(BAR_KEY), "left")
+        .where(~figures.eqNullSafe(F.col("stored")))
+        .select(*BARS.names, F.col("stored").isNotNull().alias("is_stored"))
+    )
+
+
+def _affected_features(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
+    """Features of the changed bars, and of the stored bars that have a changed one within their lookback."""
+    both = changed.withColumn("is_changed", F.lit(True)).union(unchanged.select(*BARS.names, F.lit(True), F.lit(False)))
+    sliced = with_earlier_bars(both, features.LOOKBACK, "price", "market_cap", "volume", "is_stored", "is_changed")
+    affected = F.max("is_changed").over(last_bars(features.LOOKBACK + 1))
     return (
         own_bars(features.with_bar_features(sliced).withColumn("affected", affected))
         .where("affected")
-        .select(*FEATURES.names, "is_new", utc_date("ts").alias("trade_date"))
+        .select(*FEATURES.names, "is_stored", utc_date("ts").alias("trade_date"))
     )
 
 
-def _surrounding_bars(table: ParquetTable, new: DataFrame) -> DataFrame:
-    """The stored bars of the new bars' coins, from at least ``LOOKBACK`` bars before their first new one.
+def build_movers(spark: SparkSession, silver_path: str, gold_path: str) -> None:
+    """Replace ``top_movers_24h`` with the summary of silver's last 24 hours, trusting nothing from earlier runs."""
+    _write_movers(silver_path, gold_path, None, empty_rows(spark, BARS), empty_rows(spark, BARS))
+
+
+def refresh_movers(spark: SparkSession, silver_path: str, gold_path: str, changed: DataFrame | None = None) -> None:
+    """Replace ``top_movers_24h`` without reading any silver date before that of the previous window's start.
 
-    The recent dates are read for all these coins, older dates only if some coin has too few bars in them.
+    Bars on older dates that were added or revised since the last run must be passed as ``changed``.
     """
-    starts = new.groupBy("coin_id").agg(F.min("ts").alias("start"))
-    first_recent = new.select(F.unix_date(F.min("trade_date")) - RECENT_DAYS).first()[0]
-    is_recent = F.unix_date("trade_date") >= first_recent
-    stored = table.read(new.sparkSession)
-    recent = stored.where(is_recent).join(starts, "coin_id")
-    supplied = recent.where(F.col("ts") < F.col("start")).groupBy("coin_id").count()
-    lacking = starts.join(supplied.where(F.col("count") >= features.LOOKBACK), "coin_id", "left_anti")
-    if lacking.isEmpty():
-        return recent
-    older = (
-        stored.where(~is_recent)
-        .join(lacking, "coin_id")
-        .withColumn("age", F.row_number().over(Window.partitionBy("coin_id").orderBy(F.desc("ts"))))
-        .where(F.col("age") <= features.LOOKBACK)
-    )
-    return recent.unionByName(older.drop("age"))
+    state = last_bars_table(gold_path)
+    updates.begin(spark, state)
+    since = updates.last_recorded(spark, state, WINDOW_START)
+    known = empty_rows(spark, BARS) if since is None else state.read(spark)
+    _write_movers(silver_path, gold_path, since, known, empty_rows(spark, BARS) if changed is None else changed)
+
+
+def _write_movers(silver_path: str, gold_path: str, since: int | None, known: DataFrame, changed: DataFrame) -> None:
+    """The last bars are stored first. A repeated run starts from them and finds the same window again."""
+    spark, state = known.sparkSession, last_bars_table(gold_path)
+    bars, newest = silver.read_bars(spark, silver_path, since), silver.newest_bar_micros(spark, silver_path)
+    start = 1000 * EPOCH_MILLIS_RANGE[0] if newest is None else newest - micros(DAY)
+    in_window = F.col("ts") > F.timestamp_micros(F.lit(start))
+    current = bars.union(usable_bars(changed).select(*BARS.names)).where(~in_window)
+    updates.replace_all(state, movers.latest_bars(current, known).withColumn("bucket", coin_bucket()))
+    updates.record(spark, state, Receipt(WINDOW_START, start))
+    movers_table(gold_path).overwrite(movers.top_movers(bars.where(in_window), state.read(spark)))
+
+
+def export(spark: SparkSession, gold_path: str, export_path: str, n_files: int = EXPORT_FILES) -> None:
+    """Copy both gold tables into at most ``n_files`` unpartitioned files each, sorted by their keys."""
+    for table_at in (features_table, movers_table):
+        table_at(gold_path).export(spark, table_at(export_path).path, n_files)

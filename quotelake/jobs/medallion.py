@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.jobs import bronze, gold, silver
 from quotelake.schemas import MESSAGE_ID
+from quotelake.scratch import cached
 from quotelake.settings import StreamSettings, require
+from quotelake.sources import updates
 from quotelake.sources.landing import LandingZone
 from quotelake.sources.topics import FolderTopic, Topic
+from quotelake.sources.updates import Receipt
 from quotelake.streaming.bronze import start_bronze
 from quotelake.streaming.ingest import start_ingest
 from quotelake.streaming.runner import wait_for
@@ -65,6 +68,24 @@ def run_from_topic(spark: SparkSession, topic: Topic, lake: Lake, export_files:
     gold.export(spark, lake.gold, lake.export, export_files)
 
 
+def refresh(ticks: DataFrame, silver_path: str, gold_path: str, load: int) -> None:
+    """Carry one numbered load of bronze rows through silver into both gold tables, which then equal a rebuild.
+
+    Every step finds out for itself what is left to do, so a run that broke off is repeated with the same load
+    before the next one. A finished load is skipped.
+    """
+    spark, features, receipt = ticks.sparkSession, gold.features_table(gold_path), Receipt(f"load-{load}", load)
+    silver.merge_load(ticks, silver_path, load)
+    if not updates.begin(spark, features, receipt):
+        return
+    if not features.exists(spark):
+        gold.build_features(spark, silver_path, gold_path)
+    with cached(silver.bars_of(ticks, silver_path)) as touched:
+        gold.extend_features(touched, gold_path)
+        gold.refresh_movers(spark, silver_path, gold_path, touched)
+    updates.record(spark, features, receipt)
+
+
 def run_from_responses(spark: SparkSession, landing: LandingZone, lake: Lake) -> None:
     """From landed responses through keyed messages, validated bronze and silver to the 24-hour movers.
 

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import date_literal, utc_date
+from quotelake.functions.times import DAY, HOUR, date_literal, period_start, utc_date, utc_hour
 from quotelake.jobs import bronze
 from quotelake.operators import wire
 from quotelake.operators.bars import hourly_bars, usable_bars
 from quotelake.operators.ticks import TICK_ORDER, usable_ticks
-from quotelake.schemas import BARS, BIGINT, DATE, MESSAGE_ID, TIMESTAMP, schema
-from quotelake.sources import updates
+from quotelake.schemas import BARS, BIGINT, DATE, INT, MESSAGE_ID, TIMESTAMP, schema
+from quotelake.scratch import cached, checkpointed
+from quotelake.sources import files, updates
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
 
 BAR_KEY = ("coin_id", "ts")
 BY_COIN = ("coin_id",)
 BY_DATE = ("trade_date",)
+BY_HOUR = (*BY_DATE, "trade_hour")
 INITIAL_LOAD = 0
 
 # Beside its figures a bar records the tick they came from (none if it was imported), the load that created
@@ -33,21 +36,60 @@ PRICES = schema(
     first_load=BIGINT,
     last_load=BIGINT,
     trade_date=DATE,
+    trade_hour=INT,
 )
 
 
 def prices_table(path: str, partition_by: Sequence[str] = BY_COIN) -> ParquetTable:
-    """``BY_COIN`` suits reading and rebuilding single coins; ``BY_DATE`` keeps merges of new hours small."""
+    """``BY_COIN`` suits reading and rebuilding single coins, ``BY_DATE`` scheduled loads, and ``BY_HOUR`` a stream."""
     return ParquetTable(path, PRICES, BAR_KEY, tuple(partition_by))
 
 
-def read_bars(spark: SparkSession, silver_path: str) -> DataFrame:
-    return usable_bars(prices_table(silver_path).read_input(spark)).select(*BARS.names)
+def hour_columns() -> dict[str, Column]:
+    """The columns of ``BY_HOUR`` for a bar's ``ts``."""
+    return {"trade_date": utc_date("ts"), "trade_hour": utc_hour("ts")}
+
+
+def _stored_dates(spark: SparkSession, silver_path: str) -> list[str]:
+    """The dates of the folders, newest first; none unless silver is stored by date or hour."""
+    folders = (name.partition("=") for name in files.entry_names(spark, silver_path))
+    return sorted((unquote(value) for name, _, value in folders if name == "trade_date"), key=_date_order, reverse=True)
+
+
+def _date_order(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.rsplit("-", 2)))
+
+
+def read_bars(spark: SparkSession, silver_path: str, since_micros: int | None = None) -> DataFrame:
+    """The usable bars, or only those from the date of ``since_micros`` on. Older dates are then not opened."""
+    rows = prices_table(silver_path).read_input(spark)
+    if since_micros is not None:
+        since = period_start(F.timestamp_micros(F.lit(since_micros)), DAY)
+        by_date = _stored_dates(spark, silver_path)
+        rows = rows.where(F.col("trade_date") >= utc_date(since) if by_date else F.col("ts") >= since)
+    return usable_bars(rows).select(*BARS.names)
+
+
+def newest_bar_micros(spark: SparkSession, silver_path: str) -> int | None:
+    """The time of the newest usable bar. Of a table stored by date, only the newest date that has one is read."""
+    bars = usable_bars(prices_table(silver_path).read_input(spark))
+    for day in _stored_dates(spark, silver_path) or [None]:
+        candidates = bars.where(F.col("trade_date") == F.lit(day).cast("date")) if day else bars
+        if (newest := candidates.select(F.unix_micros(F.max("ts"))).first()[0]) is not None:
+            return newest
+    return None
+
+
+def bars_of(ticks: DataFrame, silver_path: str) -> DataFrame:
+    """The stored bars of the coins and hours that bronze rows fall in."""
+    hours = usable_ticks(ticks).select("coin_id", period_start("event_ts", HOUR).alias("ts"))
+    hours = checkpointed(hours.distinct().withColumns(hour_columns()))
+    return prices_table(silver_path).read_partitions(hours).join(hours, list(BAR_KEY), "left_semi").select(*BARS.names)
 
 
 def _of_load(bars: DataFrame, load: int) -> DataFrame:
     number = F.lit(load).cast("bigint")
-    return bars.withColumns({"first_load": number, "last_load": number, "trade_date": utc_date("ts")})
+    return bars.withColumns({"first_load": number, "last_load": number, **hour_columns()})
 
 
 def build_prices(
@@ -67,10 +109,19 @@ def build_prices(
     prices_table(silver_path, partition_by).overwrite(_of_load(hourly_bars(usable_ticks(ticks), order), INITIAL_LOAD))
 
 
+def _archived(archive: DataFrame) -> DataFrame:
+    return _of_load(archive.where(F.col("coin_id") != "").select(*BARS.names).distinct(), INITIAL_LOAD)
+
+
 def import_archive(archive: DataFrame, silver_path: str, partition_by: Sequence[str] = BY_COIN) -> None:
     """Start silver from hourly prices whose ticks are gone. Any tick of the same hour will replace them."""
-    bars = archive.where(F.col("coin_id") != "").select(*BARS.names).distinct()
-    prices_table(silver_path, partition_by).overwrite(_of_load(bars, INITIAL_LOAD))
+    prices_table(silver_path, partition_by).overwrite(_archived(archive))
+
+
+def add_archive(archive: DataFrame, silver_path: str) -> None:
+    """Add those archived prices that silver lacks. A new table is partitioned by date."""
+    with cached(_archived(archive)) as bars:
+        updates.append_missing(prices_table(silver_path, BY_DATE).as_stored(archive.sparkSession), bars)
 
 
 def _latest_per_hour(rows: DataFrame) -> DataFrame:
@@ -78,32 +129,34 @@ def _latest_per_hour(rows: DataFrame) -> DataFrame:
     earlier_load_wins = (-F.col("last_load")).alias("earlier_load_wins")
     bar = F.struct("quote_ts", *MESSAGE_ID, earlier_load_wins, "last_load", "price", "market_cap", "volume")
     return (
-        rows.groupBy(*BAR_KEY, "trade_date")
+        rows.groupBy(*BAR_KEY)
         .agg(F.max(bar).alias("bar"), F.min("first_load").alias("first_load"))
-        .select(*BAR_KEY, "trade_date", "first_load", "bar.*")
+        .select(*BAR_KEY, "first_load", "bar.*")
+        .withColumns(hour_columns())
     )
 
 
-def merge_load(ticks: DataFrame, silver_path: str, load: int, receipt: Receipt | None = None) -> None:
+def merge_load(
+    ticks: DataFrame, silver_path: str, load: int, receipt: Receipt | None = None, partition_by: Sequence[str] = BY_DATE
+) -> None:
     """Merge one numbered load of bronze rows into silver, rewriting only the partitions that it touches.
 
-    Loads may come in any order, and a finished one is skipped. A new table is partitioned by date.
+    Loads may come in any order, and a finished one is skipped. ``partition_by`` lays out a new table.
     """
     spark, receipt = ticks.sparkSession, receipt or Receipt(f"load-{load}", load)
-    table = prices_table(silver_path, BY_DATE).as_stored(spark)
+    table = prices_table(silver_path, partition_by).as_stored(spark)
     if updates.begin(spark, table, receipt):
         updates.merge(table, _of_load(hourly_bars(usable_ticks(ticks)), load), _latest_per_hour)
         updates.record(spark, table, receipt)
 
 
-def rebuild_day(ticks: DataFrame, silver_path: str, coins: DataFrame, day: date) -> None:
-    """Replace all bars of ``coins`` on one UTC ``day`` by those that the bronze rows give."""
-    spark = ticks.sparkSession
+def rebuild_day(bronze_path: str, silver_path: str, coins: DataFrame, day: date) -> None:
+    """Replace all bars of ``coins`` on one UTC ``day`` by those that bronze gives, reading only that part of it."""
+    spark, start = coins.sparkSession, datetime.combine(day, time())
     table = prices_table(silver_path).as_stored(spark)
     updates.begin(spark, table)
+    ticks = usable_ticks(bronze.scan_hours(spark, bronze_path, start, start + DAY, coins))
     scope = coins.select("coin_id", date_literal(day).alias("trade_date"))
-    dated = usable_ticks(ticks).withColumn("trade_date", utc_date("event_ts"))
-    in_scope = dated.join(scope, scope.columns, "left_semi")
     stored = table.read_partitions(scope)
     kept = stored.join(scope, scope.columns, "left_anti")
-    updates.rewrite(table, kept.unionByName(_of_load(hourly_bars(in_scope), INITIAL_LOAD)), replaced=stored)
+    updates.rewrite(table, kept.unionByName(_of_load(hourly_bars(ticks), INITIAL_LOAD)), replaced=stored)

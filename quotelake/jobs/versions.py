@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import calendar_hour, utc_date
+from quotelake.functions.times import utc_date
 from quotelake.operators import wire
-from quotelake.operators.conform import conform, snake_case
-from quotelake.schemas import BIGINT, DATE, DOUBLE, INT, LINEAGE, MESSAGE_ID, STRING, TICK_PAYLOAD, TICKS, schema
+from quotelake.operators.conform import conform
+from quotelake.schemas import DATE, INT, LINEAGE, MESSAGE_ID, TICK_PAYLOAD, schema
 from quotelake.scratch import cached
 from quotelake.settings import require_choice
 from quotelake.sources import updates
-from quotelake.sources.scans import scan_parquet
 from quotelake.sources.tables import ParquetTable
 
 # The payload columns of each version, in their wire types. A version only ever adds columns.
@@ -22,27 +21,6 @@ PAYLOADS = {
 }
 LATEST_VERSION = max(PAYLOADS)
 
-# Bronze as JVM writers lay it out: camel-case names, and times in epoch milliseconds.
-CAMEL_CASE_BRONZE = schema(
-    coinId=STRING,
-    symbol=STRING,
-    name=STRING,
-    currentPrice=DOUBLE,
-    marketCap=DOUBLE,
-    marketCapRank=INT,
-    totalVolume=DOUBLE,
-    priceChangePercentage24h=DOUBLE,
-    kafkaPartition=INT,
-    kafkaOffset=BIGINT,
-    kafkaTimestamp=BIGINT,
-    ingestTimestamp=BIGINT,
-    processingTimestamp=BIGINT,
-    year=INT,
-    month=INT,
-    day=INT,
-    hour=INT,
-)
-
 
 def versioned_table(path: str) -> ParquetTable:
     """All versions under the widest schema; what a file lacks reads as null."""
@@ -62,22 +40,3 @@ def append_version(ticks: DataFrame, path: str, version: int) -> None:
         return
     with cached(rows):
         updates.append_missing(table, rows)
-
-
-def read_camel_case_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """An existing bronze table with camel-case columns as ticks that every job here accepts.
-
-    A row without lineage gets a stable stand-in: a negative partition for its file, its place in the file as
-    offset, and its processing time or else its partition's hour as sending time.
-    """
-    stored = scan_parquet(spark, path, CAMEL_CASE_BRONZE)
-    file_number = F.xxhash64("_metadata.file_path").bitwiseOR(F.lit(-(2**63)))
-    has_id = F.col("kafkaPartition").isNotNull() & F.col("kafkaOffset").isNotNull()
-    completed = stored.withColumns(
-        {
-            "kafkaPartition": F.when(has_id, F.col("kafkaPartition")).otherwise(file_number),
-            "kafkaOffset": F.when(has_id, F.col("kafkaOffset")).otherwise(F.col("_metadata.row_index")),
-            "kafkaTimestamp": F.coalesce("kafkaTimestamp", "processingTimestamp", F.unix_millis(calendar_hour())),
-        }
-    )
-    return conform(completed.toDF(*map(snake_case, completed.columns)), TICKS)

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import finite, simple_return
-from quotelake.functions.times import DAY, shifted, utc_date
+from quotelake.functions.times import utc_date
 from quotelake.operators import ordering
 from quotelake.operators.catalog import categories
+from quotelake.schemas import BARS
 
 UNKNOWN_CATEGORY = "unknown"
 
 
-def top_movers(bars: DataFrame, span: timedelta = DAY) -> DataFrame:
-    """Each coin's performance over the ``span`` up to the newest bar of all, ranked by absolute return."""
-    window_start = bars.select(shifted(F.max("ts"), -span)).scalar()
-    # One aggregation drops repeats and shrinks all older history to the one bar the first return needs.
+def latest_bars(current: DataFrame, known: DataFrame) -> DataFrame:
+    """Each coin's last bar among both. Where both have it, ``current`` has the right figures."""
+    both = current.select(*BARS.names, F.lit(True).alias("is_current")).union(known.select(*BARS.names, F.lit(False)))
+    # A number as the order keeps the aggregate in a hash table, so a long history is not sorted.
+    order = 2 * F.unix_micros("ts") + F.col("is_current").cast("int")
+    return both.groupBy("coin_id").agg(*(F.max_by(name, order).alias(name) for name in BARS.names[1:]))
+
+
+def top_movers(window: DataFrame, bars_before: DataFrame) -> DataFrame:
+    """Each coin's performance over its bars in ``window``, ranked by absolute return.
+
+    ``bars_before`` holds each coin's last earlier bar, which the first return needs.
+    """
     recent = (
-        bars.withColumn("window_ts", F.when(F.col("ts") > window_start, F.col("ts")))
-        .groupBy("coin_id", "window_ts")
-        .agg(F.max_by("price", "ts").alias("price"), F.max_by("volume", "ts").alias("volume"))
+        window.select("coin_id", F.col("ts").alias("window_ts"), "price", "volume")
+        .unionByName(bars_before.select("coin_id", "price"), allowMissingColumns=True)
+        .distinct()
     )
     previous_price = F.lag("price").over(Window.partitionBy("coin_id").orderBy(F.asc_nulls_first("window_ts")))
     summary = (

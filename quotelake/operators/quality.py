@@ -19,6 +19,8 @@ from quotelake.settings import QualitySettings
 
 DEFAULT_QUALITY = QualitySettings()
 MESSAGE_COUNTS = ("n_messages", "n_valid", "n_malformed", "n_invalid", "n_null_market_cap", "n_null_volume")
+MONITORED_COLUMNS = ("market_cap", "total_volume", "price_change_percentage_24h")
+INGEST_COUNTS = ("n_messages", "n_rejected", "n_stored", *(f"n_null_{name}" for name in MONITORED_COLUMNS))
 
 
 def _rules() -> dict[str, Column]:
@@ -69,11 +71,30 @@ def daily_null_rates(
     )
 
 
+def _interval(settings: QualitySettings) -> Column:
+    return period_start("kafka_timestamp", timedelta(seconds=settings.metrics_interval_seconds)).alias("window_start")
+
+
+def ingest_counts(ticks: DataFrame, is_stored: Column, settings: QualitySettings = DEFAULT_QUALITY) -> DataFrame:
+    """``INGEST_COUNTS`` per interval of sending time. Nulls count in stored rows only, and two batches add up."""
+    return ticks.groupBy(_interval(settings)).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(~is_stored).alias("n_rejected"),
+        F.count_if(is_stored).alias("n_stored"),
+        *(F.count_if(is_stored & F.col(name).isNull()).alias(f"n_null_{name}") for name in MONITORED_COLUMNS),
+    )
+
+
+def columns_over_limit(settings: QualitySettings = DEFAULT_QUALITY) -> Column:
+    """From ``INGEST_COUNTS``, the monitored columns with too many nulls, joined by commas; null if there is none."""
+    names = (F.when(~_within_limit(f"n_null_{name}", "n_stored", settings), name) for name in MONITORED_COLUMNS)
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
 def interval_counts(decoded: DataFrame, settings: QualitySettings = DEFAULT_QUALITY) -> DataFrame:
     """``MESSAGE_COUNTS`` of decoded messages per interval of sending time. Counts of two batches add up."""
-    interval = timedelta(seconds=settings.metrics_interval_seconds)
     valid, malformed = wire.is_accepted(), wire.is_malformed()
-    return decoded.groupBy(period_start("kafka_timestamp", interval).alias("window_start")).agg(
+    return decoded.groupBy(_interval(settings)).agg(
         F.count("*").alias("n_messages"),
         F.count_if(valid).alias("n_valid"),
         F.count_if(malformed).alias("n_malformed"),

@@ -7,6 +7,14 @@ def _lenient(field: str) -> str:
     return finite(f"try_cast({number_text(field)} AS DOUBLE)")
 
 
+def _instant(millis: str) -> str:
+    return f"CASE WHEN {millis} BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms({millis}) END"
+
+
+def _if_often_null(column: str) -> str:
+    return f"CASE WHEN 10 * count(*) FILTER ({IS_VALID} AND {column} IS NULL) > n_stored THEN '{column}' END"
+
+
 BRONZE_STREAM_INGEST = f"""
 WITH {MESSAGES}
 SELECT kafka_partition, kafka_offset, kafka_timestamp, coin_id, symbol, name, current_price, market_cap,
@@ -16,6 +24,30 @@ SELECT kafka_partition, kafka_offset, kafka_timestamp, coin_id, symbol, name, cu
 FROM accepted
 """
 
+BRONZE_MONITORED_INGEST = f"""
+WITH {MESSAGES}
+SELECT date_trunc('minute', kafka_timestamp) AS window_start, count(*) AS n_messages,
+       count(*) FILTER (NOT {IS_VALID}) AS n_rejected, count(*) FILTER ({IS_VALID}) AS n_stored,
+       nullif(concat_ws(',', {_if_often_null("market_cap")}, {_if_often_null("total_volume")},
+                        {_if_often_null("price_change_percentage_24h")}), '') AS columns_over_limit
+FROM messages GROUP BY window_start
+"""
+
+BRONZE_CAMEL_CASE_IMPORT = f"""
+WITH timed AS (
+    SELECT *, {_instant("kafkaTimestamp")} AS sent, {_instant("processingTimestamp")} AS processed,
+           coalesce({_instant("ingestTimestamp")}, sent, processed) AS ts
+    FROM legacy_ticks WHERE coinId <> '' AND symbol <> '' AND name <> '' AND currentPrice IS NOT NULL
+)
+SELECT kafkaPartition AS kafka_partition, kafkaOffset AS kafka_offset, sent AS kafka_timestamp, coinId AS coin_id,
+       symbol, name, currentPrice AS current_price, marketCap AS market_cap, marketCapRank AS market_cap_rank,
+       totalVolume AS total_volume, priceChangePercentage24h AS price_change_percentage_24h,
+       ingestTimestamp AS ingest_timestamp, processed AS processing_timestamp,
+       coalesce(year(ts), year)::INT AS year, coalesce(month(ts), month)::INT AS month,
+       coalesce(day(ts), day)::INT AS day, coalesce(hour(ts), hour)::INT AS hour
+FROM timed
+"""
+
 BRONZE_RESUME_FROM_OFFSETS = f"""
 WITH {MESSAGES},
 positions AS (

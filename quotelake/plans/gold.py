@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import instant
-from quotelake.jobs import gold, medallion
+from quotelake.functions.times import instant, periods_between
+from quotelake.jobs import gold, medallion, silver
 from quotelake.schemas import FEATURES
-from quotelake.scratch import work_folder
+from quotelake.scratch import stored, work_folder
 from quotelake.sources.dataset import Dataset
 
 NEW_BARS_FROM = datetime(2024, 12, 27, 12)
+MOVER_RUNS_UNTIL = (datetime(2024, 12, 26), datetime(2024, 12, 27, 14))
+REFRESH_RUNS_UNTIL = (datetime(2024, 12, 30, 12, 30),)
 
 
 def gold_features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,38 @@ def gold_features_incremental(spark: SparkSession, data_dir: str, new_from: date
     return gold.features_table(path).read(spark).where(is_new).select(*FEATURES.names)
 
 
+def _snapshot(run: int, rows: DataFrame) -> DataFrame:
+    return stored(rows.select(F.lit(run).alias("run"), "*"))
+
+
+def gold_movers_incremental(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = MOVER_RUNS_UNTIL
+) -> DataFrame:
+    """Add the bars to silver run by run, cut at ``boundaries``, and return the movers after each refresh."""
+    bars, lake = Dataset(spark, data_dir).bars(), medallion.Lake(work_folder(spark, "movers"))
+    snapshots = []
+    for run, is_new in enumerate(periods_between("ts", boundaries), start=1):
+        silver.add_archive(bars.where(is_new), lake.silver)
+        gold.refresh_movers(spark, lake.silver, lake.gold)
+        snapshots.append(_snapshot(run, gold.movers_table(lake.gold).read(spark)))
+    return reduce(DataFrame.union, snapshots)
+
+
+def medallion_incremental_refresh(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = REFRESH_RUNS_UNTIL
+) -> DataFrame:
+    """Start from the archive, load the ticks run by run, cut at ``boundaries``, and return the features after each."""
+    data, lake = Dataset(spark, data_dir), medallion.Lake(work_folder(spark, "refresh"))
+    silver.import_archive(data.bars(), lake.silver, silver.BY_DATE)
+    gold.build_features(spark, lake.silver, lake.gold)
+    snapshots = []
+    for run, has_arrived in enumerate(periods_between("kafka_timestamp", boundaries), start=1):
+        medallion.refresh(data.read("market_ticks").where(has_arrived), lake.silver, lake.gold, run)
+        features = gold.features_table(lake.gold).read(spark)
+        snapshots.append(_snapshot(run, features.drop("market_cap", "volume", "trade_date")))
+    return reduce(DataFrame.union, snapshots)
+
+
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raw bronze, silver, gold and the export from the topic, and return the hourly features."""
     lake = medallion.Lake(work_folder(spark, "lake"))

@@ -6,6 +6,7 @@ from quotelake.plans.shared_sql import (
     IS_VALID,
     MESSAGES,
     RESPONSES,
+    TICKS,
     json_field,
     last_of_each_hour,
     zoned_time,
@@ -19,14 +20,38 @@ movers AS (
     FROM steps WHERE ts > (SELECT max(ts) FROM bars) - INTERVAL 24 HOUR
     GROUP BY coin_id
 )"""
+_MOVER_RANK = "row_number() OVER (ORDER BY abs(ret_24h) DESC NULLS LAST, coin_id) AS mover_rank"
+
+
+def _movers_run(run: int, until: str) -> str:
+    return f"""(
+    WITH bars AS (FROM all_bars WHERE ts < TIMESTAMP '{until}'), {FEATURES}, {_MOVERS}
+    SELECT {run} AS run, *, {_MOVER_RANK} FROM movers
+)"""
+
+
+def _refresh_run(run: int, until: str) -> str:
+    return f"""(
+    WITH loaded AS ({last_of_each_hour(f"(FROM ticks WHERE kafka_timestamp < TIMESTAMP '{until}')")}),
+    bars AS (FROM loaded UNION ALL BY NAME FROM all_bars ANTI JOIN loaded USING (coin_id, ts)), {FEATURES}
+    SELECT {run} AS run, * EXCLUDE (market_cap, volume) FROM features
+)"""
+
 
 GOLD_FEATURES_HOURLY = f"WITH {BARS}, {FEATURES} SELECT * FROM features"
 
 GOLD_FEATURES_INCREMENTAL = f"{GOLD_FEATURES_HOURLY} WHERE ts >= '2024-12-27 12:00:00'"
 
-GOLD_TOP_MOVERS_24H = f"""
-WITH {BARS}, {FEATURES}, {_MOVERS}
-SELECT *, row_number() OVER (ORDER BY abs(ret_24h) DESC NULLS LAST, coin_id) AS mover_rank FROM movers
+GOLD_TOP_MOVERS_24H = f"WITH {BARS}, {FEATURES}, {_MOVERS} SELECT *, {_MOVER_RANK} FROM movers"
+
+GOLD_MOVERS_INCREMENTAL = f"""
+WITH {BARS}, all_bars AS (FROM bars)
+{_movers_run(1, "2024-12-26")} UNION ALL {_movers_run(2, "2024-12-27 14:00:00")} UNION ALL {_movers_run(3, "infinity")}
+"""
+
+MEDALLION_INCREMENTAL_REFRESH = f"""
+WITH {BARS}, {TICKS}, all_bars AS (FROM bars)
+{_refresh_run(1, "2024-12-30 12:30:00")} UNION ALL {_refresh_run(2, "infinity")}
 """
 
 GOLD_COMPACT_EXPORT = f"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import responses, wire
+from quotelake.functions.times import periods_between
+from quotelake.operators import delivery, responses, wire
+from quotelake.schemas import MESSAGE_ID
 from quotelake.scratch import work_folder
 from quotelake.settings import StreamSettings
 from quotelake.sources.dataset import Dataset
@@ -13,6 +17,8 @@ from quotelake.sources.topics import FolderTopic
 from quotelake.streaming.ingest import start_ingest
 from quotelake.streaming.runner import wait_for
 
+SECOND_PUBLISH_FROM = datetime(2025, 1, 3, 18)
+
 
 def markets_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into keyed JSON messages, and return these with a few fields decoded again."""
@@ -30,6 +36,15 @@ def markets_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_ordered_publish(spark: SparkSession, data_dir: str, second_from: datetime = SECOND_PUBLISH_FROM) -> DataFrame:
+    """Publish the backlog in two runs to eight partitions, and number each coin's messages as a consumer gets them."""
+    topic, landed = FolderTopic(f"{work_folder(spark, 'ordered')}/topic"), Dataset(spark, data_dir).responses()
+    for is_due in periods_between("fetched_at", [second_from]):
+        topic.publish_in_order(responses.quote_messages(landed.where(is_due)))
+    published = topic.read_with_origin(spark).select("origin.*", F.col("msg_key").cast("string"), *MESSAGE_ID)
+    return delivery.with_key_sequence(published)
+
+
 def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per quote in every successful response."""
     landed = Dataset(spark, data_dir).responses()

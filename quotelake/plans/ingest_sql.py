@@ -52,3 +52,12 @@ SELECT hour_ts, count(*) AS n_polls, count(objects) AS n_succeeded, count(*) FIL
        coalesce(sum(objects), 0)::BIGINT AS n_ticks
 FROM polls GROUP BY hour_ts
 """
+
+# Everything but the partition and offset, which the topic chooses.
+ORDERED_QUOTES = f"""
+WITH {RESPONSES}
+SELECT response_id, position, {json_field("id")} AS msg_key,
+       CASE WHEN msg_key IS NOT NULL
+            THEN row_number() OVER (PARTITION BY msg_key ORDER BY fetched_at, response_id, position) END AS key_seq
+FROM quotes
+"""

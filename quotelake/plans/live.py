@@ -53,7 +53,7 @@ def stream_late_tick_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly prices that close ten minutes after the hour, with the number of ticks that came too late."""
     path, settings = _new_run(spark)
     wait_for(lateness.start_late_tick_routing(Dataset(spark, data_dir).stream("market_ticks"), path, settings))
-    return lateness.closed_prices_table(path).read(spark).drop("closing", "trade_date")
+    return lateness.closed_prices_table(path).read(spark).drop("closing", *silver.BY_HOUR)
 
 
 def late_tick_repair(spark: SparkSession, data_dir: str) -> DataFrame:

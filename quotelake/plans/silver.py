@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import instant
+from quotelake.functions.times import periods_between
 from quotelake.jobs import catalog, silver
 from quotelake.schemas import BARS
 from quotelake.scratch import work_folder
@@ -42,10 +41,8 @@ def silver_incremental_loads(
 ) -> DataFrame:
     """Build silver load by load, cut at ``boundaries`` of sending time, so that late ticks revise it."""
     ticks, path = Dataset(spark, data_dir).read("market_ticks"), work_folder(spark, "silver-loads")
-    for load, (start, end) in enumerate(pairwise([None, *boundaries, None]), start=1):
-        arrived = ticks if start is None else ticks.where(F.col("kafka_timestamp") >= instant(start))
-        arrived = arrived if end is None else arrived.where(F.col("kafka_timestamp") < instant(end))
-        silver.merge_load(arrived, path, load)
+    for load, has_arrived in enumerate(periods_between("kafka_timestamp", boundaries), start=1):
+        silver.merge_load(ticks.where(has_arrived), path, load)
     loads = (F.col(name).cast("int") for name in ("first_load", "last_load"))
     return silver.prices_table(path).read(spark).select(*BARS.names, *loads)
 
@@ -55,7 +52,7 @@ def silver_rebuild_coins(spark: SparkSession, data_dir: str, day: date = REBUILT
     data, path = Dataset(spark, data_dir), work_folder(spark, "silver-rebuild")
     silver.import_archive(data.read("price_archive"), path)
     for _ in range(runs):
-        silver.rebuild_day(data.read("market_ticks"), path, data.read("coin_watchlist"), day)
+        silver.rebuild_day(data.path("market_ticks"), path, data.read("coin_watchlist"), day)
     return silver.prices_table(path).read(spark).select(*BARS.names, F.col("quote_ts").isNotNull().alias("rebuilt"))
 
 

@@ -79,6 +79,27 @@ TICK_PAYLOAD = schema(
 )
 TICKS = schema(LINEAGE, TICK_PAYLOAD)
 
+# Bronze as JVM writers lay it out: camel-case names, and times in epoch milliseconds.
+CAMEL_CASE_TICKS = schema(
+    coinId=STRING,
+    symbol=STRING,
+    name=STRING,
+    currentPrice=DOUBLE,
+    marketCap=DOUBLE,
+    marketCapRank=INT,
+    totalVolume=DOUBLE,
+    priceChangePercentage24h=DOUBLE,
+    kafkaPartition=BIGINT,
+    kafkaOffset=BIGINT,
+    kafkaTimestamp=BIGINT,
+    ingestTimestamp=BIGINT,
+    processingTimestamp=BIGINT,
+    year=INT,
+    month=INT,
+    day=INT,
+    hour=INT,
+)
+
 # A price behind the columns that order ticks, so that the greater of two such structs is the later tick.
 PRICED_TICK = schema(event_ts=TIMESTAMP, kafka_partition=BIGINT, kafka_offset=BIGINT, current_price=DOUBLE)
 

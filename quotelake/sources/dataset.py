@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "coin_catalog": schemas.CATALOG,
     "offset_commits": schemas.COMMITS,
     "coin_watchlist": schemas.WATCHLIST,
+    "legacy_ticks": schemas.CAMEL_CASE_TICKS,
 }
 
 

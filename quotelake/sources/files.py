@@ -44,20 +44,16 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
-def data_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The sizes in bytes of the files at or below ``path`` that are not hidden, fetched as they are needed."""
-    system, root = _locate(spark, path)
-    pending = [root]
-    while pending:
-        entries = system.listStatusIterator(pending.pop())
-        while entries.hasNext():
-            entry = entries.next()
-            if is_hidden(entry.getPath().getName()):
-                continue
-            if entry.isDirectory():
-                pending.append(entry.getPath())
-            else:
-                yield entry.getLen()
+def modification_seconds(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each entry of a small folder was last written, by the file system's own clock."""
+    system, location = _locate(spark, folder)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in system.listStatus(location)}
+
+
+def takes_unicode_names(spark: SparkSession, path: str) -> bool:
+    """False only for a mounted path under a locale without UTF-8, where Java garbles names beyond ASCII."""
+    java_system = getattr(spark._jvm, "java.lang.System")
+    return java_system.getProperty("sun.jnu.encoding") == "UTF-8" or not is_mounted(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -95,6 +91,18 @@ def make_folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def marker_file(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make an empty file with a new name inside ``folder``, and give that name. It is removed after the block."""
+    name = uuid.uuid4().hex
+    system, location = _locate(spark, f"{folder}/{name}")
+    system.create(location).close()
+    try:
+        yield name
+    finally:
+        system.delete(location, False)
+
+
 @contextmanager
 def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name inside ``parent``. It is removed after the block, unless that fails."""

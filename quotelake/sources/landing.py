@@ -21,11 +21,15 @@ class LandingZone:
 
     A body file counts as a successful response, fetched from its path when it was last modified. A name
     such as ``17.json`` is its response id; any other name is hashed into one.
+
+    Responses are parsed where they are read. ``spread`` shuffles them first, which pays when a few large files would
+    leave most cores idle, but gives up their order.
     """
 
     path: str
     format: str = "table"
     max_files_per_trigger: int = scans.MAX_FILES_PER_TRIGGER
+    spread: bool = False
 
     def __post_init__(self) -> None:
         require(source=self.path)
@@ -34,16 +38,16 @@ class LandingZone:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format == "table":
             return self._spread(scans.scan_parquet(spark, self.path, RESPONSES))
-        return _as_responses(spark.read.text(self.path, wholetext=True))
+        return self._spread(_as_responses(spark.read.text(self.path, wholetext=True)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         if self.format == "table":
             return self._spread(scans.stream_parquet(spark, self.path, RESPONSES, self.max_files_per_trigger))
         reader = spark.readStream.options(**scans.file_stream_options(self.max_files_per_trigger))
-        return _as_responses(reader.text(self.path, wholetext=True))
+        return self._spread(_as_responses(reader.text(self.path, wholetext=True)))
 
     def _spread(self, responses: DataFrame) -> DataFrame:
-        return scans.spread_for_parsing(responses, self.path, ["response_id"])
+        return responses.repartition("response_id") if self.spread else responses
 
 
 def _as_responses(bodies: DataFrame) -> DataFrame:

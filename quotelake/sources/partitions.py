@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from quotelake.sources import files
 
-# Up to this many wanted partitions are named in a filter; more are matched by a join.
-MAX_LISTED_PARTITIONS = 1000
-
 # A partition value that stands in its folder's name unescaped.
 PLAIN_VALUE = re.compile(r"[\w.-]+", re.ASCII)
 
@@ -43,26 +40,23 @@ def _label(columns: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class PartitionChoice:
-    """The distinct partitions that are ``wanted`` of a table partitioned by ``layout``.
+    """Some partitions of a table partitioned by ``layout``, named by ``labels`` of their values in ``columns``.
 
-    ``labels`` names them by their ``listed`` columns, which are as many as keep the list short.
+    There is one label per partition, however many rows it holds. Spark's own index of a scan is no smaller.
     """
 
     layout: Sequence[str]
-    wanted: DataFrame
-    listed: Sequence[str] = ()
+    columns: Sequence[str] = ()
     labels: Sequence[str] = ("{}",)
 
     @classmethod
     def of(cls, rows: DataFrame, layout: Sequence[str]) -> PartitionChoice:
+        """The partitions that ``rows`` fall in, judged by the partition columns that they have."""
         columns = [name for name in layout if name in rows.columns]
-        wanted = rows.select(columns).distinct()
-        for depth in range(len(columns), 0, -1):
-            listed = columns[:depth]
-            labels = wanted.select(listed).distinct().select(_label(listed)).take(MAX_LISTED_PARTITIONS + 1)
-            if len(labels) <= MAX_LISTED_PARTITIONS:
-                return cls(layout, wanted, listed, [label for (label,) in labels])
-        return cls(layout, wanted)
+        if not columns:
+            return cls(layout)
+        labels = rows.select(columns).distinct().select(_label(columns)).collect()
+        return cls(layout, columns, [label for (label,) in labels])
 
     def folders(self, path: str) -> list[str]:
         """The deepest folders under ``path`` that hold all wanted partitions and have plain names."""
@@ -71,10 +65,5 @@ class PartitionChoice:
         return sorted({"/".join([path, *(f"{name}={value[name]}" for name in named)]) for value in values})
 
     def keep(self, stored: DataFrame) -> DataFrame:
-        """The rows of the wanted partitions."""
-        if self.listed:
-            stored = stored.where(_label(self.listed).isin(list(self.labels)))
-        if len(self.listed) == len(self.wanted.columns):
-            return stored
-        label = _label(self.wanted.columns)
-        return stored.join(self.wanted.select(label.alias("_label")), label == F.col("_label"), "left_semi")
+        """The rows of these partitions. The filter is on partition columns alone, so no other file is opened."""
+        return stored.where(_label(self.columns).isin(list(self.labels))) if self.columns else stored

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,9 +13,6 @@ from quotelake.sources import files
 
 MAX_FILES_PER_TRIGGER = 1000
 
-# The usual size of a Parquet row group, which is the least that one task can read.
-ROW_GROUP_BYTES = 128 * 2**20
-
 
 def empty_rows(spark: SparkSession, columns: T.StructType) -> DataFrame:
     """No rows. The optimizer knows it, and removes the joins and unions that they take part in."""
@@ -48,18 +43,3 @@ def file_stream_options(max_files_per_trigger: int) -> dict[str, str]:
     """Batches of bounded size that go on where retention has removed a file."""
     require_positive(max_files_per_trigger=max_files_per_trigger)
     return {"maxFilesPerTrigger": str(max_files_per_trigger), "ignoreMissingFiles": "true"}
-
-
-def spread_for_parsing(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` scanned from ``path``, shuffled by their unique ``key`` if the scan would leave most cores idle.
-
-    JSON compresses tenfold and costs far more to parse than to shuffle, so even one small file is worth
-    sharing out. An input with enough files or row groups of its own is parsed where it is read. The number
-    of tasks is left to Spark, since a stream's batches and its cluster may both grow.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not files.exists(spark, path):
-        return rows
-    readers = sum(max(1, math.ceil(size / ROW_GROUP_BYTES)) for size in islice(files.data_sizes(spark, path), cores))
-    return rows.repartition(*key) if 2 * readers <= cores else rows

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.functions.columns import all_of
 from quotelake.schemas import STRING, schema
 from quotelake.session import overridden
 from quotelake.settings import SettingError, require, require_choice, require_positive
@@ -21,12 +23,16 @@ from quotelake.sources.scans import MAX_FILES_PER_TRIGGER, empty_rows, scan_parq
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 
-# Text that every file system accepts as a folder name once Spark has escaped it, and gives back unchanged.
-FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)(?:[\w.-]{1,192}|[ -~]{1,64})\z"
+# A folder's name has at most this many bytes, of which each character that Spark escapes takes three.
+MAX_NAME_BYTES = 255
+ESCAPED_CHARACTER = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
+# Texts that Spark would not give back from a folder's name, and those that would be taken for a hash.
+HASH_MARK = "~sha256-"
+UNFIT_AS_NAME = rf"\A(?:__HIVE_DEFAULT_PARTITION__)?\z|\A{HASH_MARK}|\x00|\._COPYING_\z"
 
 # How the names begin that a table's folder holds beside its partitions: data files, markers and staging folders.
 TABLE_ENTRIES = ("part-", "_", ".spark-staging-")
-INSPECTED_ENTRIES = 100
 
 # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -50,8 +56,8 @@ class ParquetTable:
     it is a placeholder that keeps an emptied partition empty, and is not read.
 
     A text that cannot be a folder name, such as an overlong coin id, is filed under its hash and kept in
-    the file column ``<name>_exact``, from which reading restores it. To skip the files of other texts, use
-    ``read_partitions`` and not a filter.
+    the file column ``<name>_exact``, from which reading restores it. A filter on that column skips all other
+    folders but those few; ``read_partitions`` skips them too.
     """
 
     path: str
@@ -100,10 +106,15 @@ class ParquetTable:
         """
         return self._read(wanted[0].sparkSession, wanted)
 
+    def read_files(self, spark: SparkSession, uris: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files, named as ``DataFrame.inputFiles`` does."""
+        paths = [re.sub(r"[{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        return self._from_files(scan_parquet(spark, self.path, self._file_schema(), paths))
+
     def stream(self, spark: SparkSession, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
         """The rows as a stream of the files that are there and that arrive later."""
         table = self.as_stored(spark)
-        return table._from_files(stream_parquet(spark, table.path, table._file_schema(), max_files_per_trigger))
+        return table._restored(stream_parquet(spark, table.path, table._file_schema(), max_files_per_trigger))
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write the table's columns of ``rows``; those that ``rows`` lacks read back as null.
@@ -116,7 +127,7 @@ class ParquetTable:
             raise SettingError(f"{self.path} is not partitioned by {list(self.partition_by)}")
         own = rows.select(*(name for name in self.schema.names if name in rows.columns))
         with overridden(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if self.partition_by else {}):
-            self._save(self._to_files(own).hint("rebalance", *self.partition_by), mode)
+            self._save(self._to_files(own).hint("rebalance", *self.partition_by), mode, self.max_rows_per_file)
 
     def append(self, rows: DataFrame) -> None:
         self.write(rows, "append")
@@ -128,9 +139,9 @@ class ParquetTable:
         """Make ``path`` a copy of this table in at most ``n_files`` unpartitioned files, sorted by the key."""
         require_positive(n_files=n_files)
         in_order = self.read_input(spark).repartitionByRange(n_files, *self.key).sortWithinPartitions(*self.key)
-        dataclasses.replace(self, path=path, partition_by=())._save(in_order, "overwrite")
+        dataclasses.replace(self, path=path, partition_by=())._save(in_order, "overwrite", max_rows_per_file=0)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, max_rows_per_file: int) -> None:
         spark = rows.sparkSession
         if mode == "overwrite" and not self._holds_nothing_else(spark):
             raise SettingError(f"{self.path} holds other data than this table and is not overwritten")
@@ -138,7 +149,7 @@ class ParquetTable:
             rows.write.mode(mode.removesuffix("_partitions"))
             .partitionBy(*self.partition_by)
             .option("compression", self.compression)
-            .option("maxRecordsPerFile", self.max_rows_per_file)
+            .option("maxRecordsPerFile", max_rows_per_file)
             .option("partitionOverwriteMode", "dynamic" if mode == "overwrite_partitions" else "static")
             # Under the default id of 0, this write would also publish the files that a killed one left behind.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
@@ -148,10 +159,9 @@ class ParquetTable:
             writer.parquet(self.path)
 
     def _holds_nothing_else(self, spark: SparkSession) -> bool:
-        """Whether the folder is empty or, judged by its first entries and one file, an earlier write of this table."""
+        """Whether the folder is empty or, judged by all its entries and one file, an earlier write of this table."""
         own = (*TABLE_ENTRIES, *(f"{name}=" for name in self.schema.names))
-        entries = islice(files.entry_names(spark, self.path), INSPECTED_ENTRIES)
-        if not all(name.startswith(own) or name.endswith(".crc") for name in entries):
+        if not all(name.startswith(own) or name.endswith(".crc") for name in files.entry_names(spark, self.path)):
             return False
         sample = first_data_file(spark, self.path)
         columns = spark.read.parquet(f"{self.path}/{sample}").columns if sample else []
@@ -181,12 +191,26 @@ class ParquetTable:
     def _to_files(self, rows: DataFrame) -> DataFrame:
         columns: dict[str, Column] = {}
         for name in (name for name in self._text_partitions() if name in rows.columns):
-            is_safe = F.col(name).rlike(FOLDER_SAFE)
-            columns[name] = F.when(is_safe, F.col(name)).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
-            columns[f"{name}_exact"] = F.when(~is_safe, F.col(name))
+            fits = self._fits_folder_name(rows.sparkSession, name)
+            columns[name] = F.when(fits, F.col(name)).otherwise(F.concat(F.lit(HASH_MARK), F.sha2(name, 256)))
+            columns[f"{name}_exact"] = F.when(~fits, F.col(name))
         return rows.withColumns(columns) if columns else rows
 
+    def _fits_folder_name(self, spark: SparkSession, name: str) -> Column:
+        unfit = UNFIT_AS_NAME if files.takes_unicode_names(spark, self.path) else rf"{UNFIT_AS_NAME}|\P{{ASCII}}"
+        n_bytes = len(f"{name}=") + F.octet_length(name) + 2 * F.regexp_count(name, F.lit(ESCAPED_CHARACTER))
+        return (n_bytes <= MAX_NAME_BYTES) & F.is_valid_utf8(name) & ~F.col(name).rlike(unfit)
+
     def _from_files(self, stored: DataFrame) -> DataFrame:
+        """Folders named by a hash are read apart, so that for all others a filter meets the real partition column."""
+        texts = self._text_partitions()
+        if not texts:
+            return self._restored(stored)
+        is_plain = all_of(F.col(name).isNull() | ~F.col(name).startswith(HASH_MARK) for name in texts)
+        plain = stored.where(is_plain & F.col(self.key[-1]).isNotNull()).select(*self.schema.names)
+        return plain.union(self._restored(stored.where(~is_plain)))
+
+    def _restored(self, stored: DataFrame) -> DataFrame:
         restored = {name: F.coalesce(f"{name}_exact", name).alias(name) for name in self._text_partitions()}
         rows = stored.where(F.col(self.key[-1]).isNotNull())
         return rows.select(*(restored.get(name, name) for name in self.schema.names))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.operators.conform import conform
-from quotelake.schemas import BIGINT, MESSAGE_ID, MESSAGES, schema
-from quotelake.settings import require, require_choice
+from quotelake.operators.ordering import with_position
+from quotelake.schemas import BIGINT, INT, MESSAGE_ID, MESSAGES, schema
+from quotelake.scratch import cached
+from quotelake.settings import require, require_choice, require_positive
 from quotelake.sources import files
-from quotelake.sources.scans import MAX_FILES_PER_TRIGGER, scan_parquet, spread_for_parsing, stream_parquet
+from quotelake.sources.scans import MAX_FILES_PER_TRIGGER, empty_rows, scan_parquet, stream_parquet
 
 POSITIONS = schema(kafka_partition=BIGINT, next_offset=BIGINT)
 
@@ -30,6 +32,13 @@ MESSAGES_PER_TASK = 500_000
 # Producer batching: up to 16 KB or 5 ms per request, compressed.
 PRODUCER_OPTIONS = {"kafka.batch.size": "16384", "kafka.linger.ms": "5", "kafka.compression.type": "snappy"}
 
+# With these, a producer's retries neither reorder nor repeat its messages.
+ORDERED_PRODUCER_OPTIONS = {"kafka.enable.idempotence": "true", "kafka.acks": "all"}
+
+# The order in which unpublished messages were polled. Until a topic numbers them, their ids name their origin.
+POLL_ORDER = ("kafka_timestamp", *MESSAGE_ID)
+ORIGIN = schema(response_id=BIGINT, position=INT)
+
 # The Kafka connector's columns and their names here.
 CONNECTOR_COLUMNS = {
     "partition": "kafka_partition",
@@ -49,6 +58,15 @@ def to_connector(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
+def in_key_order(messages: DataFrame) -> DataFrame:
+    """Each key's messages in one task and in poll order, since a broker keeps only one producer's order.
+
+    Messages without a key have no order to keep, and spread over all tasks.
+    """
+    producer = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key")).otherwise(F.xxhash64(*MESSAGE_ID))
+    return messages.repartition(producer).sortWithinPartitions(*POLL_ORDER)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker; needs Spark's Kafka connector on the class path. Publishing is at least once.
@@ -108,22 +126,33 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         to_connector(messages).write.format("kafka").options(**self.write_options()).save()
 
+    def publish_in_order(self, messages: DataFrame) -> None:
+        """Publish so that a consumer gets each key's messages in poll order."""
+        options = {**self.write_options(), **ORDERED_PRODUCER_OPTIONS}
+        to_connector(in_key_order(messages)).write.format("kafka").options(**options).save()
+
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         return to_connector(messages).writeStream.format("kafka").options(**self.write_options())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files in place of a broker. It is fed either by one stream or by batch publishers."""
+    """Parquet files in place of a broker. It is fed either by one stream's ``sink`` or by batch publishers.
+
+    ``spread`` shuffles the messages before they are parsed, which pays when a few large files would leave cores idle.
+    """
 
     path: str
     name: str = "markets"
     group: str | None = None
     reset: str = "earliest"
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+    spread: bool = False
+    partitions: int = 8
 
     def __post_init__(self) -> None:
         require(topic_folder=self.path, topic=self.name)
+        require_positive(partitions=self.partitions)
         require_choice("reset", self.reset, tuple(RESET_OFFSETS))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -145,20 +174,47 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         self._stored(messages).write.mode("append").parquet(self.path)
 
+    def publish_in_order(self, messages: DataFrame) -> None:
+        """Put each key into one of the ``partitions``, and number the messages in poll order behind the stored ones.
+
+        The ids that they came with are kept as their ``origin``. The numbering is a range sort, so neither a hot key
+        nor a partition passes through one task.
+        """
+        chosen = F.when(F.col("msg_key").isNotNull(), F.hash("msg_key")).otherwise(F.hash(*MESSAGE_ID))
+        origin = F.struct(*MESSAGE_ID).cast(ORIGIN).alias("origin")
+        partition = F.pmod(chosen, F.lit(self.partitions)).cast("bigint").alias("kafka_partition")
+        with cached(messages.select(partition, "kafka_timestamp", origin, "msg_key", "msg_value")) as placed:
+            numbered = with_position(placed, ["kafka_partition", "kafka_timestamp", "origin"], "place")
+        firsts = numbered.groupBy("kafka_partition").agg(F.min("place").alias("first_place"))
+        # One row per partition of the topic.
+        starts = F.broadcast(firsts.join(self._ends(messages.sparkSession), "kafka_partition", "left"))
+        offset = F.col("place") - F.col("first_place") + F.zeroifnull("next_offset")
+        published = self._stored(numbered.join(starts, "kafka_partition").withColumn("kafka_offset", offset), "origin")
+        published.write.mode("append").parquet(self.path)
+
+    def read_with_origin(self, spark: SparkSession) -> DataFrame:
+        return scan_parquet(spark, self.path, schema(MESSAGES, origin=ORIGIN))
+
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         return self._stored(messages).writeStream.format("parquet").option("path", self.path)
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        return spread_for_parsing(messages.select(*MESSAGES.names), self.path, MESSAGE_ID)
+        return (messages.repartition(*MESSAGE_ID) if self.spread else messages).select(*MESSAGES.names)
 
-    def _stored(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("topic", F.lit(self.name)).select(*MESSAGES.names)
+    def _stored(self, messages: DataFrame, *more: str) -> DataFrame:
+        return messages.withColumn("topic", F.lit(self.name)).select(*MESSAGES.names, *more)
+
+    def _ends(self, spark: SparkSession) -> DataFrame:
+        """The offset after the last message of each partition."""
+        if not files.exists(spark, self.path):
+            return empty_rows(spark, POSITIONS)
+        retained = scan_parquet(spark, self.path, MESSAGES)
+        return retained.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
 
     def _start(self, spark: SparkSession, positions: DataFrame | None) -> DataFrame | None:
         if self.reset == "earliest":
             return positions
-        retained = scan_parquet(spark, self.path, MESSAGES)
-        ends = retained.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
+        ends = self._ends(spark)
         if positions is None:
             return ends
         return positions.select(*POSITIONS.names).unionByName(ends.join(positions, "kafka_partition", "left_anti"))

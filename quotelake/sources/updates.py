@@ -2,20 +2,25 @@
 
 Overwriting partitions is not atomic: Spark removes the old files before it moves the new ones in. The new
 content is therefore first written to a journal inside the table's folder, and the next writer finishes
-whatever a complete journal still holds. Each table has one writer at a time.
+whatever a complete journal still holds.
+
+A table has one writer, beside which ``compact`` may run. The two take turns only while files are added or replaced.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.scratch import cached
 from quotelake.settings import SettingError
 from quotelake.sources import files
+from quotelake.sources.locks import exclusive
 from quotelake.sources.scans import scan_parquet
 from quotelake.sources.tables import ParquetTable
 
@@ -27,22 +32,28 @@ class Receipt(NamedTuple):
     number: int
 
 
-def missing_rows(table: ParquetTable, rows: DataFrame) -> DataFrame:
-    """The rows whose key is not stored yet. A key must always fall in the same partition."""
-    return rows.join(table.read_partitions(rows).select(*table.key), list(table.key), "left_anti")
+def append(table: ParquetTable, rows: DataFrame) -> None:
+    """Append rows so that no running or broken-off change can replace them unseen."""
+    with exclusive(rows.sparkSession, table.path):
+        begin(rows.sparkSession, table)
+        table.append(rows)
 
 
-def append_missing(table: ParquetTable, rows: DataFrame) -> None:
-    """Append the rows whose key is not stored yet; ``rows`` must not repeat a key."""
-    begin(rows.sparkSession, table)
-    key, stored = list(table.key), table.read_partitions(rows)
-    if stored.isEmpty():
-        table.append(rows)
-        return
-    # Only keys are shuffled to find what is missing. Once they are counted, Spark knows if they are few.
-    with cached(rows.select(key).join(stored.select(key), key, "left_anti")) as missing:
-        if missing.count():
-            table.append(rows.join(missing, key, "left_semi"))
+def append_missing(table: ParquetTable, rows: DataFrame, among: Column | None = None) -> None:
+    """Append the rows whose key is not stored yet. ``rows`` must not repeat a key, nor a key change its partition.
+
+    ``among`` narrows the search; it must hold for every stored row that has one of the keys.
+    """
+    with exclusive(rows.sparkSession, table.path):
+        begin(rows.sparkSession, table)
+        key, stored = list(table.key), table.read_partitions(rows).where(F.lit(True) if among is None else among)
+        if stored.isEmpty():
+            table.append(rows)
+            return
+        # Only keys are shuffled to find what is missing. Once they are counted, Spark knows if they are few.
+        with cached(rows.select(key).join(stored.select(key), key, "left_anti")) as missing:
+            if missing.count():
+                table.append(rows.join(missing, key, "left_semi"))
 
 
 def merge(
@@ -66,16 +77,14 @@ def merge(
 def begin(spark: SparkSession, table: ParquetTable, receipt: Receipt | None = None) -> bool:
     """Finish any broken-off change, and tell whether the change under ``receipt`` is still to be made.
 
-    Call this before appending, and before reading the rows that a ``rewrite`` is computed from.
+    Call this before reading the rows that a ``rewrite`` is computed from.
     """
-    for name in list(files.entry_names(spark, _journals(table))):
-        journal = f"{_journals(table)}/{name}"
-        if files.exists(spark, f"{journal}/_COMPLETE") and not files.exists(spark, f"{journal}/_APPLIED"):
-            _apply(spark, table, journal)
-    if receipt is None:
-        return True
-    applied = files.read_text(spark, _receipt_path(table, receipt))
-    return not applied or int(applied) < receipt.number
+    if _unfinished_journals(spark, table):
+        with exclusive(spark, table.path):
+            for journal in _unfinished_journals(spark, table):
+                _apply(spark, table, journal)
+    applied = None if receipt is None else last_recorded(spark, table, receipt.source)
+    return applied is None or applied < receipt.number
 
 
 def rewrite(
@@ -83,35 +92,91 @@ def rewrite(
 ) -> None:
     """Make ``rows`` the whole content of the partitions they fall in, and empty the others of ``replaced``."""
     spark = rows.sparkSession
-    if not table.partition_by or table.as_stored(spark) != table:
-        raise SettingError(f"{table.path} must be partitioned as declared to be changed in place")
+    _require_partitions(spark, table)
     if receipt is None and not table.exists(spark):
         table.append(rows.to(table.schema))
         return
-    with files.folder_until_success(spark, _journals(table)) as journal:
-        rows.to(table.schema).write.parquet(f"{journal}/rows")
+    with _journalled(table, rows) as journal:
         if replaced is not None:
             partitions = list(table.partition_by)
             emptied = replaced.select(partitions).subtract(_staged(spark, table, journal).select(partitions))
             emptied.write.mode("append").parquet(f"{journal}/rows")
         if receipt is not None:
             files.write_text(spark, f"{journal}/receipt.json", json.dumps(receipt))
-        files.write_text(spark, f"{journal}/_COMPLETE")
-        _apply(spark, table, journal)
+
+
+def replace_all(table: ParquetTable, rows: DataFrame) -> None:
+    """Like ``ParquetTable.overwrite``, but ``rows`` may come from the table itself, and a failure loses nothing."""
+    begin(rows.sparkSession, table)
+    rewrite(table, rows, replaced=table.read(rows.sparkSession))
+
+
+def compact(spark: SparkSession, table: ParquetTable, wanted: DataFrame | None = None) -> None:
+    """Rewrite partitions into few files with one row per key: all, or those that the ``wanted`` rows fall in.
+
+    A stream may go on appending. The journal names the files that were read, and takes over the rows of all
+    others just before it is applied.
+    """
+    table = table.as_stored(spark)
+    _require_partitions(spark, table)
+    with exclusive(spark, table.path):
+        begin(spark, table)
+        stored = table.read(spark) if wanted is None else table.read_partitions(wanted)
+    with _journalled(table, stored.dropDuplicates(list(table.key))) as journal:
+        files.write_text(spark, f"{journal}/read_files.json", json.dumps(stored.inputFiles()))
 
 
 def record(spark: SparkSession, table: ParquetTable, receipt: Receipt) -> None:
     """Note that a change is finished, so that ``begin`` advises against repeating it."""
-    files.write_text(spark, _receipt_path(table, receipt), str(receipt.number))
+    files.write_text(spark, _receipt_path(table, receipt.source), str(receipt.number))
+
+
+def last_recorded(spark: SparkSession, table: ParquetTable, source: str) -> int | None:
+    """The number on the source's latest receipt, if it has one."""
+    number = files.read_text(spark, _receipt_path(table, source))
+    return int(number) if number else None
+
+
+def _require_partitions(spark: SparkSession, table: ParquetTable) -> None:
+    if not table.partition_by or table.as_stored(spark) != table:
+        raise SettingError(f"{table.path} must be partitioned as declared to be changed in place")
+
+
+@contextmanager
+def _journalled(table: ParquetTable, rows: DataFrame) -> Iterator[str]:
+    """Stage ``rows`` in a new journal, let the block add to it, and apply it."""
+    spark = rows.sparkSession
+    with files.folder_until_success(spark, _journals(table)) as journal:
+        rows.to(table.schema).write.parquet(f"{journal}/rows")
+        yield journal
+        with exclusive(spark, table.path):
+            files.write_text(spark, f"{journal}/_COMPLETE")
+            _apply(spark, table, journal)
+
+
+def _unfinished_journals(spark: SparkSession, table: ParquetTable) -> list[str]:
+    journals = (f"{_journals(table)}/{name}" for name in files.entry_names(spark, _journals(table)))
+    complete = (journal for journal in journals if files.exists(spark, f"{journal}/_COMPLETE"))
+    return [journal for journal in complete if not files.exists(spark, f"{journal}/_APPLIED")]
 
 
 def _apply(spark: SparkSession, table: ParquetTable, journal: str) -> None:
+    if read_files := files.read_text(spark, f"{journal}/read_files.json"):
+        _take_over_arrivals(spark, table, journal, set(json.loads(read_files)))
     table.write(_staged(spark, table, journal), "overwrite_partitions")
     if receipt := files.read_text(spark, f"{journal}/receipt.json"):
         record(spark, table, Receipt(*json.loads(receipt)))
     files.write_text(spark, f"{journal}/_APPLIED")
 
 
+def _take_over_arrivals(spark: SparkSession, table: ParquetTable, journal: str, read_files: set[str]) -> None:
+    """Add to a compaction's journal the keys that have reached its partitions in other files."""
+    staged, key = _staged(spark, table, journal), list(table.key)
+    if arrived := set(table.read_partitions(staged).inputFiles()) - read_files:
+        rows = table.read_files(spark, arrived).join(staged.select(key), key, "left_anti").dropDuplicates(key)
+        rows.to(table.schema).write.mode("append").parquet(f"{journal}/rows")
+
+
 def _staged(spark: SparkSession, table: ParquetTable, journal: str) -> DataFrame:
     return scan_parquet(spark, f"{journal}/rows", table.schema)
 
@@ -120,5 +185,5 @@ def _journals(table: ParquetTable) -> str:
     return f"{table.path}/_journal"
 
 
-def _receipt_path(table: ParquetTable, receipt: Receipt) -> str:
-    return f"{table.path}/_receipts/{receipt.source}"
+def _receipt_path(table: ParquetTable, source: str) -> str:
+    return f"{table.path}/_receipts/{source}"

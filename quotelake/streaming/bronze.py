@@ -10,19 +10,21 @@ import json
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.times import utc_date
 from quotelake.jobs import bronze
 from quotelake.operators import delivery, quality, wire
-from quotelake.schemas import BIGINT, MESSAGE_ID, STRING, schema
+from quotelake.schemas import BIGINT, DATE, MESSAGE_ID, STRING, TIMESTAMP, schema
 from quotelake.scratch import cached
+from quotelake.session import overridden
 from quotelake.settings import QualitySettings, StreamSettings, require
-from quotelake.sources import files
+from quotelake.sources import files, updates
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.topics import Topic
 from quotelake.streaming.runner import Batch, start_batches
@@ -33,6 +35,14 @@ PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = (*MESSAGE_ID, "coin_id", "symbol", "current_price", "last_updated")
 PROGRESS = schema(batch_id=BIGINT, n_rows=BIGINT, duration_ms=BIGINT, preview=STRING)
 LEDGER = schema(stream_id=STRING, batch_id=BIGINT, kafka_partition=BIGINT, n_messages=BIGINT)
+INGEST_METRICS = schema(
+    window_start=TIMESTAMP, **dict.fromkeys(quality.INGEST_COUNTS, BIGINT), columns_over_limit=STRING, arrival_date=DATE
+)
+
+# Adaptive execution would drop a stage without rows from the plan, and with it the count observed there.
+KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
 
 
 class BatchReport(NamedTuple):
@@ -71,6 +81,11 @@ def group_positions(commits: DataFrame, group: str | None) -> DataFrame:
     return delivery.stored_positions(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
 
 
+def metrics_table(path: str) -> ParquetTable:
+    """Per interval of sending time: messages, rejections, and the nulls in the stored rows' figures."""
+    return ParquetTable(path, INGEST_METRICS, ("window_start",), bronze.BY_ARRIVAL)
+
+
 def start_bronze(
     spark: SparkSession,
     topic: Topic,
@@ -79,27 +94,52 @@ def start_bronze(
     *,
     commits: DataFrame | None = None,
     rules: QualitySettings = quality.DEFAULT_QUALITY,
+    metrics: ParquetTable | None = None,
     preview: bool = False,
     on_batch: Callable[[BatchReport], None] = log_report,
 ) -> StreamingQuery:
     """Append the topic's valid messages to bronze, each exactly once, and report every batch.
 
-    With a log of ``commits``, a new checkpoint starts from the positions of the topic's group.
+    With a log of ``commits``, a new checkpoint starts from the positions of the topic's group. A ``metrics`` table
+    is kept current from the same reading of the topic. A batch is cached only if it is needed more than once: for
+    metrics, for a preview, or to find what a broken-off run has already stored of it.
     """
+    is_kept = F.col("is_valid") | F.lit(not rules.reject_invalid)
 
     def store(batch: Batch) -> None:
         started = time.perf_counter()
-        with cached(batch.rows) as ticks:
-            n_rows = ticks.count()
-            if n_rows:
+        if metrics or preview or (batch.may_be_replay and table.exists(spark)):
+            with cached(batch.rows) as rows:
+                ticks = rows.where(is_kept)
+                n_rows, lines = ticks.count(), _preview(ticks) if preview else None
                 batch.append_once(table, ticks)
-            lines = _preview(ticks) if preview else None
+                if metrics:
+                    _add_metrics(metrics, quality.ingest_counts(rows, is_kept, rules), rules, batch)
+        else:
+            n_rows, lines = _counted_append(table, batch), None
         on_batch(BatchReport(batch.number, n_rows, round(1000 * (time.perf_counter() - started)), lines))
 
     positions = None if commits is None else group_positions(commits, topic.group)
     decoded = wire.decode_ticks(topic.stream(spark, settings.checkpoint, positions))
+    marked = quality.validate(bronze.bronze_rows(decoded), replace(rules, reject_invalid=False)).drop("failed_rules")
     files.make_folder(spark, table.path)
-    return start_batches(bronze.bronze_rows(quality.validate(decoded, rules)), store, settings, "bronze")
+    return start_batches(marked if metrics else marked.where(is_kept), store, settings, "bronze")
+
+
+def _counted_append(table: ParquetTable, batch: Batch) -> int:
+    written = Observation()
+    with overridden(batch.rows.sparkSession, KEEP_EMPTY_STAGES):
+        batch.append_once(table, batch.rows.observe(written, F.count("*").alias("n_rows")))
+    return written.get["n_rows"]
+
+
+def _add_metrics(metrics: ParquetTable, counts: DataFrame, rules: QualitySettings, batch: Batch) -> None:
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in quality.INGEST_COUNTS]
+        over_limit = quality.columns_over_limit(rules)
+        return rows.groupBy("window_start", "arrival_date").agg(*totals).withColumn("columns_over_limit", over_limit)
+
+    updates.merge(metrics, counts.withColumn("arrival_date", utc_date("window_start")), add_up, batch.receipt)
 
 
 def _preview(ticks: DataFrame) -> str:

@@ -1,22 +1,26 @@
 """Passing each quote, or each message, only once.
 
-A state store can forget a key only behind a watermark, which also drops late rows. To recognise a copy
-however late it comes, the keys are looked up in a table instead. The table is partitioned so that a batch
-opens only the small part in which its own keys can lie.
+A state store can forget a key only behind a watermark, which also drops late rows. To recognise a copy however
+late it comes, the keys are looked up in a table instead. All copies share one time, so a batch opens only its own
+hours of that table, and skips the files there whose times lie outside its own.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.times import HOUR, micros, period_number
+from quotelake.functions.columns import all_of, any_of
+from quotelake.functions.times import HOUR, MINUTE, micros, period_number, period_start
 from quotelake.operators.ticks import distinct_ticks, usable_ticks
-from quotelake.schemas import BIGINT, MESSAGE_ID, TICKS, TIMESTAMP, schema
+from quotelake.schemas import BIGINT, TICKS, TIMESTAMP, schema
 from quotelake.scratch import cached
 from quotelake.settings import StreamSettings
 from quotelake.sources import updates
@@ -24,7 +28,30 @@ from quotelake.sources.tables import ParquetTable
 from quotelake.streaming.runner import Batch, start_batches
 
 QUOTE_KEY = ["coin_id", "event_ts"]
-SEEN_MESSAGES = schema(kafka_partition=BIGINT, kafka_offset=BIGINT, sent_hour=BIGINT)
+
+# One row stands for up to 64 consecutive offsets, those of a ``block``, with one bit of ``offsets`` for each.
+SEEN_KEY = ("sent_minute", "kafka_partition", "block")
+SEEN_OFFSETS = schema(sent_minute=TIMESTAMP, kafka_partition=BIGINT, block=BIGINT, offsets=BIGINT, sent_hour=BIGINT)
+
+# A lookup names this many ranges of time. Fewer would only let it read more, never miss a row.
+LOOKUP_RANGES = 32
+
+# Every batch adds a small file to each of its hours. One in this many batches also compacts them.
+COMPACT_EVERY = 30
+
+
+def _at_times_of(rows: DataFrame, time: str) -> Column:
+    """A condition on the column ``time`` that reaches Parquet's statistics and holds for all of ``rows``."""
+    moment = F.unix_micros(time)
+    per_hour = rows.groupBy(period_number(time, HOUR)).agg(F.min(moment), F.max(moment)).collect()
+    edges = sorted(chain.from_iterable(span[1:] for span in per_hour))
+    gaps = heapq.nlargest(LOOKUP_RANGES - 1, zip(edges[1::2], edges[2::2]), key=lambda gap: gap[1] - gap[0])
+    bounds = [F.timestamp_micros(F.lit(edge)) for edge in sorted(chain(edges[:1], edges[-1:], *gaps))]
+    return any_of(F.col(time).between(first, last) for first, last in zip(bounds[::2], bounds[1::2]))
+
+
+def _is_due(batch: Batch, compact_every: int | None) -> bool:
+    return bool(compact_every) and (batch.number + 1) % compact_every == 0
 
 
 def quotes_table(path: str) -> ParquetTable:
@@ -33,12 +60,18 @@ def quotes_table(path: str) -> ParquetTable:
 
 
 def start_first_sightings(
-    ticks: DataFrame, path: str, settings: StreamSettings, horizon: timedelta | None = None
+    ticks: DataFrame,
+    path: str,
+    settings: StreamSettings,
+    horizon: timedelta | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Append one tick per coin and event time to the table at ``path``.
 
     With a ``horizon``, Spark's state store does the work in place of the table lookup. That is cheaper for
     short triggers, but drops ticks that are more than ``horizon`` older than the newest event time.
+
+    Compaction moves rows to new files. Switch it off if a file stream reads the table, as that would get them again.
     """
     table = quotes_table(path)
     quotes = usable_ticks(ticks).withColumn("event_hour", period_number("event_ts", HOUR))
@@ -49,26 +82,42 @@ def start_first_sightings(
         with cached(batch.rows.dropDuplicates(QUOTE_KEY) if horizon is None else batch.rows) as rows:
             if not rows.count():
                 return
+            at_these_times = _at_times_of(rows, "event_ts")
             if horizon is None:
-                updates.append_missing(table, rows)
+                updates.append_missing(table, rows, among=at_these_times)
             else:
                 batch.append_once(table, rows)
+            if _is_due(batch, compact_every):
+                updates.compact(rows.sparkSession, table, rows)
 
     return start_batches(quotes, store, settings, "first-sightings")
 
 
+def _merged(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(*SEEN_KEY, "sent_hour").agg(F.bit_or("offsets").alias("offsets"))
+
+
 @contextmanager
-def unseen_ticks(ticks: DataFrame, settings: StreamSettings, *columns: str) -> Iterator[DataFrame]:
+def unseen_ticks(batch: Batch, settings: StreamSettings, *columns: str) -> Iterator[DataFrame]:
     """The ``columns`` of a batch's ticks that no earlier batch brought. They count as seen once the block succeeds.
 
     A replay gets the same ticks if the block failed, and some or none if it succeeded. Changes made inside
     the block must therefore carry the batch's receipt or be harmless to repeat.
-
-    All copies of a message have its sending time, so only the batch's own hours are searched for them.
     """
-    seen = ParquetTable.inside(settings.checkpoint, "seen_messages", SEEN_MESSAGES, MESSAGE_ID, ("sent_hour",))
-    located = ticks.withColumn("sent_hour", period_number("kafka_timestamp", HOUR))
-    with cached(updates.missing_rows(seen, distinct_ticks(located, "sent_hour", *columns))) as unseen:
-        yield unseen
-        if not unseen.isEmpty():
-            seen.append(unseen)
+    table = ParquetTable.inside(settings.checkpoint, "seen_offsets", SEEN_OFFSETS, SEEN_KEY, ("sent_hour",))
+    updates.begin(batch.rows.sparkSession, table)
+    marks = {
+        "sent_hour": period_number("sent_minute", HOUR),
+        "block": F.shiftright("kafka_offset", 6),
+        "offsets": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("kafka_offset", F.lit(64)).cast("int")),
+    }
+    in_minutes = batch.rows.withColumn("sent_minute", period_start("kafka_timestamp", MINUTE))
+    with cached(distinct_ticks(in_minutes, "sent_minute", *columns).withColumns(marks)) as ticks:
+        seen = table.read_partitions(ticks).where(_at_times_of(ticks, "sent_minute"))
+        is_seen = all_of(ticks[name] == seen[name] for name in SEEN_KEY) & (ticks.offsets.bitwiseAND(seen.offsets) != 0)
+        with cached(ticks.join(seen, is_seen, "left_anti")) as unseen:
+            yield unseen
+            if not unseen.isEmpty():
+                table.append(_merged(unseen))
+        if _is_due(batch, COMPACT_EVERY):
+            updates.rewrite(table, _merged(table.read_partitions(ticks)))

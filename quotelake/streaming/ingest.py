@@ -27,9 +27,18 @@ DEBUG_COLUMNS = wire.wire_columns(
 )
 
 
-def start_ingest(spark: SparkSession, landing: LandingZone, topic: Topic, settings: StreamSettings) -> StreamingQuery:
-    """Publish every quote of every good response. There is no shuffle and no state but the checkpoint."""
-    return runner.start(topic.sink(responses.quote_messages(landing.stream(spark))), settings, "ingest")
+def start_ingest(
+    spark: SparkSession, landing: LandingZone, topic: Topic, settings: StreamSettings, *, ordered: bool = False
+) -> StreamingQuery:
+    """Publish every quote of every good response. There is no state but the checkpoint.
+
+    Nothing is shuffled unless the landing zone spreads its responses or the stream is ``ordered``. Then each batch
+    is sorted, so that a coin's messages follow each other in poll order; a replayed batch is published again.
+    """
+    messages = responses.quote_messages(landing.stream(spark))
+    if ordered:
+        return runner.start_batches(messages, lambda batch: topic.publish_in_order(batch.rows), settings, "ingest")
+    return runner.start(topic.sink(messages), settings, "ingest")
 
 
 def debug_lines(landed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.times import HOUR, date_literal, period_start, shifted, utc_date
+from quotelake.functions.times import HOUR, date_literal, period_start, shifted
 from quotelake.jobs import silver
 from quotelake.operators.ticks import TICK_ORDER, last_tick, usable_ticks, with_event_time
 from quotelake.schemas import (
@@ -16,6 +16,7 @@ from quotelake.schemas import (
     BOOLEAN,
     DATE,
     DOUBLE,
+    INT,
     LINEAGE,
     MESSAGE_ID,
     PRICED_TICK,
@@ -40,6 +41,7 @@ CLOSED_PRICES = schema(
     n_late=BIGINT,
     closing=PRICED_TICK,
     trade_date=DATE,
+    trade_hour=INT,
 )
 REPAIRED_PRICES = schema(
     coin_id=STRING,
@@ -54,7 +56,7 @@ REPAIRED_PRICES = schema(
 
 def closed_prices_table(folder: str) -> ParquetTable:
     """Per coin and hour, the last on-time price and the number of on-time and late ticks."""
-    return ParquetTable.inside(folder, "closed_prices", CLOSED_PRICES, silver.BAR_KEY, silver.BY_DATE)
+    return ParquetTable.inside(folder, "closed_prices", CLOSED_PRICES, silver.BAR_KEY, silver.BY_HOUR)
 
 
 def late_ticks_table(folder: str) -> ParquetTable:
@@ -76,7 +78,7 @@ def _counted(ticks: DataFrame) -> DataFrame:
 
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*silver.BAR_KEY, "trade_date").agg(
+    return rows.groupBy(*silver.BAR_KEY, *silver.BY_HOUR).agg(
         F.max("closing").alias("closing"),
         F.max("closing")["current_price"].alias("price"),
         F.sum("n_on_time").alias("n_on_time"),
@@ -94,8 +96,8 @@ def start_late_tick_routing(
     prices, late_ticks = closed_prices_table(folder), late_ticks_table(folder)
 
     def route(batch: Batch) -> None:
-        with unseen_ticks(batch.rows, settings, "coin_id", "event_ts", "current_price", "late") as unseen:
-            placed = unseen.withColumns({"ts": period_start("event_ts", HOUR), "trade_date": utc_date("event_ts")})
+        with unseen_ticks(batch, settings, "coin_id", "event_ts", "current_price", "late") as unseen:
+            placed = unseen.withColumn("ts", period_start("event_ts", HOUR)).withColumns(silver.hour_columns())
             late = placed.where(F.col("late").isNotNull()).select("late.*", "trade_date")
             if not late.isEmpty():
                 batch.append_once(late_ticks, late)

@@ -84,7 +84,7 @@ def start_feed_sessions(
 
     def merge(batch: Batch) -> None:
         spark = batch.rows.sparkSession
-        with unseen_ticks(batch.rows, settings, "coin_id", "kafka_timestamp") as unseen:
+        with unseen_ticks(batch, settings, "coin_id", "kafka_timestamp") as unseen:
             first_day = unseen.select(F.unix_date(utc_date(shifted(F.min("kafka_timestamp"), -gap)))).first()[0]
             if updates.begin(spark, table, batch.receipt) and first_day is not None:
                 in_reach = table.read(spark).where(F.unix_date("end_date") >= first_day)

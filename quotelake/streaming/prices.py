@@ -1,7 +1,7 @@
 """Hourly prices and their features, kept current batch by batch.
 
 The written table is each stream's only state. A batch is reduced to a few rows, which are merged into the
-dates they touch, so no row is ever too late and no state store grows.
+partitions they touch, so no row is ever too late and no state store grows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def start_hourly_prices(messages: DataFrame, silver_path: str, settings: StreamS
     """Keep silver current straight from a stream of messages; each batch is one load."""
 
     def merge(batch: Batch) -> None:
-        silver.merge_load(batch.rows, silver_path, batch.number, batch.receipt)
+        silver.merge_load(batch.rows, silver_path, batch.number, batch.receipt, silver.BY_HOUR)
 
     return start_batches(wire.valid_ticks(messages), merge, settings, "hourly-prices")
 

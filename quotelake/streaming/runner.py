@@ -42,7 +42,7 @@ class Batch:
         if self.may_be_replay:
             updates.append_missing(table, rows)
         else:
-            table.append(rows)
+            updates.append(table, rows)
 
 
 def start(writer: DataStreamWriter, settings: StreamSettings, name: str) -> StreamingQuery:

@@ -174,6 +174,29 @@ class Maker(random.Random):
             for number in range(30)
         ]
 
+    def camel_case_ticks(self) -> list[dict]:
+        def moment(hours: float) -> int | None:
+            return self.choice([millis(at(hours)), millis(at(hours)), None, 1000 * millis(at(hours))])
+
+        rows = [
+            {
+                "coinId": self.mostly(self.coin(), None, ""),
+                "symbol": self.mostly("sym", " ", "", None),
+                "name": self.choice(NAMES),
+                "currentPrice": self.mostly(self.price(), None, *NON_FINITE),
+                "marketCap": self.choice([None, 2.5]),
+                "totalVolume": self.choice([None, 2.5]),
+                "kafkaPartition": self.choice([None, 0, 1]),
+                "kafkaOffset": self.choice([None, 0, 1]),
+                "ingestTimestamp": moment(0),
+                "kafkaTimestamp": moment(1),
+                "processingTimestamp": moment(2),
+                **{"year": 2025, "month": self.mostly(1, 13), "day": 2, "hour": 3},
+            }
+            for _ in range(150)
+        ]
+        return rows + rows[:20] * 2
+
 
 def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
     maker = Maker(seed)
@@ -186,6 +209,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
         "coin_catalog": maker.catalog(),
         "offset_commits": maker.commits(),
         "coin_watchlist": [{"coin_id": coin} for coin in watched],
+        "legacy_ticks": maker.camel_case_ticks(),
     }
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -112,3 +114,16 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     """A table's Parquet files with the time each was written."""
     found = {path.relative_to(folder): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
     return {path: written for path, written in found.items() if not path.parts[0].startswith(("_", "."))}
+
+
+@contextmanager
+def unreadable(folder: Path | str, except_matching: str) -> Iterator[None]:
+    """Spoil a table's files for the block, but for those whose path matches, so that opening one fails."""
+    spoiled = [Path(folder, path) for path in data_files(folder) if not re.search(except_matching, str(path))]
+    contents = {path: path.read_bytes() for path in spoiled}
+    assert spoiled
+    for path in spoiled:
+        path.write_bytes(b"made unreadable for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

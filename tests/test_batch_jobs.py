@@ -3,22 +3,36 @@
 The broken messages are made up for the tests.
 """
 
-import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from quotelake.jobs import bronze, catalog, gold, medallion, silver, versions
+from quotelake.jobs import bronze, camel_case, catalog, gold, medallion, silver, versions
 from quotelake.operators import features, quality
-from quotelake.schemas import BARS, CATALOG, FEATURES, MESSAGES, RESPONSES, TICKS, WATCHLIST
+from quotelake.schemas import BARS, CAMEL_CASE_TICKS, CATALOG, FEATURES, MESSAGES, RESPONSES, TICKS, WATCHLIST
 from quotelake.settings import QualitySettings
 from quotelake.sources.landing import LandingZone
 from quotelake.sources.topics import FolderTopic
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, bar, data_files, dicts, frame, land, message, millis, quote, response, tick, values
+from tests.support.rows import (
+    at,
+    bar,
+    data_files,
+    dicts,
+    frame,
+    land,
+    message,
+    millis,
+    quote,
+    response,
+    tick,
+    unreadable,
+    values,
+)
 
 
 def test_validation_can_reject_keep_or_be_switched_off(spark):
@@ -66,12 +80,10 @@ def test_recovery_adds_quoted_prices_once_and_nothing_else(spark, tmp_path):
 def test_a_scan_opens_no_file_of_other_hours_or_coins(spark, tmp_path):
     rows = [tick(10 * hour + n, coin, hour + 0.5) for hour in range(4) for n, coin in enumerate(["007", "a/b", "7"])]
     bronze.write_ticks(frame(spark, rows, TICKS), bronze.bronze_table(str(tmp_path)))
-    for path in data_files(tmp_path):
-        if not re.search("hour=[12]/coin_id=(007|a%2Fb)/", str(path)):
-            (tmp_path / path).write_bytes(b"made unreadable for the test")
     coins = frame(spark, [{"coin_id": coin} for coin in ("007", "007", "a/b", None)], WATCHLIST)
-    found = bronze.scan_hours(spark, str(tmp_path), at(1.25), at(3), coins)
-    assert values(found, "kafka_offset", "coin_id") == [(10, "007"), (11, "a/b"), (20, "007"), (21, "a/b")]
+    with unreadable(tmp_path, except_matching="hour=[12]/coin_id=(007|a%2Fb)/"):
+        found = bronze.scan_hours(spark, str(tmp_path), at(1.25), at(3), coins)
+        assert values(found, "kafka_offset", "coin_id") == [(10, "007"), (11, "a/b"), (20, "007"), (21, "a/b")]
 
 
 def test_compaction_merges_files_and_drops_replays_in_the_chosen_partitions(spark, tmp_path):
@@ -98,20 +110,32 @@ def test_a_wider_version_leaves_the_narrow_files_alone(spark, tmp_path):
     assert values(both, "schema_version", "high_24h") == [(1, None), (2, 2.5)]
 
 
-def test_camel_case_bronze_can_be_taken_over(spark, tmp_path):
-    rows = [
-        {"coinId": "007", "symbol": "s", "name": "n", "currentPrice": 2.5, "priceChangePercentage24h": -1.0},
-        {"coinId": "007", "symbol": "s", "name": "n", "currentPrice": 3.5, "kafkaPartition": 1, "kafkaOffset": 4},
+def test_camel_case_bronze_is_taken_over_once_beside_the_rows_that_are_there(spark, tmp_path):
+    plain = {"coinId": "007", "symbol": "s", "name": "n", "currentPrice": 2.5, "priceChangePercentage24h": -1.0}
+    traced = {**plain, "currentPrice": 3.5, "kafkaPartition": 0, "kafkaOffset": 4, "kafkaTimestamp": millis(at(4.5))}
+    hour = {"year": 2025, "month": 1, "day": 2, "hour": 5}
+    rows = [{**row, **hour} for row in (plain, plain, traced, {**traced, "coinId": "7"}, {**plain, "name": ""})]
+    land(tmp_path / "rows", rows, CAMEL_CASE_TICKS)
+    old = frame(spark, rows, CAMEL_CASE_TICKS).withColumn("kafkaPartition", F.col("kafkaPartition").cast("int"))
+    old.write.partitionBy(*hour, "coinId").parquet(str(tmp_path / "folders"))
+    old_files, table = data_files(tmp_path / "folders"), bronze.bronze_table(str(tmp_path / "new"))
+    bronze.write_ticks(frame(spark, [tick(4, "007", 4.2)], TICKS), table)
+
+    assert camel_case.import_table(spark, str(tmp_path / "folders"), table) == 1
+    next((tmp_path / "new").rglob("coin_id=7/*.parquet")).unlink()
+    assert camel_case.import_table(spark, str(tmp_path / "rows"), table) == 1
+    bronze.compact(spark, table)
+    assert values(camel_case.imported_rows(spark, table), "coin_id", "kafka_offset", "kafka_timestamp", "hour") == [
+        *[("007", None, None, 5)] * 2,
+        ("007", 4, at(4.5), 4),
+        ("7", 4, at(4.5), 4),
     ]
-    rows[1]["kafkaTimestamp"] = millis(at(4.5))
-    old = frame(spark, rows, versions.CAMEL_CASE_BRONZE).drop("year", "month", "day", "hour")
-    old.write.partitionBy("coinId").parquet(str(tmp_path / "old/year=2025/month=1/day=2/hour=5"))
-    ticks = versions.read_camel_case_bronze(spark, str(tmp_path / "old"))
-    bronze.write_ticks(ticks, bronze.bronze_table(str(tmp_path / "new")))
-    silver.build_prices(spark, str(tmp_path / "new"), str(tmp_path / "silver"))
-    assert values(ticks, "price_change_percentage_24h") == [None, -1.0]
+    assert data_files(tmp_path / "folders") == old_files
+    with unreadable(table.path, except_matching="hour=4/coin_id=007/"):
+        assert values(table.read(spark).where("coin_id = '007' AND hour = 4"), "current_price") == [1.0, 3.5]
+    silver.build_prices(spark, table.path, str(tmp_path / "silver"))
     bars = silver.read_bars(spark, str(tmp_path / "silver"))
-    assert values(bars, "coin_id", "ts", "price") == [("007", at(4), 3.5), ("007", at(5), 2.5)]
+    assert values(bars, "coin_id", "ts", "price") == [("007", at(4), 3.5), ("007", at(5), 2.5), ("7", at(4), 3.5)]
 
 
 def test_rebuilding_silver_replaces_its_rows_with_one_file_per_coin(spark, tmp_path):
@@ -140,21 +164,23 @@ def test_loads_revise_hours_in_any_order_and_only_once(spark, tmp_path, layout):
     ]
 
 
-def test_rebuilding_a_day_leaves_other_coins_files_untouched(spark, tmp_path):
-    prices = str(tmp_path)
+def test_rebuilding_a_day_reads_only_its_ticks_and_leaves_other_coins_files_untouched(spark, tmp_path):
+    prices, stored = str(tmp_path / "silver"), bronze.bronze_table(str(tmp_path / "bronze"))
     archive = [bar("alpha", -1, 1.0), bar("alpha", 3, 1.0), bar("emptied", 3, 1.0), bar("other", 3, 1.0)]
     silver.import_archive(frame(spark, archive, BARS), prices)
-    others = data_files(tmp_path / "coin_id=other")
+    others = data_files(f"{prices}/coin_id=other")
     ticks = frame(spark, [tick(0, "alpha", 5, 2.0), tick(1, "alpha", 24, 2.0), tick(2, "other", 5, 2.0)], TICKS)
     coins = frame(spark, [{"coin_id": "alpha"}, {"coin_id": "emptied"}], WATCHLIST)
+    bronze.write_ticks(ticks, stored)
     for _ in range(2):
-        silver.rebuild_day(ticks, prices, coins, date(2025, 1, 2))
+        with unreadable(stored.path, except_matching="day=2/.*/coin_id=alpha/"):
+            silver.rebuild_day(stored.path, prices, coins, date(2025, 1, 2))
         assert values(silver.read_bars(spark, prices), "coin_id", "ts", "price") == [
             ("alpha", at(-1), 1.0),
             ("alpha", at(5), 2.0),
             ("other", at(3), 1.0),
         ]
-    assert data_files(tmp_path / "coin_id=other") == others
+    assert data_files(f"{prices}/coin_id=other") == others
 
 
 def test_extending_features_equals_a_rebuild_and_appends_unless_a_bar_is_late(spark, tmp_path):

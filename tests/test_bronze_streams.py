@@ -13,14 +13,21 @@ from pyspark.errors import StreamingQueryException
 
 from quotelake.jobs import bronze
 from quotelake.schemas import COMMITS, MESSAGES, RESPONSES
-from quotelake.settings import StreamSettings
+from quotelake.settings import QualitySettings, StreamSettings
 from quotelake.sources.landing import LandingZone
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.topics import FolderTopic
 from quotelake.streaming import ingest
-from quotelake.streaming.bronze import ProgressLog, audit, ledger_table, start_audited_bronze, start_bronze
+from quotelake.streaming.bronze import (
+    ProgressLog,
+    audit,
+    ledger_table,
+    metrics_table,
+    start_audited_bronze,
+    start_bronze,
+)
 from quotelake.streaming.runner import StopRequested, wait_for
-from tests.support.rows import at, data_files, drain, frame, land, message, quote, response, values
+from tests.support.rows import at, data_files, dicts, drain, frame, land, message, quote, response, values
 
 
 @pytest.fixture
@@ -44,6 +51,17 @@ def test_ingest_goes_on_from_its_checkpoint_past_bad_bodies(spark, tmp_path, top
     assert values(topic.read(spark), "msg_key") == [b"a", b"b", b"c"]
 
 
+@pytest.mark.parametrize("ordered", [False, True])
+def test_polls_keep_their_landed_order_and_an_ordered_stream_sorts_them(spark, tmp_path, topic, ordered):
+    landing, polls = LandingZone(str(tmp_path / "landing")), [7 * n % 12 for n in range(12)]
+    for run in (0, 12):
+        land(landing.path, [response(run + n, [quote()], hours=run + n) for n in polls], RESPONSES)
+        wait_for(ingest.start_ingest(spark, landing, topic, drain(tmp_path), ordered=ordered))
+    sent = dicts(topic.read(spark).orderBy("kafka_offset") if ordered else topic.read(spark))
+    times = [row["kafka_timestamp"] for row in sent if ordered or row["kafka_timestamp"] < at(12)]
+    assert times == [at(n) for n in (range(24) if ordered else polls)]
+
+
 def test_debug_output_has_one_line_per_quote_and_no_credential(spark, tmp_path):
     landing, output = LandingZone(str(tmp_path / "landing")), tmp_path / "lines.txt"
     land(landing.path, [response(1, [quote("a", name="two\nlines"), quote("b")])], RESPONSES)
@@ -90,6 +108,57 @@ def test_a_half_written_batch_is_completed_and_finished_ones_are_not_read_again(
     assert values(table.read(spark), "coin_id") == ["a", "b", "c"]
 
 
+def test_a_batch_that_follows_a_dead_compaction_outlives_its_rerun(spark, tmp_path, topic, table, monkeypatch):
+    def die(self, rows, mode):
+        raise OSError("killed")
+
+    def compact_and_die(report):
+        if report.batch_id == 0:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+                patch.setattr(ParquetTable, "write", die)
+                bronze.compact(spark, table)
+
+    for offset in (0, 1):
+        land(topic.path, [message(offset, quote())], MESSAGES)
+    wait_for(start_bronze(spark, topic, table, drain(tmp_path), on_batch=compact_and_die))
+    bronze.compact(spark, table)
+    assert values(table.read(spark), "kafka_offset") == [0, 1]
+
+
+def test_a_plain_batch_is_read_once_and_counted_while_it_is_written(spark, tmp_path, topic, table, monkeypatch):
+    for rows in ([message(0, "{")], [], [message(1, quote()), message(2, quote()), message(3, "{")]):
+        land(topic.path, rows, MESSAGES)
+    monkeypatch.delattr("quotelake.streaming.bronze.cached")
+    reports = []
+    query = start_bronze(spark, topic, table, drain(tmp_path), on_batch=reports.append)
+    wait_for(query)
+    assert sorted(report.n_rows for report in reports) == [0, 0, 2]
+    assert max(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_metrics_follow_their_settings_and_count_a_replayed_batch_once(spark, tmp_path, topic, table, monkeypatch):
+    metrics, write = metrics_table(str(tmp_path / "metrics")), ParquetTable.write
+    rules = QualitySettings(max_null_percentage=50, metrics_interval_seconds=3600)
+
+    def fail_at_metrics(self, rows, mode):
+        if self == metrics:
+            raise OSError("killed")
+        write(self, rows, mode)
+
+    def run():
+        wait_for(start_bronze(spark, topic, table, drain(tmp_path), rules=rules, metrics=metrics))
+        return values(metrics.read(spark), "window_start", "n_messages", "n_rejected", "columns_over_limit")
+
+    land(topic.path, [message(0, quote(market_cap=1), 0.1), message(1, "{", 1)], MESSAGES)
+    assert run() == [(at(0), 1, 0, "total_volume,price_change_percentage_24h"), (at(1), 1, 1, None)]
+    land(topic.path, [message(2, quote(total_volume=1), 0.9), message(3, quote(price=None), 0.5)], MESSAGES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
+        patch.setattr(ParquetTable, "write", fail_at_metrics)
+        run()
+    assert run() == [(at(0), 3, 1, "price_change_percentage_24h"), (at(1), 1, 1, None)]
+    assert values(table.read(spark), "kafka_offset") == [0, 2]
+
+
 @pytest.mark.parametrize("reset, uncommitted", [("earliest", [10, 11]), ("latest", [11])])
 def test_a_group_resumes_from_its_positions_and_keeps_that_start(spark, tmp_path, table, reset, uncommitted):
     topic = FolderTopic(str(tmp_path / "topic"), group="bronze", reset=reset)

@@ -3,60 +3,88 @@
 import pytest
 
 from quotelake.cli.main import EXIT_BAD_SETTINGS, EXIT_DONE, EXIT_FAILED, build_parser, run_job
-from quotelake.schemas import BARS, CATALOG, MESSAGES, RESPONSES, TICKS
-from tests.support.rows import bar, data_files, land, message, quote, response, tick
+from quotelake.schemas import BARS, CAMEL_CASE_TICKS, CATALOG, MESSAGES, RESPONSES, TICKS
+from tests.support.rows import at, bar, land, message, quote, response, tick, values
 
 STREAM = "--checkpoint {d}/checkpoint --drain"
+TOPIC, TICK_TABLE = "--topic-folder {d}/topic", "--bronze {d}/ticks"
+
+# Commands, then the column to look at, behind its table's folder if {out} holds several, and its values.
 COMMANDS = [
-    f"ingest --source {{d}}/responses --topic-folder {{out}} --debug {STREAM}",
-    f"bronze --topic-folder {{d}}/topic --output {{out}} --preview {STREAM}",
-    f"audited-bronze --topic-folder {{d}}/topic --output {{d}}/b --quarantine {{d}}/q --ledger {{out}} {STREAM}",
-    f"live-prices --topic-folder {{d}}/topic --silver {{out}} {STREAM}",
-    f"live-metrics --topic-folder {{d}}/topic --output {{out}} --interval-seconds 30 {STREAM}",
-    f"live-features --bars {{d}}/bars --gold {{out}} {STREAM}",
-    f"live-dedup --bronze {{d}}/ticks --output {{out}} {STREAM}",
-    f"live-late-routing --bronze {{d}}/ticks --output {{out}} --delay-minutes 5 {STREAM};"
-    "repair-late --routed {out} --since 2025-01-01",
-    f"live-board --bronze {{d}}/ticks --catalog {{d}}/coins --output {{out}} {STREAM}",
-    f"live-sessions --bronze {{d}}/ticks --output {{out}} {STREAM}",
-    f"append --bronze {{d}}/ticks --output {{d}}/b; live-movers --bronze {{d}}/b --output {{out}} {STREAM}",
-    "backfill --topic-folder {d}/topic --output {d}/raw; silver --raw --bronze {d}/raw --silver {out}",
-    "load --topic-folder {d}/topic --output {out} --quarantine {d}/q; compact --output {out}",
-    "load --topic-folder {d}/topic --output {d}/b --quarantine {d}/q; recover --quarantine {d}/q --output {out}",
-    "silver-check --bronze {d}/ticks --silver {d}/bars --output {out}",
-    "strict-load --topic-folder {d}/topic --output {out} --partition-by year --compression gzip",
-    "silver-import --archive {d}/bars --silver {out}; silver-load --bronze {d}/ticks --silver {out} --load 1",
-    "silver-rebuild --bronze {d}/ticks --silver {out} --coins {d}/coins --day 2025-01-02",
-    "gold --silver {d}/bars --gold {d}/gold; export --gold {d}/gold --output {out} --files 1",
-    "gold-extend --silver {d}/bars --gold {out}",
-    "coins --bronze {d}/ticks --catalog {d}/coins --output {out}",
-    "medallion --topic-folder {d}/topic --lake {out}",
-    "responses-to-movers --source {d}/responses --lake {out}",
-    "skew-lab --bronze {d}/ticks --catalog {d}/coins --strategy salted --output {out}",
-    "query null_rate_gate --data {data} --output {out}",
+    (f"ingest --source {{d}}/responses --topic-folder {{out}} --debug {STREAM}", "msg_key", [b"alpha"]),
+    (f"ingest --source {{d}}/responses --topic-folder {{out}} --ordered --partitions 1 {STREAM}", "kafka_offset", [0]),
+    (f"bronze {TOPIC} --output {{out}} --preview --spread {STREAM}", "kafka_offset", [0]),
+    (f"bronze {TOPIC} --output {{d}}/b --metrics {{out}} --interval-seconds 7200 {STREAM}", "n_rejected", [2]),
+    (f"audited-bronze {TOPIC} --output {{d}}/b --quarantine {{d}}/q --ledger {{out}} {STREAM}", "n_messages", [3]),
+    (f"live-prices {TOPIC} --silver {{out}} {STREAM}", "price", [1.0]),
+    (f"live-metrics {TOPIC} --output {{out}} --interval-seconds 30 {STREAM}", "n_messages", [1, 2]),
+    (f"live-features --bars {{d}}/bars --gold {{out}} {STREAM}", "features_hourly/ma_24", [5.0]),
+    (f"live-dedup {TICK_TABLE} --output {{out}} {STREAM}", "current_price", [3.0]),
+    (
+        f"live-late-routing {TICK_TABLE} --output {{out}} --delay-minutes 5 {STREAM};"
+        "repair-late --routed {out} --since 2025-01-01",
+        "repaired_prices/price",
+        [3.0],
+    ),
+    (f"live-board {TICK_TABLE} --catalog {{d}}/coins --output {{out}} {STREAM}", "category", ["base"]),
+    (f"live-sessions {TICK_TABLE} --output {{out}} {STREAM}", "n_ticks", [1]),
+    (f"append {TICK_TABLE} --output {{d}}/b; live-movers --bronze {{d}}/b --output {{out}} {STREAM}", "low", [3] * 24),
+    ("import-camel-case --old {d}/old --output {out}", "current_price", [7.0]),
+    (f"backfill {TOPIC} --output {{d}}/raw; silver --raw --bronze {{d}}/raw --silver {{out}}", "price", [1.0]),
+    (f"load {TOPIC} --output {{out}} --quarantine {{d}}/q; compact --output {{out}}", "kafka_offset", [0]),
+    (
+        f"load {TOPIC} --output {{d}}/b --quarantine {{d}}/q; recover --quarantine {{d}}/q --output {{out}}",
+        "current_price",
+        [2.0],
+    ),
+    (f"silver-check {TICK_TABLE} --silver {{d}}/bars --output {{out}}", "finding", ["stale"]),
+    (f"strict-load {TOPIC} --output {{out}} --partition-by year --compression gzip", "kafka_offset", [0]),
+    (
+        f"silver-import --archive {{d}}/bars --silver {{out}}; silver-load {TICK_TABLE} --silver {{out}} --load 1",
+        "price",
+        [3.0],
+    ),
+    (f"silver-rebuild {TICK_TABLE} --silver {{out}} --coins {{d}}/coins --day 2025-01-02", "price", [3.0]),
+    ("gold --silver {d}/bars --gold {d}/g; export --gold {d}/g --output {out} --files 1", "top_movers_24h/high", [5.0]),
+    ("gold-extend --silver {d}/bars --gold {out}", "features_hourly/price", [5.0]),
+    ("gold-movers --silver {d}/bars --gold {out}", "top_movers_24h/last_price", [5.0]),
+    (f"refresh {TICK_TABLE} --silver {{d}}/s --gold {{out}} --load 1", "features_hourly/price", [3.0]),
+    (f"coins {TICK_TABLE} --catalog {{d}}/coins --output {{out}}", "ath", [3.0]),
+    (f"medallion {TOPIC} --lake {{out}}", "export/features_hourly/price", [1.0]),
+    ("responses-to-movers --source {d}/responses --lake {out}", "gold/top_movers_24h/last_price", [1.0]),
+    (f"skew-lab {TICK_TABLE} --catalog {{d}}/coins --strategy salted --output {{out}}", "n_rows", [1]),
+    ("query watchlist_freshness --data {d} --output {out}", "status", ["stuck"]),
 ]
 
 
 @pytest.fixture
-def run(spark, tmp_path, small_dir):
+def run(spark, tmp_path):
     land(tmp_path / "responses", [response(1, [quote()])], RESPONSES)
     # The broken message is made up for the test.
     land(tmp_path / "topic", [message(0, quote()), message(1, "{", hours=1), message(2, quote(price="2"))], MESSAGES)
-    land(tmp_path / "ticks", [tick(0)], TICKS)
-    land(tmp_path / "bars", [bar("alpha", 0, 1.0)], BARS)
-    land(tmp_path / "coins", [{"coin_id": "alpha"}], CATALOG)
+    land(tmp_path / "ticks", [tick(0, price=3.0, kafka_timestamp=at(1.1))], TICKS)
+    land(tmp_path / "old", [{"coinId": "a", "symbol": "s", "name": "n", "currentPrice": 7.0}], CAMEL_CASE_TICKS)
+    land(tmp_path / "bars", [bar("alpha", 0, 5.0)], BARS)
+    land(tmp_path / "coins", [{"coin_id": "alpha", "category": "base"}], CATALOG)
+    (tmp_path / "market_ticks.parquet").symlink_to("ticks")
+    (tmp_path / "coin_watchlist.parquet").symlink_to("coins")
 
     def run_line(line: str) -> int:
-        words = line.format(d=tmp_path, out=tmp_path / "out", data=small_dir).split()
+        words = line.format(d=tmp_path, out=tmp_path / "out").split()
         return run_job(spark, build_parser().parse_args(words))
 
     return run_line
 
 
-@pytest.mark.parametrize("lines", COMMANDS, ids=lambda lines: "+".join(line.split()[0] for line in lines.split(";")))
-def test_command_writes_its_output(run, tmp_path, lines):
+@pytest.mark.parametrize(
+    "lines, place, expected",
+    COMMANDS,
+    ids=["+".join(line.split()[0] for line in lines.split(";")) for lines, _, _ in COMMANDS],
+)
+def test_command_writes_its_output(spark, run, tmp_path, lines, place, expected):
     assert {run(line) for line in lines.split(";")} == {EXIT_DONE}
-    assert data_files(tmp_path / "out")
+    folder, _, column = place.rpartition("/")
+    assert values(spark.read.parquet(str(tmp_path / "out" / folder)), column) == expected
 
 
 def test_missing_broker_settings_are_named(run, caplog):

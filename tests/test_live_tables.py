@@ -12,11 +12,12 @@ from quotelake.schemas import MESSAGES, TICKS
 from quotelake.settings import QualitySettings
 from quotelake.sources.dataset import TABLE_SCHEMAS, Dataset
 from quotelake.sources.scans import stream_parquet
+from quotelake.sources.task_metrics import measure_tasks
 from quotelake.streaming import boards, dedup, lateness, monitoring, prices
 from quotelake.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import odd_rows
-from tests.support.rows import at, drain, land, message, quote, tick, values
+from tests.support.rows import at, data_files, drain, land, message, quote, tick, unreadable, values
 
 
 def forget_last_batch(checkpoint: str) -> None:
@@ -129,3 +130,45 @@ def test_interval_and_null_limit_are_settings(spark, run):
     rules = QualitySettings(max_null_percentage=50, metrics_interval_seconds=3600)
     metrics = monitoring.metrics_table(run(monitoring.start_quality_metrics, MESSAGES, batch, rules=rules)).read(spark)
     assert values(metrics, "window_start", "n_valid", "over_limit") == [(at(0), 2, False), (at(1), 1, True)]
+
+
+@pytest.mark.parametrize(
+    "start, columns, row_at, table",
+    [
+        (prices.start_hourly_prices, MESSAGES, lambda n, hours: message(n, quote(hours=hours), hours), ""),
+        (lateness.start_late_tick_routing, TICKS, lambda n, hours: tick(n, hours=hours), "closed_prices"),
+    ],
+)
+def test_a_batch_touches_no_other_hour_of_its_day(run, start, columns, row_at, table):
+    path = Path(run(start, columns, [row_at(hour, hour) for hour in range(4)]), table)
+    before = data_files(path)
+    with unreadable(path, except_matching="trade_hour=3/"):
+        run(start, columns, [row_at(9, 3.5)])
+    assert {file.parts[1] for file in data_files(path).keys() ^ before.keys()} == {"trade_hour=3"}
+
+
+@pytest.mark.parametrize("start", [dedup.start_first_sightings, monitoring.start_feed_sessions])
+def test_a_batch_reads_no_more_for_the_batches_before_it_in_its_hour(spark, run, start):
+    def rows_read(number: int) -> int:
+        batch = [tick(n, hours=n / 3600) for n in range(600 * number, 600 * (number + 1))]
+        return sum(values(measure_tasks(spark, lambda: run(start, TICKS, batch)), "input_rows"))
+
+    _, second, _, fourth = map(rows_read, range(4))
+    assert 600 <= fourth < second + 100
+
+
+def test_small_files_are_compacted_and_copies_are_still_recognised(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedup, "COMPACT_EVERY", 2)
+    halves = [[tick(offset) for offset in range(first, 128, 2)] for first in (0, 1)]
+    path = run(monitoring.start_feed_sessions, TICKS, *halves)
+    seen = tmp_path / "checkpoint" / "seen_offsets"
+    assert len(data_files(seen)) == 1 and values(spark.read.parquet(str(seen)), "offsets") == [-1, -1]
+    run(monitoring.start_feed_sessions, TICKS, [tick(63), tick(64), tick(128), tick(-1)])
+    assert values(monitoring.read_sessions(spark, path), "n_ticks") == [130]
+
+
+def test_first_sightings_are_compacted_without_changing(spark, run):
+    batches = [tick(0, hours=0.1)], [tick(1, hours=0.2)]
+    path = run(dedup.start_first_sightings, TICKS, *batches, compact_every=2)
+    run(dedup.start_first_sightings, TICKS, [tick(2, hours=0.1)], compact_every=2)
+    assert len(data_files(path)) == 1 and values(dedup.quotes_table(path).read(spark), "kafka_offset") == [0, 1]

@@ -35,6 +35,15 @@ def test_published_messages_hold_all_wire_fields_and_no_credential(spark, data_d
         assert fields["sourceUrl"] == row["source_url"]
 
 
+def test_ordered_publishing_numbers_each_coin_in_poll_order_within_one_partition(spark, data_dir):
+    published = ingest.topic_ordered_publish(spark, data_dir)
+    assert_matches_sql(published.drop("kafka_partition", "kafka_offset"), ingest_sql.ORDERED_QUOTES, data_dir)
+    rows = published.toPandas()
+    assert (rows.groupby("msg_key").kafka_partition.nunique() == 1).all()
+    assert 4 <= rows.dropna().kafka_partition.nunique() and rows.kafka_partition.between(0, 7).all()
+    assert all(sorted(own) == list(range(len(own))) for _, own in rows.groupby("kafka_partition").kafka_offset)
+
+
 def test_replayed_ticks_decode_to_the_stored_values(spark, data_dir):
     replayed = messages.ticks_to_json_records(spark, data_dir)
     assert_matches_sql(replayed.drop("msg_value"), messages_sql.REPLAYED_TICKS, data_dir)

@@ -82,19 +82,23 @@ def test_a_body_file_may_span_lines(spark, tmp_path):
     ]
 
 
-def test_only_a_topic_of_few_files_is_shuffled_before_parsing(spark, tmp_path):
-    topic, cores = FolderTopic(str(tmp_path)), spark.sparkContext.defaultParallelism
-
-    def n_tasks() -> int:
-        fixed = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-        with overridden(spark, fixed):
-            return topic.read(spark).select(F.spark_partition_id()).distinct().count()
-
-    land(tmp_path, [message(offset, quote()) for offset in range(50 * cores)], MESSAGES)
-    assert n_tasks() == cores
-    for _ in range(cores):
-        land(tmp_path, [], MESSAGES)
-    assert n_tasks() == 1
+@pytest.mark.parametrize("spread", [False, True])
+def test_an_input_is_shuffled_before_parsing_only_if_the_caller_says_so(spark, tmp_path, capsys, spread):
+    land(tmp_path, [message(0, quote())], MESSAGES)
+    for source in (FolderTopic(str(tmp_path), spread=spread), LandingZone(str(tmp_path), spread=spread)):
+        source.read(spark).explain()
+        assert ("Exchange" in capsys.readouterr().out) == spread
+
+
+def test_for_a_broker_each_key_is_handed_to_one_producer_in_poll_order(spark):
+    keys = [b"a", b"b", b"c", None]
+    rows = [message(n % 2, "", hours=-(n // 8), kafka_partition=n // 2 % 2, msg_key=keys[n % 7 % 4]) for n in range(80)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = dicts(topics.in_key_order(frame(spark, rows, MESSAGES)).withColumn("task", F.spark_partition_id()))
+    for key in keys:
+        own = [row for row in sent if row["msg_key"] == key]
+        order = [tuple(row[name] for name in topics.POLL_ORDER) for row in own]
+        assert (len({row["task"] for row in own}) == 1 and order == sorted(order)) == (key is not None)
 
 
 def test_overridden_settings_come_back_after_a_failure(spark):

@@ -1,6 +1,9 @@
 """Parquet tables: layout, odd partition values, and changes that break off."""
 
+import os
 import shutil
+import threading
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +13,11 @@ from pyspark.sql import functions as F
 from quotelake.schemas import BIGINT, STRING, schema
 from quotelake.session import overridden
 from quotelake.settings import SettingError
-from quotelake.sources import partitions, updates
+from quotelake.sources import files, locks, updates
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
 from tests.support.odd_tables import COINS
-from tests.support.rows import data_files, frame, land, values
+from tests.support.rows import data_files, frame, land, unreadable, values
 
 COUNTS = schema(group=STRING, item=BIGINT, n=BIGINT)
 
@@ -51,27 +54,42 @@ def test_a_table_that_does_not_exist_is_empty_but_no_input(spark, table):
 
 def test_any_text_survives_as_a_partition_value(spark, table, counts):
     groups = [*COINS, "", None, "..", "*" * 200, "line\nbreak", "back\\slash", "{a,b}"]
+    groups += ["nul\x00", "a._COPYING_", "~sha256-0", "é" * 124, "é" * 125, "/" * 83, "/" * 84]
     table.append(counts(*((group, item, 1) for item, group in enumerate(groups))))
     assert values(table.read(spark), "item", "group") == list(enumerate(groups))
 
 
-@pytest.mark.parametrize("most_listed", [1000, 1])
-def test_only_wanted_partitions_are_read(spark, table, counts, monkeypatch, most_listed):
-    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", most_listed)
+@pytest.mark.parametrize("n_unknown", [1, 1_500])
+def test_only_wanted_partitions_are_read_however_many_are_wanted(spark, table, counts, n_unknown):
     table.append(counts(("007", 1, 1), ("7", 2, 1), ("x" * 300, 3, 1), (None, 4, 1)))
-    wanted = counts(("007", 0, 0), ("x" * 300, 0, 0), (None, 0, 0), ("unknown", 0, 0))
-    assert values(table.read_partitions(wanted), "item") == [1, 3, 4]
+    wanted = counts(*((group, 0, 0) for group in ["007", "x" * 300, None, *(f"new-{n}" for n in range(n_unknown))]))
+    with unreadable(table.path, except_matching="^(?!group=7/)"):
+        assert values(table.read_partitions(wanted), "item") == [1, 3, 4]
 
 
-def test_folders_of_other_partitions_are_not_listed(spark, tmp_path, counts, monkeypatch):
-    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", 1)
+def test_folders_of_other_partitions_are_not_listed(spark, tmp_path, counts):
     table = ParquetTable(str(tmp_path), COUNTS, ("item",), ("n", "group"))
     table.append(counts(("a", 1, 1), ("b/c", 2, 1), ("d", 3, 1), ("a", 4, 2)))
-    for wanted, items, n_listed in [(["a"], [1], 1), (["b/c"], [2], 3), (["a", "d"], [1, 3], 3), (["unknown"], [], 0)]:
+    for wanted, items, n_listed in [(["a"], [1], 1), (["b/c"], [2], 3), (["a", "d"], [1, 3], 2), (["unknown"], [], 0)]:
         found = table.read_partitions(counts(*((group, 0, 1) for group in wanted)))
         assert (values(found, "item"), len(found.inputFiles())) == (items, n_listed)
 
 
+def test_an_ordinary_filter_skips_other_folders_and_any_reader_sees_the_real_text(spark, table, counts):
+    long_text = "a b" * 50
+    table.append(counts(("1", 1, 1), ("2", 2, 1), ("ü😀", 3, 1), (long_text, 4, 1)))
+    assert sorted(pq.read_table(table.path)["group"].to_pylist()) == ["1", "2", long_text, "ü😀"]
+    with unreadable(table.path, except_matching="group=(1|ü😀)/"):
+        assert values(table.read(spark).where("group IN ('1', 'ü😀')"), "item") == [1, 3]
+
+
+def test_an_export_keeps_its_number_of_files_beyond_the_limit_on_rows(spark, tmp_path, counts):
+    table = ParquetTable(str(tmp_path / "table"), COUNTS, ("item",), max_rows_per_file=2)
+    table.append(counts(*(("a", item, 1) for item in range(9))))
+    table.export(spark, str(tmp_path / "copy"), n_files=1)
+    assert [pq.read_metadata(tmp_path / "copy" / path).num_rows for path in data_files(tmp_path / "copy")] == [9]
+
+
 def test_a_partition_gets_one_file_also_in_a_session_without_adaptive_execution(spark, table):
     rows = spark.range(40, numPartitions=4).selectExpr("string(id % 2) AS group", "id AS item")
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -106,6 +124,15 @@ def test_a_folder_with_other_files_is_not_overwritten(table, counts, other):
     assert kept.read_text() == "kept"
 
 
+def test_a_foreign_file_is_noticed_as_the_last_of_thousands_of_entries(table, counts, monkeypatch):
+    names = [*(f"group={n}" for n in range(3_000)), "notes.txt"]
+    table.append(counts(("0", 1, 1)))
+    entry_names = files.entry_names
+    monkeypatch.setattr(files, "entry_names", lambda spark, at: names if at == table.path else entry_names(spark, at))
+    with pytest.raises(SettingError, match="holds other data"):
+        table.overwrite(counts(("a", 1, 1)))
+
+
 def test_a_table_is_overwritten_in_a_new_layout_but_not_by_another_table(spark, table, counts):
     table.append(counts(("a", 1, 1)))
     with pytest.raises(SettingError, match="holds other data"):
@@ -188,3 +215,49 @@ def test_a_rewrite_can_empty_a_partition(spark, table, counts):
     table.append(counts(("a", 1, 1), ("b", 1, 1), ("c", 1, 1)))
     updates.rewrite(table, counts(("a", 2, 2)), replaced=table.read(spark).where("group <> 'c'"))
     assert stored(spark, table) == [("a", 2, 2), ("c", 1, 1)]
+
+
+@pytest.mark.parametrize("group", ["a", "a/b [*] {%41} ü", "x" * 300])
+def test_rows_that_land_while_a_compaction_is_being_prepared_survive_it(spark, table, counts, monkeypatch, group):
+    write_text = files.write_text
+
+    def append_meanwhile(session, path, text=""):
+        if path.endswith("read_files.json"):
+            updates.append(table, counts((group, 1, 1), (group, 2, 1), ("other", 3, 1)))
+        write_text(session, path, text)
+
+    for _ in range(2):
+        table.append(counts((group, 1, 1)))
+    monkeypatch.setattr(files, "write_text", append_meanwhile)
+    updates.compact(spark, table)
+    assert values(table.read(spark), "item", "group") == [(1, group), (2, group), (3, "other")]
+
+
+def test_an_append_waits_while_a_compaction_replaces_files(spark, table, counts, monkeypatch):
+    appender, write = threading.Thread(target=updates.append, args=(table, counts(("a", 2, 1)))), ParquetTable.write
+
+    def write_after_a_while(self, rows, mode):
+        if mode == "overwrite_partitions":
+            appender.start()
+            appender.join(timeout=2)
+        write(self, rows, mode)
+
+    table.append(counts(("a", 1, 1), ("a", 1, 1)))
+    monkeypatch.setattr(ParquetTable, "write", write_after_a_while)
+    updates.compact(spark, table)
+    appender.join()
+    assert stored(spark, table) == [("a", 1, 1), ("a", 2, 1)]
+
+
+def test_a_killed_writer_holds_up_nobody_and_a_working_one_keeps_its_turn(spark, table, monkeypatch):
+    killed = Path(table.path, "_writers", "killed")
+    killed.parent.mkdir(parents=True)
+    killed.touch()
+    os.utime(killed, (0, 0))
+    monkeypatch.setattr(locks, "LEASE_SECONDS", 1)
+    with locks.exclusive(spark, table.path):
+        (own,) = set(killed.parent.glob("[0-9a-z]*")) - {killed}
+        taken_at = own.stat().st_mtime
+        time.sleep(1)
+        assert own.stat().st_mtime > taken_at
+    assert list(killed.parent.iterdir()) == [killed]
