@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import flattened, hashed_words, ngram_hashes
 from quotelake.llm.tasks import per_text, whole_text
+from quotelake.operators import slices
 from quotelake.operators.skew import summary_to_join
 from quotelake.scratch import Store
 from quotelake.session import send_code_with_tasks
 
 TERM_WORDS = 2
+ITEMS_PER_SLICE = 10_000
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 K1 = 1.2
@@ -98,11 +100,17 @@ def _weighted(entries: DataFrame) -> DataFrame:
 def weighted_items(
     items: DataFrame, store: Store, entry_words: int, min_item_words: int, min_question_words: int
 ) -> DataFrame:
-    """One row per distinct item of ``min_item_words`` or more: ``item_id``, ``words``, ``n_question``, ``entries``."""
+    """One row per distinct item of ``min_item_words`` or more: ``item_id``, ``words``, ``n_question``, ``entries``.
+
+    ``words_so_far`` adds up the lengths of the items, so that they can be cut into shards of a known size.
+    """
     question, answer = (per_text(part, _word_lists, pa.list_(pa.int64())) for part in ("question", "answer"))
     hashed = store(
         items.select("item_id", F.concat(question, answer).alias("words"), F.size(question).alias("n_question"))
         .distinct()
         .withColumn("item", F.monotonically_increasing_id())
     ).where(F.size("words") >= min_item_words)
-    return store(hashed.join(_weighted(store(_entries(hashed, entry_words, min_question_words))), "item"))
+    sliced = hashed.withColumn(slices.SLICE, slices.by_number("item", ITEMS_PER_SLICE))
+    counted = slices.with_running(sliced, [], ["item"], words_so_far=slices.total(F.size("words")))
+    weighted = _weighted(store(_entries(hashed, entry_words, min_question_words)))
+    return store(counted.join(weighted, "item").drop("item", slices.SLICE))

@@ -10,7 +10,6 @@ documents are scanned once for each shard.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.numbers import floor_div
 from quotelake.llm.arrays import flattened, ngram_hashes, offsets_of
 from quotelake.llm.benchmark_index import TERM_WORDS, weighted_items, word_hashes
 from quotelake.llm.tasks import per_text, shared, whole_text
@@ -47,7 +47,7 @@ class LeakSearch:
     ``min_question_overlap`` of its question's are found, and these are at least ``min_words`` or the whole item. An
     item shorter than one run could turn up anywhere by chance, and never counts.
 
-    ``shard_words`` bounds one shard of the index and changes no result.
+    A shard of the index holds at most ``shard_words`` beyond its first item. That changes no result.
     """
 
     stride_words: int = 64
@@ -125,7 +125,7 @@ class _Shard:
 
 
 def _leaks_in_shard(items: DataFrame, search: LeakSearch, text: Column) -> Column:
-    table = items.drop("item").toArrow()
+    table = items.toArrow()
     shard = shared(items.sparkSession, _Shard(table, search))
     leak = pa.struct({"item_id": table["item_id"].type, **EVIDENCE})
     return per_text(text, lambda texts: shard().leaks(texts), pa.list_(leak))
@@ -135,9 +135,9 @@ def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """One row per leak, led by the ``document`` column of ``texts``."""
     with scratch_tables(texts.sparkSession) as store:
         weighted = weighted_items(items, store, search.stride_words, search.run_words, search.min_words)
-        n_shards = math.ceil((weighted.select(F.sum(F.size("words"))).first()[0] or 1) / search.shard_words)
-        shard = F.pmod(F.xxhash64("item"), F.lit(n_shards))
-        found = [_leaks_in_shard(weighted.where(shard == number), search, texts["text"]) for number in range(n_shards)]
+        shard = floor_div(F.col("words_so_far") - 1, search.shard_words)
+        numbers = [number for (number,) in weighted.select(shard).distinct().collect()] or [0]
+        found = [_leaks_in_shard(weighted.where(shard == number), search, texts["text"]) for number in numbers]
     return reduce(DataFrame.union, (texts.select("document", F.inline(leaks)) for leaks in found))
 
 

@@ -52,8 +52,8 @@ def _encoded_runs(texts: DataFrame, encoder: Encoder, id_type: str) -> DataFrame
 def _with_global_start(runs: DataFrame) -> DataFrame:
     totals = runs.groupBy("partition").agg(F.sum("n_tokens").alias("total"))
     start = F.sum("total").over(Window.orderBy("partition")) - F.col("total")
-    # One row per input partition, however many documents these hold.
-    starts = F.broadcast(totals.select("partition", start.alias("partition_start")))
+    # One row per input partition. Once it is stored, the planner knows its size and broadcasts it if it may.
+    starts = stored(totals.select("partition", start.alias("partition_start")))
     return runs.join(starts, "partition").select(
         (F.col("partition_start") + F.col("tokens_before")).alias("global_start"), "doc_ids", "doc_offsets", "ids"
     )

@@ -24,7 +24,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences, and say where each piece of a document lies and what its ids sum to."""
+    """Pack all documents into sequences, and give each piece of a document with its place and its checksum."""
     documents = Corpus(spark, data_dir).read("documents")
     sequences = packing.pack_sequences(documents, default_encoder(), SEQUENCE_LENGTH, pad_powers_of_two=False)
     return packing.sequence_pieces(sequences).select(
@@ -93,7 +93,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token files, and read back where each one lies and what its ids sum to."""
+    """Write all documents as token files, and read back each one's place, length and checksum."""
     folder = work_folder(spark, "tokens")
     token_files.write_token_files(Corpus(spark, data_dir).read("documents"), folder, default_encoder(), SEQUENCE_LENGTH)
     return token_files.read_documents(spark, folder).select(

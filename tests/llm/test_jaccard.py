@@ -13,6 +13,7 @@ from quotelake.llm import queries, queries_sql
 from quotelake.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_documents
 from quotelake.llm.jaccard_tile import Tile
 from quotelake.settings import SettingError
+from quotelake.sources.task_metrics import measure_tasks
 from tests.llm.texts import ODD_ROWS, VERY_LONG, bag, cluttered, documents, edited, numbered, prose
 from tests.support.compare import assert_matches_sql
 
@@ -90,6 +91,14 @@ def test_the_suffix_filter_spares_a_pair_that_agrees_only_in_its_prefix():
     assert tile.candidates(1, np.ones(2, bool)).tolist() == []
 
 
+def test_large_groups_of_copies_and_near_copies_never_turn_into_their_pairs(spark):
+    texts = [*[prose(0, 100)] * 1_500, *(edited(prose(1, 100), seed, 1) for seed in range(1_500))]
+    found = []
+    tasks = measure_tasks(spark, lambda: found.extend(similar_documents(numbered(spark, texts)).collect()))
+    assert bag((row.component_id, row.n_links) for row in found) == {(0, 1_499): 1_500, (1_500, 1_499): 1_500}
+    assert sum(task.shuffle_write_rows for task in tasks.collect()) < 30 * len(texts)
+
+
 def test_odd_rows_have_their_documented_results(spark):
     docs = cluttered(documents(spark, [*ODD_ROWS, (20, VERY_LONG + " and more"), (21, "a row without an id")]))
     found = {row.doc_id: row for row in similar_documents(docs).collect()}

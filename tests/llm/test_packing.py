@@ -6,6 +6,7 @@ import pytest
 from quotelake.llm import queries
 from quotelake.llm.corpus import Corpus
 from quotelake.llm.packing import pack_sequences
+from quotelake.sources.task_metrics import measure_tasks
 from tests.llm.texts import ODD_ROWS, bag, documents, numbered, odd_documents, prose
 
 
@@ -57,7 +58,7 @@ def test_no_documents_give_no_sequences(spark, encoder):
     assert pack_sequences(documents(spark, []), encoder).collect() == []
 
 
-def test_the_query_sums_up_the_real_ids_of_each_piece(spark, small_dir, plain_ids):
+def test_the_query_checksums_the_real_ids_of_each_piece(spark, small_dir, plain_ids):
     ids = {row.doc_id: plain_ids(row.text) for row in Corpus(spark, small_dir).read("documents").collect()}
     pieces = queries.packed_pieces(spark, small_dir).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
@@ -65,3 +66,9 @@ def test_the_query_sums_up_the_real_ids_of_each_piece(spark, small_dir, plain_id
         expected = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(expected), len(ids[piece.doc_id]))
         assert piece.offset + piece.length <= 1024
+
+
+def test_only_the_windows_at_the_ends_of_runs_are_shuffled(spark, encoder):
+    docs = spark.range(400, numPartitions=4).selectExpr("id AS doc_id", "repeat('word ', 100) AS text")
+    tasks = measure_tasks(spark, lambda: pack_sequences(docs, encoder, 16).collect())
+    assert sum(task.shuffle_write_rows for task in tasks.collect()) <= 4 * 4

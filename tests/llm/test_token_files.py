@@ -88,7 +88,7 @@ def test_a_task_that_dies_publishes_nothing_and_its_repeat_does(tmp_path):
     assert path.read_bytes() == b"whole"
 
 
-def test_the_query_sums_up_the_real_ids_of_each_document(spark, small_dir, plain_ids):
+def test_the_query_checksums_the_real_ids_of_each_document(spark, small_dir, plain_ids):
     expected, start = [], 0
     for row in Corpus(spark, small_dir).read("documents").orderBy("doc_id").collect():
         ids = np.array(plain_ids(row.text), "<u4")
