@@ -15,6 +15,7 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.json_values import accept_repeated_names
 from quotelake.settings import SettingError
 
 
@@ -54,19 +55,27 @@ class Said:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each element of the list at ``path``, or for the record itself. ``roles`` renames speakers."""
+    """A turn for each element of the list at ``path``, or for the record itself. ``roles`` renames speakers.
+
+    A message that has its text in a list of ``parts`` gives that in place of ``text``.
+    """
 
     path: str | None
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
+    parts: str | None = None
 
     def paths(self) -> set[str]:
-        return {f"{self.path}[].{inner}" if self.path else inner for inner in (self.role, self.text)}
+        prefix = f"{self.path}[]." if self.path else ""
+        return {prefix + inner for inner in (self.role, self.text, self.parts) if inner}
 
     def turns(self, record: Column) -> Column:
         messages = F.try_variant_get(record, f"$.{self.path}", "array<variant>") if self.path else F.array(record)
-        return F.transform(messages, lambda message: _turn(self._role(message), _text_at(message, self.text)))
+        return F.transform(messages, lambda message: _turn(self._role(message), self._text(message)))
+
+    def _text(self, message: Column) -> Column:
+        return F.coalesce(*(_text_at(message, path) for path in (self.parts, self.text) if path))
 
     def _role(self, message: Column) -> Column:
         role = _text_at(message, self.role)
@@ -103,8 +112,11 @@ LAYOUTS = (
         [SYSTEM, Said("user", "instruction", addition="input"), Said("assistant", "output")],
         ["system", "input", "output"],
     ),
-    Layout("messages", [SYSTEM, Messages("messages", "role", "content")], ["system", "prompt"]),
-    Layout("message_parts", [SYSTEM, Messages("messages", "role", "content[].text")]),
+    Layout(
+        "messages",
+        [SYSTEM, Messages("messages", "role", "content", parts="content[].text")],
+        ["system", "prompt", "messages[].content", "messages[].content[].text"],
+    ),
     Layout("conversations", [SYSTEM, Messages("conversations", "from", "value", SPEAKERS)]),
     Layout("single_turn", [Messages(None, "role", "text")], []),
 )
@@ -148,7 +160,9 @@ def recognise(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     """For each row (conv_id, position, record): its ``paths``, their ``fingerprint``, its ``layout`` and ``turns``.
 
     ``record`` is JSON text. Where it is of no known layout, the last two are null; where it is null or malformed, all.
+    A record beyond the limits of Spark's JSON parser, such as 20 million characters in a string, counts as malformed.
     """
+    accept_repeated_names(records.sparkSession)
     known = sorted(set().union(*(paths for layout in layouts for paths in layout.path_sets())))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
     turns = [F.when(F.col("layout") == layout.name, layout.turns(F.col("value"))) for layout in layouts]
@@ -168,12 +182,19 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     return counted.agg(F.count("*").alias("n_records"), F.max("paths").alias("example_paths"))
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *, strict: bool = False) -> DataFrame:
     """One row per turn: ``conv_id``, the record's ``position``, the ``step`` in the record, ``role`` and ``text``.
 
     A conversation may be one record or many, in different layouts. In a message, a null role or text is empty; a
-    null field of fixed role gives no turn. Records without a layout give none either, and ``layout_census`` counts
-    them. Null ids and positions are passed on, repeated rows repeat their turns, and other columns are ignored.
+    null field of fixed role gives no turn. A record without a layout fails a ``strict`` job; otherwise it gives no
+    turn, and ``layout_census`` counts it. Null ids and positions are passed on, repeated rows repeat their turns,
+    and other columns are ignored.
     """
-    turns = recognise(records, layouts).select("conv_id", "position", F.posexplode_outer("turns").alias("step", "turn"))
-    return turns.where(F.col("step").isNotNull()).select("conv_id", "position", "step", "turn.*")
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("no layout fits a record of conversation"), "conv_id"))
+    turns = F.coalesce("turns", refusal) if strict else F.col("turns")
+    return (
+        recognise(records, layouts)
+        .select("conv_id", "position", F.posexplode_outer(turns).alias("step", "turn"))
+        .where(F.col("step").isNotNull())
+        .select("conv_id", "position", "step", "turn.*")
+    )

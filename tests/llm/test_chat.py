@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from quotelake.llm.chat import ChatTemplate, format_conversations
 from quotelake.llm.chat_layouts import LAYOUTS, Layout, Messages, Said, canonical_turns, layout_census, recognise
@@ -43,6 +44,8 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
         {"instruction": "Q", "input": "", "output": "A"},
         {"prompt": "Q", "messages": [{"role": "user", "content": "Q"}, {"content": "A", "role": "assistant", "n": 1}]},
         {"messages": [{"role": "user", "content": [{"text": "Q"}]}, {"role": "assistant", "content": parts}]},
+        {"messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": parts}]},
+        '{"prompt": "repeated name", "prompt": "Q", "completion": "A"}',
         {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
     ]
     assert turns_by_record(canonical_turns(cluttered(records(spark, values))), len(values)) == [EXCHANGE] * len(values)
@@ -67,6 +70,8 @@ def test_records_of_no_layout_give_no_turns_and_are_counted(spark):
     mixed = {"question": "Q", "output": "A", "extra": [{"x": 1}]}
     values = records(spark, [None, '{"prompt": "cut', "[1]", {}, mixed, {"prompt": "Q"}, {"prompt": "R", "id": 1}])
     assert canonical_turns(values).count() == 2
+    with pytest.raises(SparkRuntimeException, match="no layout fits a record of conversation 4"):
+        canonical_turns(values.where("conv_id >= 4"), strict=True).collect()
     census = layout_census(values).collect()
     assert bag((row.layout, row.n_records, *(row.example_paths or [])) for row in census) == bag(
         [(None, 2), (None, 2), (None, 1, "extra[].x", "output", "question"), ("prompt", 2, "prompt")]
