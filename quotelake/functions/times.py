@@ -21,6 +21,7 @@ ZONED_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+
 
 # First and last epoch millisecond of the years 1 to 9999.
 EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+EARLIEST_MICROS = 1000 * EPOCH_MILLIS_RANGE[0]
 
 
 def micros(span: timedelta) -> int:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import DAY, EPOCH_MILLIS_RANGE, micros, utc_date
+from quotelake.functions.times import DAY, utc_date
 from quotelake.jobs import coin_dates, silver
 from quotelake.jobs.catalog import coin_bucket
 from quotelake.jobs.silver import BAR_KEY, BY_DATE
@@ -18,7 +18,6 @@ from quotelake.operators.bars import last_bars, own_bars, usable_bars, with_earl
 from quotelake.schemas import BARS, DATE, FEATURES, INT, MOVERS, schema
 from quotelake.scratch import cached
 from quotelake.sources import updates
-from quotelake.sources.scans import empty_rows
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
 
@@ -103,10 +102,11 @@ def _affected_features(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
 
 def build_movers(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Replace ``top_movers_24h`` with the summary of silver's last 24 hours, trusting nothing from earlier runs."""
-    _write_movers(silver_path, gold_path, None, empty_rows(spark, BARS), empty_rows(spark, BARS))
+    recent = silver.recent_bars(spark, silver_path, DAY)
+    _write_movers(gold_path, recent, movers.latest_bars(recent.before))
 
 
-def refresh_movers(spark: SparkSession, silver_path: str, gold_path: str, changed: DataFrame | None = None) -> None:
+def refresh_movers(spark: SparkSession, silver_path: str, gold_path: str, *changed: DataFrame) -> None:
     """Replace ``top_movers_24h`` without reading any silver date before that of the previous window's start.
 
     Bars on older dates that were added or revised since the last run must be passed as ``changed``.
@@ -114,20 +114,20 @@ def refresh_movers(spark: SparkSession, silver_path: str, gold_path: str, change
     state = last_bars_table(gold_path)
     updates.begin(spark, state)
     since = updates.last_recorded(spark, state, WINDOW_START)
-    known = empty_rows(spark, BARS) if since is None else state.read(spark)
-    _write_movers(silver_path, gold_path, since, known, empty_rows(spark, BARS) if changed is None else changed)
+    if since is None:
+        build_movers(spark, silver_path, gold_path)
+        return
+    recent = silver.recent_bars(spark, silver_path, DAY, since)
+    revisions = (usable_bars(bars).where(F.unix_micros("ts") <= recent.start) for bars in changed)
+    _write_movers(gold_path, recent, movers.latest_bars(state.read(spark), recent.before, *revisions))
 
 
-def _write_movers(silver_path: str, gold_path: str, since: int | None, known: DataFrame, changed: DataFrame) -> None:
+def _write_movers(gold_path: str, recent: silver.Recent, last_bars_before: DataFrame) -> None:
     """The last bars are stored first. A repeated run starts from them and finds the same window again."""
-    spark, state = known.sparkSession, last_bars_table(gold_path)
-    bars, newest = silver.read_bars(spark, silver_path, since), silver.newest_bar_micros(spark, silver_path)
-    start = 1000 * EPOCH_MILLIS_RANGE[0] if newest is None else newest - micros(DAY)
-    in_window = F.col("ts") > F.timestamp_micros(F.lit(start))
-    current = bars.union(usable_bars(changed).select(*BARS.names)).where(~in_window)
-    updates.replace_all(state, movers.latest_bars(current, known).withColumn("bucket", coin_bucket()))
-    updates.record(spark, state, Receipt(WINDOW_START, start))
-    movers_table(gold_path).overwrite(movers.top_movers(bars.where(in_window), state.read(spark)))
+    spark, state = recent.window.sparkSession, last_bars_table(gold_path)
+    updates.replace_all(state, last_bars_before.withColumn("bucket", coin_bucket()))
+    updates.record(spark, state, Receipt(WINDOW_START, recent.start))
+    movers_table(gold_path).overwrite(movers.top_movers(recent.window, state.read(spark)))
 
 
 def export(spark: SparkSession, gold_path: str, export_path: str, n_files: int = EXPORT_FILES) -> None:

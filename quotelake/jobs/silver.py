@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime, time
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import DAY, HOUR, date_literal, period_start, utc_date, utc_hour
+from quotelake.functions.times import DAY, EARLIEST_MICROS, HOUR, date_literal, micros, period_start, utc_date, utc_hour
 from quotelake.jobs import bronze
 from quotelake.operators import wire
 from quotelake.operators.bars import hourly_bars, usable_bars
 from quotelake.operators.ticks import TICK_ORDER, usable_ticks
 from quotelake.schemas import BARS, BIGINT, DATE, INT, MESSAGE_ID, TIMESTAMP, schema
 from quotelake.scratch import cached, checkpointed
-from quotelake.sources import files, updates
+from quotelake.sources import updates
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
 
@@ -50,34 +50,42 @@ def hour_columns() -> dict[str, Column]:
     return {"trade_date": utc_date("ts"), "trade_hour": utc_hour("ts")}
 
 
-def _stored_dates(spark: SparkSession, silver_path: str) -> list[str]:
-    """The dates of the folders, newest first; none unless silver is stored by date or hour."""
-    folders = (name.partition("=") for name in files.entry_names(spark, silver_path))
-    return sorted((unquote(value) for name, _, value in folders if name == "trade_date"), key=_date_order, reverse=True)
+def read_bars(spark: SparkSession, silver_path: str) -> DataFrame:
+    return usable_bars(prices_table(silver_path).read_input(spark)).select(*BARS.names)
 
 
-def _date_order(text: str) -> tuple[int, ...]:
-    return tuple(map(int, text.rsplit("-", 2)))
+class Recent(NamedTuple):
+    """The bars up to ``start``, which is in epoch microseconds, and the ``window`` of those after it."""
 
+    start: int
+    before: DataFrame
+    window: DataFrame
 
-def read_bars(spark: SparkSession, silver_path: str, since_micros: int | None = None) -> DataFrame:
-    """The usable bars, or only those from the date of ``since_micros`` on. Older dates are then not opened."""
-    rows = prices_table(silver_path).read_input(spark)
-    if since_micros is not None:
-        since = period_start(F.timestamp_micros(F.lit(since_micros)), DAY)
-        by_date = _stored_dates(spark, silver_path)
-        rows = rows.where(F.col("trade_date") >= utc_date(since) if by_date else F.col("ts") >= since)
-    return usable_bars(rows).select(*BARS.names)
 
+def recent_bars(spark: SparkSession, silver_path: str, span: timedelta, since: int = EARLIEST_MICROS) -> Recent:
+    """The usable bars from the date of ``since`` on, cut ``span`` before the newest of them.
 
-def newest_bar_micros(spark: SparkSession, silver_path: str) -> int | None:
-    """The time of the newest usable bar. Of a table stored by date, only the newest date that has one is read."""
-    bars = usable_bars(prices_table(silver_path).read_input(spark))
-    for day in _stored_dates(spark, silver_path) or [None]:
-        candidates = bars.where(F.col("trade_date") == F.lit(day).cast("date")) if day else bars
-        if (newest := candidates.select(F.unix_micros(F.max("ts"))).first()[0]) is not None:
-            return newest
-    return None
+    Of a table stored by date, older dates are not even listed, and either part opens only its own dates.
+    """
+
+    def moment(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number))
+
+    def start_within(candidates: Iterable[DataFrame]) -> int:
+        newest = (bars.select(F.unix_micros(F.max("ts"))).first()[0] for bars in candidates)
+        return next((found - micros(span) for found in newest if found is not None), since)
+
+    table, ts, day = prices_table(silver_path).as_stored(spark), F.col("ts"), F.col("trade_date")
+    if table.partition_by[:1] == BY_DATE:
+        dates = table.first_partitions(spark).where(day >= utc_date(moment(since)))
+        bars = usable_bars(table.read_partitions(dates))
+        newest_first = sorted((number for (number,) in dates.select(F.unix_date(day)).collect()), reverse=True)
+        start = start_within(bars.where(F.unix_date(day) == number) for number in newest_first)
+        before, window = bars.where(day <= utc_date(moment(start))), bars.where(day >= utc_date(moment(start)))
+    else:
+        before = window = usable_bars(table.read_input(spark)).where(ts >= period_start(moment(since), DAY))
+        start = start_within([window])
+    return Recent(start, before.where(ts <= moment(start)), window.where(ts > moment(start)))
 
 
 def bars_of(ticks: DataFrame, silver_path: str) -> DataFrame:

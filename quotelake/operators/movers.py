@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ from quotelake.schemas import BARS
 UNKNOWN_CATEGORY = "unknown"
 
 
-def latest_bars(current: DataFrame, known: DataFrame) -> DataFrame:
-    """Each coin's last bar among both. Where both have it, ``current`` has the right figures."""
-    both = current.select(*BARS.names, F.lit(True).alias("is_current")).union(known.select(*BARS.names, F.lit(False)))
+def latest_bars(*versions: DataFrame) -> DataFrame:
+    """Each coin's last bar in any of the ``versions``. Where several have it, the last of them is right."""
+    numbered = (bars.select(*BARS.names, F.lit(number).alias("version")) for number, bars in enumerate(versions))
     # A number as the order keeps the aggregate in a hash table, so a long history is not sorted.
-    order = 2 * F.unix_micros("ts") + F.col("is_current").cast("int")
-    return both.groupBy("coin_id").agg(*(F.max_by(name, order).alias(name) for name in BARS.names[1:]))
+    order = len(versions) * F.unix_micros("ts") + F.col("version")
+    figures = [F.max_by(name, order).alias(name) for name in BARS.names if name != "coin_id"]
+    return reduce(DataFrame.union, numbered).groupBy("coin_id").agg(*figures)
 
 
 def top_movers(window: DataFrame, bars_before: DataFrame) -> DataFrame:

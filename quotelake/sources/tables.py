@@ -9,6 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +107,14 @@ class ParquetTable:
         """
         return self._read(wanted[0].sparkSession, wanted)
 
+    def first_partitions(self, spark: SparkSession) -> DataFrame:
+        """The values of the first partition column, a number or a date, from the names of the top folders alone."""
+        column = self.schema[self.partition_by[0]]
+        folders = (name.partition("=") for name in files.entry_names(spark, self.path))
+        texts = pa.array([unquote(text) for name, _, text in folders if name == column.name], pa.string())
+        named = spark.createDataFrame(pa.table({column.name: texts}))
+        return named.select(F.col(column.name).try_cast(column.dataType))
+
     def read_files(self, spark: SparkSession, uris: Collection[str]) -> DataFrame:
         """The rows in some of the table's files, named as ``DataFrame.inputFiles`` does."""
         paths = [re.sub(r"[{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in uris]

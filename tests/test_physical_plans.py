@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from quotelake.jobs import gold, medallion, silver
 from quotelake.plans import bar_history, ingest, market, messages, quality, tick_history
+from quotelake.schemas import BARS, TICKS
+from quotelake.sources.task_metrics import measure_tasks
+from tests.support.rows import bar, frame, land, tick
 
 
 @pytest.fixture
@@ -74,3 +78,23 @@ def test_quotes_collapse_in_two_shuffles(plan_of):
 
 def test_only_the_watched_coins_ticks_are_aggregated(plan_of):
     assert re.search(r"HashAggregate.*\n.*Project.*\n.*LeftSemi", plan_of(quality.watchlist_freshness))
+
+
+def rows_read_and_shuffled(spark, job) -> tuple[int, int]:
+    return tuple(measure_tasks(spark, job).selectExpr("sum(input_rows)", "sum(shuffle_write_rows)").first())
+
+
+def test_silver_reads_bronze_once_and_shuffles_bars_and_not_ticks(spark, tmp_path):
+    bronze, prices = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    land(bronze, [tick(n, hours=n / 1000) for n in range(5_000)], TICKS)
+    assert rows_read_and_shuffled(spark, lambda: silver.build_prices(spark, bronze, prices)) == (5_000, 2 * 5)
+
+
+def test_the_movers_read_history_once_and_a_refresh_not_at_all(spark, tmp_path):
+    lake = medallion.Lake(str(tmp_path))
+    silver.import_archive(frame(spark, [bar("a", hour, 1.0) for hour in range(720)], BARS), lake.silver, silver.BY_DATE)
+    read, shuffled = rows_read_and_shuffled(spark, lambda: gold.build_movers(spark, lake.silver, lake.gold))
+    assert 720 <= read < 720 + 48
+    # The window's 24 bars are shuffled twice, and of the 30 dates only their names and a last bar per task.
+    assert shuffled < 2 * 24 + 2 * 30 + 10
+    assert rows_read_and_shuffled(spark, lambda: gold.refresh_movers(spark, lake.silver, lake.gold))[0] < 96
