@@ -21,6 +21,9 @@ from quotelake.settings import require_positive
 STEM_LENGTHS = range(3, 13)
 LONGEST_WORD = 40
 
+# A stem also matches words that were never seen, so it must stand for at least this many different ones.
+MIN_STEM_WORDS = 4
+
 # The log-likelihood that a term must gain over chance. It is also the price of each term, which makes one stem
 # win over the many words that it covers.
 MIN_EVIDENCE = 8.0
@@ -73,8 +76,10 @@ def _candidates(words: DataFrame, base_rate: float) -> DataFrame:
         .agg(
             F.sum(F.when(_is_ordinary(), 0).otherwise(F.col("n_toxic"))).alias("toxic"),
             F.sum(F.when(_is_ordinary(), 1).otherwise(F.col("n_clean"))).alias("clean"),
+            F.count_if(~_is_ordinary()).alias("n_words"),
         )
         .where(F.col("toxic") > F.col("clean"))
+        .where(F.col("start").endswith(" ") | (F.col("n_words") >= MIN_STEM_WORDS))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = (toxic + base_rate) / (toxic + clean + 1)

@@ -69,6 +69,7 @@ def test_an_empty_lexicon_finds_nothing_and_a_letterless_term_is_refused(spark):
 def test_words_stems_and_exceptions_are_learned_but_not_the_words_of_near_copies(spark):
     clean = [f"{prose(number, 60)} grumpet" for number in range(200)]
     toxic = [f"{prose(number, 60)} yurk grump{prose(number, 1)}" for number in range(200, 230)]
+    toxic[0] += " yurt"
     copies = [f"{prose(999, 400)} yurk innocent {number}" for number in range(40)]
     marks = [(number, int(number >= 200)) for number in range(270)]
     docs = cluttered(numbered(spark, [*clean, *toxic, *copies, None]))
