@@ -14,10 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import flattened
 from quotelake.llm.characters import SPACE, letter_table, spaced_words
 from quotelake.llm.samples import lot, lot_limit
 from quotelake.llm.tasks import per_text, shared
@@ -34,7 +33,8 @@ STEP_CHARACTERS = 4096
 EXCERPT_LENGTHS = (5, 16, 50, 160)
 CALIBRATION_SHARE = 0.2
 
-BAG = pa.struct({"buckets": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
+# A bag's 32-bit buckets and shares travel as plain bytes, which numpy then uses without another copy.
+BAG = pa.struct({"n_subwords": pa.int64(), "buckets": pa.binary(), "shares": pa.binary()})
 VERDICT = pa.struct({"language": pa.string(), "confidence": pa.float64(), "is_familiar": pa.bool_()})
 
 
@@ -114,22 +114,24 @@ def _sampled_texts(labelled: DataFrame, max_documents: int) -> DataFrame:
     )
 
 
-def _bags(texts: DataFrame) -> pa.Table:
+def _bag(points: np.ndarray) -> tuple[int, bytes, bytes]:
+    found = np.concatenate([*subword_buckets(points)], dtype=np.int32)
+    buckets, counts = np.unique(found, return_counts=True)
+    return len(found), buckets.tobytes(), (counts / max(len(found), 1)).astype(np.float32).tobytes()
+
+
+def _bags(texts: DataFrame) -> list[Row]:
     """The subwords of each whole text and of its excerpts. No bag has more entries than there are buckets."""
     table = shared(texts.sparkSession, letter_table())
-
-    def count_subwords(batch: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        buckets = (np.concatenate([*subword_buckets(spaced_words(text, table()))]) for text in batch.to_pylist())
-        return [tuple(part.astype(np.int32) for part in np.unique(found, return_counts=True)) for found in buckets]
+    bag = per_text("part", lambda parts: [_bag(spaced_words(part, table())) for part in parts.to_pylist()], BAG)
 
     def excerpt(length: int) -> Column:
         start = F.pmod(F.hash("text", F.lit(length)), F.greatest(F.length("text") - length, F.lit(1)))
         return F.substr("text", start + 1, F.lit(length))
 
     versions = F.posexplode(F.array("text", *map(excerpt, EXCERPT_LENGTHS))).alias("version", "part")
-    bags = texts.select("language", "place", versions).withColumn("bag", per_text("part", count_subwords, BAG))
-    order = [(name, "ascending") for name in ("language", "place", "version")]
-    return bags.select("language", "place", "version", "bag.*").toArrow().sort_by(order)
+    bags = texts.select("language", "place", versions).select("language", "place", "version", bag.alias("bag"))
+    return sorted(row for row in bags.collect() if row.bag.n_subwords)
 
 
 def _descend(model: LanguageModel, examples: list[_Example], n_steps: int, rate: float) -> None:
@@ -183,19 +185,16 @@ def train_language_model(
     require_positive(max_documents=max_documents, dimensions=dimensions, epochs=epochs, learning_rate=learning_rate)
     labelled = docs.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"))
     bags = _bags(_sampled_texts(labelled.where(F.col("language").isNotNull()), max_documents))
-    (buckets, offsets), counts = flattened(bags["buckets"]), flattened(bags["counts"])[0]
-    filled = np.flatnonzero(np.diff(offsets))
-    languages, indices = np.unique(np.asarray(bags["language"])[filled], return_inverse=True)
+    languages = sorted({row.language for row in bags})
     training, calibration = [], []
-    for row, language, place in zip(filled, indices, np.asarray(bags["place"])[filled]):
-        entries = slice(offsets[row], offsets[row + 1])
-        n_subwords = counts[entries].sum()
-        example = _Example(language, buckets[entries], (counts[entries] / n_subwords).astype(np.float32), n_subwords)
-        (training if place % round(1 / CALIBRATION_SHARE) else calibration).append(example)
+    for language, place, _, (n_subwords, buckets, shares) in bags:
+        entries = np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)
+        examples = training if place % round(1 / CALIBRATION_SHARE) else calibration
+        examples.append(_Example(languages.index(language), *entries, n_subwords))
 
     weights = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32)
     embeddings = np.zeros((2**BUCKET_BITS, dimensions), np.float32)
-    model = LanguageModel(languages.tolist(), embeddings, weights, np.zeros(2**BUCKET_BITS, bool))
+    model = LanguageModel(languages, embeddings, weights, np.zeros(2**BUCKET_BITS, bool))
     if training:
         _descend(model, training, epochs * len(training), learning_rate)
     return _calibrated(model, calibration) if calibration else model

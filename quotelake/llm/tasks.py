@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -49,12 +50,12 @@ def per_text(text: ColumnOrName, compute: Callable[[pa.Array], list | pa.Array],
 def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size. Each Python worker unpacks it once and keeps it from task to task."""
     send_code_with_tasks()
-    broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
+    broadcast = spark.sparkContext.broadcast({"pickled": zlib.compress(cloudpickle.dumps(model), level=1)})
 
     def unpack() -> Model:
         parcel = broadcast.value
         if "model" not in parcel:
-            parcel["model"] = pickle.loads(parcel.pop("pickled"))
+            parcel["model"] = pickle.loads(zlib.decompress(parcel.pop("pickled")))
         return parcel["model"]
 
     return unpack
