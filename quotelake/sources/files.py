@@ -30,6 +30,12 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """An existing path in full: with the file system that Spark would use for it, and behind any mount table."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names directly inside a folder, fetched as they are needed; none if it does not exist."""
     system, location = _locate(spark, folder)
