@@ -9,7 +9,8 @@ in rare-first order, two similar sets must share one of their first few. It runs
    set is sent only to the pairs of blocks in which it may find a partner.
 4. ``jaccard_tile`` joins one such pair of blocks. Two sets meet in only one of them, so they are verified once.
 
-Links are counted and merged into components without ever becoming rows.
+Links are counted and merged into components without ever becoming rows. Exact copies cost nothing extra. A
+group of distinct near copies is spread over many tasks, but counting its links takes work in the square of its size.
 """
 
 from __future__ import annotations

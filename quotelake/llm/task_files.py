@@ -27,10 +27,15 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def require_unused_folder(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds anything: nothing is ever replaced, and two outputs must not mix."""
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Make an output folder and return its full path, which means the same place on every machine.
+
+    One that holds anything is refused: nothing is ever replaced, and two outputs must not mix.
+    """
     if any(files.entry_names(spark, folder)):
         raise SettingError(f"the output folder {folder} is not empty")
+    files.make_folder(spark, folder)
+    return files.resolved(spark, folder)
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -106,7 +106,7 @@ def write_token_files(
     """
     require_positive(sequence_length=sequence_length, batch_sequences=batch_sequences)
     spark = docs.sparkSession
-    task_files.require_unused_folder(spark, folder)
+    folder = task_files.claim_folder(spark, folder)
     encoder_here = shared(spark, encoder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A shard that lacks tokens fails the job.
     """
-    manifest = read_manifest(spark, folder)
+    manifest, folder = read_manifest(spark, folder), files.resolved(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):

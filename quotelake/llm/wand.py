@@ -1,7 +1,7 @@
 """Block-max WAND over an inverted index, for thousands of queries in step.
 
 See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). The threshold is fixed here, so
-the result is every entry that reaches it. Each round of the loop makes one WAND move for every unfinished query.
+the result is every entry that reaches it. Each turn of the loop makes one WAND move for every unfinished query.
 """
 
 from __future__ import annotations

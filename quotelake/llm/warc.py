@@ -110,8 +110,7 @@ def write_warc(
     Null html is an empty payload, a missing URL is written as ``about:blank``, and spaces and control characters
     in a URL are percent-encoded. Other columns are ignored, and no rows give no archives.
     """
-    task_files.require_unused_folder(pages.sparkSession, folder)
-    files.make_folder(pages.sparkSession, folder)
+    folder = task_files.claim_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +159,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     send_code_with_tasks()
     header = F.col("headers")
     return (
-        listing.load(path)
+        listing.load(files.resolved(spark, path))
         .select("path")
         .mapInArrow(_read_archives, from_arrow_schema(RECORDS))
         .withColumns(

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from quotelake.llm.tokens import Encoder
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎    　",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000",
     *"aZ7.,!?'é漢😀«\x00",
     *["  ", "\n\n", "'s", "'ll", "word", "<|endoftext|>"],
 ]

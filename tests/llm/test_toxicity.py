@@ -24,8 +24,8 @@ def test_disguised_spellings_match_and_harmless_ones_do_not(spark):
     cases = {
         "1d10t": ["idiot*"],
         "ІDІОТS": ["idiot*"],
-        "ｉｄ​ｉ𝐨ｔ": ["idiot*"],
-        "l̶o̶s̶e̶r̶": ["loser"],
+        "ｉｄ\u200bｉ𝐨ｔ": ["idiot*"],
+        "l\u0336o\u0336s\u0336e\u0336r\u0336": ["loser"],
         "10$3r!!": ["loser"],
         "loser$$$": ["loser"],
         "Shut,\n  UP": ["shut up"],

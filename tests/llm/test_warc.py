@@ -72,6 +72,12 @@ def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
         write_warc(pages(spark, PAGES), str(tmp_path))
 
 
+def test_tasks_find_the_folder_behind_a_path_that_only_hadoop_understands(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./all", tmp_path.as_uri())
+    write_warc(pages(spark, PAGES[:2]), "viewfs://crawls/all/first")
+    assert list((tmp_path / "first").glob("*.warc.gz")) and read_warc(spark, "viewfs://crawls/all").count() == 2
+
+
 def test_a_revisit_without_its_response_has_no_original(spark, tmp_path):
     write_warc(pages(spark, PAGES[:2]), str(tmp_path))
     revisits = read_warc(spark, str(tmp_path)).where(F.col("record_type") == "revisit")

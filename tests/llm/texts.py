@@ -35,7 +35,7 @@ ODD_ROWS = [
     (3, " \t\n "),
     (4, "?!"),
     (5, "one"),
-    (6, "Ünïcödé 漢字 😀\x00 line break"),
+    (6, "Ünïcödé 漢字 😀\x00 line\u2028break"),
     (7, "a row that comes twice"),
     (7, "a row that comes twice"),
     (8, "one id with two texts"),
