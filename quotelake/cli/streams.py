@@ -111,10 +111,16 @@ def live_features(spark: SparkSession, args: Namespace) -> None:
     wait_for(prices.start_hourly_features(bars, args.gold, stream_settings(args)))
 
 
-@command("live-dedup", *FROM_BRONZE, option("--horizon-minutes", "drop ticks later than this", type=_minutes))
+@command(
+    "live-dedup",
+    *FROM_BRONZE,
+    option("--horizon-minutes", "drop ticks later than this", type=_minutes),
+    option("--compact-every", "batches between compactions, or 0 for none", type=int, default=dedup.COMPACT_EVERY),
+)
 def live_dedup(spark: SparkSession, args: Namespace) -> None:
     """Pass each quote on once."""
-    wait_for(dedup.start_first_sightings(_ticks(spark, args), args.output, stream_settings(args), args.horizon_minutes))
+    ticks, settings = _ticks(spark, args), stream_settings(args)
+    wait_for(dedup.start_first_sightings(ticks, args.output, settings, args.horizon_minutes, args.compact_every))
 
 
 @command(

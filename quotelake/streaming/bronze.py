@@ -102,17 +102,19 @@ def start_bronze(
 
     With a log of ``commits``, a new checkpoint starts from the positions of the topic's group. A ``metrics`` table
     is kept current from the same reading of the topic. A batch is cached only if it is needed more than once: for
-    metrics, for a preview, or to find what a broken-off run has already stored of it.
+    metrics, for a preview, to find what a broken-off run has already stored of it, or to spare a table without
+    partitions the file that Spark would write even for no rows.
     """
     is_kept = F.col("is_valid") | F.lit(not rules.reject_invalid)
 
     def store(batch: Batch) -> None:
         started = time.perf_counter()
-        if metrics or preview or (batch.may_be_replay and table.exists(spark)):
+        if metrics or preview or not table.partition_by or (batch.may_be_replay and table.exists(spark)):
             with cached(batch.rows) as rows:
                 ticks = rows.where(is_kept)
                 n_rows, lines = ticks.count(), _preview(ticks) if preview else None
-                batch.append_once(table, ticks)
+                if n_rows:
+                    batch.append_once(table, ticks)
                 if metrics:
                     _add_metrics(metrics, quality.ingest_counts(rows, is_kept, rules), rules, batch)
         else:

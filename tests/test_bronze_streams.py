@@ -136,6 +136,12 @@ def test_a_plain_batch_is_read_once_and_counted_while_it_is_written(spark, tmp_p
     assert max(progress.numInputRows for progress in query.recentProgress) == 3
 
 
+def test_an_empty_batch_adds_no_file_to_a_table_without_partitions(spark, tmp_path, topic):
+    land(topic.path, [message(0, "{")], MESSAGES)
+    wait_for(start_bronze(spark, topic, bronze.bronze_table(str(tmp_path / "bronze"), ()), drain(tmp_path)))
+    assert data_files(tmp_path / "bronze") == {}
+
+
 def test_metrics_follow_their_settings_and_count_a_replayed_batch_once(spark, tmp_path, topic, table, monkeypatch):
     metrics, write = metrics_table(str(tmp_path / "metrics")), ParquetTable.write
     rules = QualitySettings(max_null_percentage=50, metrics_interval_seconds=3600)
