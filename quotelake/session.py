@@ -15,6 +15,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh or micro-batch generates more classes than the default of 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An application has one user, so tasks need not ask its session for every class that generated code names.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
