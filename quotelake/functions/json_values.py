@@ -29,7 +29,7 @@ QUOTED = r'"(?:[^"\\]+|\\.)*+"'
 # How a boolean, an object, an array or a number that lost its spelling looks once ``from_json`` has made it text.
 NOT_SURELY_TEXT = r'\A(?:(?:true|false|0|-?\d+\.\d+(?:E-?\d+)?)\z|"-?Infinity"|[{\[])'
 
-# How many brackets deep a pattern follows the elements of an array. A quote needs two.
+# How many brackets deep a pattern follows an element of an array. A flat quote needs one.
 PATTERN_DEPTH = 8
 
 

@@ -199,9 +199,11 @@ def compact(spark: SparkSession, table: ParquetTable, where: Column | str | None
 
     ``where`` limits this to the partitions with a matching row.
     """
-    table = table.as_stored(spark)
-    updates.begin(spark, table)
-    updates.compact(spark, table, None if where is None else table.read(spark).where(where))
+    table, wanted = table.as_stored(spark), None
+    if where is not None:
+        updates.begin(spark, table)
+        wanted = checkpointed(table.read(spark).where(where).select(*table.partition_by).distinct())
+    updates.compact(spark, table, wanted)
 
 
 def partition_report(spark: SparkSession, table: ParquetTable) -> DataFrame:

@@ -115,10 +115,11 @@ class ParquetTable:
         named = spark.createDataFrame(pa.table({column.name: texts}))
         return named.select(F.col(column.name).try_cast(column.dataType))
 
-    def read_files(self, spark: SparkSession, uris: Collection[str]) -> DataFrame:
-        """The rows in some of the table's files, named as ``DataFrame.inputFiles`` does."""
+    def read_files(self, uris: Collection[str], wanted: DataFrame) -> DataFrame:
+        """Like ``read_partitions``, but from some files only, named as ``DataFrame.inputFiles`` does."""
         paths = [re.sub(r"[{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in uris]
-        return self._from_files(scan_parquet(spark, self.path, self._file_schema(), paths))
+        stored = scan_parquet(wanted.sparkSession, self.path, self._file_schema(), paths)
+        return self._from_files(PartitionChoice.of(self._to_files(wanted), self.partition_by).keep(stored))
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
         """The rows as a stream of the files that are there and that arrive later."""

@@ -173,7 +173,7 @@ def _take_over_arrivals(spark: SparkSession, table: ParquetTable, journal: str,
     """Add to a compaction's journal the keys that have reached its partitions in other files."""
     staged, key = _staged(spark, table, journal), list(table.key)
     if arrived := set(table.read_partitions(staged).inputFiles()) - read_files:
-        rows = table.read_files(spark, arrived).join(staged.select(key), key, "left_anti").dropDuplicates(key)
+        rows = table.read_files(arrived, staged).join(staged.select(key), key, "left_anti").dropDuplicates(key)
         rows.to(table.schema).write.mode("append").parquet(f"{journal}/rows")
 
 

@@ -226,11 +226,11 @@ def test_rows_that_land_while_a_compaction_is_being_prepared_survive_it(spark, t
             updates.append(table, counts((group, 1, 1), (group, 2, 1), ("other", 3, 1)))
         write_text(session, path, text)
 
-    for _ in range(2):
-        table.append(counts((group, 1, 1)))
+    table.append(counts((group, 1, 1)))
+    table.append(counts((group, 1, 1), ("other", 4, 1)))
     monkeypatch.setattr(files, "write_text", append_meanwhile)
-    updates.compact(spark, table)
-    assert values(table.read(spark), "item", "group") == [(1, group), (2, group), (3, "other")]
+    updates.compact(spark, table, wanted=counts((group, 0, 0)))
+    assert values(table.read(spark), "item", "group") == [(1, group), (2, group), (3, "other"), (4, "other")]
 
 
 def test_an_append_waits_while_a_compaction_replaces_files(spark, table, counts, monkeypatch):
