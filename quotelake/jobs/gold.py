@@ -1,7 +1,8 @@
 """The gold layer: ``features_hourly``, ``top_movers_24h``, and compact copies of both for dashboards.
 
 Both tables can be rebuilt from silver or kept current without its history. For that, each has a companion with
-one row per coin: the dates on which the coin has features, and its last bar before the movers' window.
+one row per coin: the dates on which the coin has features, and its last bar before the movers' window. A rebuild
+that is not ``for_updates`` leaves the companion out; should an update follow, that reads the history once to make it.
 """
 
 from __future__ import annotations
@@ -40,16 +41,17 @@ def last_bars_table(gold_path: str) -> ParquetTable:
     return ParquetTable.inside(gold_path, "last_bars", schema(BARS, bucket=INT), ("coin_id",), ("bucket",))
 
 
-def write_features(bars: DataFrame, gold_path: str) -> None:
+def write_features(bars: DataFrame, gold_path: str, *, for_updates: bool = True) -> None:
     table = features_table(gold_path)
     rows = features.hourly_features(usable_bars(bars), "market_cap", "volume")
     table.overwrite(rows.withColumn("trade_date", utc_date("ts")))
-    coin_dates.ensure_index(bars.sparkSession, table)
+    if for_updates:
+        coin_dates.ensure_index(bars.sparkSession, table)
 
 
-def build_features(spark: SparkSession, silver_path: str, gold_path: str) -> None:
+def build_features(spark: SparkSession, silver_path: str, gold_path: str, *, for_updates: bool = True) -> None:
     """Replace ``features_hourly`` with the features of all bars in silver."""
-    write_features(silver.read_bars(spark, silver_path), gold_path)
+    write_features(silver.read_bars(spark, silver_path), gold_path, for_updates=for_updates)
 
 
 def extend_features(bars: DataFrame, gold_path: str) -> None:
@@ -100,10 +102,15 @@ def _affected_features(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
     )
 
 
-def build_movers(spark: SparkSession, silver_path: str, gold_path: str) -> None:
+def build_movers(spark: SparkSession, silver_path: str, gold_path: str, *, for_updates: bool = True) -> None:
     """Replace ``top_movers_24h`` with the summary of silver's last 24 hours, trusting nothing from earlier runs."""
     recent = silver.recent_bars(spark, silver_path, DAY)
-    _write_movers(gold_path, recent, movers.latest_bars(recent.before))
+    last_bars_before = movers.latest_bars(recent.before)
+    if for_updates:
+        _write_movers(gold_path, recent, last_bars_before)
+    else:
+        updates.withdraw(spark, last_bars_table(gold_path), WINDOW_START)
+        movers_table(gold_path).overwrite(movers.top_movers(recent.window, last_bars_before))
 
 
 def refresh_movers(spark: SparkSession, silver_path: str, gold_path: str, *changed: DataFrame) -> None:

@@ -63,8 +63,8 @@ def run_from_topic(spark: SparkSession, topic: Topic, lake: Lake, export_files:
     """From the topic's earliest messages through raw bronze and silver to both gold tables and their export."""
     bronze.backfill_raw(spark, topic, lake.raw)
     silver.build_prices(spark, lake.raw, lake.silver, raw=True)
-    gold.build_features(spark, lake.silver, lake.gold)
-    gold.build_movers(spark, lake.silver, lake.gold)
+    gold.build_features(spark, lake.silver, lake.gold, for_updates=False)
+    gold.build_movers(spark, lake.silver, lake.gold, for_updates=False)
     gold.export(spark, lake.gold, lake.export, export_files)
 
 
@@ -94,4 +94,4 @@ def run_from_responses(spark: SparkSession, landing: LandingZone, lake: Lake) ->
     wait_for(start_ingest(spark, landing, lake.topic, lake.drain("ingest")))
     wait_for(start_bronze(spark, lake.topic, bronze.bronze_table(lake.bronze, bronze.BY_HOUR), lake.drain("bronze")))
     silver.build_prices(spark, lake.bronze, lake.silver, order=FETCH_ORDER)
-    gold.build_movers(spark, lake.silver, lake.gold)
+    gold.build_movers(spark, lake.silver, lake.gold, for_updates=False)

@@ -23,22 +23,22 @@ REFRESH_RUNS_UNTIL = (datetime(2024, 12, 30, 12, 30),)
 def gold_features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly price with its return, moving averages, volatility and z-score."""
     path = work_folder(spark, "gold")
-    gold.build_features(spark, Dataset(spark, data_dir).path("price_archive"), path)
+    gold.build_features(spark, Dataset(spark, data_dir).path("price_archive"), path, for_updates=False)
     return gold.features_table(path).read(spark).select(*FEATURES.names)
 
 
 def gold_top_movers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's performance and volatility over the last 24 hours, biggest movers first."""
     path = work_folder(spark, "gold")
-    gold.build_movers(spark, Dataset(spark, data_dir).path("price_archive"), path)
+    gold.build_movers(spark, Dataset(spark, data_dir).path("price_archive"), path, for_updates=False)
     return gold.movers_table(path).read(spark).orderBy("mover_rank")
 
 
 def gold_compact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both gold tables, and sum up each coin from the exported copies as a dashboard would."""
     archive, lake = Dataset(spark, data_dir).path("price_archive"), medallion.Lake(work_folder(spark, "export"))
-    gold.build_features(spark, archive, lake.gold)
-    gold.build_movers(spark, archive, lake.gold)
+    gold.build_features(spark, archive, lake.gold, for_updates=False)
+    gold.build_movers(spark, archive, lake.gold, for_updates=False)
     gold.export(spark, lake.gold, lake.export)
     return (
         gold.features_table(lake.export)

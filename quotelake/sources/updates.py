@@ -131,6 +131,13 @@ def record(spark: SparkSession, table: ParquetTable, receipt: Receipt) -> None:
     files.write_text(spark, _receipt_path(table, receipt.source), str(receipt.number))
 
 
+def withdraw(spark: SparkSession, table: ParquetTable, source: str) -> None:
+    """Void a source's receipt, also one that a broken-off change was about to record."""
+    begin(spark, table)
+    if last_recorded(spark, table, source) is not None:
+        files.write_text(spark, _receipt_path(table, source))
+
+
 def last_recorded(spark: SparkSession, table: ParquetTable, source: str) -> int | None:
     """The number on the source's latest receipt, if it has one."""
     number = files.read_text(spark, _receipt_path(table, source))

@@ -1,5 +1,7 @@
 """Both gold tables follow silver load by load, equal a rebuild, and leave its history unread."""
 
+import os
+
 import pytest
 
 from quotelake.jobs import gold, medallion, silver
@@ -77,3 +79,22 @@ def test_a_rebuild_forgets_the_bars_that_silver_no_longer_has(spark, lake):
         gold.build_movers(spark, lake.silver, lake.gold)
         assert values(gold.movers_table(lake.gold).read(spark), "vol_24h") == [None] * bool(bars)
         assert gold.last_bars_table(lake.gold).read(spark).isEmpty()
+
+
+def test_a_rebuild_that_is_not_for_updates_writes_only_the_two_tables(spark, lake):
+    plain = f"{lake.root}/plain"
+    gold.build_features(spark, lake.silver, plain, for_updates=False)
+    gold.build_movers(spark, lake.silver, plain, for_updates=False)
+    assert sorted(os.listdir(plain)) == ["features_hourly", "top_movers_24h"]
+    assert "_index" not in os.listdir(gold.features_table(plain).path)
+    for table_at in (gold.features_table, gold.movers_table):
+        assert_same_rows(table_at(plain).read(spark), table_at(lake.gold).read(spark))
+
+
+def test_an_update_after_such_a_rebuild_trusts_no_older_companion(spark, lake, refresh):
+    other_history = [bar("silent", hour, 50.0) for hour in (-280, -279)] + [bar("steady", 0, 7.0)]
+    silver.import_archive(frame(spark, other_history, BARS), lake.silver, silver.BY_DATE)
+    gold.build_features(spark, lake.silver, lake.gold, for_updates=False)
+    gold.build_movers(spark, lake.silver, lake.gold, for_updates=False)
+    refresh(1, tick(1, "silent", 2, 10.0), tick(2, "silent", 3, 10.0))
+    assert_equals_a_rebuild(spark, lake)
