@@ -66,24 +66,31 @@ def format_conversations(
     *,
     loss_roles: Collection[str] = ("assistant",),
     positions_per_part: int = 256,
+    turns_per_section: int = 1024,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, with ``n_turns``, the ``formatted`` text and its ``loss_mask``.
+    """One row per ``conv_id``, ``part`` and ``section`` with ``n_turns``, the ``formatted`` text and its ``loss_mask``.
 
     ``turns`` has the columns that ``canonical_turns`` gives. A part covers ``positions_per_part`` positions, so a
-    usual conversation is one row while an endless one is spread over many; parts in ascending order add up to the
-    whole. The mask lists the texts of the ``loss_roles`` as spans (start, length), in code points from 0.
+    usual conversation is one row while an endless one is spread over many tasks. A part into which ties crowd more
+    than ``turns_per_section`` turns goes on in further sections, so no row grows without bound. Rows in ascending
+    order add up to the whole. A mask lists its row's texts of the ``loss_roles`` as spans (start, length), in code
+    points from 0.
 
     A null role or text is empty. Turns that tie in position and step go by role and text, and repeated ones stay.
     Turns without a position form a last part, whose number is null. A null id is a conversation like any other.
     Other columns are ignored, and no rows give no rows.
     """
-    require_positive(positions_per_part=positions_per_part)
+    require_positive(positions_per_part=positions_per_part, turns_per_section=turns_per_section)
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.divider))
     tail = template.closing + "\n"
     in_order = Window.partitionBy("conv_id", "part").orderBy("position", "step", "role", "text")
     end = F.sum(F.length("written")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     length = F.col("body_length")
     span = F.struct((F.col("end") - len(tail) - length).alias("start"), length.alias("length"))
+
+    def in_section(span: Column) -> Column:
+        return span.withField("start", span["start"] - F.col("section_start"))
+
     return (
         turns.select(
             "conv_id",
@@ -97,10 +104,13 @@ def format_conversations(
         .withColumn("body", template.escape(F.col("text")))
         .withColumns({"written": F.concat(head, "body", F.lit(tail)), "body_length": F.length("body").cast("long")})
         .withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", floor_div(F.col("place") - 1, turns_per_section).alias("section"))
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(F.struct("place", "written")))["written"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_mask"),
+            F.min(F.col("end") - F.length("written")).alias("section_start"),
         )
+        .withColumn("loss_mask", F.transform("loss_mask", in_section))
+        .drop("section_start")
     )

@@ -32,7 +32,7 @@ def turns_by_record(found, n_records):
 
 def read_back(formatted, template):
     read = template.read_turns("formatted").alias("turns"), template.read_masked("formatted", "loss_mask").alias("loss")
-    return formatted.select("conv_id", "part", *read).collect()
+    return formatted.select("conv_id", "part", "section", *read).collect()
 
 
 def test_every_layout_gives_the_same_canonical_turns(spark):
@@ -128,6 +128,15 @@ def test_nulls_ties_repeats_and_long_conversations_have_their_documented_results
     }
 
 
+@pytest.mark.parametrize("position", [0, None])
+def test_turns_crowded_into_one_position_go_on_in_sections_with_masks_of_their_own(spark, position):
+    texts = sorted(["same"] * 6 + [f"é{'</turn>' * number}" for number in range(5)])
+    turns = turn_rows(spark, [(None, position, 0, "assistant", text) for text in texts])
+    found = read_back(format_conversations(turns, turns_per_section=4), ChatTemplate())
+    assert {row.section: row.loss for row in found} == {0: texts[:4], 1: texts[4:8], 2: texts[8:]}
+    assert all([turn.text for turn in row.turns] == row.loss for row in found)
+
+
 def test_records_become_text_in_one_shuffle_one_parse_and_no_python(spark):
     plan = final_plan(format_conversations(canonical_turns(records(spark, [{"prompt": "Q"}]))))
     assert plan.count("Exchange") == plan.count("parseJson") == 1 and not re.search("Python|Arrow|Pandas", plan)
