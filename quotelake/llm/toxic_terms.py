@@ -1,20 +1,21 @@
 """Learning a toxicity lexicon from labelled documents, in whatever languages these are written.
 
 Spark counts the toxic and the clean documents that use each word, and sums the counts over every word stem.
-Words and stems that lean towards the toxic side far beyond chance become terms. Ordinary words that happen
-to start with such a stem become its exceptions.
+Words and stems that lean towards the toxic side far beyond chance become terms, unless they only ever stand beside
+much stronger ones. Ordinary words that happen to start with such a stem become its exceptions.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.fingerprints import OrderMinHash
 from quotelake.llm.samples import lot, lot_limit
-from quotelake.llm.toxicity import ENGLISH_INSULTS, Lexicon, folded_text
+from quotelake.llm.toxicity import ENGLISH_INSULTS, Lexicon, folded_text, with_toxicity
 from quotelake.scratch import scratch_tables
 from quotelake.settings import require_positive
 
@@ -28,6 +29,9 @@ MIN_STEM_WORDS = 4
 # win over the many words that it covers.
 MIN_EVIDENCE = 8.0
 
+# How much of one toxic text a term must account for in all.
+MIN_CREDIT = 0.25
+
 # Near copies mostly agree in this. Counted one by one, they would make every rare word of a toxic text look toxic.
 COPY_MARK = OrderMinHash(kmer_length=24, tuple_size=1, n_hashes=1)
 
@@ -102,6 +106,31 @@ def _best_cover(candidates: list[Row]) -> list[Row]:
     return chosen_below[""]
 
 
+def _term(candidate: Row) -> str:
+    return f"{candidate.start}*".removesuffix(" *")
+
+
+def _without_bystanders(candidates: list[Row], toxic_texts: DataFrame) -> list[Row]:
+    """Credit each toxic text to its terms in proportion to their evidence, and keep those that earn enough.
+
+    A rare word of a passage that several toxic texts share leans towards them too, but explains none of them.
+    """
+    if not candidates:
+        return []
+    evidence = {_term(candidate): candidate.evidence for candidate in candidates}
+    terms = toxic_texts.sparkSession.createDataFrame(pa.table({"term": [*evidence], "evidence": [*evidence.values()]}))
+    credited = (
+        with_toxicity(toxic_texts, Lexicon(evidence))
+        .select(F.xxhash64("text").alias("text_hash"), F.explode_outer("toxic_terms").alias("term"))
+        .join(F.broadcast(terms), "term")
+        .withColumn("share", F.col("evidence") / F.sum("evidence").over(Window.partitionBy("text_hash")))
+        .groupBy("term")
+        .agg(F.sum("share").alias("credit"))
+    )
+    needed = {row.term for row in credited.where(F.col("credit") >= MIN_CREDIT).collect()}
+    return [candidate for candidate in candidates if _term(candidate) in needed]
+
+
 def _exceptions(words: DataFrame, stems: list[str], max_terms: int) -> list[str]:
     under_stem = F.array(*[F.left("word", F.lit(length)).isin(stems) for length in {len(stem) for stem in stems}])
     ordinary = words.where(_is_ordinary() & F.array_contains(under_stem, True))
@@ -130,13 +159,15 @@ def learn_lexicon(
     is_toxic = F.col(label_column).cast("boolean").cast("int")
     labels = labels.select(F.col(id_column).alias("doc_id"), is_toxic.alias("toxic"))
     with scratch_tables(docs.sparkSession) as store:
-        words = store(_word_counts(_labelled_texts(docs, labels, max_labels)))
+        texts = store(_labelled_texts(docs, labels, max_labels))
+        words = store(_word_counts(texts))
         n_toxic, n_clean = words.select(F.sum("n_toxic"), F.sum("n_clean")).first()
         if not n_toxic or not n_clean:
             return base
         candidates = _candidates(words, n_toxic / (n_toxic + n_clean))
         chosen = _best_cover(candidates.orderBy(F.desc("evidence"), "start").take(max_terms))
+        chosen = _without_bystanders(chosen, texts.where(F.col("toxic") == 1))
         stems = [term.start for term in chosen if not term.start.endswith(" ")]
         exceptions = _exceptions(words, stems, max_terms) if stems else []
-    weights = {f"{term.start}*".removesuffix(" *"): term.weight for term in chosen}
+    weights = {_term(candidate): candidate.weight for candidate in chosen}
     return Lexicon({**base.weights, **weights}, (*base.exceptions, *exceptions))

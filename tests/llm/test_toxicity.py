@@ -78,6 +78,16 @@ def test_words_stems_and_exceptions_are_learned_but_not_the_words_of_near_copies
     assert lexicon.exceptions == ("grumpet",)
 
 
+def test_a_rare_word_is_learned_if_it_explains_its_texts_but_not_if_it_stands_beside_common_insults(spark):
+    clean = [prose(number, 60) for number in range(1000)]
+    common = [f"{prose(number, 60)} yurk gworp snarf" for number in range(1000, 1100)]
+    with_bystander = [f"{prose(number, 60)} yurk gworp snarf innocent" for number in range(1100, 1105)]
+    rare = [f"{prose(number, 60)} zonk" for number in range(1105, 1110)]
+    docs = numbered(spark, [*clean, *common, *with_bystander, *rare])
+    lexicon = learn_lexicon(docs, labels(spark, [(number, int(number >= 1000)) for number in range(1110)]), NOTHING)
+    assert lexicon.weights.keys() == {"yurk", "gworp", "snarf", "zonk"}
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 1)], [(0, 0)]], ids=["none", "toxic only", "clean only"])
 def test_without_both_labels_the_base_lexicon_stays(spark, marks):
     assert learn_lexicon(numbered(spark, ["some words"]), labels(spark, marks)) == ENGLISH_INSULTS
