@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.jaccard_tile import in_indexing_prefix, in_probing_prefix, link_tile, reaches
@@ -53,6 +53,16 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+def _one_per_id(rows: DataFrame, value: str, order: Column) -> DataFrame:
+    """Of the rows (doc_id, value) that repeat an id, the least in ``order``. Rows without an id all stay.
+
+    The repeated ids are found first, so only their rows are aggregated, and each task passes on one of each.
+    """
+    repeated = stored(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    least = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.min_by(value, order).alias(value))
+    return rows.join(repeated, "doc_id", "anti").unionByName(least)
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     alike = [F.first(name).alias(name) for name in ("size", "family", "shingles")]
     return (
@@ -146,6 +156,7 @@ def similar_documents(
     Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text")).dropna(subset="doc_id")
+    texts = _one_per_id(texts, "text", F.col("text"))
     with scratch_tables(docs.sparkSession) as store:
         profiles = store(ranked_shingles(texts, join.shingle_words, join.fraction, join.text_block_bytes))
         sets = store(_in_blocks(_distinct_sets(profiles), join))
@@ -161,7 +172,7 @@ def drop_near_duplicates(
     Null and blank texts all stay, as do rows without an id. Of rows that repeat an id, one with the least text stays.
     """
     groups = similar_documents(docs, join, id_column=id_column, text_column=text_column)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(kept, "doc_id", "semi")
-    once = rows.groupBy("doc_id").agg(F.min_by("row", whole_text(F.col("row")[text_column])).alias("row"))
-    return once.select("row.*").union(docs.where(F.col(id_column).isNull()))
+    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row"))
+    once = _one_per_id(rows, "row", whole_text(F.col("row")[text_column]))
+    return once.join(dropped, "doc_id", "anti").select("row.*")

@@ -36,12 +36,6 @@ PROFILE = pa.struct(
 )
 
 
-def _documents(block: pa.Table) -> pa.Table:
-    """One row per id: that with the least text."""
-    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return block.filter(is_first(np.asarray(block["doc_id"])))
-
-
 def _shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarray]:
     words, offsets = hashed_words(pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks())))
     windows = ngram_hashes(words, shingle_words)
@@ -65,7 +59,7 @@ class _Census:
     n_buckets: int
 
     def ask(self, block: pa.Table) -> pa.Table:
-        sets = _shingle_sets(_documents(block)["text"], self.shingle_words)
+        sets = _shingle_sets(block["text"], self.shingle_words)
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         # The bucket grows with the hash, so answers in the order of their buckets line up with the shingles.
         buckets = (shingles >> KEY_BITS) * self.n_buckets >> (HASH_BITS - KEY_BITS)
@@ -94,13 +88,12 @@ class _Census:
         return bucket.select(["bucket", "block"]).append_column("classes", packed(classes[places], offsets))
 
     def rank(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        documents = _documents(block)
-        sets = _shingle_sets(documents["text"], self.shingle_words)
+        sets = _shingle_sets(block["text"], self.shingle_words)
         shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
         classes = unpacked(answers.sort_by("bucket")["classes"], np.uint8)[0].astype(np.int64)
         ranked = np.split((classes << HASH_BITS | shingles)[places], np.cumsum([len(one) for one in sets[:-1]]))
         profiles = pa.array([self._profile(one) for one in ranked], PROFILE)
-        return pa.Table.from_struct_array(profiles).add_column(0, "doc_id", documents["doc_id"])
+        return pa.Table.from_struct_array(profiles).add_column(0, "doc_id", block["doc_id"])
 
     def _profile(self, ranked: np.ndarray) -> dict:
         common = np.sort(ranked[ranked >> HASH_BITS > 0])
@@ -116,7 +109,7 @@ class _Census:
 
 
 def ranked_shingles(texts: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """One row per ``doc_id`` of ``texts`` with the ``size`` of its shingle set.
+    """Each ``doc_id`` of ``texts``, in which no id may repeat, with the ``size`` of its shingle set.
 
     The other columns are null unless enough of the shingles occur elsewhere to reach ``threshold``. Then
     ``shingles`` lists those, rare first. Documents with equal ``set_key`` agree in them and in size, so any third

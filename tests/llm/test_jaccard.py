@@ -99,6 +99,15 @@ def test_large_groups_of_copies_and_near_copies_never_turn_into_their_pairs(spar
     assert sum(task.shuffle_write_rows for task in tasks.collect()) < 30 * len(texts)
 
 
+def test_the_rows_of_a_hot_id_are_merged_before_any_shuffle(spark, tmp_path):
+    hot = [(0, prose(number % 500, 20)) for number in range(3_000)]
+    documents(spark, [*hot, (1, min(hot)[1]), (2, max(hot)[1])]).write.parquet(f"{tmp_path}/docs")
+    docs, kept = spark.read.parquet(f"{tmp_path}/docs"), []
+    tasks = measure_tasks(spark, lambda: kept.extend(drop_near_duplicates(docs).collect()))
+    assert bag(kept) == bag([min(hot), (2, max(hot)[1])])
+    assert sum(task.shuffle_write_rows for task in tasks.collect()) < 100
+
+
 def test_odd_rows_have_their_documented_results(spark):
     docs = cluttered(documents(spark, [*ODD_ROWS, (20, VERY_LONG + " and more"), (21, "a row without an id")]))
     found = {row.doc_id: row for row in similar_documents(docs).collect()}
