@@ -9,8 +9,9 @@ in rare-first order, two similar sets must share one of their first few. It runs
    set is sent only to the pairs of blocks in which it may find a partner.
 4. ``jaccard_tile`` joins one such pair of blocks. Two sets meet in only one of them, so they are verified once.
 
-Links are counted and merged into components without ever becoming rows. Exact copies cost nothing extra. A
-group of distinct near copies is spread over many tasks, but counting its links takes work in the square of its size.
+Links are counted and merged into components without ever becoming rows. Exact copies cost nothing extra. Where
+distinct near copies fill more than one block, ``jaccard_cliques`` settles the links among the close ones in linear
+work. The looser ones are spread over many tasks, but each is still compared with the whole group.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.jaccard_cliques import NO_CLIQUE, clique_links, with_cliques
 from quotelake.llm.jaccard_tile import in_indexing_prefix, in_probing_prefix, link_tile, reaches
 from quotelake.llm.shingles import ranked_shingles
 from quotelake.llm.tasks import whole_text
@@ -73,25 +75,35 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Add each set's ``block``: its family, split into as many parts as the bounds call for."""
+def _families(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each family with its ``n_sets``, and the ``n_parts`` into which the bounds of a block split it."""
     load = F.greatest(F.col("n_common") / join.block_shingles, F.lit(1 / join.block_sets))
     # Decimals add up alike in any order, so a repeated task finds the same number of parts.
     n_parts = F.ceil(F.sum(load.cast("decimal(18,9)"))).cast("long")
-    families = summary_to_join(sets, ["family"], n_parts.alias("n_parts"))
-    part = F.pmod(F.xxhash64("set_key"), "n_parts")
-    return sets.join(families, "family").withColumn("block", F.xxhash64("family", part)).drop("family", "n_parts")
+    return summary_to_join(sets, ["family"], F.count("*").alias("n_sets"), n_parts.alias("n_parts"))
+
+
+def _in_blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add each set's ``block``: a part of its family. A clique is a family of its own, under a negative name."""
+    clique = F.col("clique")
+    sets = sets.withColumn("family", F.when(clique == NO_CLIQUE, F.col("family")).otherwise(-clique))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("set_key"), "n_parts"))
+    return sets.join(_families(sets, join), "family").withColumn("block", block).drop("family", "n_sets", "n_parts")
 
 
 def _partner_blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(set_id, partner_block) wherever a prefix shingle of the set might start a link with a set of that block."""
-    rest, size = F.col("rest"), F.col("size")
+    """(set_id, partner_block) wherever a prefix shingle of the set might start a link with a set of that block.
+
+    A shingle meets the cliques that hold it before their blocks, so those of the set's own clique are never listed.
+    """
+    rest, size, clique = F.col("rest"), F.col("size"), F.col("clique")
     prefixes = (
-        sets.select("set_id", "block", "size", "n_common", F.posexplode("shingles").alias("position", "shingle"))
+        sets.select("*", F.posexplode("shingles").alias("position", "shingle"))
         .withColumn("rest", F.col("n_common") - F.col("position"))
         .where(in_probing_prefix(threshold, rest, size))
     )
-    holders = prefixes.groupBy("shingle", F.col("block").alias("partner_block")).agg(
+    partners = prefixes.withColumnsRenamed({"clique": "partner_clique", "block": "partner_block"})
+    holders = partners.groupBy("shingle", "partner_clique", "partner_block").agg(
         F.count("*").alias("n_sets"),
         F.min(size).alias("least_size"),
         F.max(size).alias("greatest_size"),
@@ -100,7 +112,9 @@ def _partner_blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     closest_size = F.least(F.greatest(size, "least_size"), "greatest_size")
     return (
-        prefixes.join(holders, "shingle")
+        prefixes.join(partners.select("shingle", "partner_clique").distinct(), "shingle")
+        .where((clique == NO_CLIQUE) | (clique != F.col("partner_clique")))
+        .join(holders, ["shingle", "partner_clique"])
         .where((F.col("block") != F.col("partner_block")) | (F.col("n_sets") > 1))
         .where(F.col("is_indexed") | in_indexing_prefix(threshold, rest, size))
         .where(reaches(threshold, F.least(size, closest_size), size, closest_size))
@@ -159,8 +173,10 @@ def similar_documents(
     texts = _one_per_id(texts, "text", F.col("text"))
     with scratch_tables(docs.sparkSession) as store:
         profiles = store(ranked_shingles(texts, join.shingle_words, join.fraction, join.text_block_bytes))
-        sets = store(_in_blocks(_distinct_sets(profiles), join))
-        links = store(_links(sets, join.fraction))
+        sets = store(_distinct_sets(profiles))
+        crowded = _families(sets, join).where(F.col("n_parts") > 1)
+        sets = store(_in_blocks(with_cliques(sets, store(crowded), join.fraction, store), join))
+        links = store(_links(sets, join.fraction).unionByName(clique_links(sets)))
         return stored(_per_document(profiles, sets, links, join.fraction))
 
 

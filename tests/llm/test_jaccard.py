@@ -99,6 +99,26 @@ def test_large_groups_of_copies_and_near_copies_never_turn_into_their_pairs(spar
     assert sum(task.shuffle_write_rows for task in tasks.collect()) < 30 * len(texts)
 
 
+def test_close_copies_keep_their_links_to_looser_ones_and_to_the_copies_of_a_related_text(spark):
+    original = prose(1, 200)
+    related = edited(original, 0, 4)
+    texts = [
+        *(edited(text, seed, 1) for text in (original, related) for seed in range(45)),
+        *(edited(original, seed, 2 + seed % 7) for seed in range(100, 130)),
+        *[original] * 3,
+    ]
+    join = JaccardJoin(block_sets=8)
+    assert bag(similar_documents(numbered(spark, texts), join)) == all_pairs(texts, join)
+
+
+def test_close_copies_are_not_sent_to_each_others_blocks(spark):
+    texts, found = [edited(prose(1, 200), seed, 2) for seed in range(1_000)], []
+    join = JaccardJoin(block_sets=16)
+    tasks = measure_tasks(spark, lambda: found.extend(similar_documents(numbered(spark, texts), join).collect()))
+    assert bag((row.component_id, row.n_links) for row in found) == {(0, 999): 1_000}
+    assert sum(task.shuffle_write_bytes for task in tasks.collect()) < 10 * sum(map(len, texts))
+
+
 def test_the_rows_of_a_hot_id_are_merged_before_any_shuffle(spark, tmp_path):
     hot = [(0, prose(number % 500, 20)) for number in range(3_000)]
     documents(spark, [*hot, (1, min(hot)[1]), (2, max(hot)[1])]).write.parquet(f"{tmp_path}/docs")
