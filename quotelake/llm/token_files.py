@@ -34,6 +34,10 @@ from quotelake.sources import files
 
 MANIFEST = "manifest"
 
+# The bounds between shards name an id and this much of a text. That divides the rows of a hot id in their order,
+# and keeps whole texts out of the sample from which Spark chooses the bounds.
+BOUND_CHARACTERS = 64
+
 
 class _Sequencer:
     """Turns encoded documents into record batches with a fixed number of sequences."""
@@ -132,7 +136,8 @@ def write_token_files(
         )
 
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
-    ranged = texts.repartitionByRange(n_shards, "doc_id") if n_shards else texts.repartitionByRange("doc_id")
+    bounds = "doc_id", F.left("text", F.lit(BOUND_CHARACTERS))
+    ranged = texts.repartitionByRange(n_shards, *bounds) if n_shards else texts.repartitionByRange(*bounds)
     shards = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
         write_shard,
         f"shard long, file string, first_doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_documents long, "

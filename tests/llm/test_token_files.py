@@ -59,6 +59,14 @@ def test_odd_rows_are_all_written(spark, encoder, plain_ids, tmp_path):
     assert read_back(spark, str(tmp_path)) == [(doc_id, plain_ids(text)) for doc_id, text in in_order]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_rows_of_a_hot_id_spread_over_the_shards_in_order(spark, encoder, plain_ids, tmp_path, doc_id):
+    docs = documents(spark, [(doc_id, text) for text in TEXTS])
+    shards = write_token_files(docs, str(tmp_path), encoder, n_shards=4).collect()
+    assert max(shard.n_documents for shard in shards) < len(TEXTS) / 3
+    assert read_back(spark, str(tmp_path)) == [(doc_id, plain_ids(text)) for text in sorted(TEXTS)]
+
+
 def test_no_documents_give_an_empty_manifest(spark, encoder, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), encoder).count() == 0
     assert read_back(spark, str(tmp_path)) == [] and len(TokenFiles(str(tmp_path))) == 0
