@@ -166,6 +166,27 @@ def find_leaks(
     return _leaks(texts, items, search).withColumnRenamed("document", "doc_id")
 
 
+def leak_summary(
+    docs: DataFrame,
+    items: DataFrame,
+    search: LeakSearch = LeakSearch(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """For each row its ``doc_id``, the ``n_items`` that leaked into its own text, and the ``worst`` leak or null.
+
+    The worst leak is that with the greatest overlap, then the greatest item id. Rows with a null or repeated id are
+    judged one by one, and repeated rows stay repeated. Otherwise the rules of ``find_leaks`` hold.
+    """
+    texts = docs.select(_document(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
+    evidence = F.struct("overlap", "item_id", "question_overlap", "answer_overlap", "bm25_share", "first_word")
+    leaks = _leaks(texts, items, search).groupBy("document", "item_id").agg(F.max(evidence).alias("leak"))
+    leaked = stored(leaks.groupBy("document").agg(F.count("*").alias("n_items"), F.max("leak").alias("worst")))
+    judged = texts.join(leaked, "document", "left")
+    return judged.select("document.doc_id", F.zeroifnull("n_items").alias("n_items"), "worst")
+
+
 def drop_contaminated(
     docs: DataFrame,
     items: DataFrame,

@@ -104,24 +104,13 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether benchmark items leaked into each document, how many, and how much of the most complete one."""
     corpus = Corpus(spark, data_dir)
-    documents = corpus.read("documents")
-    evidence = F.struct("overlap", "item_id", "question_overlap", "answer_overlap", "bm25_share")
-    leaked = (
-        decontamination.find_leaks(documents, corpus.benchmark_items())
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), F.max(evidence).alias("worst"))
-    )
-    return (
-        documents.select("doc_id")
-        .join(leaked, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.zeroifnull("n_items").alias("n_items"),
-            F.zeroifnull("worst.overlap").alias("overlap"),
-            "worst.item_id",
-            "worst.question_overlap",
-            "worst.answer_overlap",
-            "worst.bm25_share",
-        )
+    return decontamination.leak_summary(corpus.read("documents"), corpus.benchmark_items()).select(
+        "doc_id",
+        (F.col("n_items") > 0).alias("contaminated"),
+        "n_items",
+        F.zeroifnull("worst.overlap").alias("overlap"),
+        "worst.item_id",
+        "worst.question_overlap",
+        "worst.answer_overlap",
+        "worst.bm25_share",
     )

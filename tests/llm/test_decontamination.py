@@ -8,7 +8,7 @@ import pytest
 from quotelake.llm import queries
 from quotelake.llm.benchmark_index import split_items
 from quotelake.llm.corpus import Corpus
-from quotelake.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from quotelake.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, leak_summary
 from quotelake.llm.wand import BlockMaxIndex
 from tests.llm.texts import ODD_ROWS, VERY_LONG, bag, cluttered, documents, edited, numbered, prose
 
@@ -99,9 +99,17 @@ def test_only_the_rows_with_a_leak_go_whatever_their_ids(spark):
     assert kept.columns == docs.columns and bag(kept) == bag(cluttered(documents(spark, ODD_ROWS)))
 
 
+def test_the_summary_judges_each_row_by_its_own_text(spark):
+    leaking = [(8, QUESTION, 1), (None, ANSWER, 1), (40, f"{QUESTION} {LONG_QUESTION}", 2), *[(41, QUESTION, 1)] * 2]
+    summary = leak_summary(cluttered(documents(spark, ODD_ROWS + leaking)), items(spark))
+    expected = [*((doc_id, 0, None) for doc_id, _ in ODD_ROWS), *((doc_id, n, n) for doc_id, _, n in leaking)]
+    assert bag(summary.select("doc_id", "n_items", "worst.item_id")) == bag(expected)
+
+
 def test_without_items_or_documents_there_are_no_leaks(spark):
     assert find_leaks(numbered(spark, [QUESTION]), items(spark, [])).collect() == []
     assert drop_contaminated(documents(spark, []), items(spark)).collect() == []
+    assert leak_summary(documents(spark, []), items(spark, [])).collect() == []
 
 
 def test_a_single_text_is_split_into_question_and_answer(spark):
