@@ -8,6 +8,7 @@ that it came with in the column ``imported``.
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,9 @@ def import_table(spark: SparkSession, old_path: str, table: ParquetTable) -> int
     names = [snake_case(name) for name in CAMEL_CASE_TICKS.names]
     old = scan_parquet(spark, old_path, CAMEL_CASE_TICKS).select(*CAMEL_CASE_TICKS.names).toDF(*names)
     marked = quality.validate(old, QualitySettings(reject_invalid=False))
-    with cached(_as_bronze(marked.where("is_valid").select(*names))) as rows:
+    rows = _as_bronze(marked.where("is_valid").select(*names))
+    # The rows are needed more than once only if there are stored ones to compare them with.
+    with cached(rows) if table.exists(spark) else nullcontext():
         updates.append_missing(table, rows)
     n_invalid = marked.where(~F.col("is_valid")).count()
     log.info("left out %d invalid rows of %s", n_invalid, old_path)

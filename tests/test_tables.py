@@ -5,6 +5,7 @@ import shutil
 import threading
 import time
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from quotelake.schemas import BIGINT, STRING, schema
 from quotelake.session import overridden
 from quotelake.settings import SettingError
-from quotelake.sources import files, locks, updates
+from quotelake.sources import files, locks, partitions, updates
+from quotelake.sources.partitions import PartitionChoice
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
 from tests.support.odd_tables import COINS
@@ -75,6 +77,42 @@ def test_folders_of_other_partitions_are_not_listed(spark, tmp_path, counts):
         assert (values(found, "item"), len(found.inputFiles())) == (items, n_listed)
 
 
+def test_wanted_partitions_cost_no_call_to_the_jvm_each(spark, table, counts):
+    table.append(counts(("7", 1, 1), ("other", 2, 1)))
+    wanted, client = spark.range(5_000).selectExpr("string(id) AS group"), spark.sparkContext._gateway._gateway_client
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as calls:
+        found = table.read_partitions(wanted)
+    assert 0 < calls.call_count < 5_000
+    with unreadable(table.path, except_matching="group=7/"):
+        assert values(found, "item") == [1]
+
+
+def test_only_a_folder_with_many_wanted_partitions_is_listed_whole(counts):
+    wanted = counts(("a", 0, 2), *((f"g{number}", 0, 1) for number in range(101)))
+    assert PartitionChoice.of(wanted, ("n", "group")).folders("table") == ["table/n=1", "table/n=2/group=a"]
+
+
+def test_a_table_of_many_partitions_is_read_in_several_scans(spark, tmp_path, counts, monkeypatch):
+    table = ParquetTable(str(tmp_path), COUNTS, ("item",), ("n", "group"))
+    places = [(group, n) for group in ("a", "b/c", "x" * 300) for n in (None, 1, 2, 3, 4)]
+    rows = [(group, item, n) for item, (group, n) in enumerate(places)]
+    table.append(counts(*rows))
+    monkeypatch.setattr(partitions, "PARTITIONS_PER_SCAN", 6)
+    assert list(map(len, partitions.scan_groups(spark, table.path, [table.path], table.partition_by))) == [2, 2, 1]
+    assert stored(spark, table) == rows
+    assert values(table.read_partitions(counts(*rows[::2])), *COUNTS.names) == rows[::2]
+    with unreadable(table.path, except_matching="n=2/group=(a/|~)"):
+        assert values(table.read(spark).where("n = 2 AND group = 'a'"), "item") == [2]
+
+
+def test_any_text_can_be_wanted_as_a_partition(table, counts):
+    groups = ["it's", 'a"b', "back\\slash", "${spark.app.name}", "line\nbreak", "ü😀", ""]
+    table.append(counts(("other", -1, 1), *((group, item, 1) for item, group in enumerate(groups))))
+    wanted = counts(*((group, 0, 0) for group in groups))
+    assert values(table.read_partitions(wanted), "item", "group") == list(enumerate(groups))
+    assert values(table.read_partitions(wanted, counts()), "item") == []
+
+
 def test_an_ordinary_filter_skips_other_folders_and_any_reader_sees_the_real_text(spark, table, counts):
     long_text = "a b" * 50
     table.append(counts(("1", 1, 1), ("2", 2, 1), ("ü😀", 3, 1), (long_text, 4, 1)))
@@ -164,6 +202,21 @@ def test_append_missing_adds_only_new_keys(spark, table, counts):
     assert data_files(table.path) == files
 
 
+def test_append_missing_searches_many_small_files_with_few_tasks(spark, table):
+    rows, context = spark.range(400).selectExpr("string(id) AS group", "id AS item"), spark.sparkContext
+    table.append(rows)
+    before, tracker = data_files(table.path), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", table.path)
+    try:
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": "1"}):
+            updates.append_missing(table, rows.coalesce(1))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(table.path))
+    assert max(tracker.getStageInfo(stage).numCompletedTasks for job in jobs for stage in job.stageIds) < 200
+    assert data_files(table.path) == before
+
+
 def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, table, counts):
     table.append(counts(("a", 1, 1), ("a", 2, 1), ("b", 1, 1)))
     untouched = data_files(f"{table.path}/group=b")
