@@ -17,7 +17,7 @@ from quotelake.jobs.silver import BAR_KEY, BY_DATE
 from quotelake.operators import features, movers
 from quotelake.operators.bars import last_bars, own_bars, usable_bars, with_earlier_bars
 from quotelake.schemas import BARS, DATE, FEATURES, INT, MOVERS, schema
-from quotelake.scratch import cached
+from quotelake.scratch import cached, checkpointed
 from quotelake.sources import updates
 from quotelake.sources.tables import ParquetTable
 from quotelake.sources.updates import Receipt
@@ -66,17 +66,18 @@ def extend_features(bars: DataFrame, gold_path: str) -> None:
     if not table.exists(spark):
         write_features(bars, gold_path)
         return
-    with cached(_changed_bars(table, bars)) as changed:
-        if changed.isEmpty():
-            return
-        coin_dates.add_bars(table, changed)
-        around = coin_dates.bars_around(table, changed, features.LOOKBACK)
-        with cached(_affected_features(changed, around.join(changed, list(BAR_KEY), "left_anti"))) as rows:
-            if rows.where("is_stored").isEmpty():
-                table.append(rows)
-            else:
-                kept = table.read_partitions(rows).join(rows, list(BAR_KEY), "left_anti")
-                updates.rewrite(table, kept.unionByName(rows.select(*kept.columns)))
+    # Spark reuses no shuffle above a cache, so with one here the slices would join and pack the neighbours twice.
+    changed = checkpointed(_changed_bars(table, bars))
+    if changed.isEmpty():
+        return
+    coin_dates.add_bars(table, changed)
+    around = coin_dates.bars_around(table, changed, features.LOOKBACK)
+    with cached(_affected_features(changed, around.join(changed, list(BAR_KEY), "left_anti"))) as rows:
+        if rows.where("is_stored").isEmpty():
+            table.append(rows)
+        else:
+            kept = table.read_partitions(rows).join(rows, list(BAR_KEY), "left_anti")
+            updates.rewrite(table, kept.unionByName(rows.select(*kept.columns)))
 
 
 def _changed_bars(table: ParquetTable, bars: DataFrame) -> DataFrame:
@@ -93,6 +94,8 @@ def _changed_bars(table: ParquetTable, bars: DataFrame) -> DataFrame:
 def _affected_features(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
     """Features of the changed bars, and of the stored bars that have a changed one within their lookback."""
     both = changed.withColumn("is_changed", F.lit(True)).union(unchanged.select(*BARS.names, F.lit(True), F.lit(False)))
+    # No bar lacks a coin. Spark would add this check to one side of the slices' join, which then shares no shuffle.
+    both = both.where(F.col("coin_id").isNotNull())
     sliced = with_earlier_bars(both, features.LOOKBACK, "price", "market_cap", "volume", "is_stored", "is_changed")
     affected = F.max("is_changed").over(last_bars(features.LOOKBACK + 1))
     return (

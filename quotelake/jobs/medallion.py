@@ -75,12 +75,14 @@ def refresh(ticks: DataFrame, silver_path: str, gold_path: str, load: int) -> No
     before the next one. A finished load is skipped.
     """
     spark, features, receipt = ticks.sparkSession, gold.features_table(gold_path), Receipt(f"load-{load}", load)
-    silver.merge_load(ticks, silver_path, load)
-    if not updates.begin(spark, features, receipt):
-        return
+    with cached(silver.load_bars(ticks)):
+        silver.merge_load(ticks, silver_path, load)
+        if not updates.begin(spark, features, receipt):
+            return
+        touched = silver.bars_of(ticks, silver_path)
     if not features.exists(spark):
         gold.build_features(spark, silver_path, gold_path)
-    with cached(silver.bars_of(ticks, silver_path)) as touched:
+    with cached(touched):
         gold.extend_features(touched, gold_path)
         gold.refresh_movers(spark, silver_path, gold_path, touched)
     updates.record(spark, features, receipt)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import DAY, EARLIEST_MICROS, HOUR, date_literal, micros, period_start, utc_date, utc_hour
+from quotelake.functions.times import DAY, EARLIEST_MICROS, date_literal, micros, period_start, utc_date, utc_hour
 from quotelake.jobs import bronze
 from quotelake.operators import wire
 from quotelake.operators.bars import hourly_bars, usable_bars
@@ -88,10 +88,14 @@ def recent_bars(spark: SparkSession, silver_path: str, span: timedelta, since: i
     return Recent(start, before.where(ts <= moment(start)), window.where(ts > moment(start)))
 
 
+def load_bars(ticks: DataFrame) -> DataFrame:
+    """The bars that bronze rows give. While these are cached, ``merge_load`` and ``bars_of`` start from them."""
+    return hourly_bars(usable_ticks(ticks))
+
+
 def bars_of(ticks: DataFrame, silver_path: str) -> DataFrame:
     """The stored bars of the coins and hours that bronze rows fall in."""
-    hours = usable_ticks(ticks).select("coin_id", period_start("event_ts", HOUR).alias("ts"))
-    hours = checkpointed(hours.distinct().withColumns(hour_columns()))
+    hours = checkpointed(load_bars(ticks).select(*BAR_KEY)).withColumns(hour_columns())
     return prices_table(silver_path).read_partitions(hours).join(hours, list(BAR_KEY), "left_semi").select(*BARS.names)
 
 
@@ -154,7 +158,7 @@ def merge_load(
     spark, receipt = ticks.sparkSession, receipt or Receipt(f"load-{load}", load)
     table = prices_table(silver_path, partition_by).as_stored(spark)
     if updates.begin(spark, table, receipt):
-        updates.merge(table, _of_load(hourly_bars(usable_ticks(ticks)), load), _latest_per_hour)
+        updates.merge(table, _of_load(load_bars(ticks), load), _latest_per_hour)
         updates.record(spark, table, receipt)
 
 

@@ -65,8 +65,10 @@ def gold_features_incremental(spark: SparkSession, data_dir: str, new_from: date
     return gold.features_table(path).read(spark).where(is_new).select(*FEATURES.names)
 
 
-def _snapshot(run: int, rows: DataFrame) -> DataFrame:
-    return stored(rows.select(F.lit(run).alias("run"), "*"))
+def _snapshot(run: int, rows: DataFrame, *, is_last: bool = False) -> DataFrame:
+    """A table's rows after one run. They need a copy only if a later run can replace their files."""
+    numbered = rows.select(F.lit(run).alias("run"), "*")
+    return numbered if is_last else stored(numbered)
 
 
 def gold_movers_incremental(
@@ -93,7 +95,8 @@ def medallion_incremental_refresh(
     for run, has_arrived in enumerate(periods_between("kafka_timestamp", boundaries), start=1):
         medallion.refresh(data.read("market_ticks").where(has_arrived), lake.silver, lake.gold, run)
         features = gold.features_table(lake.gold).read(spark)
-        snapshots.append(_snapshot(run, features.drop("market_cap", "volume", "trade_date")))
+        shown = features.drop("market_cap", "volume", "trade_date")
+        snapshots.append(_snapshot(run, shown, is_last=run > len(boundaries)))
     return reduce(DataFrame.union, snapshots)
 
 

@@ -1,14 +1,18 @@
 """Both gold tables follow silver load by load, equal a rebuild, and leave its history unread."""
 
 import os
+import re
 
 import pytest
 
 from quotelake.jobs import gold, medallion, silver
+from quotelake.plans.gold import medallion_incremental_refresh
 from quotelake.schemas import BARS, TICKS
+from quotelake.sources.scans import scan_parquet
 from quotelake.sources.tables import ParquetTable
+from quotelake.sources.task_metrics import measure_tasks
 from tests.support.compare import assert_same_rows
-from tests.support.rows import bar, data_files, frame, tick, unreadable, values
+from tests.support.rows import at, bar, data_files, frame, land, tick, unreadable, values
 
 HISTORY = [
     *(bar("steady", hour, 10 + hour % 7) for hour in range(-300, 1)),
@@ -54,6 +58,45 @@ def test_neither_a_new_coin_nor_a_new_hour_opens_an_old_date(spark, lake, refres
     assert_equals_a_rebuild(spark, lake)
 
 
+def test_a_load_reads_its_ticks_once_and_a_finished_one_not_at_all(spark, lake, tmp_path):
+    land(tmp_path / "ticks", (tick(offset, "steady", 1.5) for offset in range(20_000)), TICKS)
+    ticks = scan_parquet(spark, str(tmp_path / "ticks"), TICKS)
+
+    def rows_read() -> int:
+        tasks = measure_tasks(spark, lambda: medallion.refresh(ticks, lake.silver, lake.gold, 1))
+        return sum(values(tasks, "input_rows"))
+
+    assert 20_000 <= rows_read() < 30_000
+    assert rows_read() == 0
+
+
+def test_the_neighbours_of_changed_bars_are_packed_into_slices_once(spark, lake, monkeypatch):
+    plans = []
+
+    def note_plan(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(ParquetTable, "append", note_plan)
+    gold.extend_features(frame(spark, [bar("steady", 1, 3.0)], BARS), lake.gold)
+    assert re.search(r"ReusedExchange \[coin_id#\d+, _slice#", plans[0])
+
+
+def test_unusable_repeated_and_outdated_ticks_and_an_empty_load_change_no_bar(spark, lake, refresh):
+    repeated, unplaced = tick(1, "fresh", 1.5, 2.0), tick(None, "fresh", 2, 3.0, kafka_partition=None)
+    unusable = tick(2, None, 1), tick(3, "", 1), tick(4, "fresh", 3, None), tick(5, "fresh", 4, name=None)
+    refresh(1, repeated, repeated, unplaced, *unusable)
+    refresh(2)
+    refresh(3, repeated, tick(6, "fresh", 1.2, 9.0))
+    added = gold.features_table(lake.gold).read(spark).where("coalesce(coin_id, '') NOT IN ('steady', 'silent')")
+    assert values(added, "coin_id", "ts", "price", "ret_1h") == [("fresh", at(1), 2, None), ("fresh", at(2), 3, 0.5)]
+    assert_equals_a_rebuild(spark, lake)
+
+
+def test_the_features_after_the_last_run_are_returned_without_a_copy(spark, odd_dir):
+    files = medallion_incremental_refresh(spark, odd_dir, boundaries=()).inputFiles()
+    assert files and all("/features_hourly/" in file for file in files)
+
+
 @pytest.mark.parametrize("failing", ["coin_dates", "features_hourly", "top_movers_24h"])
 def test_a_broken_off_run_is_repeated_and_a_finished_one_changes_nothing(spark, lake, refresh, monkeypatch, failing):
     load, write = (1, tick(1, "steady", 0.5, 20.0), tick(2, "steady", 30, 21.0)), ParquetTable.write
