Keep one copy of a batch when routing late ticks

Symptom: stream_late_tick_routing cached every batch twice, even if none of its ticks had been seen before, and scanned it again just to ask whether there was anything to write.
Evidence: On 1.5 million ticks the source was read once, but the plans held 15 cache scans, and 22 stages read 469 MB, nearly all of it from the two copies.
Fix: A batch is copied only if a lookup of its offsets finds ticks to leave out, that lookup is skipped while no offsets are stored, offset marks are derived instead of cached, and late ticks and marks are appended without a probe first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 586 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 3.01 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2211 -> 1821 s, shuffle 9.29 -> 9.29 GB, spill 0.00 -> 0.00 GB, read 41.60 -> 18.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 636 -> 539 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 2.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -97,6 +97,21 @@ def _merged(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*SEEN_KEY, "sent_hour").agg(F.bit_or("offsets").alias("offsets"))
 
 
+@contextmanager
+def _without_seen(ticks: DataFrame, table: ParquetTable) -> Iterator[DataFrame]:
+    """Those of the cached ``ticks`` that have no mark in ``table``. They are copied only if some have one."""
+    if not table.exists(ticks.sparkSession):
+        yield ticks
+        return
+    seen = table.read_partitions(ticks).where(_at_times_of(ticks, "sent_minute"))
+    is_seen = all_of(ticks[name] == seen[name] for name in SEEN_KEY) & (ticks.offsets.bitwiseAND(seen.offsets) != 0)
+    if ticks.join(seen, is_seen, "left_semi").isEmpty():
+        yield ticks
+        return
+    with cached(ticks.join(seen, is_seen, "left_anti")) as unseen:
+        yield unseen
+
+
 @contextmanager
 def unseen_ticks(batch: Batch, settings: StreamSettings, *columns: str) -> Iterator[DataFrame]:
     """The ``columns`` of a batch's ticks that no earlier batch brought. They count as seen once the block succeeds.
@@ -112,12 +127,10 @@ def unseen_ticks(batch: Batch, settings: StreamSettings, *columns: str) -> Itera
         "offsets": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("kafka_offset", F.lit(64)).cast("int")),
     }
     in_minutes = batch.rows.withColumn("sent_minute", period_start("kafka_timestamp", MINUTE))
-    with cached(distinct_ticks(in_minutes, "sent_minute", *columns).withColumns(marks)) as ticks:
-        seen = table.read_partitions(ticks).where(_at_times_of(ticks, "sent_minute"))
-        is_seen = all_of(ticks[name] == seen[name] for name in SEEN_KEY) & (ticks.offsets.bitwiseAND(seen.offsets) != 0)
-        with cached(ticks.join(seen, is_seen, "left_anti")) as unseen:
+    with cached(distinct_ticks(in_minutes, "sent_minute", *columns)) as distinct:
+        ticks = distinct.withColumns(marks)
+        with _without_seen(ticks, table) as unseen:
             yield unseen
-            if not unseen.isEmpty():
-                table.append(_merged(unseen))
+            table.append(_merged(unseen))
         if _is_due(batch, COMPACT_EVERY):
             updates.rewrite(table, _merged(table.read_partitions(ticks)))

@@ -98,9 +98,7 @@ def start_late_tick_routing(
     def route(batch: Batch) -> None:
         with unseen_ticks(batch, settings, "coin_id", "event_ts", "current_price", "late") as unseen:
             placed = unseen.withColumn("ts", period_start("event_ts", HOUR)).withColumns(silver.hour_columns())
-            late = placed.where(F.col("late").isNotNull()).select("late.*", "trade_date")
-            if not late.isEmpty():
-                batch.append_once(late_ticks, late)
+            batch.append_once(late_ticks, placed.where(F.col("late").isNotNull()).select("late.*", "trade_date"))
             updates.merge(prices, _add_up_hours(_counted(placed)), _add_up_hours, batch.receipt)
 
     return start_batches(_with_lateness(usable_ticks(ticks), allowed_delay), route, settings, "late-tick-routing")

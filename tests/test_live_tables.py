@@ -14,10 +14,10 @@ from quotelake.sources.dataset import TABLE_SCHEMAS, Dataset
 from quotelake.sources.scans import stream_parquet
 from quotelake.sources.task_metrics import measure_tasks
 from quotelake.streaming import boards, dedup, lateness, monitoring, prices
-from quotelake.streaming.runner import wait_for
+from quotelake.streaming.runner import Batch, wait_for
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import odd_rows
-from tests.support.rows import at, data_files, drain, land, message, quote, tick, unreadable, values
+from tests.support.rows import at, data_files, drain, frame, land, message, quote, tick, unreadable, values
 
 
 def forget_last_batch(checkpoint: str) -> None:
@@ -104,6 +104,31 @@ def test_late_ticks_are_kept_in_full_and_the_delay_is_a_setting(spark, run):
     assert values(lateness.late_ticks_table(path).read(spark), *late) == [tuple(late.values())]
 
 
+def test_a_batch_is_cached_a_second_time_only_to_leave_out_ticks_seen_before(spark, tmp_path):
+    def caches() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def offsets_and_caches(number: int, offsets: list[int]) -> tuple[list[int], int]:
+        batch, before = Batch(frame(spark, map(tick, offsets), TICKS), number, "stream", False), caches()
+        with dedup.unseen_ticks(batch, drain(tmp_path)) as unseen:
+            return values(unseen, "kafka_offset"), len(caches() - before)
+
+    assert offsets_and_caches(0, [1, 2, 2]) == ([1, 2], 1)
+    assert offsets_and_caches(1, [3]) == ([3], 1)
+    assert offsets_and_caches(2, [3, 4]) == ([4], 2)
+
+
+def test_routing_counts_odd_ticks_once_and_batches_without_news_write_no_file(spark, run, tmp_path):
+    unusable = [tick(1, coin=None), tick(2, price=None), tick(3, symbol="")]
+    usable = [tick(4, price=2.0, last_updated=None), tick(None, kafka_partition=None)]
+    path = run(lateness.start_late_tick_routing, TICKS, unusable, 2 * usable)
+    written = data_files(path), data_files(tmp_path / "checkpoint")
+    run(lateness.start_late_tick_routing, TICKS, usable[:1], [])
+    assert (data_files(path), data_files(tmp_path / "checkpoint")) == written
+    assert values(lateness.closed_prices_table(path).read(spark), "price", "n_on_time", "n_late") == [(2.0, 2, 0)]
+    assert not lateness.late_ticks_table(path).exists(spark)
+
+
 def test_the_repair_run_revises_an_hour_only_if_a_late_tick_is_its_last(spark, run):
     on_time = [tick(0, hours=0.5), tick(1, hours=1.5), tick(2, hours=2.5)]
     late = [tick(n, hours=hours, price=9.0, kafka_timestamp=at(30)) for n, hours in enumerate([0.2, 1.8, 3, -1], 3)]
