Write first sightings without needless passes over the batch

Symptom: stream_tick_dedup cached each batch, counted it and collected its time ranges before writing, even when the table was empty and there was nothing to look up.
Evidence: On 1.5 million ticks the source was read once, but a cache of about 113 MB was built and scanned three times, in a run of 10 stages.
Fix: A batch for an empty table is deduplicated and written in one plan without a cache, once any broken-off compaction is recovered; later batches learn from their time ranges whether they are empty, so the count is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 595 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 0.98 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2548 -> 1963 s, shuffle 15.67 -> 15.67 GB, spill 0.00 -> 0.00 GB, read 29.56 -> 6.17 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 685 -> 570 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 0.97 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -40,10 +40,12 @@ LOOKUP_RANGES = 32
 COMPACT_EVERY = 30
 
 
-def _at_times_of(rows: DataFrame, time: str) -> Column:
-    """A condition on the column ``time`` that reaches Parquet's statistics and holds for all of ``rows``."""
+def _at_times_of(rows: DataFrame, time: str) -> Column | None:
+    """A condition on ``time`` that reaches Parquet's statistics and holds for all of ``rows``; None without rows."""
     moment = F.unix_micros(time)
     per_hour = rows.groupBy(period_number(time, HOUR)).agg(F.min(moment), F.max(moment)).collect()
+    if not per_hour:
+        return None
     edges = sorted(chain.from_iterable(span[1:] for span in per_hour))
     gaps = heapq.nlargest(LOOKUP_RANGES - 1, zip(edges[1::2], edges[2::2]), key=lambda gap: gap[1] - gap[0])
     bounds = [F.timestamp_micros(F.lit(edge)) for edge in sorted(chain(edges[:1], edges[-1:], *gaps))]
@@ -79,10 +81,16 @@ def start_first_sightings(
         quotes = quotes.withWatermark("event_ts", f"{micros(horizon)} microseconds").dropDuplicates(QUOTE_KEY)
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows.dropDuplicates(QUOTE_KEY) if horizon is None else batch.rows) as rows:
-            if not rows.count():
-                return
+        rows = batch.rows.dropDuplicates(QUOTE_KEY) if horizon is None else batch.rows
+        # A compaction that broke off may have left the stored quotes only in its journal.
+        updates.begin(rows.sparkSession, table)
+        if not table.exists(rows.sparkSession):
+            updates.append_missing(table, rows)
+            return
+        with cached(rows):
             at_these_times = _at_times_of(rows, "event_ts")
+            if at_these_times is None:
+                return
             if horizon is None:
                 updates.append_missing(table, rows, among=at_these_times)
             else:
@@ -100,10 +108,11 @@ def _merged(marks: DataFrame) -> DataFrame:
 @contextmanager
 def _without_seen(ticks: DataFrame, table: ParquetTable) -> Iterator[DataFrame]:
     """Those of the cached ``ticks`` that have no mark in ``table``. They are copied only if some have one."""
-    if not table.exists(ticks.sparkSession):
+    at_these_times = _at_times_of(ticks, "sent_minute") if table.exists(ticks.sparkSession) else None
+    if at_these_times is None:
         yield ticks
         return
-    seen = table.read_partitions(ticks).where(_at_times_of(ticks, "sent_minute"))
+    seen = table.read_partitions(ticks).where(at_these_times)
     is_seen = all_of(ticks[name] == seen[name] for name in SEEN_KEY) & (ticks.offsets.bitwiseAND(seen.offsets) != 0)
     if ticks.join(seen, is_seen, "left_semi").isEmpty():
         yield ticks

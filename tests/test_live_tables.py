@@ -1,6 +1,7 @@
 """Live tables end up the same however their input is ordered, cut into batches, restarted or replayed."""
 
 import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,8 +11,10 @@ from quotelake.jobs import gold, silver
 from quotelake.plans import live_sql
 from quotelake.schemas import MESSAGES, TICKS
 from quotelake.settings import QualitySettings
+from quotelake.sources import updates
 from quotelake.sources.dataset import TABLE_SCHEMAS, Dataset
 from quotelake.sources.scans import stream_parquet
+from quotelake.sources.tables import ParquetTable
 from quotelake.sources.task_metrics import measure_tasks
 from quotelake.streaming import boards, dedup, lateness, monitoring, prices
 from quotelake.streaming.runner import Batch, wait_for
@@ -96,6 +99,38 @@ def test_first_sightings_stay_and_only_a_horizon_drops_late_ticks(spark, run, ho
     assert values(dedup.quotes_table(path).read(spark), "kafka_offset") == offsets
 
 
+def test_a_backlog_reaches_an_empty_table_in_one_pass_without_a_cache(spark, run, tmp_path, monkeypatch):
+    monkeypatch.delattr(dedup, "cached")
+    backlog = [tick(n, hours=n // 2 / 3600) for n in range(600)]
+    tasks = measure_tasks(spark, lambda: run(dedup.start_first_sightings, TICKS, backlog))
+    assert sum(values(tasks, "input_rows")) == 600
+    assert dedup.quotes_table(str(tmp_path / "table")).read(spark).count() == 300
+
+
+def test_first_sightings_start_after_empty_batches_and_keep_odd_ticks_once(spark, run):
+    path = run(dedup.start_first_sightings, TICKS, [], [tick(1, coin=None), tick(2, price=None), tick(3, name="")])
+    assert dedup.quotes_table(path).read(spark).isEmpty() and not data_files(path)
+    odd = [tick(None, kafka_partition=None), tick(4, hours=1, last_updated=None, ingest_timestamp=None)]
+    run(dedup.start_first_sightings, TICKS, 2 * odd)
+    written = data_files(path)
+    run(dedup.start_first_sightings, TICKS, [], odd)
+    assert data_files(path) == written
+    assert values(dedup.quotes_table(path).read(spark), "event_ts", "kafka_offset") == [(at(0), None), (at(1), 4)]
+
+
+def test_quotes_that_a_broken_off_compaction_left_only_in_its_journal_are_recognised(spark, run, monkeypatch):
+    def die_halfway(self, rows, mode):
+        shutil.rmtree(next(Path(self.path).glob("event_hour=*")))
+        raise OSError("killed")
+
+    table = dedup.quotes_table(run(dedup.start_first_sightings, TICKS, [tick(0)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(ParquetTable, "write", die_halfway)
+        updates.compact(spark, table)
+    run(dedup.start_first_sightings, TICKS, [tick(1), tick(2, hours=0.5)])
+    assert values(table.read(spark), "kafka_offset") == [0, 2]
+
+
 def test_late_ticks_are_kept_in_full_and_the_delay_is_a_setting(spark, run):
     late = tick(2, hours=0.9, price=3.0, kafka_timestamp=at(1.5) + timedelta(microseconds=1))
     batch = [tick(1, hours=0.5, price=2.0, kafka_timestamp=at(1.5)), late]
